@@ -1,0 +1,13 @@
+"""Joining many rows to per-key facts when one key may hold a large part of the rows."""
+
+from pyspark.sql import DataFrame
+
+
+def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``facts``, an aggregate by the join key, splitting hot keys over tasks.
+
+    Adaptive execution broadcasts ``facts`` if they measure small, and otherwise splits oversized
+    partitions of ``rows``. It only splits when both sides come straight out of a shuffle, and an
+    aggregate by the join key does not, so ``facts`` are given a shuffle of their own.
+    """
+    return rows.join(facts.hint("rebalance"), on, how)
