@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import fold_case, or_empty
 
-# The standard rule: the patterns for the lower-cased list and text, and the shortest tag kept.
-LIST_TAG = r"'([a-z0-9_]+)'"
-TEXT_TAG = r"#([a-z0-9_]+)"
-MIN_TAG_LENGTH = 2
+# The standard patterns for the lower-cased list and text; a tag has two or more characters. A list
+# item of one is matched but not captured, or its closing quote could be taken to open another.
+LIST_TAG = r"'(?:([a-z0-9_]{2,})|[a-z0-9_])'"
+TEXT_TAG = r"#([a-z0-9_]{2,})"
 
 # The first branch swallows a '#' that is glued to a word or an entity. A look-behind cannot do
 # this, because Java steps back only half a character from letters outside the basic plane.
@@ -24,29 +24,20 @@ _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}_"
 _UNICODE_TAG = rf"[{_WORD_CHARACTERS}&]#|#(?=([{_WORD_CHARACTERS}]+))"
 
 
-def list_captures(hashtags: Column | str = "hashtags") -> Column:
-    """All matches in the tag list, too short ones included; never null."""
-    return F.regexp_extract_all(fold_case(or_empty(hashtags)), F.lit(LIST_TAG), 1)
+def list_mentions(hashtags: Column | str = "hashtags") -> Column:
+    """The mentions in the tag list from left to right, as an array that is never null."""
+    found = F.regexp_extract_all(fold_case(or_empty(hashtags)), F.lit(LIST_TAG), 1)
+    return F.array_remove(found, "")
 
 
-def text_captures(text: Column | str = "text") -> Column:
-    """All matches in the text, too short ones included; never null."""
+def text_mentions(text: Column | str = "text") -> Column:
+    """The mentions in the text from left to right, as an array that is never null."""
     return F.regexp_extract_all(fold_case(or_empty(text)), F.lit(TEXT_TAG), 1)
 
 
-def captures(hashtags: Column | str = "hashtags", text: Column | str = "text") -> Column:
-    """The matches of the list followed by those of the text."""
-    return F.concat(list_captures(hashtags), text_captures(text))
-
-
-def is_tag(capture: Column | str) -> Column:
-    """Whether a match is long enough to count."""
-    return F.length(capture) >= MIN_TAG_LENGTH
-
-
 def mentions(hashtags: Column | str = "hashtags", text: Column | str = "text") -> Column:
-    """The mentions of a post as an array, repeats included."""
-    return F.filter(captures(hashtags, text), is_tag)
+    """The mentions in the list followed by those in the text."""
+    return F.concat(list_mentions(hashtags), text_mentions(text))
 
 
 def tag_set(hashtags: Column | str = "hashtags", text: Column | str = "text") -> Column:
@@ -66,4 +57,4 @@ def unicode_captures(text: Column | str = "text") -> Column:
 
 def is_unicode_tag(capture: Column) -> Column:
     """Whether such a run is long enough and holds a letter."""
-    return is_tag(capture) & capture.rlike(r"\p{L}")
+    return (F.length(capture) > 1) & capture.rlike(r"\p{L}")

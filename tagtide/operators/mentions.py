@@ -1,7 +1,6 @@
 """From posts to one row per hashtag mention, and the counts of those rows.
 
-Both tag columns are read in one scan. Short matches are dropped after exploding and not with an
-array filter, which keeps scan, extraction and partial count in one generated loop.
+Both tag columns are read in one scan; scan, extraction and partial count run as one generated loop.
 """
 
 from collections.abc import Mapping
@@ -24,31 +23,24 @@ def computed_once(value: Column) -> Column:
 
 def explode_mentions(posts: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per mention, with ``hashtag`` and the ``keep`` columns."""
-    return _explode(posts, tags.captures(), keep)
+    return posts.select(*keep, F.explode(tags.mentions()).alias("hashtag"))
 
 
 def explode_tags(posts: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per post row and distinct tag, with ``hashtag`` and the ``keep`` columns."""
-    return _explode(posts, F.array_distinct(tags.captures()), keep)
+    return posts.select(*keep, F.explode(F.array_distinct(tags.mentions())).alias("hashtag"))
 
 
-def explode_labelled(
-    rows: DataFrame, captures: Mapping[str, Column], *keep: Column | str
-) -> DataFrame:
-    """Explode several arrays of matches side by side, into ``label``, ``ordinal``, ``hashtag``.
+def explode_labelled(rows: DataFrame, arrays: Mapping[str, Column], *keep: str) -> DataFrame:
+    """Explode several arrays of tags side by side, into ``label``, ``ordinal`` and ``hashtag``.
 
-    ``label`` is the array's key in ``captures``, and ``ordinal`` the place in it from 1.
+    ``label`` is the array's key in ``arrays``, and ``ordinal`` the place in it from 1.
     """
-    arrays = [
-        F.struct(F.lit(label).alias("label"), found.alias("found"))
-        for label, found in captures.items()
-    ]
+    labelled = [part for label, found in arrays.items() for part in (F.lit(label), found)]
     return (
-        rows.select(*keep, F.inline(F.array(*arrays)))
-        .select("*", F.posexplode("found").alias("ordinal", "hashtag"))
-        .where(tags.is_tag("hashtag"))
+        rows.select(*keep, F.explode(F.create_map(*labelled)).alias("label", "found"))
+        .select(*keep, "label", F.posexplode("found").alias("ordinal", "hashtag"))
         .withColumn("ordinal", F.col("ordinal") + 1)
-        .drop("found")
     )
 
 
@@ -61,7 +53,3 @@ def count_daily_mentions(posts: DataFrame) -> DataFrame:
     """``tweet_day``, ``hashtag`` and ``count``; the day is null for posts without a date."""
     daily = explode_mentions(posts, utc_day("date").alias("tweet_day"))
     return daily.groupBy("tweet_day", "hashtag").count()
-
-
-def _explode(posts: DataFrame, found: Column, keep: tuple[Column | str, ...]) -> DataFrame:
-    return posts.select(*keep, F.explode(found).alias("hashtag")).where(tags.is_tag("hashtag"))

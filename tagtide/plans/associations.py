@@ -68,7 +68,7 @@ def context_words(
     """For the ``k`` tags in most rows, the words whose rows most often carry the tag."""
     leaders = top_tags(explode_tags(posts).groupBy("hashtag").count(), k).collect()
     names = [leader.hashtag for leader in leaders]
-    carried = F.filter(F.array_distinct(tags.captures()), lambda tag: tag.isin(names))
+    carried = F.filter(F.array_distinct(tags.mentions()), lambda tag: tag.isin(names))
     counts = (
         posts.select(F.array_append(carried, _ANY_TAG).alias("tags"), "text")
         .select("tags", F.explode(plain_words()).alias("word"))

@@ -16,10 +16,10 @@ _MAX_PLAIN_PATTERN = 64
 def count_posts(posts: DataFrame) -> DataFrame:
     """Each tag's distinct posts beside its mentions. A row without an id is a post of its own."""
     found = explode_labelled(
-        posts.select("id", tags.captures().alias("captures")),
+        posts.select("id", tags.mentions().alias("mentions")),
         {
-            "mention": F.col("captures"),
-            "post_without_id": F.when(F.isnull("id"), F.array_distinct("captures")),
+            "mention": F.col("mentions"),
+            "post_without_id": F.when(F.isnull("id"), F.array_distinct("mentions")),
         },
         "id",
     )
@@ -55,7 +55,7 @@ def compare_tag_sources(posts: DataFrame) -> DataFrame:
         "rows_list_only": F.array_except(listed, written),
         "rows_text_only": F.array_except(written, listed),
     }
-    both = posts.select(tags.list_captures().alias("listed"), tags.text_captures().alias("written"))
+    both = posts.select(tags.list_mentions().alias("listed"), tags.text_mentions().alias("written"))
     return (
         explode_labelled(both, measures)
         .groupBy("hashtag")

@@ -57,7 +57,7 @@ def bucket_by_tag(documents: DataFrame, size: int = CHART_BARS) -> DataFrame:
 
 def mention_totals(posts: DataFrame) -> DataFrame:
     """One row: the mentions in lists, in texts and in all, and the number of distinct tags."""
-    found = explode_labelled(posts, {"list": tags.list_captures(), "text": tags.text_captures()})
+    found = explode_labelled(posts, {"list": tags.list_mentions(), "text": tags.text_mentions()})
     per_tag = found.groupBy("hashtag").agg(
         F.count_if(F.col("label") == "list").alias("listed"), F.count("*").alias("count")
     )

@@ -75,13 +75,13 @@ def summarise_days(posts: DataFrame) -> DataFrame:
     found = having(posts, "date").select(
         utc_day("date").alias("tweet_day"),
         "user_name",
-        F.posexplode_outer(F.array_distinct(tags.captures())).alias("place", "capture"),
+        F.posexplode_outer(F.array_distinct(tags.mentions())).alias("place", "hashtag"),
     )
     opens_row = F.isnull("place") | (F.col("place") == 0)
     return found.groupBy("tweet_day").agg(
         F.count_if(opens_row).alias("tweet_rows"),
         _distinct_sketch(F.when(opens_row, F.col("user_name"))).alias("authors"),
-        _distinct_sketch(F.when(tags.is_tag("capture"), F.col("capture"))).alias("tags"),
+        _distinct_sketch(F.col("hashtag")).alias("tags"),
     )
 
 

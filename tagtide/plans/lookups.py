@@ -67,10 +67,7 @@ def watched_counts(counts: Table, tracked_tags: DataFrame) -> DataFrame:
 
 def mention_rows(posts: DataFrame) -> DataFrame:
     """One row per mention, with its post, its ``origin`` and its place there from the left."""
-    by_origin = {
-        "list": F.filter(tags.list_captures(), tags.is_tag),
-        "text": F.filter(tags.text_captures(), tags.is_tag),
-    }
+    by_origin = {"list": tags.list_mentions(), "text": tags.text_mentions()}
     found = explode_labelled(posts, by_origin, "id", "user_name", "date")
     return found.withColumnRenamed("label", "origin")
 

@@ -123,7 +123,7 @@ def lists_without_tags(posts: DataFrame) -> DataFrame:
         .when(F.length(listed) < F.octet_length(listed), "non_ascii")
         .otherwise("unusable_items")
     )
-    unread = posts.where(tags.has_tag_list()).where(~F.exists(tags.list_captures(), tags.is_tag))
+    unread = posts.where(tags.has_tag_list()).where(F.size(tags.list_mentions()) == 0)
     return unread.select("id", "source", "hashtags", cause.alias("cause"))
 
 

@@ -142,8 +142,7 @@ def filter_cube(posts: DataFrame) -> DataFrame:
     dimensions = ["week_start", "source", "user_verified"]
     finest = (
         posts.withColumn("week_start", utc_week("date"))
-        .select(*dimensions, F.posexplode_outer(tags.captures()).alias("place", "capture"))
-        .withColumn("hashtag", F.when(tags.is_tag("capture"), F.col("capture")))
+        .select(*dimensions, F.posexplode_outer(tags.mentions()).alias("place", "hashtag"))
         .groupBy(*dimensions, "hashtag")
         .agg(
             F.count_if(F.isnull("place") | (F.col("place") == 0)).alias("tweet_rows"),

@@ -17,6 +17,9 @@ from tagtide.runtime.session import session_settings
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
+# Each day costs a file however few rows it has, so even a small write should use all cores.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -123,7 +126,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, under the days they belong to."""
-        self._arranged(rows).write.insertInto(self.name)
+        with session_settings(self.spark, _WRITE_SETTINGS):
+            self._arranged(rows).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, superseding any rewrite that was left unfinished."""
@@ -133,7 +137,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame, whole_table: bool) -> None:
         """Overwrite either every partition, or only those in which ``rows`` has a row."""
-        with session_settings(self.spark, {_OVERWRITE_MODE: "static" if whole_table else "dynamic"}):
+        mode = "static" if whole_table else "dynamic"
+        with session_settings(self.spark, {**_WRITE_SETTINGS, _OVERWRITE_MODE: mode}):
             self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
     def truncate(self) -> None:
