@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A piece between white space that holds a tag, a handle, an HTML entity or a link.
-_MARKUP_PIECE = r"(?<!\S)\S*?(?:[#@&]|://)\S*"
-_WORD = r"[a-z]{3,}"
+# The first branch swallows a whole piece between white space if it holds a tag, a handle or an
+# HTML entity; the second captures the words that are left.
+_WORD = r"\s[^\s#@&]*+[#@&]\S*+|([a-z]{3,})"
 _HANDLE = r"@(?<![a-z0-9_]@)([a-z0-9_]+)"
 _RETWEET_OPENING = r"^RT @([A-Za-z0-9_]+):"
 
@@ -27,8 +27,9 @@ def or_empty(text: Column | str) -> Column:
 
 def plain_words(text: Column | str = "text") -> Column:
     """The distinct words of three or more letters a-z, outside tags, handles and links."""
-    prose = F.regexp_replace(fold_case(or_empty(text)), _MARKUP_PIECE, "")
-    return F.array_distinct(F.regexp_extract_all(prose, F.lit(_WORD), 0))
+    links_marked = F.replace(fold_case(or_empty(text)), F.lit("://"), F.lit("#"))
+    found = F.regexp_extract_all(F.concat(F.lit(" "), links_marked), F.lit(_WORD), 1)
+    return F.array_distinct(F.array_remove(found, ""))
 
 
 def handles(text: Column | str = "text") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.dates import HOUR, period_number, utc_day
 from tagtide.functions.numbers import or_zero
-from tagtide.operators.joins import attach
+from tagtide.operators.balance import attach
 from tagtide.operators.mentions import explode_mentions, explode_tags
 from tagtide.operators.posts import having
 from tagtide.operators.timeline import gaps

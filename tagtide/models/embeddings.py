@@ -7,7 +7,7 @@ unlike Word2Vec, no machine ever holds the vocabulary.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
@@ -19,7 +19,7 @@ from tagtide.runtime.scratch import materialize, materialize_counted, materializ
 from tagtide.sources.datasets import read_tweets
 
 # One dimension for each bit of the hash.
-DIMENSIONS = 64
+DIMENSIONS = 32
 _AXES = [f"axis_{axis}" for axis in range(DIMENSIONS)]
 
 # A word or tag in far fewer posts than this is mostly noise, and is weighed down.
@@ -42,38 +42,43 @@ def embed_tags(posts: DataFrame) -> DataFrame:
         "context",
         F.stack(F.lit(2), F.lit(True), "tags", F.lit(False), "words").alias("is_tag", "tokens"),
     ).select("context", "is_tag", F.explode("tokens").alias("token"))
-    seen = F.col("count")
+    seen, weight = F.col("count"), F.col("weight")
     informative = F.log1p(context_count / seen) * (seen - 1) / (seen + _RARE_TOKEN_POSTS)
-    weights = materialize(tokens.groupBy("is_tag", "token").count().withColumn("weight", informative))
-    weighted = tokens.join(weights, ["is_tag", "token"]).withColumn(
-        "bits", F.xxhash64("is_tag", "token")
-    )
-
-    sums, centre = materialize_measured(
-        weighted.groupBy("context").agg(
-            F.sum("weight").alias("mass"),
-            *(F.sum(_component(i)).alias(axis) for i, axis in enumerate(_AXES)),
-        ),
-        **{axis: F.coalesce(F.try_divide(F.sum(axis), F.sum("mass")), F.lit(0.0)) for axis in _AXES},
+    # Whole-number weights make every sum exact, in whatever order it is added up.
+    weights, overall = materialize_measured(
+        tokens.groupBy("is_tag", "token")
+        .count()
+        .withColumns({"weight": F.ceil(informative * 100), "bits": F.hash("is_tag", "token")}),
+        mass=F.sum(seen * weight),
+        **{axis: F.expr(f"sum(count * {_component(i)})") for i, axis in enumerate(_AXES)},
     )
     per_tag = (
-        weighted.where("is_tag")
-        .join(sums, "context")
-        .groupBy("token", "count", "weight", "bits")
-        .agg(*(F.sum(name).alias(name) for name in ("mass", *_AXES)))
+        tokens.join(weights, ["is_tag", "token"])
+        .groupBy("context")
+        .agg(
+            F.sum(weight).alias("mass"),
+            *(F.expr(f"sum({_component(i)}) AS {axis}") for i, axis in enumerate(_AXES)),
+        )
+        .join(contexts.select("context", "tags").hint("merge"), "context")
+        .withColumn("token", F.explode("tags"))
+        .groupBy("token")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("mass", *_AXES)))
+        .join(weights.where("is_tag"), "token")
     )
+
     # Take out the tag itself, and the direction that any text of the same mass would have.
-    mass = F.col("mass") - seen * F.col("weight")
-    around = [
-        F.col(axis) - seen * _component(i) - mass * centre[axis] for i, axis in enumerate(_AXES)
-    ]
-    raw = per_tag.select("token", seen, computed_once(F.array(*around)).alias("raw"))
+    usual = [overall[axis] / overall["mass"] if overall["mass"] else 0.0 for axis in _AXES]
+    components = ", ".join(
+        f"{axis} - count * {_component(i)} - (mass - count * weight) * {usual[i]}D"
+        for i, axis in enumerate(_AXES)
+    )
     length = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda squares, x: squares + x * x))
-    scale = F.when(F.col("length") > 1e-9, 1 / F.col("length")).otherwise(0)
-    return raw.withColumn("length", length).select(
-        F.col("token").alias("hashtag"),
-        seen.alias("contexts"),
-        F.transform("raw", lambda x: (x * scale).cast("float")).alias("vector"),
+    scale = F.when(F.col("length") > 0, 1 / F.col("length")).otherwise(0)
+    return (
+        per_tag.selectExpr("token AS hashtag", "count AS contexts", f"array({components}) AS raw")
+        .withColumn("length", length)
+        .select("hashtag", "contexts", F.transform("raw", lambda x: (x * scale).cast("float")))
+        .toDF("hashtag", "contexts", "vector")
     )
 
 
@@ -128,9 +133,9 @@ def with_synonyms(embeddings: DataFrame, posts: DataFrame, established: int = 50
     return embeddings.join(meetings, "hashtag", "left").mapInArrow(choose, schema)
 
 
-def _component(axis: int) -> Column:
-    """A token's weight along ``axis``, with the sign that its hash has there."""
-    return F.col("weight") * (F.getbit("bits", F.lit(axis)) * 2 - 1)
+def _component(axis: int) -> str:
+    """SQL for a token's weight along ``axis``, with the sign that its hash has there."""
+    return f"weight * (getbit(bits, {axis}) * 2 - 1)"
 
 
 def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

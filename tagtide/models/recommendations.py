@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.models.holdout import CUTOFF, split_at
-from tagtide.operators.joins import attach
+from tagtide.operators.balance import attach
 from tagtide.operators.mentions import explode_tags
 from tagtide.operators.posts import having
 from tagtide.operators.ranking import tag_order, top_per_group, with_positions
@@ -56,7 +56,7 @@ def recommend_tags(posts: DataFrame, k: int = 10) -> DataFrame:
     wanted = _positions_to_read(attach(authors, cohort_sizes, "cohort"))
     score = F.max(F.col("support") / (F.col("cohort_size") + PRIOR_AUTHORS)).alias("score")
     scored = (
-        wanted.join(rankings, ["ranking", "position"])
+        wanted.join(rankings.hint("merge"), ["ranking", "position"])
         .groupBy("user_name", "hashtag")
         .agg(score)
         .join(uses, ["user_name", "hashtag"], "left_anti")

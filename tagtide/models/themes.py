@@ -1,13 +1,16 @@
 """Discovering what posts talk about, whether or not they carry a hashtag.
 
-A post is too short to be about several things, so it gets exactly one theme, from k-means by
-cosine over TF-IDF vectors. Words are hashed, which fixes the size of the model. Hashtags play no
-part in forming the themes; they are only counted under them afterwards.
+A post is too short to be about several things, so the model is a mixture in which each post draws
+all its words from one theme (Nigam et al., 2000). It is fitted by expectation-maximisation: every
+task adds up expected word counts for its posts, and only their totals are collected. Words are
+hashed, which fixes the size of those totals. Hashtags play no part in forming the themes; they are
+only counted under them afterwards.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,29 +18,71 @@ from tagtide.functions.tags import tag_set
 from tagtide.functions.text import plain_words
 from tagtide.operators.mentions import computed_once
 from tagtide.operators.ranking import top_per_group
-from tagtide.runtime.scratch import materialize, materialize_counted
+from tagtide.runtime.scratch import materialize
 from tagtide.sources.datasets import read_tweets
 
-FEATURES = 2**14
+FEATURES = 2**15
 
+# Each theme starts with this many words' worth of ordinary language, so none rules a word out.
+PRIOR_WORDS = 1000
 
-def assign_themes(posts: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
-    """``id``, ``words``, ``tags`` and ``theme`` for every row whose text has a word."""
-    worded, count = materialize_counted(
-        posts.select("id", tag_set().alias("tags"), computed_once(plain_words()).alias("words"))
-        .where(F.size("words") > 0)
-    )
-    if not count:
-        return worded.withColumn("theme", F.lit(0))
-    stages = [
-        HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES),
-        IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=k, seed=seed, maxIter=15, predictionCol="theme"),
-    ]
+
+def assign_themes(posts: DataFrame, k: int = 12, passes: int = 16) -> DataFrame:
+    """``id``, ``tags``, ``words`` and the likeliest ``theme`` of every row whose text has a word."""
+    described = posts.select("id", tag_set().alias("tags"), computed_once(plain_words()).alias("words"))
+    worded = materialize(described.where(F.size("words") > 0))
+    hashed = F.sort_array(F.transform("words", lambda word: F.pmod(F.hash(word), FEATURES)))
     # Each wording is learned from once, so that an account repeating itself cannot claim a theme.
-    model = Pipeline(stages=stages).fit(materialize(worded.select("words").distinct()))
-    return model.transform(worded).select(*worded.columns, "theme")
+    wordings = materialize(worded.select(hashed.alias("features")).distinct())
+
+    at_random = wordings.select(
+        F.pmod(F.xxhash64("features"), k).alias("theme"), F.explode("features").alias("feature")
+    )
+    cell = (F.col("feature") * k + F.col("theme")).alias("cell")
+    memberships = _fit(at_random.select(cell, F.lit(1.0).alias("expected")), k)
+    for _ in range(passes):
+        memberships = _fit(_expected_counts(wordings, memberships), k)
+
+    @F.arrow_udf("int")
+    def likeliest(features: pa.Array) -> pa.Array:
+        return pa.array(memberships(features).argmax(axis=1), pa.int32())
+
+    return worded.withColumn("theme", likeliest(hashed))
+
+
+def _fit(counts: DataFrame, k: int) -> Callable[[pa.Array], np.ndarray]:
+    """Turn counts per cell of feature and theme into a function from posts to theme shares."""
+    totals = counts.groupBy("cell").agg(F.sum("expected").alias("expected")).toArrow()
+    matrix = np.zeros((FEATURES, k))
+    matrix.flat[totals["cell"].to_numpy()] = totals["expected"].to_numpy()
+    ordinary = matrix.sum(axis=1, keepdims=True) + 1 / FEATURES
+    smoothed = matrix + PRIOR_WORDS * ordinary / ordinary.sum()
+    log_likelihood = np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32)
+
+    def memberships(features: pa.Array) -> np.ndarray:
+        lengths = features.value_lengths().to_numpy()
+        per_word = log_likelihood[features.flatten().to_numpy()]
+        scores = np.add.reduceat(per_word, lengths.cumsum() - lengths)
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    return memberships
+
+
+def _expected_counts(wordings: DataFrame, memberships: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Each task's word counts per theme, with every post divided among its likely themes."""
+
+    def add_up(batches):
+        totals = np.zeros(())
+        for batch in batches:
+            features = batch["features"]
+            words = features.flatten().to_numpy()
+            shares = memberships(features).repeat(features.value_lengths().to_numpy(), axis=0)
+            totals = totals + np.stack([np.bincount(words, s, FEATURES) for s in shares.T], axis=1)
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "expected": totals.ravel()[cells]})
+
+    return wordings.mapInArrow(add_up, "cell bigint, expected double")
 
 
 def describe_themes(themed: DataFrame, terms: int = 10) -> DataFrame:

@@ -7,10 +7,11 @@ only from within one bundle; posts are never joined to each other on a tag.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
+from tagtide.operators.balance import spread
 from tagtide.operators.mentions import computed_once
 from tagtide.runtime.scratch import materialize, materialize_counted
 
@@ -41,7 +42,7 @@ def count_pairs(bundles: DataFrame, min_rows: int = 1) -> DataFrame:
     tails = (
         wide.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tags"), F.lit(WIDE_BUNDLE))))
         .select(F.slice("tags", F.col("start"), F.size("tags")).alias("tags"), "rows")
-        .repartition(bundles.sparkSession.sparkContext.defaultParallelism, "tags")
+        .transform(spread, "tags")
     )
     narrow = bundles.where(F.size("tags").between(2, WIDE_BUNDLE)).select("tags", "rows")
     return (
@@ -88,5 +89,5 @@ def _regroup(members: DataFrame, *bundle_key: str) -> DataFrame:
     return members.groupBy(*bundle_key).agg(F.sort_array(F.collect_list("hashtag")).alias("tags"))
 
 
-def _tags_after(place: str):
+def _tags_after(place: str) -> Column:
     return F.slice("tags", F.col(place) + 2, F.size("tags"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import period_number, within
-from tagtide.operators.joins import attach
+from tagtide.operators.balance import attach
 from tagtide.runtime.scratch import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.numbers import total
 from tagtide.operators.graph.build import Graph
 from tagtide.operators.graph.components import connected_components
-from tagtide.operators.joins import attach
+from tagtide.operators.balance import attach
 from tagtide.runtime.scratch import materialize, materialize_measured
 
 # If all nodes moved at once, neighbours would swap places for ever; so only some may, in tenths.

@@ -1,10 +1,10 @@
 """Core numbers by repeated h-indices (Montresor, De Pellegrini and Miorandi, 2013)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.balance import repeated_join
 from tagtide.operators.graph.build import Graph
-from tagtide.operators.joins import attach
 from tagtide.runtime.scratch import materialize, materialize_measured
 
 _PASSES_PER_TABLE = 4
@@ -17,47 +17,59 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     An estimate starts at the degree and falls to the h-index of the neighbours' estimates until
     none moves. A node is settled at its floor, or once it lies outside the range of values in
-    which estimates still move. Settled nodes lose their links, so later passes have little to do.
+    which estimates still move. Links that can no longer matter are dropped along the way, so later
+    passes have less and less to do.
     """
     degrees = graph.links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    nodes = materialize(graph.nodes.join(degrees, "node", "left").fillna(0, ["degree"]))
-    estimates = nodes.select("node", F.col("degree").alias("core"), "floor")
+    nodes, shape = materialize_measured(
+        graph.nodes.join(degrees, "node", "left").fillna(0, ["degree"]), widest=F.max("degree")
+    )
+    join = repeated_join(shape["widest"] or 0)
+    estimates = nodes.select(F.col("node").alias("dst"), F.col("degree").alias("core"), "floor")
     # A link from each node to itself carries its own estimate through a pass without another join.
     links = graph.links.select("src", "dst").union(nodes.select("node", "node"))
-    core, fell = F.col("core"), F.col("core") < F.col("before")
-    is_open = core > F.col("floor")
+    core, floor, fell = F.col("core"), F.col("floor"), F.col("core") < F.col("before")
     while True:
-        settled, moving = estimates.where(~is_open), estimates.where(is_open)
-        links = materialize(links.join(moving.withColumnRenamed("node", "src"), "src", "left_semi"))
+        settled, moving = estimates.where(core == floor), estimates.where(core > floor)
+        links = materialize(_links_that_matter(links, moving, estimates))
         for _ in range(_PASSES_PER_TABLE):
-            moving = _h_indices(links, moving.drop("before").union(settled))
+            levels = moving.select("dst", "core").union(settled.select("dst", "core"))
+            moving = _h_indices(join(links, levels, "dst"))
         estimates, moves = materialize_measured(
             moving.unionByName(settled, allowMissingColumns=True),
             lowest=F.min(F.when(fell, core)),
             highest=F.max(F.when(fell, F.col("before"))),
         )
-        estimates = estimates.drop("before")
         if moves["lowest"] is None:
-            return nodes.join(estimates, "node").select("name", "degree", "core")
-        is_open = (core > F.col("floor")) & (core > moves["lowest"]) & (core <= moves["highest"])
+            found = nodes.join(estimates.withColumnRenamed("dst", "node"), "node")
+            return found.select("name", "degree", "core")
+        may_fall = (core > moves["lowest"]) & (core <= moves["highest"])
+        raised = F.when(may_fall, F.greatest(floor, F.lit(moves["lowest"]))).otherwise(core)
+        estimates = estimates.select("dst", "core", raised.alias("floor"))
 
 
-def _h_indices(links: DataFrame, estimates: DataFrame) -> DataFrame:
-    """For each ``src``, the greatest h such that h neighbours have an estimate of at least h."""
-    own = F.col("src") == F.col("dst")
-    levels = (
-        attach(links, estimates.toDF("dst", "level", "floor"), "dst")
-        .groupBy(F.col("src").alias("node"), "level")
-        .agg(F.count_if(~own).alias("neighbours"), F.max(F.when(own, F.col("floor"))).alias("floor"))
+def _links_that_matter(links: DataFrame, moving: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The links from unsettled nodes to neighbours above their ``floor``, with their ``ceiling``."""
+    return (
+        links.select("src", "dst")
+        .join(moving.toDF("src", "ceiling", "floor"), "src")
+        .join(estimates.select("dst", "core"), "dst")
+        .where("core > floor")
+        .drop("core")
     )
-    # A hub has one row per distinct estimate here, not one per neighbour.
-    at_least = F.sum("neighbours").over(Window.partitionBy("node").orderBy(F.desc("level")))
+
+
+def _h_indices(heard: DataFrame) -> DataFrame:
+    """For each ``src``, the greatest h such that h neighbours have a ``core`` of at least h.
+
+    Neighbours are counted by level first, so a hub brings one row per level to the window.
+    """
     return (
-        levels.withColumn("supported", F.least("level", at_least))
-        .groupBy("node")
-        .agg(
-            F.max("supported").alias("core"),
-            F.max("floor").alias("floor"),
-            F.max(F.when(F.isnotnull("floor"), F.col("level"))).alias("before"),
-        )
+        heard.selectExpr("src", "floor", "least(core, ceiling) AS level", "src = dst AS own")
+        .groupBy("src", "floor", "level")
+        .agg(F.expr("count_if(NOT own) AS neighbours"), F.expr("max(own) AS own"))
+        .selectExpr("*", "sum(neighbours) OVER (PARTITION BY src ORDER BY level DESC) AS at_least")
+        .groupBy("src", "floor")
+        .agg(F.expr("max(least(level, at_least)) AS h"), F.expr("max(if(own, level, 0)) AS before"))
+        .selectExpr("src AS dst", "greatest(h, floor) AS core", "floor", "before")
     )

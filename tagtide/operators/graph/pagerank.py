@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.balance import attach, repeated_join
 from tagtide.operators.graph.build import Graph
-from tagtide.operators.joins import attach
-from tagtide.runtime.scratch import materialize, materialize_measured
+from tagtide.runtime.scratch import materialize_measured
 
-_STEPS_PER_TABLE = 4
+_STEPS_PER_TABLE = 6
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
@@ -21,29 +21,27 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.008) -> D
     nor than k times the most by which any rank just grew. Steps go on until one of these bounds is
     within ``tolerance``.
     """
-    shares = graph.links.groupBy("src").agg((damping / F.count("*")).alias("share"))
+    degrees = graph.links.groupBy("src").agg(F.count("*").alias("degree"))
     # A link from each node to itself carries its rank through a step without another join.
-    loops = graph.nodes.select("node", "node", F.lit(0.0))
-    links = materialize(attach(graph.links, shares, "src").select("src", "dst", "share").union(loops))
-    ranks = graph.nodes.select("node", F.lit(1.0).alias("rank"), F.lit(1.0).alias("received"))
-    rank, received = F.col("rank"), F.col("received")
+    loops = graph.nodes.select("node", "node", F.lit(0))
+    links, shape = materialize_measured(
+        attach(graph.links, degrees, "src").select("src", "dst", "degree").union(loops),
+        widest=F.max("degree"),
+    )
+    join = repeated_join(shape["widest"] or 0)
+
+    rank, received, is_loop = F.col("rank"), F.col("received"), F.col("degree") == 0
+    arriving = F.sum(F.when(is_loop, 0).otherwise(received / F.col("degree"))) * damping
+    step = [(F.max(F.when(is_loop, rank)) + arriving).alias("rank"), arriving.alias("received")]
+    receiver = F.col("dst").alias("src")
+    ranks = graph.nodes.select("node", F.lit(1.0), F.lit(1.0)).toDF("src", "rank", "received")
     steps = 0
     while True:
         for _ in range(_STEPS_PER_TABLE):
-            ranks = _hand_on(links, ranks)
+            ranks = join(links, ranks, "src").groupBy(receiver).agg(*step)
         steps += _STEPS_PER_TABLE
         error = F.least(F.max(received), F.max(received / (rank - received)) * steps)
         ranks, measures = materialize_measured(ranks, error=error, mean=F.avg(rank))
         if measures["error"] is None or measures["error"] <= tolerance:
-            scaled = ranks.select("node", (rank / measures["mean"]).alias("rank"))
+            scaled = ranks.select("src", rank / measures["mean"]).toDF("node", "rank")
             return graph.nodes.join(scaled, "node")
-
-
-def _hand_on(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    arriving = F.sum(F.col("received") * F.col("share"))
-    held = F.max(F.when(F.col("src") == F.col("dst"), F.col("rank")))
-    return (
-        attach(links, ranks.withColumnRenamed("node", "src"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg((held + arriving).alias("rank"), arriving.alias("received"))
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import floor_div
-from tagtide.operators.joins import attach
+from tagtide.operators.balance import attach
 from tagtide.operators.ranking import with_positions
 from tagtide.runtime.scratch import materialize, materialize_counted
 

@@ -7,7 +7,7 @@ from tagtide.functions.dates import utc_week
 from tagtide.functions.numbers import total
 from tagtide.functions.text import fold_case_any_script
 from tagtide.operators.cooccurrence import count_pairs
-from tagtide.operators.joins import attach
+from tagtide.operators.balance import attach
 from tagtide.operators.mentions import explode_mentions, explode_tags
 from tagtide.operators.posts import having
 from tagtide.operators.ranking import PUBLISHED_TAGS, tag_order, top_per_group, top_tags

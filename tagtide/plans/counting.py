@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import tags
 from tagtide.functions.text import fold_case_any_script
+from tagtide.operators.balance import spread
 from tagtide.operators.mentions import count_mentions, explode_labelled
-from tagtide.runtime.scratch import materialize
 from tagtide.sources.datasets import read_tweets
 
 # Spelling patterns longer than this are shuffled as a digest.
@@ -69,7 +69,7 @@ def spelling_variants(counts: DataFrame, min_length: int = 5, dominance: int = 1
     Two tags are one edit apart exactly when they share a wildcard pattern. Each pattern keeps only
     its most used tag, so tags are never compared with one another.
     """
-    considered = materialize(counts.where(F.length("hashtag") >= min_length))
+    considered = spread(counts.where(F.length("hashtag") >= min_length), "hashtag")
     standing = F.struct((-F.col("count")).alias("lead"), F.col("hashtag").alias("preferred"))
     leaders = (
         _with_patterns(considered.where(F.col("count") >= dominance))
@@ -78,7 +78,7 @@ def spelling_variants(counts: DataFrame, min_length: int = 5, dominance: int = 1
     )
     return (
         _with_patterns(considered)
-        .join(leaders, "pattern")
+        .join(leaders.hint("merge"), "pattern")
         .where(-F.col("leader.lead") >= F.col("count") * dominance)
         .where(F.col("leader.preferred") != F.col("hashtag"))
         .groupBy("hashtag", "count")
@@ -89,11 +89,13 @@ def spelling_variants(counts: DataFrame, min_length: int = 5, dominance: int = 1
 
 def _with_patterns(counts: DataFrame) -> DataFrame:
     """Repeat each tag with a ``*`` in every gap, and in place of every character."""
-    step = F.col("step")
-    pattern = F.overlay("hashtag", F.lit("*"), F.shiftright(step, 1) + 1, step % 2)
-    compact = F.when(F.length(pattern) > _MAX_PLAIN_PATTERN, F.sha2(pattern, 256))
-    steps = counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.length("hashtag") * 2)))
-    return steps.select("hashtag", "count", compact.otherwise(pattern).alias("pattern"))
+    step, pattern = F.col("step"), F.col("pattern")
+    digest = F.when(F.octet_length(pattern) > _MAX_PLAIN_PATTERN, F.sha2(pattern, 256))
+    return (
+        counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.length("hashtag") * 2)))
+        .withColumn("pattern", F.overlay("hashtag", F.lit("*"), F.shiftright(step, 1) + 1, step % 2))
+        .select("hashtag", "count", F.coalesce(digest, pattern, F.lit("")).alias("pattern"))
+    )
 
 
 def tag_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,15 @@ DAILY_COUNTS = Layout(
 
 def _ledger(name: str, *fields: StructField) -> Layout:
     """A record, by post id, of what some counts include. Each run adds a partition of its own."""
-    schema = StructType([POST["id"], *fields, StructField("run_id", StringType())])
-    return Layout(name, schema, "run_day", None, cluster_by="id", subpartitions=("run_id",))
+    return Layout(
+        name=name,
+        schema=StructType([POST["id"], *fields, StructField("run_id", StringType())]),
+        day="run_day",
+        day_of=None,
+        cluster_by="id",
+        subpartitions=("run_id",),
+        day_per_write=True,
+    )
 
 
 COUNTED_IDS = _ledger("counted_ids")

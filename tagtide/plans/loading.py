@@ -20,7 +20,7 @@ from tagtide.runtime.scratch import materialize, staged
 from tagtide.schemas import POST_COLUMNS
 from tagtide.sinks.status import Run, StatusLog
 from tagtide.sinks.tables import TWEETS, Table
-from tagtide.sources.csv_records import read_records
+from tagtide.sources.csv_records import faulty_field_values, read_records
 from tagtide.sources.datasets import read_feed, read_tweets
 from tagtide.sources.landing import Landing
 
@@ -115,7 +115,10 @@ def load_good_records(landing: Landing, tweets: Table, export_folder: str) -> Da
             (F.col("sequence") - F.col("start") + 1).alias("record_no"),
             "fields",
             "id",
-            "fault.*",
+            "fault.reason",
+            "fault.column_name",
+            "fault.raw_value",
+            faulty_field_values().alias("field_values"),
         )
         rejects.write.parquet(path, mode="overwrite")
         tweets.replace(placed.where(F.isnull("fault.reason")))

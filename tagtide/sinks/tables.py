@@ -28,6 +28,7 @@ class Layout:
     ``day`` names the partition column. It is the UTC day of the timestamp column ``day_of``, or
     comes with the rows if there is none. ``subpartitions`` are further partition columns, taken
     from ``schema``. A write fails on a null in a column that ``schema`` declares not nullable.
+    ``day_per_write`` says that a write normally fills a single day, which all tasks then share.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Layout:
     day_of: str | None
     cluster_by: str
     subpartitions: tuple[str, ...] = ()
+    day_per_write: bool = False
 
 
 # last_change is null for bulk-loaded posts; incremental loads set it to inserted or updated.
@@ -52,6 +54,7 @@ COUNTS = Layout(
     day="run_day",
     day_of="timestamp",
     cluster_by="hashtag",
+    day_per_write=True,
 )
 
 
@@ -186,8 +189,9 @@ class Table:
         and page statistics let a lookup by the key skip nearly everything.
         """
         layout = self.layout
+        spread_by = [layout.day, layout.cluster_by] if layout.day_per_write else [layout.day]
         return (
             self.conform(rows)
-            .hint("rebalance", layout.day)
+            .hint("rebalance", *spread_by)
             .sortWithinPartitions(layout.day, *layout.subpartitions, layout.cluster_by)
         )

@@ -9,8 +9,8 @@ Records have the post columns and:
 
 - ``file``: the name of their file in the folder;
 - ``fields``: their number of fields;
-- ``fault``: null for a good record, else its ``reason``, the leftmost invalid ``column_name``
-  with its ``raw_value``, and all its ``field_values``.
+- ``fault``: null for a good record. Else its ``reason``, the leftmost invalid ``column_name``
+  with its ``raw_value``, and what :func:`faulty_field_values` needs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,10 @@ from tagtide.functions.csv_fields import field_count, parse_value, split_fields
 from tagtide.schemas import POST, POST_COLUMNS
 from tagtide.sources.datasets import MAX_BATCH_BYTES
 from tagtide.sources.landing import stored_name
+from tagtide.sources.large_csv import assemble_records
+
+# A larger file is worth the two shuffles that it takes to read it with more than one task.
+SPLIT_ABOVE_BYTES = 512 * 1024**2
 
 # Spark fills this column with the raw record when it has more or fewer fields than declared.
 _UNEVEN = "uneven_record"
@@ -32,6 +36,7 @@ _DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "lineSep": "\n",
     "mode": "PERMISSIVE",
@@ -41,51 +46,78 @@ _DIALECT = {
 }
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Read every file of ``folder``. ``sequence`` rises by one from record to record of a file."""
-    scan = spark.read.schema(_TEXT_SCHEMA).options(**_DIALECT).csv(folder)
-    return _judge(_text_fields(scan)).withColumn("sequence", F.monotonically_increasing_id())
+    is_large = F.col("_metadata.file_size") > split_above
+    scan = spark.read.schema(_TEXT_SCHEMA).options(**_DIALECT).csv(folder).where(~is_large)
+    texts = _scanned_fields(scan).withColumn("sequence", F.monotonically_increasing_id())
+    large_files = spark.read.text(folder, lineSep="\n").where(is_large)
+    if not large_files.isEmpty():
+        texts = texts.unionByName(_assembled_fields(assemble_records(large_files)))
+    return _judge(texts)
 
 
 def stream_records(spark: SparkSession, folder: str) -> DataFrame:
     """Watch ``folder``. All records of a file arrive in the same micro-batch."""
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_DIALECT)
-    return _judge(_text_fields(reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).csv(folder)))
+    return _judge(_scanned_fields(reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).csv(folder)))
+
+
+def faulty_field_values() -> Column:
+    """The text of all fields of a bad record, extra ones included."""
+    return F.coalesce(split_fields(F.col(f"fault.{_UNEVEN}")), "fault.declared_fields")
 
 
 def _without_return(name: str) -> Column:
     """Drop the carriage return that a CRLF ending leaves on a record's last field."""
-    return F.nullif(F.rtrim(name, F.lit("\r")), F.lit(""))
+    return F.rtrim(name, F.lit("\r"))
 
 
-def _text_fields(scan: DataFrame) -> DataFrame:
+def _scanned_fields(scan: DataFrame) -> DataFrame:
     return scan.select(
         stored_name("_metadata.file_name").alias("file"),
         F.coalesce(field_count(F.col(_UNEVEN)), F.lit(len(POST))).alias("fields"),
-        *(_without_return(name).alias(name) for name in _TEXT_SCHEMA.fieldNames()),
+        *(F.nullif(_without_return(name), F.lit("")).alias(name) for name in _TEXT_SCHEMA.names),
     )
 
 
-def _judge(texts: DataFrame) -> DataFrame:
-    typed = [field for field in POST if field.dataType != StringType()]
-    parsed = texts.withColumns(
-        {f"parsed_{field.name}": parse_value(F.col(field.name), field.dataType) for field in typed}
+def _assembled_fields(records: DataFrame) -> DataFrame:
+    record, cells = F.col("record"), F.col("cells")
+    return (
+        records.withColumn("record", _without_return("record"))
+        .where("record_no > 0 AND record != ''")
+        .withColumn("cells", split_fields(record))
+        .select(
+            stored_name("file_name").alias("file"),
+            F.size(cells).alias("fields"),
+            *(F.nullif(F.get(cells, i), F.lit("")).alias(c) for i, c in enumerate(POST_COLUMNS)),
+            F.when(F.size(cells) != len(POST), record).alias(_UNEVEN),
+            F.col("record_no").alias("sequence"),
+        )
     )
 
-    def fault(reason: str, column_name: str | None, field_values: Column) -> Column:
-        raw_value = F.col(column_name) if column_name else F.lit(None).cast("string")
-        return F.struct(
-            F.lit(reason).alias("reason"),
-            F.lit(column_name).cast("string").alias("column_name"),
-            raw_value.alias("raw_value"),
-            field_values.alias("field_values"),
-        )
+
+def _judge(texts: DataFrame) -> DataFrame:
+    types = {field.name: field.dataType for field in POST if field.dataType != StringType()}
+    values = {name: F.col(f"parsed_{name}") for name in types}
+
+    def invalid(name: str) -> Column:
+        found = F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"))
+        return F.when(F.isnotnull(name) & F.isnull(values[name]), found)
 
     too_long = F.col("fields") > len(POST)
-    verdict = F.when(too_long, fault("extra_fields", None, split_fields(F.col(_UNEVEN))))
-    declared_values = F.array(*POST_COLUMNS)
-    for field in typed:
-        invalid = F.isnotnull(field.name) & F.isnull(f"parsed_{field.name}")
-        verdict = verdict.when(invalid, fault("bad_value", field.name, declared_values))
-    values = {field.name: F.col(f"parsed_{field.name}") for field in typed}
-    return parsed.withColumns({"fault": verdict, **values}).drop(_UNEVEN, *values.values())
+    fault = F.struct(
+        F.when(too_long, "extra_fields").otherwise("bad_value").alias("reason"),
+        "first_invalid.column_name",
+        "first_invalid.raw_value",
+        F.array(*POST_COLUMNS).alias("declared_fields"),
+        _UNEVEN,
+    )
+    return (
+        texts.withColumns({f"parsed_{c}": parse_value(F.col(c), types[c]) for c in types})
+        .withColumn("first_invalid", F.when(~too_long, F.coalesce(*map(invalid, types))))
+        .withColumns({"fault": F.when(too_long | F.isnotnull("first_invalid"), fault), **values})
+        .drop(_UNEVEN, "first_invalid", *values.values())
+    )

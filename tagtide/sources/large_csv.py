@@ -1,0 +1,59 @@
+"""Reading one very large multi-line CSV file with many tasks.
+
+Spark gives a multi-line file to a single task, because a block from its middle may start inside a
+quoted field. Whether it does depends only on the number of quotes before it being odd. So every
+block counts its record ends for both cases, a pass over one summary row per block picks the case
+that applies, and the lines are then put together by record.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tagtide.runtime.scratch import materialize
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """Turn a text scan, split at line feeds, into ``file_name``, ``record_no`` and raw ``record``.
+
+    A file's header is its record 0. Quoting must be well formed.
+    """
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    parity = F.col("parity")
+    counted = materialize(
+        lines.select(
+            "_metadata.file_name",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            "value",
+        )
+        .withColumn("parity", F.sum(quotes).over(in_block) % 2)
+        .withColumns(
+            {
+                "ends_if_unquoted": F.sum(1 - parity).over(in_block),
+                "ends_if_quoted": F.sum(parity).over(in_block),
+            }
+        )
+    )
+
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    quoted = F.col("starts_quoted")
+    ends = F.when(quoted == 1, F.col("ends_if_quoted")).otherwise(F.col("ends_if_unquoted"))
+    at_block_end = (
+        F.max_by(name, "line_no").alias(name)
+        for name in ("parity", "ends_if_unquoted", "ends_if_quoted")
+    )
+    blocks = (
+        counted.groupBy("file_name", "block")
+        .agg(*at_block_end)
+        .withColumn("starts_quoted", (F.sum(parity).over(in_file) - parity) % 2)
+        .select("file_name", "block", quoted, (F.sum(ends).over(in_file) - ends).alias("earlier"))
+    )
+
+    ends_record = (parity == quoted).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))
+    return (
+        counted.join(blocks, ["file_name", "block"])
+        .groupBy("file_name", (F.col("earlier") + ends - ends_record).alias("record_no"))
+        .agg(F.array_join(in_order["value"], "\n").alias("record"))
+    )

@@ -17,6 +17,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark looks up the files of a batch with one task each, up to this many.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamJob(ABC):
     """A stream with its checkpoint and its output tables in one ``folder``.
@@ -45,7 +48,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, e.g. "1 minute", or else just until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        unset = {k: v for k, v in _STATE_SETTINGS.items() if not self.spark.conf.get(k, None)}
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults = {**_STATE_SETTINGS, _LISTING_TASKS: str(cores)}
+        unset = {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
         with session_settings(self.spark, unset):
             return (
                 self.prepare(stream)
