@@ -37,15 +37,15 @@ def segment_authors(posts: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
         **{f"{name}_mean": F.avg(F.log1p(name)) for name in MEASURES},
         **{f"{name}_spread": F.stddev_pop(F.log1p(name)) for name in MEASURES},
     )
-    if not statistics["authors"]:
+    coordinates = [
+        (F.log1p(name) - statistics[f"{name}_mean"]) / spread
+        for name in MEASURES
+        if (spread := statistics[f"{name}_spread"] or 0) > _CONSTANT_BELOW
+    ]
+    if not coordinates:
         return authors.withColumn("segment", F.lit(0))
 
-    def standardised(name: str) -> Column:
-        spread = statistics[f"{name}_spread"]
-        scale = 1 / spread if spread > _CONSTANT_BELOW else 0.0
-        return (F.log1p(name) - statistics[f"{name}_mean"]) * scale
-
-    points = authors.withColumn("features", array_to_vector(F.array(*map(standardised, MEASURES))))
+    points = authors.withColumn("features", array_to_vector(F.array(*coordinates)))
     # The seeding draws by partition and row order. Fixing both makes it depend on the data alone.
     tasks = statistics["authors"] // _AUTHORS_PER_TASK + 2
     in_fixed_order = points.repartition(tasks, "user_name").sortWithinPartitions("user_name")

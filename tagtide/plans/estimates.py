@@ -47,7 +47,8 @@ def heavy_hitters(posts: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("mentions"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where Spark would fail to build a sketch.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("mentions").alias("total"),
     )

@@ -1,6 +1,6 @@
 """Small control files and folder listings, on any file system that Spark is set up for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -34,6 +34,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def scanned_uris(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, fetched from the JVM in one call and not in one call per file."""
+    java = scan.sparkSession._jvm.java
+    uris = java.util.Arrays.asList(scan._jdf.inputFiles())
+    return java.lang.String.join("\n", uris).splitlines()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file; an absent file reads as empty."""
     file_system, location = resolve(spark, path)

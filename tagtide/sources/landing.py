@@ -98,5 +98,5 @@ def land_exports(export_files: DataFrame, folder: str) -> Landing:
 
 def _names(scan: DataFrame) -> DataFrame:
     """The listing that Spark made to plan ``scan``, as a table of names."""
-    listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    listing = pa.table({"uri": pa.array(files.scanned_uris(scan), pa.string())})
     return scan.sparkSession.createDataFrame(listing).select(stored_name("uri").alias("file"))

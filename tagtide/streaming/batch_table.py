@@ -1,32 +1,43 @@
 """A keyed Parquet table that a stream updates by writing only what each batch brings."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tagtide.runtime import files
 
+Merge = Callable[[str], Column]
+
 
-@dataclass(frozen=True)
 class BatchTable:
-    """One folder of rows per batch, merged by ``key`` when read.
+    """One folder of rows per batch, merged by key when read.
+
+    ``key`` and ``values`` declare the columns, as in ``"hashtag string"``. ``merge`` names the
+    aggregate for a value column, such as ``F.sum``; in any other the latest batch wins. Writing a
+    batch again replaces it, which makes a repeated batch harmless.
 
-    ``merge`` names the aggregate for a column, such as ``F.sum``; in any other column the latest
-    batch wins. Writing a batch again replaces it, which makes a repeated batch harmless. After
-    every ``compact_every`` batches the merged table is written as a snapshot, so a read never opens
-    more than that many folders. Folders before the last but one snapshot are no longer read, and
-    may be expired by the storage's own retention rule.
+    After every ``compact_every`` batches the merged table is written as a snapshot, so a read never
+    opens more than that many folders. Folders before the last but one snapshot are no longer read,
+    and can be left to the storage's own expiry rule.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
-    key: Sequence[str]
-    merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
-    compact_every: int = 32
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        values: str = "",
+        merge: Mapping[str, Merge] | None = None,
+        compact_every: int = 32,
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.key = StructType.fromDDL(key).names
+        self.schema = StructType.fromDDL(f"{key}, {values}" if values else key)
+        self.merge = merge or {}
+        self.compact_every = compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, at most one per key, and return them as stored."""
@@ -42,13 +53,11 @@ class BatchTable:
         """
         return self._merged(self._parts(before), matching)
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
-
     def _save(self, rows: DataFrame, batch_id: int, kind: str) -> str:
+        """Files are sorted by the first key column, so that a filter on it skips most pages."""
         path = f"{self.folder}/{batch_id:012d}-{kind}"
-        numbered = rows.select(*self._columns(), F.lit(batch_id).cast("long").alias("batch_id"))
-        numbered.write.parquet(path, mode="overwrite")
+        numbered = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
+        numbered.sortWithinPartitions(self.key[0]).write.parquet(path, mode="overwrite")
         files.write_text(self.spark, f"{path}/_COMPLETE", "")
         return path
 
@@ -68,14 +77,15 @@ class BatchTable:
     def _merged(self, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*parts)
+        stored = StructType([*self.schema, StructField("batch_id", LongType())])
+        rows = self.spark.read.schema(stored).parquet(*parts)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(parts) > 1:
-            values = [name for name in (*self._columns(), "batch_id") if name not in self.key]
+            values = [name for name in stored.names if name not in self.key]
             merges = (self.merge.get(name, _latest)(name).alias(name) for name in values)
             rows = rows.groupBy(*self.key).agg(*merges)
-        return rows.select(*self._columns())
+        return rows.select(*self.schema.names)
 
 
 def _latest(column: str) -> Column:

@@ -11,8 +11,8 @@ from tagtide.runtime import files
 from tagtide.runtime.scratch import materialize
 from tagtide.sinks.search_index import SearchIndex
 from tagtide.sources.datasets import read_tweets, stream_feed
-from tagtide.streaming.batch_table import BatchTable
 from tagtide.streaming.job import StreamJob
+from tagtide.streaming.once import first_sightings
 
 
 class LiveCounts(StreamJob):
@@ -20,8 +20,9 @@ class LiveCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "hashtag string, count bigint, last_fetched_at timestamp"
-        self.counts = BatchTable(spark, f"{folder}/counts", schema, ["hashtag"])
+        self.counts = self.table(
+            "counts", key="hashtag string", values="count bigint, last_fetched_at timestamp"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -41,22 +42,24 @@ class LiveIndex(StreamJob):
     """The exported top ``k`` by distinct post ids, replaced after every batch.
 
     Counts only rise, so a tag that leads now was among the ``k`` greatest of the batch in which it
-    last rose. Only those are kept, and publishing never reads all tags.
+    last rose. Those are kept as contenders, so publishing never ranks all tags.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = PUBLISHED_TAGS):
         super().__init__(spark, folder)
         self.k = k
         self.index = SearchIndex(spark, f"{folder}/index")
-        schema = "hashtag string, count bigint"
-        self.contenders = BatchTable(spark, f"{folder}/contenders", schema, ["hashtag"])
+        columns = {"key": "hashtag string", "values": "count bigint"}
+        self.counts = self.table("counts", **columns, count=F.sum)
+        self.contenders = self.table("contenders", **columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        uses = explode_tags(having(stream, "id"), "id").dropDuplicates()
-        return uses.groupBy("hashtag").count()
+        return first_sightings(explode_tags(having(stream, "id"), "id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.contenders.write(top_tags(batch, self.k), batch_id)
+        gains = self.counts.write(batch.groupBy("hashtag").count(), batch_id)
+        risen = self.counts.read(matching=gains.select("hashtag"))
+        self.contenders.write(top_tags(risen, self.k), batch_id)
         self._publish()
 
     def result(self) -> DataFrame:
@@ -74,8 +77,11 @@ class NewTagRegister(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, known_posts: DataFrame):
         super().__init__(spark, folder)
         self.known_posts = known_posts
-        schema = "hashtag string, first_seen timestamp, id string, user_name string"
-        self.register = BatchTable(spark, f"{folder}/register", schema, ["hashtag"])
+        self.register = self.table(
+            "register",
+            key="hashtag string",
+            values="first_seen timestamp, id string, user_name string",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         known = materialize(explode_tags(self.known_posts).distinct())

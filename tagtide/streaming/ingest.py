@@ -14,7 +14,6 @@ from tagtide.schemas import POST
 from tagtide.sinks.tables import TWEETS, Database
 from tagtide.sources.csv_records import stream_records
 from tagtide.sources.landing import Landing
-from tagtide.streaming.batch_table import BatchTable
 from tagtide.streaming.job import StreamJob
 
 # Within a day each batch has a partition of its own, which a repeated batch simply overwrites.
@@ -34,9 +33,7 @@ class FileIngest(StreamJob):
     def __init__(self, database: Database, folder: str):
         super().__init__(database.spark, folder)
         self.tweets = database.table(STREAMED_TWEETS)
-        self.faulty_files = BatchTable(
-            self.spark, f"{folder}/faulty_files", "file string, bad_records bigint", ["file"]
-        )
+        self.faulty_files = self.table("faulty", key="file string", values="bad_records bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("is_bad", F.isnotnull("fault")).drop("fault")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.runtime.session import session_settings
+from tagtide.streaming.batch_table import BatchTable, Merge
 
-# State grows with the tags and deliveries seen, so it is kept on disk and not on the heap.
+# State grows with the tags and posts seen, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,6 +46,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of the last stored batch."""
 
+    def table(self, name: str, key: str, values: str = "", **merge: Merge) -> BatchTable:
+        """A table in the job's folder; see :class:`BatchTable` for the arguments."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", key, values, merge)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, e.g. "1 minute", or else just until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -69,23 +74,3 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self
-
-
-class OncePerDeliveryJob(StreamJob):
-    """A job that sees each delivery once, however often it is sent.
-
-    By default every ``delivery_id`` is remembered, so no row is ever too late. If the collector
-    guarantees that a delivery trails the newest ``fetched_at`` by at most ``max_delay``, e.g.
-    "7 days", say so and older ids are forgotten.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None):
-        super().__init__(spark, folder)
-        self.max_delay = max_delay
-
-    def once(self, feed: DataFrame) -> DataFrame:
-        """Drop the deliveries that were seen before, in this batch or an earlier one."""
-        if self.max_delay:
-            recent = feed.withWatermark("fetched_at", self.max_delay)
-            return recent.dropDuplicatesWithinWatermark(["delivery_id"])
-        return feed.dropDuplicates(["delivery_id"])

@@ -11,7 +11,6 @@ from tagtide.operators.posts import having, latest_fetches, originals
 from tagtide.operators.watchlist import explode_topics
 from tagtide.plans.workspace import Workspace
 from tagtide.sources.datasets import read_tracked_tags, stream_feed
-from tagtide.streaming.batch_table import BatchTable
 from tagtide.streaming.job import StreamJob
 
 
@@ -25,18 +24,18 @@ class TopicEngagement(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tracked_tags: DataFrame):
         super().__init__(spark, folder)
         self.tracked_tags = tracked_tags
-        self.posts = BatchTable(
-            spark,
-            f"{folder}/posts",
-            "id string, tags array<string>, is_retweet boolean, retweets bigint, favorites bigint",
-            key=["id"],
+        self.posts = self.table(
+            "posts",
+            key="id string",
+            values="tags array<string>, is_retweet boolean, retweets bigint, favorites bigint",
         )
-        self.totals = BatchTable(
-            spark,
-            f"{folder}/totals",
-            "topic string, posts bigint, retweets bigint, favorites bigint",
-            key=["topic"],
-            merge={"posts": F.sum, "retweets": F.sum, "favorites": F.sum},
+        self.totals = self.table(
+            "totals",
+            key="topic string",
+            values="posts bigint, retweets bigint, favorites bigint",
+            posts=F.sum,
+            retweets=F.sum,
+            favorites=F.sum,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -73,26 +72,22 @@ class RetweetLinks(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sides = BatchTable(
-            spark,
-            f"{folder}/sides",
-            "digest binary, day bigint, is_retweet boolean, id string, date timestamp",
-            key=["digest", "day", "is_retweet", "id", "date"],
+        self.sides = self.table(
+            "sides", key="day bigint, digest binary, is_retweet boolean, id string, date timestamp"
         )
-        self.links = BatchTable(
-            spark,
-            f"{folder}/links",
-            "retweet_id string, original_id string, delay_seconds bigint",
-            key=["retweet_id", "original_id"],
-            merge={"delay_seconds": F.min},
+        self.links = self.table(
+            "links",
+            key="retweet_id string, original_id string",
+            values="delay_seconds bigint",
+            delay_seconds=F.min,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         text = F.when(F.col("is_retweet"), F.col("text")).otherwise(retweet_text())
         usable = having(stream, "id", "date", "text", "is_retweet")
         return usable.where(F.col("is_retweet") | F.isnotnull("user_name")).select(
-            F.unhex(F.sha2(text, 256)).alias("digest"),
             period_number("date", DAY).alias("day"),
+            F.unhex(F.sha2(text, 256)).alias("digest"),
             "is_retweet",
             "id",
             "date",
@@ -102,7 +97,7 @@ class RetweetLinks(StreamJob):
         new = self.sides.write(batch.distinct(), batch_id)
         first, last = new.agg(F.min("day") - 1, F.max("day") + 1).first()
         earlier = self.sides.read(before=batch_id).where(F.col("day").between(first, last))
-        found = _links(new, new.union(earlier)).union(_links(earlier, new))
+        found = _links(new, new.unionByName(earlier)).union(_links(earlier, new))
         shortest = F.min("delay_seconds").alias("delay_seconds")
         self.links.write(found.groupBy("retweet_id", "original_id").agg(shortest), batch_id)
 

@@ -4,19 +4,15 @@ A window can be reopened by a row at any later time. Rather than hold every wind
 state for that, each batch stores its own partial result, and the stored tables merge them.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import DAY, HOUR, MINUTE, period_number, within
 from tagtide.operators.mentions import explode_mentions, explode_tags
 from tagtide.plans.workspace import Workspace
-from tagtide.runtime.scratch import staged
 from tagtide.schemas import DELIVERY
 from tagtide.sources.datasets import stream_feed
-from tagtide.streaming.batch_table import BatchTable
-from tagtide.streaming.job import OncePerDeliveryJob
+from tagtide.streaming.once import OncePerDeliveryJob
 
 
 class SlidingCounts(OncePerDeliveryJob):
@@ -29,34 +25,29 @@ class SlidingCounts(OncePerDeliveryJob):
     slide = 15 * MINUTE
     max_age = HOUR
 
-    @cached_property
-    def counts(self) -> BatchTable:
-        """The mentions per window and tag."""
-        schema = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
-        key = ["window_start", "window_end", "hashtag"]
-        return BatchTable(self.spark, f"{self.folder}/counts", schema, key, {"count": F.sum})
-
-    @cached_property
-    def set_aside(self) -> BatchTable:
-        """The deliveries that were not counted, with all their columns."""
-        return BatchTable(self.spark, f"{self.folder}/set_aside", DELIVERY.toDDL(), ["delivery_id"])
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.counts = self.table(
+            "counts",
+            key="window_start timestamp, window_end timestamp, hashtag string",
+            values="count bigint",
+            count=F.sum,
+        )
+        self.set_aside = self.table("set_aside", key=DELIVERY.toDDL())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.once(stream)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        timely = within("date", "fetched_at", self.max_age).eqNullSafe(True)
-        window = F.window("date", f"{self.length} seconds", f"{self.slide} seconds")
-        with staged(batch, self.spark) as deliveries:
-            self.set_aside.write(deliveries.where(~timely), batch_id)
-            counts = (
-                explode_mentions(deliveries.where(timely), "date")
-                .groupBy(window, "hashtag")
-                .count()
-                .select("window.*", "hashtag", "count")
-                .toDF("window_start", "window_end", "hashtag", "count")
-            )
-            self.counts.write(counts, batch_id)
+        return stream.withColumn("timely", within("date", "fetched_at", self.max_age))
+
+    def store_new(self, deliveries: DataFrame, batch_id: int) -> None:
+        self.set_aside.write(deliveries.where("timely IS NOT TRUE"), batch_id)
+        counts = (
+            explode_mentions(deliveries.where("timely"), "date")
+            .groupBy(F.window("date", f"{self.length} seconds", f"{self.slide} seconds"), "hashtag")
+            .count()
+            .select("window.*", "hashtag", "count")
+            .toDF("window_start", "window_end", "hashtag", "count")
+        )
+        self.counts.write(counts, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -72,24 +63,19 @@ class SpikeAlerts(OncePerDeliveryJob):
     min_count = 6
     factor = 3
 
-    @cached_property
-    def hourly(self) -> BatchTable:
-        """The mentions per tag and hour, with hours numbered from the epoch."""
-        schema = "hour bigint, hashtag string, count bigint"
-        key = ["hour", "hashtag"]
-        return BatchTable(self.spark, f"{self.folder}/hourly", schema, key, {"count": F.sum})
-
-    @cached_property
-    def alerts(self) -> BatchTable:
-        """Every alert ever raised, and whether it still ``stands``."""
-        schema = "hour bigint, hashtag string, count bigint, previous_count bigint, stands boolean"
-        return BatchTable(self.spark, f"{self.folder}/alerts", schema, ["hour", "hashtag"])
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        key = "hour bigint, hashtag string"
+        self.hourly = self.table("hourly", key, values="count bigint", count=F.sum)
+        self.alerts = self.table(
+            "alerts", key, values="count bigint, previous_count bigint, stands boolean"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.once(stream.select("delivery_id", "fetched_at", "text", "hashtags"))
+        return stream.select("delivery_id", "fetched_at", "text", "hashtags")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        mentions = explode_mentions(batch, period_number("fetched_at", HOUR).alias("hour"))
+    def store_new(self, deliveries: DataFrame, batch_id: int) -> None:
+        mentions = explode_mentions(deliveries, period_number("fetched_at", HOUR).alias("hour"))
         gains = self.hourly.write(mentions.groupBy("hour", "hashtag").count(), batch_id)
         first, last = gains.agg(F.min("hour"), F.max("hour") + 1).first()
         touched = gains.select("hashtag").distinct()
@@ -128,20 +114,24 @@ class TagWaves(OncePerDeliveryJob):
     silence = 30 * MINUTE
     max_age = DAY
 
-    @cached_property
-    def slots(self) -> BatchTable:
-        """The first and last use and the deliveries of each tag in each slot."""
-        schema = "hashtag string, slot bigint, first timestamp, last timestamp, deliveries bigint"
-        merge = {"first": F.min, "last": F.max, "deliveries": F.sum}
-        return BatchTable(self.spark, f"{self.folder}/slots", schema, ["hashtag", "slot"], merge)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.slots = self.table(
+            "slots",
+            key="hashtag string, slot bigint",
+            values="first timestamp, last timestamp, deliveries bigint",
+            first=F.min,
+            last=F.max,
+            deliveries=F.sum,
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timely = stream.where(within("date", "fetched_at", self.max_age))
-        return self.once(timely.select("delivery_id", "fetched_at", "date", "text", "hashtags"))
+        return timely.select("delivery_id", "fetched_at", "date", "text", "hashtags")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store_new(self, deliveries: DataFrame, batch_id: int) -> None:
         slots = (
-            explode_tags(batch, "date")
+            explode_tags(deliveries, "date")
             .groupBy("hashtag", period_number("date", self.silence).alias("slot"))
             .agg(
                 F.min("date").alias("first"),
