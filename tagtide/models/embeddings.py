@@ -129,7 +129,7 @@ def with_synonyms(embeddings: DataFrame, posts: DataFrame, established: int = 50
         .groupBy("hashtag")
         .agg(F.collect_list("leader").alias("met"))
     )
-    schema = "hashtag string, contexts bigint, vector array<float>, synonym string, similarity double"
+    schema = f"{embeddings.schema.toDDL()}, synonym string, similarity double"
     return embeddings.join(meetings, "hashtag", "left").mapInArrow(choose, schema)
 
 

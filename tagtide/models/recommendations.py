@@ -29,9 +29,8 @@ _POSITIONS_PER_ROW = 1000
 
 def recommend_tags(posts: DataFrame, k: int = 10) -> DataFrame:
     """For each author who has used a tag, the ``k`` best scoring tags that they have not used."""
-    uses = materialize(
-        explode_tags(having(posts, "user_name"), "user_name").groupBy("user_name", "hashtag").count()
-    )
+    used = explode_tags(having(posts, "user_name"), "user_name")
+    uses = materialize(used.groupBy("user_name", "hashtag").count())
     popularity = materialize(uses.groupBy("hashtag").agg(F.count("*").alias("users")))
     authors, author_count = materialize_counted(
         uses.join(popularity, "hashtag")
@@ -66,7 +65,7 @@ def recommend_tags(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _positions_to_read(authors: DataFrame) -> DataFrame:
-    """Positions 1 to ``depth`` of both rankings, counted up in blocks so that no row grows large."""
+    """Positions 1 to ``depth`` of both rankings, made in blocks so that no row grows large."""
     starts = F.sequence(F.lit(1), F.col("depth"), F.lit(_POSITIONS_PER_ROW))
     block_end = F.least("depth", F.col("start") + _POSITIONS_PER_ROW - 1)
     return (

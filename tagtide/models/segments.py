@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.mentions import explode_tags
@@ -30,7 +30,7 @@ def author_measures(posts: DataFrame) -> DataFrame:
 
 
 def segment_authors(posts: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
-    """Add a k-means ``segment`` to each author, from the standardised logarithms of the measures."""
+    """Give each author a k-means ``segment``, from the standardised logarithms of the measures."""
     authors, statistics = materialize_measured(
         author_measures(posts),
         authors=F.count("*"),
@@ -49,8 +49,8 @@ def segment_authors(posts: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     # The seeding draws by partition and row order. Fixing both makes it depend on the data alone.
     tasks = statistics["authors"] // _AUTHORS_PER_TASK + 2
     in_fixed_order = points.repartition(tasks, "user_name").sortWithinPartitions("user_name")
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(in_fixed_order)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=k, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+    return k_means.fit(in_fixed_order).transform(points).drop("features")
 
 
 def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,14 @@ FEATURES = 2**15
 # Each theme starts with this many words' worth of ordinary language, so none rules a word out.
 PRIOR_WORDS = 1000
 
+# Takes the hashed words of some posts, and gives the probability of each theme for each post.
+Memberships = Callable[[pa.Array], np.ndarray]
+
 
 def assign_themes(posts: DataFrame, k: int = 12, passes: int = 16) -> DataFrame:
-    """``id``, ``tags``, ``words`` and the likeliest ``theme`` of every row whose text has a word."""
-    described = posts.select("id", tag_set().alias("tags"), computed_once(plain_words()).alias("words"))
+    """``id``, ``tags``, ``words`` and the likeliest ``theme`` of every row that has a word."""
+    words = computed_once(plain_words()).alias("words")
+    described = posts.select("id", tag_set().alias("tags"), words)
     worded = materialize(described.where(F.size("words") > 0))
     hashed = F.sort_array(F.transform("words", lambda word: F.pmod(F.hash(word), FEATURES)))
     # Each wording is learned from once, so that an account repeating itself cannot claim a theme.
@@ -50,8 +54,8 @@ def assign_themes(posts: DataFrame, k: int = 12, passes: int = 16) -> DataFrame:
     return worded.withColumn("theme", likeliest(hashed))
 
 
-def _fit(counts: DataFrame, k: int) -> Callable[[pa.Array], np.ndarray]:
-    """Turn counts per cell of feature and theme into a function from posts to theme shares."""
+def _fit(counts: DataFrame, k: int) -> Memberships:
+    """Estimate the model from ``expected`` counts per ``cell`` of feature and theme."""
     totals = counts.groupBy("cell").agg(F.sum("expected").alias("expected")).toArrow()
     matrix = np.zeros((FEATURES, k))
     matrix.flat[totals["cell"].to_numpy()] = totals["expected"].to_numpy()
@@ -69,7 +73,7 @@ def _fit(counts: DataFrame, k: int) -> Callable[[pa.Array], np.ndarray]:
     return memberships
 
 
-def _expected_counts(wordings: DataFrame, memberships: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def _expected_counts(wordings: DataFrame, memberships: Memberships) -> DataFrame:
     """Each task's word counts per theme, with every post divided among its likely themes."""
 
     def add_up(batches):

@@ -12,8 +12,8 @@ from tagtide.functions.tags import tag_set
 from tagtide.functions.text import plain_words
 from tagtide.models.holdout import CUTOFF, split_at
 from tagtide.operators.mentions import computed_once
-from tagtide.operators.watchlist import explode_topics
-from tagtide.runtime.scratch import materialize, materialize_counted
+from tagtide.operators.watchlist import with_topics
+from tagtide.runtime.scratch import materialize_counted
 from tagtide.sources.datasets import read_tracked_tags, read_tweets
 
 # Words are hashed into a fixed number of features, so the model does not grow with the posts.
@@ -24,10 +24,8 @@ SMOOTHING = 0.1
 def with_known_topic(posts: DataFrame, tracked_tags: DataFrame) -> DataFrame:
     """``id``, ``date`` and ``text`` with ``known_topic``, null unless the tags name exactly one."""
     tagged = posts.select("id", "date", "text", computed_once(tag_set()).alias("tags"))
-    numbered = materialize(tagged.withColumn("row_no", F.monotonically_increasing_id()))
-    only_topic = F.when(F.count("*") == 1, F.min("topic")).alias("known_topic")
-    topics = explode_topics(numbered, tracked_tags).groupBy("row_no").agg(only_topic)
-    return numbered.join(topics, "row_no", "left").drop("row_no", "tags")
+    only_topic = F.when(F.size("topics") == 1, F.get("topics", 0)).alias("known_topic")
+    return with_topics(tagged, tracked_tags).select("id", "date", "text", only_topic)
 
 
 def fit_topic_model(examples: DataFrame) -> PipelineModel:
@@ -44,9 +42,8 @@ def fit_topic_model(examples: DataFrame) -> PipelineModel:
 def classify_topics(posts: DataFrame, tracked_tags: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the posts before ``cutoff`` and predict a topic for each one from then on."""
     earlier, later = split_at(with_known_topic(posts, tracked_tags), cutoff)
-    examples, count = materialize_counted(
-        earlier.where(F.isnotnull("known_topic")).select("known_topic", plain_words().alias("words"))
-    )
+    labelled = earlier.where(F.isnotnull("known_topic")).withColumn("words", plain_words())
+    examples, count = materialize_counted(labelled.select("known_topic", "words"))
     if not count:
         return later.withColumn("predicted_topic", F.lit(None).cast("string"))
     predicted = fit_topic_model(examples).transform(later.withColumn("words", plain_words()))

@@ -29,9 +29,9 @@ def repeated_join(hottest_key_rows: int) -> Callable[[DataFrame, DataFrame, str]
     return lambda rows, facts, on: rows.join(facts.hint("merge"), on)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share rows that are about to be multiplied among all cores.
 
     Adaptive execution sizes tasks by their input, and would give a small input to a single task.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

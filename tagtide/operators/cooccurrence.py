@@ -39,10 +39,12 @@ def count_pairs(bundles: DataFrame, min_rows: int = 1) -> DataFrame:
         digest = F.sha2(F.array_join("tags", ","), 256).alias("digest")
         members = wide.select(digest, "rows", F.explode("tags").alias("hashtag"))
         wide = _regroup(members.join(frequent, "hashtag", "left_semi"), "digest", "rows")
+    # Each tail of a wide bundle answers for the pairs whose first tag is among its own first ones.
+    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(WIDE_BUNDLE))
     tails = (
-        wide.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tags"), F.lit(WIDE_BUNDLE))))
+        wide.withColumn("start", F.explode(starts))
         .select(F.slice("tags", F.col("start"), F.size("tags")).alias("tags"), "rows")
-        .transform(spread, "tags")
+        .transform(spread)
     )
     narrow = bundles.where(F.size("tags").between(2, WIDE_BUNDLE)).select("tags", "rows")
     return (

@@ -24,9 +24,12 @@ def repeatedly_in_step(events: DataFrame, seconds: int) -> DataFrame:
     busiest = materialize(
         attach(events.select("actor", "action").distinct(), crowds, "action")
         .groupBy("actor")
-        .agg(F.max_by("action", F.struct("crowd", "action")).alias("busiest"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+        .agg(
+            F.max_by("action", F.struct("crowd", "action")).alias("busiest"),
+            F.count("*").alias("actions"),
+        )
+        .where("actions > 1")
+        .drop("actions")
     )
     quiet = events.join(busiest, "actor").where(F.col("action") != F.col("busiest"))
     found = materialize(_matches(quiet.join(_presence(quiet), ["action", "slot"]), seconds))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import total
+from tagtide.operators.balance import attach
 from tagtide.operators.graph.build import Graph
 from tagtide.operators.graph.components import connected_components
-from tagtide.operators.balance import attach
 from tagtide.runtime.scratch import materialize, materialize_measured
 
 # If all nodes moved at once, neighbours would swap places for ever; so only some may, in tenths.
@@ -19,7 +19,7 @@ def find_communities(graph: Graph, sweeps: int = 6) -> DataFrame:
     Every group is connected by its own links, and the modularity is never below that of the
     connected components. The same graph gives the same groups, however it is partitioned.
     """
-    strengths = graph.links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    strengths = graph.links.groupBy("src").sum("weight").toDF("node", "strength")
     members, measures = materialize_measured(
         graph.nodes.join(strengths, "node", "left")
         .fillna(0, ["strength"])

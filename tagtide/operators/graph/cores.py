@@ -49,7 +49,7 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 
 def _links_that_matter(links: DataFrame, moving: DataFrame, estimates: DataFrame) -> DataFrame:
-    """The links from unsettled nodes to neighbours above their ``floor``, with their ``ceiling``."""
+    """Links from unsettled nodes to neighbours above their ``floor``, with their ``ceiling``."""
     return (
         links.select("src", "dst")
         .join(moving.toDF("src", "ceiling", "floor"), "src")

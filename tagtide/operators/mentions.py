@@ -45,7 +45,7 @@ def explode_labelled(rows: DataFrame, arrays: Mapping[str, Column], *keep: str)
 
 
 def count_mentions(posts: DataFrame) -> DataFrame:
-    """``hashtag`` and ``count``. Only partial counts cross the one shuffle, so hot tags are cheap."""
+    """``hashtag`` and ``count``. Only partial counts are shuffled, so hot tags are cheap."""
     return explode_mentions(posts).groupBy("hashtag").count()
 
 

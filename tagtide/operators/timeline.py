@@ -93,10 +93,10 @@ def leading_tag_calendar(
     deciding = daily.where(F.col("tweet_day") < before) if before else daily
     leaders = top_tags(deciding.groupBy("hashtag").agg(F.sum("count").alias("count")), k)
     days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    calendar = leaders.select("hashtag", F.explode(days).alias("tweet_day"), F.lit(0).alias("count"))
-    used = daily.where(F.col("tweet_day").between(first, last)).join(leaders, "hashtag", "left_semi")
+    in_span = daily.where(F.col("tweet_day").between(first, last))
     return (
-        calendar.unionByName(used)
+        leaders.select("hashtag", F.explode(days).alias("tweet_day"), F.lit(0).alias("count"))
+        .unionByName(in_span.join(F.broadcast(leaders), "hashtag", "left_semi"))
         .groupBy("hashtag", "tweet_day")
         .agg(F.sum("count").alias("count"))
     )

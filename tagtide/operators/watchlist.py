@@ -1,9 +1,15 @@
 """Matching posts to the brands of the watch list."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import fold_case_any_script
+from tagtide.runtime.scratch import materialize
+
+# A watch list up to this long becomes part of the query itself; a longer one is joined as a table.
+MAX_INLINE_ENTRIES = 500
 
 
 def watched_tags(tracked_tags: DataFrame) -> DataFrame:
@@ -11,18 +17,37 @@ def watched_tags(tracked_tags: DataFrame) -> DataFrame:
     return tracked_tags.select("topic", fold_case_any_script("tag").alias("hashtag")).distinct()
 
 
-def explode_topics(rows: DataFrame, tracked_tags: DataFrame) -> DataFrame:
-    """Repeat each row once for every ``topic`` that one of its distinct ``tags`` stands for.
+def inline_topics(tracked_tags: DataFrame) -> dict[str, list[str]] | None:
+    """The topics of each watched tag, or None if the list is too long to hold in a query."""
+    entries = watched_tags(tracked_tags).take(MAX_INLINE_ENTRIES + 1)
+    if len(entries) > MAX_INLINE_ENTRIES:
+        return None
+    topics = defaultdict(list)
+    for topic, hashtag in entries:
+        topics[hashtag].append(topic)
+    return dict(topics)
+
+
+def with_topics(rows: DataFrame, tracked_tags: DataFrame) -> DataFrame:
+    """Add ``topics``, an array of the distinct topics that each row's ``tags`` stand for."""
+    no_topics = F.array().cast("array<string>")
+    inline = inline_topics(tracked_tags)
+    if inline is None:
+        joined = _joined_topics(rows, tracked_tags)
+        return joined.withColumn("topics", F.coalesce("topics", no_topics))
+    if not inline:
+        return rows.withColumn("topics", no_topics)
+    lookup = F.create_map(*(F.lit(part) for entry in inline.items() for part in entry))
+    per_tag = F.transform("tags", lambda tag: F.coalesce(F.try_element_at(lookup, tag), no_topics))
+    return rows.withColumn("topics", F.array_distinct(F.flatten(per_tag)))
+
 
-    A row with two tags of one topic matches twice. Only the match through the lesser tag is kept,
-    so rows need neither an identity nor a second shuffle to be told apart.
-    """
-    watched = watched_tags(tracked_tags)
-    matches = rows.withColumn("hashtag", F.explode("tags")).join(watched, "hashtag")
-    rivals = watched.toDF("rival_topic", "rival_tag")
-    outranked = (
-        (F.col("rival_topic") == F.col("topic"))
-        & (F.col("rival_tag") < F.col("hashtag"))
-        & F.array_contains("tags", F.col("rival_tag"))
+def _joined_topics(rows: DataFrame, tracked_tags: DataFrame) -> DataFrame:
+    numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    topics = (
+        numbered.select("row_no", F.explode("tags").alias("hashtag"))
+        .join(watched_tags(tracked_tags), "hashtag")
+        .groupBy("row_no")
+        .agg(F.collect_set("topic").alias("topics"))
     )
-    return matches.join(rivals, outranked, "left_anti").drop("hashtag")
+    return numbered.join(topics, "row_no", "left").drop("row_no")

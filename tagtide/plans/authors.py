@@ -88,7 +88,7 @@ def coordinated_pairs(posts: DataFrame, min_tags: int = 3, seconds: int = 60) ->
 def alike_authors(
     posts: DataFrame, threshold: Fraction = Fraction(7, 10), min_tags: int = 8
 ) -> DataFrame:
-    """All pairs of authors with ``min_tags`` tags whose Jaccard similarity reaches ``threshold``."""
+    """Pairs of authors with ``min_tags`` tags whose Jaccard similarity reaches ``threshold``."""
     pairs = similar_sets(tag_users(posts).toDF("owner", "item"), threshold, min_tags)
     return pairs.toDF("author_a", "author_b", "shared_tags", "similarity")
 

@@ -69,7 +69,7 @@ def spelling_variants(counts: DataFrame, min_length: int = 5, dominance: int = 1
     Two tags are one edit apart exactly when they share a wildcard pattern. Each pattern keeps only
     its most used tag, so tags are never compared with one another.
     """
-    considered = spread(counts.where(F.length("hashtag") >= min_length), "hashtag")
+    considered = spread(counts.where(F.length("hashtag") >= min_length))
     standing = F.struct((-F.col("count")).alias("lead"), F.col("hashtag").alias("preferred"))
     leaders = (
         _with_patterns(considered.where(F.col("count") >= dominance))
@@ -83,7 +83,8 @@ def spelling_variants(counts: DataFrame, min_length: int = 5, dominance: int = 1
         .where(F.col("leader.preferred") != F.col("hashtag"))
         .groupBy("hashtag", "count")
         .agg(F.min("leader").alias("best"))
-        .select("hashtag", "count", "best.preferred", (-F.col("best.lead")).alias("preferred_count"))
+        .select("hashtag", "count", "best.preferred", -F.col("best.lead"))
+        .toDF("hashtag", "count", "preferred", "preferred_count")
     )
 
 
@@ -93,7 +94,7 @@ def _with_patterns(counts: DataFrame) -> DataFrame:
     digest = F.when(F.octet_length(pattern) > _MAX_PLAIN_PATTERN, F.sha2(pattern, 256))
     return (
         counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.length("hashtag") * 2)))
-        .withColumn("pattern", F.overlay("hashtag", F.lit("*"), F.shiftright(step, 1) + 1, step % 2))
+        .withColumn("pattern", F.overlay("hashtag", F.lit("*"), F.floor(step / 2) + 1, step % 2))
         .select("hashtag", "count", F.coalesce(digest, pattern, F.lit("")).alias("pattern"))
     )
 

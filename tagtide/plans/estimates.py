@@ -58,7 +58,7 @@ def heavy_hitters(posts: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def estimate_like_quantiles(posts: DataFrame) -> DataFrame:
-    """Each tag's original rows, and the approximate 50th, 90th and 99th percentile of their likes."""
+    """Each tag's original rows, and roughly the 50th, 90th and 99th percentile of their likes."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("favorites", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (

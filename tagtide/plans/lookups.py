@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tagtide.functions import tags
 from tagtide.functions.numbers import or_zero
 from tagtide.operators.mentions import explode_labelled, explode_mentions
-from tagtide.operators.watchlist import watched_tags
+from tagtide.operators.watchlist import inline_topics, watched_tags
 from tagtide.plans.publishing import stamped_counts
 from tagtide.plans.workspace import RUN_TIME, Workspace
 from tagtide.schemas import POST, POST_COLUMNS
@@ -20,9 +20,6 @@ from tagtide.sources.datasets import read_tracked_tags, read_tweets
 REPORT_DAYS = (date(2021, 3, 1), date(2021, 3, 7))
 REPORT_AUTHOR = "slotwatch_qx"
 
-# A watch list up to this long is handed to the scan as a filter; a longer one is only joined.
-MAX_PUSHED_TAGS = 1000
-
 MENTIONS = Layout(
     name="tag_mentions",
     schema=StructType(
@@ -56,12 +53,10 @@ def posts_by(tweets: Table, author: str) -> DataFrame:
 
 def watched_counts(counts: Table, tracked_tags: DataFrame) -> DataFrame:
     """The stored count of each tag on the watch list under each of its topics; 0 if unused."""
-    watched = watched_tags(tracked_tags)
     stored = counts.read()
-    wanted = [row.hashtag for row in watched.take(MAX_PUSHED_TAGS + 1)]
-    if len(wanted) <= MAX_PUSHED_TAGS:
-        stored = stored.where(F.col("hashtag").isin(wanted))
-    found = watched.join(stored, "hashtag", "left")
+    if (wanted := inline_topics(tracked_tags)) is not None:
+        stored = stored.where(F.col("hashtag").isin(list(wanted)))
+    found = watched_tags(tracked_tags).join(stored, "hashtag", "left")
     return found.select("topic", "hashtag", or_zero("count").alias("count"))
 
 

@@ -39,7 +39,7 @@ def conversations(posts: DataFrame) -> DataFrame:
 
     Linking a post's tags to its first one connects the same tags as linking all of them would.
     """
-    spokes = tag_bundles(posts).select(F.col("tags")[0].alias("src"), F.explode("tags").alias("dst"))
+    spokes = tag_bundles(posts).select(F.get("tags", 0), F.explode("tags")).toDF("src", "dst")
     links = materialize(spokes.distinct())
     members = connected_components(links.select(F.col("dst").alias("node")).distinct(), links)
     named = name_groups(members.withColumnRenamed("node", "name"))
@@ -47,7 +47,7 @@ def conversations(posts: DataFrame) -> DataFrame:
 
 
 def nearest_topics(posts: DataFrame, tracked_tags: DataFrame) -> DataFrame:
-    """Each tag with its fewest links to a tracked tag and that tag's topic; null if out of reach."""
+    """Each tag with its fewest links to a tracked tag and that tag's topic; null if unreachable."""
     cliques = materialize(
         tag_bundles(posts).select(F.monotonically_increasing_id(), "tags").toDF("clique", "nodes")
     )
@@ -69,7 +69,7 @@ def influence(posts: DataFrame) -> DataFrame:
     ends = links.select(F.stack(F.lit(2), "src", F.lit(0), "dst", F.lit(1)).alias("name", "inward"))
     accounts = ends.groupBy("name").agg(F.sum("inward").alias("mentioned_by"))
     ranked = pagerank(numbered_graph(accounts, links, directed=True))
-    return ranked.select("name", "mentioned_by", "rank").toDF("account", "mentioned_by", "influence")
+    return ranked.selectExpr("name AS account", "mentioned_by", "rank AS influence")
 
 
 def cascades(posts: DataFrame) -> DataFrame:
@@ -80,8 +80,9 @@ def cascades(posts: DataFrame) -> DataFrame:
     """
     dated = having(posts, "user_name", "date")
     uses = explode_tags(dated.withColumn("via", retweeted_author()), "user_name", "date", "via")
-    firsts = materialize(uses.groupBy("hashtag", "user_name", "via").agg(F.min("date").alias("date")))
-    adoptions = materialize(firsts.groupBy("hashtag", "user_name").agg(F.min("date").alias("date")))
+    earliest = F.min("date").alias("date")
+    firsts = materialize(uses.groupBy("hashtag", "user_name", "via").agg(earliest))
+    adoptions = materialize(firsts.groupBy("hashtag", "user_name").agg(earliest))
     parents = (
         firsts.where(F.col("via") != "")
         .join(adoptions, ["hashtag", "user_name", "date"], "left_semi")

@@ -73,7 +73,8 @@ def repeated_ids(posts: DataFrame) -> DataFrame:
 
     The ids are found from that one column; only their rows are compared and searched for tags.
     """
-    repeated = materialize(having(posts, "id").groupBy("id").count().where("count > 1").select("id"))
+    per_id = having(posts, "id").groupBy("id").count()
+    repeated = materialize(per_id.where("count > 1").select("id"))
     versions = (
         posts.join(repeated, "id", "left_semi")
         .groupBy(*POST_COLUMNS)

@@ -64,13 +64,14 @@ class Refresh:
         job = {"input_folder": input_folder, "database": self.database.name, "strict": strict}
         with self.statuses.reporting(run):
             completed = self._read_progress(job) if resume else {}
-            for run.step, perform in steps.items():
-                if run.step not in completed:
+            for step, perform in steps.items():
+                run.step = step
+                if step not in completed:
                     self._write_progress(job, completed)
-                    if should_stop and should_stop(run.step):
-                        raise RunStopped(f"Stopped before the {run.step} step")
-                    completed[run.step] = perform()
-                run.totals.update(completed[run.step])
+                    if should_stop and should_stop(step):
+                        raise RunStopped(f"Stopped before the {step} step")
+                    completed[step] = perform()
+                run.totals.update(completed[step])
             self._write_progress(job, {})
         return run
 

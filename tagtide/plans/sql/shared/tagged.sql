@@ -10,7 +10,8 @@ tagged AS MATERIALIZED (
                     lower(replace(coalesce(hashtags, ''), 'İ', 'i')), '''([a-z0-9_]+)''', 1),
                 lambda tag: length(tag) > 1) AS listed,
             list_filter(
-                regexp_extract_all(lower(replace(coalesce(text, ''), 'İ', 'i')), '#([a-z0-9_]+)', 1),
+                regexp_extract_all(
+                    lower(replace(coalesce(text, ''), 'İ', 'i')), '#([a-z0-9_]+)', 1),
                 lambda tag: length(tag) > 1) AS written
         FROM posts
     )

@@ -15,14 +15,9 @@ from tagtide.operators.mentions import (
     explode_mentions,
 )
 from tagtide.operators.posts import having
-from tagtide.operators.ranking import (
-    PUBLISHED_TAGS,
-    tag_order,
-    top_per_group,
-    with_positions,
-)
+from tagtide.operators.ranking import PUBLISHED_TAGS, tag_order, top_per_group, with_positions
 from tagtide.operators.timeline import leading_tag_calendar
-from tagtide.operators.watchlist import explode_topics
+from tagtide.operators.watchlist import with_topics
 from tagtide.plans.publishing import latest_run
 from tagtide.runtime.scratch import materialize
 from tagtide.sources.datasets import read_earlier_counts, read_tracked_tags, read_tweets
@@ -126,7 +121,8 @@ def share_of_voice(posts: DataFrame, tracked_tags: DataFrame) -> DataFrame:
     )
     week_total = F.sum("tweet_rows").over(Window.partitionBy("week_start"))
     return (
-        explode_topics(tagged, tracked_tags)
+        with_topics(tagged, tracked_tags)
+        .withColumn("topic", F.explode("topics"))
         .groupBy("week_start", "topic")
         .agg(F.count("*").alias("tweet_rows"), F.count_distinct("user_name").alias("authors"))
         .withColumn("share", F.col("tweet_rows") / week_total)

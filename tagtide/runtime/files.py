@@ -36,9 +36,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def scanned_uris(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()``, fetched from the JVM in one call and not in one call per file."""
-    java = scan.sparkSession._jvm.java
-    uris = java.util.Arrays.asList(scan._jdf.inputFiles())
-    return java.lang.String.join("\n", uris).splitlines()
+    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return uris.mkString("\n").splitlines()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

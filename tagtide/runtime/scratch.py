@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """Name an unused path in this application's own folder, which goes when the application ends."""
+    """Name an unused path in a folder of this application's own, which goes when it ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = f"{shared_folder(spark).rstrip('/')}/tagtide-{uuid.uuid4().hex}"

@@ -15,8 +15,6 @@ from tagtide.functions.dates import utc_day
 from tagtide.runtime import files
 from tagtide.runtime.session import session_settings
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
 # Each day costs a file however few rows it has, so even a small write should use all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
@@ -129,8 +127,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, under the days they belong to."""
-        with session_settings(self.spark, _WRITE_SETTINGS):
-            self._arranged(rows).write.insertInto(self.name)
+        self._insert(f"INTO {self._quoted_name()}", self._arranged(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, superseding any rewrite that was left unfinished."""
@@ -141,23 +138,17 @@ class Table:
     def overwrite(self, rows: DataFrame, whole_table: bool) -> None:
         """Overwrite either every partition, or only those in which ``rows`` has a row."""
         mode = "static" if whole_table else "dynamic"
-        with session_settings(self.spark, {**_WRITE_SETTINGS, _OVERWRITE_MODE: mode}):
-            self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        self._insert(self._overwriting(mode), self._arranged(rows))
 
     def truncate(self) -> None:
         """Empty the table."""
-        self.replace(self.spark.createDataFrame([], self.read().schema).limit(0))
+        self.replace(self._no_rows())
 
     def clear_day(self, day: date | None) -> None:
         """Empty one day."""
-        nulls = ", ".join(["NULL"] * len(self.layout.schema))
         value = f"DATE '{day.isoformat()}'" if day else "NULL"
-        with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
-            self.spark.sql(
-                f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({self.layout.day} = {value}) "
-                f"SELECT {nulls} WHERE false",
-                args={"name": self.name},
-            )
+        target = f"{self._overwriting('static')} PARTITION ({self.layout.day} = {value})"
+        self._insert(target, self._no_rows().drop(self.layout.day))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly the stored columns. Those that they lack are null."""
@@ -195,3 +186,17 @@ class Table:
             .hint("rebalance", *spread_by)
             .sortWithinPartitions(layout.day, *layout.subpartitions, layout.cluster_by)
         )
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.read().schema).limit(0)
+
+    def _quoted_name(self) -> str:
+        return ".".join(f"`{part}`" for part in self.name.split("."))
+
+    def _overwriting(self, mode: str) -> str:
+        """The mode is part of the statement. As a session setting, another thread could flip it."""
+        return f"OVERWRITE {self._quoted_name()} WITH ('partitionOverwriteMode' = '{mode}')"
+
+    def _insert(self, target: str, rows: DataFrame) -> None:
+        with session_settings(self.spark, _WRITE_SETTINGS):
+            self.spark.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=rows)

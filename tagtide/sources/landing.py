@@ -80,6 +80,7 @@ def land_exports(export_files: DataFrame, folder: str) -> Landing:
         from pyarrow.fs import FileSystem
 
         file_system, root = FileSystem.from_uri(uri)
+        file_system.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["file"].to_pylist(), batch["content"]):
                 if content.is_valid:

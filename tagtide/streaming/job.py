@@ -51,11 +51,11 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.folder}/{name}", key, values, merge)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, e.g. "1 minute", or else just until the input runs out."""
+        """Run a batch ``every`` so often, e.g. "1 minute", or else until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         cores = self.spark.sparkContext.defaultParallelism
         defaults = {**_STATE_SETTINGS, _LISTING_TASKS: str(cores)}
-        unset = {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
+        unset = {key: defaults[key] for key in defaults if not self.spark.conf.get(key, None)}
         with session_settings(self.spark, unset):
             return (
                 self.prepare(stream)

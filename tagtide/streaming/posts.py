@@ -8,7 +8,7 @@ from tagtide.functions.numbers import total
 from tagtide.functions.tags import tag_set
 from tagtide.functions.text import retweet_text
 from tagtide.operators.posts import having, latest_fetches, originals
-from tagtide.operators.watchlist import explode_topics
+from tagtide.operators.watchlist import with_topics
 from tagtide.plans.workspace import Workspace
 from tagtide.sources.datasets import read_tracked_tags, stream_feed
 from tagtide.streaming.job import StreamJob
@@ -47,7 +47,8 @@ class TopicEngagement(StreamJob):
         replaced = self.posts.read(before=batch_id, matching=current.select("id"))
         signed = current.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
         changes = (
-            explode_topics(originals(signed), self.tracked_tags)
+            with_topics(originals(signed), self.tracked_tags)
+            .withColumn("topic", F.explode("topics"))
             .groupBy("topic")
             .agg(
                 total("sign").alias("posts"),

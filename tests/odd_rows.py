@@ -1,4 +1,4 @@
-"""A small, awkward set of input tables. All accounts, posts and faults are made up for the tests."""
+"""Small, awkward input tables. All accounts, posts and faults are made up for the tests."""
 
 import csv
 import random
@@ -7,7 +7,7 @@ from datetime import timedelta
 from tagtide.schemas import POST_COLUMNS
 from tests.builders import HEADER, at, csv_fields, csv_record
 
-AUTHORS = ["slotwatch_qx"] * 4 + ["ann", "Ann", "bob", "cy", "dee", "", " pad ", "Σας", "😷", "￮"]
+AUTHORS = ["slotwatch_qx"] * 4 + ["ann", "Ann", "bob", "cy", "dee", "", " pad ", "Σας", "😷", "ｱ"]
 TAGS = ["Zorvexa"] * 6 + ["quill", "QUILL", "brel", "jabday", "007", "null", "hashtag", "__", "x"]
 STRANGE_TAGS = ["Café", "İzmir", "big-data", "ΟΔΟΣ", "日本", "2021", "Kelvin", "long" * 30]
 WORDS = ["clinic", "queue", "dose", "sore,arm", '"today"', "back\\", "&#39;", "a#b2", "𝐀#glued"]
@@ -27,12 +27,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     tweets = [_post(rng) for _ in range(400)]
     tweets += [_retweet(rng, rng.choice(tweets)) for _ in range(60)]
     tweets += [{**_post(rng), "id": "copied", "text": "#zorvexa #quill #brel clinic"}] * 80
-    tweets += [{"text": f"#{tag}"} for tag in ("zorvex", "zorvexaa", "xorvexa", "zorevxa", "long" * 29)]
-    tweets += [{"text": "#" + "long" * 30 + "s"}, {}, {}]
-    wide = [f"#w{i}" for i in range(70)]
-    tweets += [{"user_name": "ann", "text": " ".join(wide + extra)} for extra in (["#brel"], ["#w_"])]
+    misspelt = ["zorvex", "zorvexaa", "xorvexa", "zorevxa", "long" * 29, "long" * 30 + "s"]
+    tweets += [{"text": f"#{tag}"} for tag in misspelt] + [{}, {}]
+    wide = " ".join(f"#w{i}" for i in range(70))
+    tweets += [{"user_name": "ann", "text": f"{wide} {last}"} for last in ("#brel", "#w_")]
     tweets += [
-        {"user_name": f"link{i}", "date": at(f"03-01 10:{i:02}:00"), "text": f"RT @link{i - 1}: #ab"}
+        {"user_name": f"u{i}", "date": at(f"03-01 10:{i:02}:00"), "text": f"RT @u{i - 1}: #ab"}
         for i in range(9)
     ]
     tweets += [
@@ -133,13 +133,13 @@ def _exports(rng: random.Random) -> list[dict]:
         HEADER.strip(),
         resent,
         resent,
-        "﻿" + HEADER.replace("\n", "\r\n") + sound(80),
+        "\ufeff" + HEADER.replace("\n", "\r\n") + sound(80),
         record(['po"st,\nkey', "", *POST_COLUMNS[2:13]]) + sound(10).rstrip("\r\n"),
         record(["user_name", "id", *POST_COLUMNS[2:], "lang"]) + record(csv_fields({}) + [""]),
         HEADER + sound(3) + "".join(record(csv_fields(post)) + sound(1) for post in invalid),
-        HEADER + record(csv_fields(invalid[0])[:7]) + record(csv_fields(invalid[0]) + ["a,\nb", ""]),
+        HEADER + record(csv_fields(invalid[0])[:7]) + record(csv_fields(invalid[0]) + [",\n", ""]),
     ]
     return [
-        {"file_id": i - 1, "file_name": f"../p {i // 2}.csv", "received_at": at("03-01"), "content": c}
+        {"file_id": i - 1, "file_name": f"../{i // 2}", "received_at": at("03-01"), "content": c}
         for i, c in enumerate(contents)
     ]

@@ -32,7 +32,7 @@ from tests.builders import frame, mentions_of, posts_saying
         (None, "['ok', 'cut", "ok"),
         (None, "['a'bc']", ""),
         (None, None, ""),
-        ("#İzmir", None, "izmir"),
+        ("#İzmir #\N{KELVIN SIGN}elvin", None, "izmir kelvin"),
     ],
 )
 def test_mentions(spark, body, listed, expected):
@@ -63,14 +63,15 @@ def test_unicode_tags_need_a_boundary_and_a_letter(spark):
 
 
 def test_words_and_handles(spark):
-    post = posts_saying(spark, ["RT @Ann_1: it's Sore,arm sore a#tag http://x.test/abc me@mail @@bob"])
+    post = posts_saying(spark, ["RT @Ann_1: it's Sore,arm sore a#tag http://x.test me@mail @@bob"])
     found = post.select(text.plain_words(), text.handles(), text.retweeted_author()).first()
     assert tuple(found) == (["sore", "arm"], ["ann_1", "bob"], "Ann_1")
 
 
 def test_days_and_weeks_are_utc_also_before_the_epoch(spark):
     moment = dates.instant(datetime(1969, 12, 28, 23, 59, 58, 999999, tzinfo=UTC))
-    found = spark.range(1).select(dates.utc_day(moment), dates.utc_week(moment), dates.utc_text(moment))
+    views = (dates.utc_day, dates.utc_week, dates.utc_text)
+    found = spark.range(1).select(*(view(moment) for view in views))
     assert tuple(found.first()) == (date(1969, 12, 28), date(1969, 12, 22), "1969-12-28 23:59:58")
 
 

@@ -1,5 +1,7 @@
 """Every ready-made job, against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tagtide.jobs import equivalent_sql, ready_made_jobs
@@ -10,23 +12,39 @@ JOBS = ready_made_jobs()
 STATED_IN_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected tests' jobs, run side by side: on so few rows each keeps only one core busy."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark.newSession(), data_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    expected = run_sql(equivalent_sql(JOBS[name]), odd_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+def test_job_matches_its_sql(request, outcomes, name, data):
+    rows, plan = outcomes[name, data].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_sql(equivalent_sql(JOBS[name]), request.getfixturevalue(data)))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+        assert operator not in plan
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_job_copes_with_empty_tables(request, outcomes, name, data):
+    rows, _ = outcomes[name, data].result()
     if name in STATED_IN_SQL:
-        assert_same_rows(result, run_sql(equivalent_sql(JOBS[name]), empty_dir))
+        assert_same_rows(rows, run_sql(equivalent_sql(JOBS[name]), request.getfixturevalue(data)))
     else:
-        assert len(result.collect()) == (name == "run_status_report")
+        assert rows.num_rows == (1 if name == "run_status_report" else 0)
 
 
 def test_every_job_says_what_it_is_for():

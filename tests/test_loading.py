@@ -2,6 +2,7 @@
 
 import csv
 import random
+from itertools import product
 
 import pytest
 
@@ -30,10 +31,8 @@ def test_any_text_survives_the_csv_dialect(spark, tmp_path, split_above):
         return "".join(rng.choices('a,""\n\\ #\té😷\0', k=rng.choice([0, 1, 2, 3, 6, 300])))
 
     records = [[field() for _ in range(rng.randint(1, 4))] for _ in range(500)]
-    content = HEADER + "".join(
-        csv_record(fields, rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-        for fields in records
-    )
+    styles = list(product(["\n", "\r\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    content = HEADER + "".join(csv_record(fields, *rng.choice(styles)) for fields in records)
     (tmp_path / "a.csv").write_bytes(content.encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
         read = read_records(spark, str(tmp_path), split_above).orderBy("sequence").collect()
@@ -47,7 +46,7 @@ def test_splitting_files_changes_no_record(spark, workspace, odd_dir):
 
     def numbered(records):
         place = "sequence - min(sequence) OVER (PARTITION BY file) AS place"
-        return records.selectExpr("* EXCEPT (sequence, fault)", "fault.*", place).drop("uneven_record")
+        return records.selectExpr("*", "fault.*", place).drop("sequence", "fault", "uneven_record")
 
     whole = numbered(read_records(spark, folder)).toArrow()
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
@@ -63,9 +62,9 @@ def test_a_record_may_span_several_blocks(spark, tmp_path):
 
 
 def test_exports_land_byte_for_byte(spark, tmp_path):
-    land(spark, tmp_path / "in box", "﻿é\r\nno ending", "", None)
+    land(spark, tmp_path / "in box", "\ufeffé\r\nno ending", "", None)
     landed = {path.name: path.read_bytes() for path in (tmp_path / "in box").glob("*.csv")}
-    assert landed == {"export-0.csv": "﻿é\r\nno ending".encode(), "export-1.csv": b""}
+    assert landed == {"export-0.csv": "\ufeffé\r\nno ending".encode(), "export-1.csv": b""}
 
 
 def test_a_folder_without_a_manifest_announces_its_files(spark, tmp_path):

@@ -66,14 +66,16 @@ def test_topics_beat_the_commonest_guess(spark, request, data, margin):
     if margin:
         labelled = [row for row in rows if row.known_topic]
         guessed = np.mean([row.known_topic == trained.most_common(1)[0][0] for row in labelled])
-        assert np.mean([row.known_topic == row.predicted_topic for row in labelled]) > guessed + margin
+        accuracy = np.mean([row.known_topic == row.predicted_topic for row in labelled])
+        assert accuracy > guessed + margin
 
 
 def test_likes_beat_the_mean(spark, sample_dir):
-    earlier, later = (
-        [math.log1p(p["favorites"]) for p in part if p["favorites"] is not None and not p["is_retweet"]]
-        for part in split(sample_dir)
-    )
+    def targets(posts):
+        counters = [post["favorites"] for post in posts if not post["is_retweet"]]
+        return [math.log1p(count) for count in counters if count is not None]
+
+    earlier, later = map(targets, split(sample_dir))
     rows = likes.engagement_model(spark, sample_dir).collect()
     assert sorted(row.actual for row in rows) == pytest.approx(sorted(later))
     error = np.linalg.norm([row.predicted - row.actual for row in rows])
@@ -132,7 +134,8 @@ def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir):
     rows = forecast.tag_volume_forecast(spark, sample_dir).collect()
     leaders = sorted(known, key=lambda tag: (-known[tag], tag))[:50]
     assert Counter(row.hashtag for row in rows) == dict.fromkeys(leaders, 7)
-    assert all(row.actual == daily[row.hashtag, row.tweet_day] and row.forecast >= 0 for row in rows)
+    assert all(row.actual == daily[row.hashtag, row.tweet_day] for row in rows)
+    assert all(row.forecast >= 0 for row in rows)
     repeated = sum(abs(row.actual - daily[row.hashtag, date(2021, 3, 21)]) for row in rows)
     assert sum(abs(row.actual - row.forecast) for row in rows) < repeated
 
@@ -206,10 +209,8 @@ def test_themes_recover_the_subjects_with_their_untagged_posts(themed_posts):
 def test_a_clockwork_account_scores_high_and_is_discounted(spark):
     rng = random.Random(2)
     start = at("03-01")
-    rows = [
-        {"user_name": "bot", "date": start + timedelta(minutes=30 * i), "source": "own", "text": "#ad"}
-        for i in range(200)
-    ]
+    advert = {"user_name": "bot", "source": "own", "text": "#ad"}
+    rows = [{**advert, "date": start + timedelta(minutes=30 * i)} for i in range(200)]
     rows += [
         {
             "user_name": f"person{i % 5}",

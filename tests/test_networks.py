@@ -103,9 +103,10 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_hops_follow_a_chain_and_ties_take_the_least_topic(spark):
     posts = posts_saying(spark, [f"#t{i} #t{i + 1}" for i in range(8)] + ["#apart"])
-    tracked = frame(spark, "tracked_tags", [{"tag": "T0", "topic": "z"}, {"tag": "t8", "topic": "a"}])
+    tracked = [{"tag": "T0", "topic": "z"}, {"tag": "t8", "topic": "a"}]
+    found = networks.nearest_topics(posts, frame(spark, "tracked_tags", tracked))
     expected = {(f"t{i}", min(i, 8 - i), "z" if i < 4 else "a") for i in range(9)}
-    assert set(networks.nearest_topics(posts, tracked).collect()) == {*expected, ("apart", None, None)}
+    assert set(found.collect()) == {*expected, ("apart", None, None)}
 
 
 def assert_influence_is_solved(spark, data_dir):

@@ -11,10 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagtide.jobs import equivalent_sql
+from tagtide.operators import watchlist
 from tagtide.operators.balance import attach
 from tagtide.operators.ranking import with_running_totals
 from tagtide.operators.set_similarity import similar_sets
-from tagtide.plans import authors, publishing, trends
+from tagtide.plans import authors, lookups, publishing, trends
 from tagtide.runtime import files, scratch
 from tagtide.runtime.session import session_settings
 from tests.builders import at, plan_of, write_dataset
@@ -49,6 +50,12 @@ def test_attach_splits_a_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_long_watch_list_is_joined_with_the_same_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(watchlist, "MAX_INLINE_ENTRIES", 2)
+    for job in (trends.topic_share_of_voice, lookups.tracked_tag_lookup):
+        assert_same_rows(job(spark, odd_dir), run_sql(equivalent_sql(job), odd_dir))
+
+
 def test_running_totals_carry_across_ranges(spark):
     rows = spark.range(3000).selectExpr("id", "least(id % 7, 2) AS part", "id * 37 % 11 AS size")
     whole = Window.partitionBy("part")

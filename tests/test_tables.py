@@ -42,12 +42,15 @@ def test_lookups_reach_the_scan(spark, workspace):
         assert "EqualTo(hashtag,ab)" in plan_of(lookups.watched_counts(counts, watched))
 
 
-def test_replace_leaves_no_earlier_day_whatever_the_session_prefers(spark, workspace):
+def test_overwrites_reach_as_far_as_asked_whatever_the_session_prefers(spark, workspace):
     setting = "spark.sql.sources.partitionOverwriteMode"
     tweets = workspace.stored(TWEETS, dated(spark, "03-01", "03-02", None))
+    with session_settings(spark, {setting: "static"}):
+        tweets.overwrite(dated(spark, "03-03"), whole_table=False)
     with session_settings(spark, {setting: "dynamic"}):
+        tweets.clear_day(None)
+        assert ids(tweets) == {"03-01", "03-02", "03-03"}
         tweets.replace(dated(spark, "03-02"))
-        assert spark.conf.get(setting).lower() == "dynamic"
     assert ids(tweets) == {"03-02"}
     tweets.truncate()
     assert ids(tweets) == set()
