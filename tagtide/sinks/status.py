@@ -18,8 +18,9 @@ logger = logging.getLogger(__name__)
 
 TOTALS = ("files", "tweet_rows", "tags", "mentions", "exported")
 STATUS_SCHEMA = (
-    "status string, attempt int, failed_step string, error string, run_date string, "
-    f"time_utc string, {', '.join(f'{name} bigint' for name in TOTALS)}, payload string"
+    "status string, database string, attempt int, failed_step string, error string, "
+    "run_date string, time_utc string, files bigint, tweet_rows bigint, tags bigint, "
+    "mentions bigint, exported bigint, payload string"
 )
 
 
@@ -84,11 +85,12 @@ class StatusLog:
             "\n",
             F.format_string("*Hashtag refresh of %s: %s*", run_date, status),
             F.concat(F.lit("Stopped at step: "), failed_step),
-            F.lit(f"Tables: `{run.database}.{TWEETS.name}`, `{run.database}.{COUNTS.name}`"),
+            F.lit(f"Tables: `{TWEETS.name}`, `{COUNTS.name}`"),
             *(F.lit(f"{name}: {value}") for name, value in run.totals.items()),
         )
         return self.spark.range(1, numPartitions=1).select(
             status.alias("status"),
+            F.lit(run.database).alias("database"),
             F.lit(run.attempt).alias("attempt"),
             failed_step.alias("failed_step"),
             F.lit(f"{type(error).__name__}: {error}" if failed else None).alias("error"),
