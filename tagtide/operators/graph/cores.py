@@ -32,9 +32,9 @@ def core_numbers(graph: Graph) -> DataFrame:
     while True:
         settled, moving = estimates.where(core == floor), estimates.where(core > floor)
         links = materialize(_links_that_matter(links, moving, estimates))
+        live, fixed = links.where("core IS NULL").drop("core"), links.where("core IS NOT NULL")
         for _ in range(_PASSES_PER_TABLE):
-            levels = moving.select("dst", "core").union(settled.select("dst", "core"))
-            moving = _h_indices(join(links, levels, "dst"))
+            moving = _h_indices(join(live, moving.select("dst", "core"), "dst").unionByName(fixed))
         estimates, moves = materialize_measured(
             moving.unionByName(settled, allowMissingColumns=True),
             lowest=F.min(F.when(fell, core)),
@@ -49,13 +49,17 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 
 def _links_that_matter(links: DataFrame, moving: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Links from unsettled nodes to neighbours above their ``floor``, with their ``ceiling``."""
+    """Links from unsettled nodes to neighbours above their ``floor``, with their ``ceiling``.
+
+    ``core`` is the neighbour's estimate where no fall in it can affect the node, and else null.
+    """
+    is_fixed = F.col("neighbour_floor") >= F.least("core", "ceiling")
     return (
         links.select("src", "dst")
         .join(moving.toDF("src", "ceiling", "floor"), "src")
-        .join(estimates.select("dst", "core"), "dst")
+        .join(estimates.toDF("dst", "core", "neighbour_floor"), "dst")
         .where("core > floor")
-        .drop("core")
+        .select("src", "dst", "floor", "ceiling", F.when(is_fixed, F.col("core")).alias("core"))
     )
 
 

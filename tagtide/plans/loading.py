@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import total
 from tagtide.plans.workspace import RUN_TIME, Workspace
-from tagtide.runtime.scratch import materialize, staged
+from tagtide.runtime.scratch import materialize, materialize_measured, staged
 from tagtide.schemas import POST_COLUMNS
 from tagtide.sinks.status import Run, StatusLog
 from tagtide.sinks.tables import TWEETS, Table
@@ -72,7 +72,7 @@ def read_refused_files(spark: SparkSession, export_folder: str) -> DataFrame:
 
 def require_all_files(landing: Landing) -> None:
     """Fail unless every announced file is there and holds something; a header is enough."""
-    unusable = landing.inventory().where(F.col("status") != "ok")
+    unusable = landing.inventory.where(F.col("status") != "ok")
     first = unusable.orderBy("file_id").first()
     if first and first.status == "missing":
         raise MissingFileError(f"{first.file_name} was announced but is not in {landing.folder}")
@@ -80,21 +80,17 @@ def require_all_files(landing: Landing) -> None:
         raise EmptyFileError(f"{first.file_name} in {landing.folder} has zero bytes")
 
 
-def load_sound_files(landing: Landing, tweets: Table, export_folder: str) -> None:
-    """Replace the table with the files that have no bad record, and report the others."""
-    with staged(read_records(landing.spark, landing.folder)) as records:
-        audit = _audit_and_report(landing, records, export_folder)
-        tweets.replace(records.join(audit.where("bad_records = 0"), "file", "left_semi"))
+def load_sound_files(landing: Landing, tweets: Table, export_folder: str) -> int:
+    """Replace the table with the files that have no bad record, and report the others.
 
+    Returns the number of records loaded.
+    """
+    return _load_files(landing, tweets, export_folder, fail_on_bad_record=False)
 
-def load_all_or_nothing(landing: Landing, tweets: Table, export_folder: str) -> None:
-    """Replace the table with all files, or fail on a bad record and leave it untouched."""
-    with staged(read_records(landing.spark, landing.folder)) as records:
-        audit = _audit_and_report(landing, records, export_folder)
-        faulty = audit.where("bad_records > 0").orderBy("file_id").first()
-        if faulty:
-            raise BadRecordError(f"{faulty.file_name} has {faulty.bad_records} bad record(s)")
-        tweets.replace(records.join(audit, "file", "left_semi"))
+
+def load_all_or_nothing(landing: Landing, tweets: Table, export_folder: str) -> int:
+    """Like :func:`load_sound_files`, but a bad record fails the load before the table changes."""
+    return _load_files(landing, tweets, export_folder, fail_on_bad_record=True)
 
 
 def load_good_records(landing: Landing, tweets: Table, export_folder: str) -> DataFrame:
@@ -108,7 +104,7 @@ def load_good_records(landing: Landing, tweets: Table, export_folder: str) -> Da
         extents = records.groupBy("file").agg(
             F.min("sequence").alias("start"), F.count("*").alias("records")
         )
-        announced = materialize(landing.announced.join(extents, "file"))
+        announced = materialize(landing.inventory.join(extents, "file"))
         placed = records.join(announced, "file")
         rejects = placed.where(F.isnotnull("fault.reason")).select(
             "file_id",
@@ -132,16 +128,26 @@ def load_good_records(landing: Landing, tweets: Table, export_folder: str) -> Da
     return quarantine
 
 
-def _audit_and_report(landing: Landing, records: DataFrame, export_folder: str) -> DataFrame:
-    audit = materialize(audit_files(landing.inventory(), records))
-    report_refused_files(audit, export_folder)
-    return audit
+def _load_files(
+    landing: Landing, tweets: Table, export_folder: str, fail_on_bad_record: bool
+) -> int:
+    is_sound = F.col("bad_records") == 0
+    with staged(read_records(landing.spark, landing.folder)) as records:
+        audit, measures = materialize_measured(
+            audit_files(landing.inventory, records),
+            loaded=total(F.when(is_sound, F.col("records"))),
+        )
+        report_refused_files(audit, export_folder)
+        if fail_on_bad_record and (faulty := audit.where(~is_sound).orderBy("file_id").first()):
+            raise BadRecordError(f"{faulty.file_name} has {faulty.bad_records} bad record(s)")
+        tweets.replace(records.join(audit.where(is_sound), "file", "left_semi"))
+    return measures["loaded"]
 
 
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each announced export before a load: is it there, filled, and how sound is it?"""
-    landing = Workspace(spark).landed(data_dir)
-    return audit_files(landing.inventory(), read_records(spark, landing.folder)).select(
+    landing = Landing.open(spark, Workspace(spark).landing_folder(data_dir))
+    return audit_files(landing.inventory, read_records(spark, landing.folder)).select(
         "file_id", "file_name", "status", "size_bytes", "records", "short_records", "bad_records"
     )
 
@@ -150,7 +156,8 @@ def load_tweets_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound CSV exports into the day-partitioned tweets table and return it."""
     workspace = Workspace(spark)
     tweets = workspace.database.table(TWEETS)
-    load_sound_files(workspace.landed(data_dir), tweets, workspace.export_folder)
+    landing = Landing.open(spark, workspace.landing_folder(data_dir))
+    load_sound_files(landing, tweets, workspace.export_folder)
     return tweets.read().select(*POST_COLUMNS, "tweet_day")
 
 
@@ -158,8 +165,8 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good record, and list the quarantined ones with their place and fault."""
     workspace = Workspace(spark)
     tweets = workspace.database.table(TWEETS)
-    quarantine = load_good_records(workspace.landed(data_dir), tweets, workspace.export_folder)
-    return quarantine.drop("field_values")
+    landing = Landing.open(spark, workspace.landing_folder(data_dir))
+    return load_good_records(landing, tweets, workspace.export_folder).drop("field_values")
 
 
 def strict_load_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,13 +183,13 @@ def strict_load_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
                 run.step = "load"
                 load_all_or_nothing(landing, tweets, workspace.export_folder)
             finally:
-                run.totals.update(files=landing.announced.count(), tweet_rows=tweets.read().count())
+                run.totals.update(files=landing.inventory.count(), tweet_rows=tweets.read().count())
 
-    announced = workspace.landed(data_dir)
+    announced = Landing.open(spark, workspace.landing_folder(data_dir))
     attempt(1, announced)
-    present = announced.without(materialize(announced.inventory().where("status != 'ok'")))
+    present = announced.without(announced.inventory.where("status != 'ok'"))
     attempt(2, present)
-    sound = present.without(materialize(read_refused_files(spark, workspace.export_folder)))
+    sound = present.without(read_refused_files(spark, workspace.export_folder))
     attempt(3, sound)
     return statuses.read().select(
         "attempt", "status", "failed_step", "files", F.col("tweet_rows").alias("table_rows")

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +56,10 @@ class Refresh:
         can end the run there, for instance at a deadline.
         """
         run = Run(self.database.name, run_time)
+        landing = cache(lambda: Landing.open(self.spark, input_folder))
         steps = {
-            "validate": lambda: self._validate(input_folder, strict),
-            "load": lambda: self._load(input_folder, strict),
+            "validate": lambda: self._validate(landing(), strict),
+            "load": lambda: self._load(landing(), strict),
             "count": lambda: self._count(self.database.table(TWEETS).read(), run_time),
             "publish": self._publish,
         }
@@ -83,17 +85,14 @@ class Refresh:
             run.totals.update(self._publish())
         return run
 
-    def _validate(self, input_folder: str, strict: bool) -> dict[str, int]:
-        landing = Landing.open(self.spark, input_folder)
+    def _validate(self, landing: Landing, strict: bool) -> dict[str, int]:
         if strict:
             require_all_files(landing)
-        return {"files": landing.announced.count()}
+        return {"files": landing.inventory.count()}
 
-    def _load(self, input_folder: str, strict: bool) -> dict[str, int]:
-        tweets = self.database.table(TWEETS)
+    def _load(self, landing: Landing, strict: bool) -> dict[str, int]:
         load = load_all_or_nothing if strict else load_sound_files
-        load(Landing.open(self.spark, input_folder), tweets, self.export_folder)
-        return {"tweet_rows": tweets.read().count()}
+        return {"tweet_rows": load(landing, self.database.table(TWEETS), self.export_folder)}
 
     def _count(self, posts: DataFrame, run_time: datetime) -> dict[str, int]:
         counts = self.database.table(COUNTS)
@@ -105,10 +104,13 @@ class Refresh:
         return {"exported": publish(self.database.table(COUNTS), self.index).accepted}
 
     def _read_progress(self, job: dict) -> dict[str, dict[str, int]]:
-        """The totals of each completed step. With no readable note of this job, there are none."""
+        """The totals of each completed step. With no readable note of this job, there are none.
+
+        Files that were checked but not yet loaded may have changed since, and are checked again.
+        """
         with suppress(json.JSONDecodeError):
             note = json.loads(files.read_text(self.spark, f"{self.export_folder}/progress.json"))
-            if note["job"] == job:
+            if note["job"] == job and "load" in note["completed"]:
                 return note["completed"]
         return {}
 
@@ -135,8 +137,8 @@ def refresh(
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the announced CSV exports to the published top 50 hashtags."""
     workspace = Workspace(spark)
-    landing = workspace.landed(data_dir)
-    documents = refresh(landing.folder, workspace.database, workspace.export_folder, RUN_TIME)
+    folder = workspace.landing_folder(data_dir)
+    documents = refresh(folder, workspace.database, workspace.export_folder, RUN_TIME)
     return documents.select("hashtag", "count")
 
 
@@ -144,7 +146,7 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop a refresh after its load, resume it, and return the final counts."""
     workspace = Workspace(spark)
     counts = workspace.stored(COUNTS, read_earlier_counts(spark, data_dir))
-    folder = workspace.landed(data_dir).folder
+    folder = workspace.landing_folder(data_dir)
     job = Refresh(workspace.database, workspace.export_folder)
     with suppress(RunStopped):
         first_time = RUN_TIME - timedelta(hours=1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.runtime.scratch import scratch_path
 from tagtide.sinks.tables import Database, Layout, Table
 from tagtide.sources.datasets import read_export_files
-from tagtide.sources.landing import Landing, land_exports
+from tagtide.sources.landing import land_exports
 
 # The ready-made jobs stamp their runs with a fixed time, so that their results are repeatable.
 RUN_TIME = datetime(2021, 4, 12, 6, tzinfo=UTC)
@@ -29,6 +29,8 @@ class Workspace:
         table.replace(rows)
         return table
 
-    def landed(self, data_dir: str) -> Landing:
-        """A landing folder of this workspace that holds the announced exports as files."""
-        return land_exports(read_export_files(self.spark, data_dir), f"{self.folder}/landing")
+    def landing_folder(self, data_dir: str) -> str:
+        """Write the announced exports as files into a folder of this workspace, and name it."""
+        folder = f"{self.folder}/landing"
+        land_exports(read_export_files(self.spark, data_dir), folder)
+        return folder

@@ -10,8 +10,13 @@ def resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Spell ``path`` in full, with its scheme, so that it means the same place everywhere."""
+    return resolve(spark, path)[1].toString()
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
-    """Spell ``path`` with its scheme, so that it means the same place on every machine."""
+    """Spell ``path`` in full as a percent-encoded URI."""
     return resolve(spark, path)[1].toUri().toASCIIString()
 
 
@@ -26,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it is there."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names directly under ``folder`` in order; an absent folder has none."""
     file_system, location = resolve(spark, folder)

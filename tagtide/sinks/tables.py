@@ -74,10 +74,11 @@ class Database:
     def table(self, layout: Layout) -> Table:
         """Open a table, creating it and the database if absent. Stored rows are left alone."""
         catalog = self.spark.catalog
-        placement = " LOCATION :location" if self.location else ""
+        location = self.location and files.absolute(self.spark, self.location)
+        placement = " LOCATION :location" if location else ""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){placement}",
-            args={"name": self.name, "location": self.location},
+            args={"name": self.name, "location": location},
         )
         folder = files.from_uri(self.spark, catalog.getDatabase(self.name).locationUri)
         table = Table(self.spark, f"{self.name}.{layout.name}", f"{folder}/{layout.name}", layout)
@@ -103,6 +104,8 @@ class Table:
     def register(self) -> None:
         """Declare the table, adopting the files of a session whose catalog did not last."""
         layout = self.layout
+        adopted = files.exists(self.spark, self.location)
+        files.make_folder(self.spark, self.location)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._fields())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet "
@@ -110,7 +113,7 @@ class Table:
             "LOCATION :location",
             args={"name": self.name, "location": self.location},
         )
-        if files.exists(self.spark, self.location):
+        if adopted:
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:

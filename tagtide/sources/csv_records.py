@@ -30,7 +30,8 @@ SPLIT_ABOVE_BYTES = 512 * 1024**2
 _UNEVEN = "uneven_record"
 _TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in (*POST_COLUMNS, _UNEVEN)])
 
-# The line ending is fixed because Spark would otherwise take a file's first one for all of them.
+# The line ending is fixed because Spark would take a file's first one for all, and misread a file
+# that mixes them. The price is a harmless warning that a CRLF header differs from the schema.
 _DIALECT = {
     "header": True,
     "sep": ",",
@@ -72,7 +73,7 @@ def faulty_field_values() -> Column:
 
 def _without_return(name: str) -> Column:
     """Drop the carriage return that a CRLF ending leaves on a record's last field."""
-    return F.rtrim(name, F.lit("\r"))
+    return F.expr(rf"trim(TRAILING '\r' FROM `{name}`)")
 
 
 def _scanned_fields(scan: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.runtime import files
+from tagtide.runtime.scratch import materialize
 
 # Spark's file sources skip names that start with an underscore, so the list is never read as data.
-MANIFEST = "_announced"
+MANIFEST = "_announced/files"
 MANIFEST_SCHEMA = "file_id bigint, file_name string, file string"
 
 
@@ -23,49 +24,52 @@ def stored_name(uri: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder of exports. Only announced files are audited and loaded.
+    """A folder of exports as it was when opened. Only announced files are audited and loaded.
 
-    ``announced`` has ``file_id``, the sender's ``file_name``, and ``file``, the name in the
-    folder. The two names differ when a file is sent again under a name that was used before.
+    ``inventory`` has a row for each announced file: ``file_id``, the sender's ``file_name``, its
+    name in the folder as ``file``, ``size_bytes``, and a ``status`` of ok, empty or missing. The
+    two names may differ, since a file can be sent again under a name that was used before.
     """
 
     spark: SparkSession
     folder: str
-    announced: DataFrame
+    inventory: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Landing:
-        """Open a folder. Without a manifest, every file that is there counts as announced."""
+        """Check a folder against its manifest; without one, every file there counts as announced.
+
+        No content is read. A scan gives no row for a file of zero bytes, so the folder's listing
+        is what tells such a file from a missing one.
+        """
         if not files.exists(spark, folder):
             raise FileNotFoundError(f"No landing folder at {folder}")
+        scan = spark.read.format("binaryFile").load(folder)
+        listing = pa.table({"uri": pa.array(files.scanned_uris(scan), pa.string())})
+        present = (
+            spark.createDataFrame(listing)
+            .withColumn("length", F.lit(0))
+            .union(scan.select("_metadata.file_path", "length"))
+            .groupBy(stored_name("uri").alias("file"))
+            .agg(F.max("length").alias("size_bytes"))
+        )
         if files.exists(spark, f"{folder}/{MANIFEST}"):
-            announced = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}/files")
+            manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}")
+            announced = manifest.join(present, "file", "left")
         else:
-            announced = _names(spark.read.format("binaryFile").load(folder)).select(
-                F.xxhash64("file").alias("file_id"), F.col("file").alias("file_name"), "file"
-            )
-        return cls(spark, folder, announced)
+            name = F.col("file")
+            announced = present.withColumns({"file_id": F.xxhash64(name), "file_name": name})
+        size = F.col("size_bytes")
+        status = F.when(size.isNull(), "missing").when(size == 0, "empty").otherwise("ok")
+        return cls(spark, folder, materialize(announced.withColumn("status", status)))
 
     def without(self, withdrawn: DataFrame) -> Landing:
         """The same folder with the ``file_id`` values of ``withdrawn`` no longer announced."""
-        return replace(self, announced=self.announced.join(withdrawn, "file_id", "left_anti"))
+        remaining = self.inventory.join(withdrawn, "file_id", "left_anti")
+        return replace(self, inventory=materialize(remaining))
 
-    def inventory(self) -> DataFrame:
-        """The announced files with ``size_bytes`` and a ``status`` of ok, empty or missing.
 
-        No content is read. A scan gives no row for a file of zero bytes, so the folder's listing
-        is what tells such a file from a missing one.
-        """
-        scan = self.spark.read.format("binaryFile").load(self.folder)
-        listed = _names(scan).withColumn("length", F.lit(0))
-        filled = scan.select(stored_name("_metadata.file_path").alias("file"), "length")
-        sizes = listed.unionByName(filled).groupBy("file").agg(F.max("length").alias("size_bytes"))
-        size = F.col("size_bytes")
-        status = F.when(size.isNull(), "missing").when(size == 0, "empty").otherwise("ok")
-        return self.announced.join(sizes, "file", "left").withColumn("status", status)
-
-
-def land_exports(export_files: DataFrame, folder: str) -> Landing:
+def land_exports(export_files: DataFrame, folder: str) -> None:
     """Write exports that arrived as table rows into a new landing folder, with its manifest.
 
     Executors write the files byte for byte, which Spark's text writer cannot do. Each appears
@@ -93,11 +97,4 @@ def land_exports(export_files: DataFrame, folder: str) -> Landing:
     named = export_files.select(
         "file_id", "file_name", F.format_string("export-%d.csv", "file_id").alias("file"), "content"
     )
-    named.mapInArrow(write_files, MANIFEST_SCHEMA).write.json(f"{folder}/{MANIFEST}/files")
-    return Landing.open(spark, folder)
-
-
-def _names(scan: DataFrame) -> DataFrame:
-    """The listing that Spark made to plan ``scan``, as a table of names."""
-    listing = pa.table({"uri": pa.array(files.scanned_uris(scan), pa.string())})
-    return scan.sparkSession.createDataFrame(listing).select(stored_name("uri").alias("file"))
+    named.mapInArrow(write_files, MANIFEST_SCHEMA).write.json(f"{folder}/{MANIFEST}")

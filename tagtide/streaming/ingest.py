@@ -44,9 +44,10 @@ class FileIngest(StreamJob):
             sound = records.join(self.faulty_files.write(faults, batch_id), "file", "left_anti")
             self.tweets.overwrite(sound.withColumn("batch_id", F.lit(batch_id)), whole_table=False)
 
-    def report(self, landing: Landing, export_folder: str) -> None:
+    def report(self, landing_folder: str, export_folder: str) -> None:
         """Report the files refused so far, with the missing and empty ones that no batch sees."""
-        audit = landing.inventory().join(self.faulty_files.read(), "file", "left")
+        inventory = Landing.open(self.spark, landing_folder).inventory
+        audit = inventory.join(self.faulty_files.read(), "file", "left")
         report_refused_files(audit.fillna(0, ["bad_records"]), export_folder)
 
     def result(self) -> DataFrame:
@@ -65,7 +66,7 @@ class FileIngest(StreamJob):
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing folder into the day-partitioned table, and summarise it by day."""
     workspace = Workspace(spark)
-    landing = workspace.landed(data_dir)
+    folder = workspace.landing_folder(data_dir)
     job = FileIngest(workspace.database, workspace.folder)
-    job.catch_up(stream_records(spark, landing.folder)).report(landing, workspace.export_folder)
+    job.catch_up(stream_records(spark, folder)).report(folder, workspace.export_folder)
     return job.result()

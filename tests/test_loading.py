@@ -20,21 +20,23 @@ def land(spark, folder, *contents):
         {"file_id": i, "file_name": f"f{i}.csv", "received_at": at("03-01"), "content": content}
         for i, content in enumerate(contents)
     ]
-    return land_exports(frame(spark, "export_files", rows), str(folder))
+    land_exports(frame(spark, "export_files", rows), str(folder))
+    return Landing.open(spark, str(folder))
 
 
+@pytest.mark.parametrize("header", [HEADER, HEADER.replace("\n", "\r\n")], ids=["lf", "crlf"])
 @pytest.mark.parametrize("split_above", [10**9, 0], ids=["whole", "split"])
-def test_any_text_survives_the_csv_dialect(spark, tmp_path, split_above):
+def test_any_text_survives_the_csv_dialect(spark, tmp_path, split_above, header):
     rng = random.Random(1)
 
     def field():
         return "".join(rng.choices('a,""\n\\ #\té😷\0', k=rng.choice([0, 1, 2, 3, 6, 300])))
 
-    records = [[field() for _ in range(rng.randint(1, 4))] for _ in range(500)]
+    records = [[field() for _ in range(rng.randint(1, 4))] for _ in range(2000)]
     styles = list(product(["\n", "\r\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    content = HEADER + "".join(csv_record(fields, *rng.choice(styles)) for fields in records)
+    content = header + "".join(csv_record(fields, *rng.choice(styles)) for fields in records)
     (tmp_path / "a.csv").write_bytes(content.encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         read = read_records(spark, str(tmp_path), split_above).orderBy("sequence").collect()
     texts = [[row.id, row.user_name, row.user_location, row.user_description] for row in read]
     assert [row.fields for row in read] == [len(fields) for fields in records]
@@ -42,7 +44,7 @@ def test_any_text_survives_the_csv_dialect(spark, tmp_path, split_above):
 
 
 def test_splitting_files_changes_no_record(spark, workspace, odd_dir):
-    folder = workspace.landed(odd_dir).folder
+    folder = workspace.landing_folder(odd_dir)
 
     def numbered(records):
         place = "sequence - min(sequence) OVER (PARTITION BY file) AS place"
@@ -70,7 +72,7 @@ def test_exports_land_byte_for_byte(spark, tmp_path):
 def test_a_folder_without_a_manifest_announces_its_files(spark, tmp_path):
     (tmp_path / "a+b 100%é.csv").write_text(export({"id": "1"}, {"id": "2"}))
     (tmp_path / "nothing.csv").touch()
-    inventory = Landing.open(spark, str(tmp_path)).inventory()
+    inventory = Landing.open(spark, str(tmp_path)).inventory
     audit = loading.audit_files(inventory, read_records(spark, str(tmp_path))).collect()
     found = {(row.file_name, row.status, row.records) for row in audit}
     assert found == {("a+b 100%é.csv", "ok", 2), ("nothing.csv", "empty", 0)}

@@ -10,7 +10,6 @@ from tagtide.plans.loading import read_refused_files
 from tagtide.runtime.session import session_settings
 from tagtide.sources.csv_records import stream_records
 from tagtide.sources.datasets import read_tracked_tags, read_tweets, stream_feed
-from tagtide.sources.landing import Landing
 from tagtide.streaming import counts, ingest, posts, windows
 from tagtide.streaming.batch_table import BatchTable
 from tests.builders import arrow_table, at
@@ -107,7 +106,7 @@ def test_files_load_once_across_a_stop(spark, odd_dir, workspace, tmp_path):
     job = restarted().catch_up(landed(exports[2::3]))
     assert_same_rows(job.result(), run_sql(equivalent_sql(ingest.stream_file_ingest), odd_dir))
 
-    job.report(Landing.open(spark, str(tmp_path)), workspace.export_folder)
+    job.report(str(tmp_path), workspace.export_folder)
     reasons = [row.reason for row in read_refused_files(spark, workspace.export_folder).collect()]
     assert sorted(reasons) == ["bad_records"] * 3 + ["empty"]
 
