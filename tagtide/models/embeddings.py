@@ -6,15 +6,18 @@ used in the same surroundings thus end up close even if they never meet. It is a
 unlike Word2Vec, no machine ever holds the vocabulary.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.functions.text import plain_words
 from tagtide.operators.cooccurrence import tag_bundles
-from tagtide.operators.mentions import computed_once
-from tagtide.operators.ranking import top_tags
+from tagtide.operators.mentions import computed_once, count_mentions
+from tagtide.operators.ranking import top_per_group, top_tags
 from tagtide.runtime.scratch import materialize, materialize_counted, materialize_measured
 from tagtide.sources.datasets import read_tweets
 
@@ -82,55 +85,42 @@ def embed_tags(posts: DataFrame) -> DataFrame:
     )
 
 
-def nearest_tags(embeddings: DataFrame, hashtag: str, k: int = 10) -> DataFrame:
-    """The ``k`` tags whose vectors are closest to that of ``hashtag``, out of all tags."""
-    wanted = F.col("hashtag") == hashtag
-    target = embeddings.where(wanted).select("vector").scalar()
-    products = F.zip_with("vector", "target", lambda x, y: x * y)
-    similarity = F.aggregate(products, F.lit(0.0), lambda so_far, x: so_far + x)
-    scored = embeddings.where(~wanted).withColumn("target", target).where(F.isnotnull("target"))
-    return top_tags(scored.select("hashtag", similarity.alias("similarity")), k, "similarity")
+def find_synonyms(
+    embeddings: DataFrame,
+    posts: DataFrame,
+    hashtags: Sequence[str],
+    k: int = 5,
+    min_contexts: int = 5,
+) -> DataFrame:
+    """For each of ``hashtags``, the ``k`` closest tags by cosine that never share a post with it.
 
+    The search is exact, over every tag whose vector rests on at least ``min_contexts`` posts.
+    """
+    sought = embeddings.where(F.col("hashtag").isin(list(hashtags))).collect()
+    names = F.lit([row.hashtag for row in sought]).cast("array<string>")
+    matrix = np.array([row.vector for row in sought]).reshape(-1, DIMENSIONS).T
 
-def with_synonyms(embeddings: DataFrame, posts: DataFrame, established: int = 500) -> DataFrame:
-    """Add the ``synonym`` under which a tag could be filed, and its cosine ``similarity``.
+    @F.arrow_udf("array<double>")
+    def cosines(vectors: pa.Array) -> pa.Array:
+        scores = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS) @ matrix
+        return pa.ListArray.from_arrays(np.arange(len(scores) + 1) * len(matrix.T), scores.ravel())
 
-    That is the closest of the ``established`` most used tags with which it never shares a post.
-    """
-    leaders = top_tags(embeddings, established, "contexts").collect()
-    names = [leader.hashtag for leader in leaders]
-    if not names:
-        return embeddings.selectExpr("*", "string(null) AS synonym", "double(null) AS similarity")
-    matrix = np.array([leader.vector for leader in leaders]).T
-
-    def choose(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        choices = pa.array(names)
-        for batch in batches:
-            scores = batch["vector"].flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
-            met = pc.index_in(batch["met"].flatten(), choices).to_numpy()
-            scores[pc.list_parent_indices(batch["met"]).to_numpy(), met] = 0
-            best, unrelated = scores.max(axis=1), scores.max(axis=1) <= 0
-            synonyms = choices.take(pa.array(scores.argmax(axis=1), mask=unrelated))
-            yield (
-                batch.drop_columns("met")
-                .append_column("synonym", synonyms)
-                .append_column("similarity", pa.array(best, mask=unrelated))
-            )
-
-    meetings = (
+    met = (
         tag_bundles(posts)
-        .select("tags", F.explode("tags").alias("leader"))
-        .where(F.col("leader").isin(names))
-        .select("leader", F.explode("tags").alias("hashtag"))
+        .select("tags", F.explode(F.array_intersect("tags", names)).alias("hashtag"))
+        .select("hashtag", F.explode("tags").alias("synonym"))
         .distinct()
-        .groupBy("hashtag")
-        .agg(F.collect_list("leader").alias("met"))
     )
-    schema = f"{embeddings.schema.toDDL()}, synonym string, similarity double"
-    return embeddings.join(meetings, "hashtag", "left").mapInArrow(choose, schema)
+    scored = (
+        embeddings.where(F.col("contexts") >= min_contexts)
+        .select("hashtag", F.posexplode(cosines("vector")))
+        .toDF("synonym", "place", "similarity")
+        .where("similarity > 0")
+        .withColumn("hashtag", F.get(names, "place"))
+        .join(met, ["hashtag", "synonym"], "left_anti")
+    )
+    best = top_per_group(scored, ["hashtag"], [F.desc("similarity"), "synonym"], k)
+    return best.select("hashtag", "position", "synonym", "similarity")
 
 
 def _component(axis: int) -> str:
@@ -139,6 +129,12 @@ def _component(axis: int) -> str:
 
 
 def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every hashtag a vector, and the established hashtag that it stands in for."""
+    """Give every hashtag a vector that lies close to those of tags used in the same way."""
+    return embed_tags(read_tweets(spark, data_dir))
+
+
+def tag_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tags that people use in place of each published hashtag."""
     posts = read_tweets(spark, data_dir)
-    return with_synonyms(materialize(embed_tags(posts)), posts)
+    published = [row.hashtag for row in top_tags(count_mentions(posts)).collect()]
+    return find_synonyms(materialize(embed_tags(posts)), posts, published)

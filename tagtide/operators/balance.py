@@ -34,4 +34,6 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would give a small input to a single task.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism))

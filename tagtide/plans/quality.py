@@ -1,4 +1,4 @@
-"""Checks that catch silent damage: shifted headers, lost fields, repeated ids and late posts."""
+"""Checks that catch silent damage: shifted headers, lost fields, repeats and late posts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, TimestampType
 from tagtide.functions import tags
 from tagtide.functions.csv_fields import first_record, split_fields
 from tagtide.functions.dates import DAY, HOUR, seconds_between, utc_day
+from tagtide.operators.balance import attach
 from tagtide.operators.posts import first_fetches, having
 from tagtide.operators.quantiles import histogram, percentile
 from tagtide.runtime.scratch import materialize
@@ -35,6 +36,28 @@ def compare_headers(export_files: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(export_files: DataFrame) -> DataFrame:
+    """The filled files whose content had arrived before, each with the file that first had it.
+
+    Contents are compared by digest, so they are never shuffled.
+    """
+    digested = materialize(
+        export_files.where(F.octet_length("content") > 0).select(
+            "file_id",
+            "file_name",
+            "received_at",
+            F.octet_length("content").cast("long").alias("size_bytes"),
+            F.sha2("content", 256).alias("digest"),
+        )
+    )
+    first_file = F.min_by("file_id", F.struct("received_at", "file_id")).alias("first_file_id")
+    return (
+        attach(digested, digested.groupBy("digest").agg(first_file), "digest")
+        .where("file_id != first_file_id")
+        .drop("digest")
+    )
+
+
 def profile_columns(posts: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and longest text, for each day and post column.
 
@@ -133,6 +156,11 @@ def header_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_headers(read_export_files(spark, data_dir))
 
 
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exports that were sent again, whose posts a load would count twice."""
+    return resent_files(read_export_files(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column by day, so that a load which lost or shifted a field stands out."""
     return profile_columns(read_tweets(spark, data_dir))

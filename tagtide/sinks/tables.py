@@ -23,10 +23,12 @@ _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"
 class Layout:
     """How a table is stored.
 
-    ``day`` names the partition column. It is the UTC day of the timestamp column ``day_of``, or
-    comes with the rows if there is none. ``subpartitions`` are further partition columns, taken
-    from ``schema``. A write fails on a null in a column that ``schema`` declares not nullable.
-    ``day_per_write`` says that a write normally fills a single day, which all tasks then share.
+    - ``schema``: a write fails on a null in a column that is declared not nullable.
+    - ``day``: the partition column. It is the UTC day of the timestamp column ``day_of``, or comes
+      with the rows if that is None.
+    - ``subpartitions``: columns of ``schema`` that partition a day further.
+    - ``optional``: columns that written rows may lack, which are then null.
+    - ``day_per_write``: a write normally fills a single day, so all tasks should share it.
     """
 
     name: str
@@ -35,6 +37,7 @@ class Layout:
     day_of: str | None
     cluster_by: str
     subpartitions: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     day_per_write: bool = False
 
 
@@ -45,6 +48,7 @@ TWEETS = Layout(
     day="tweet_day",
     day_of="date",
     cluster_by="user_name",
+    optional=("last_change",),
 )
 COUNTS = Layout(
     name="hashtag_counts",
@@ -154,13 +158,14 @@ class Table:
         self._insert(target, self._no_rows().drop(self.layout.day))
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` exactly the stored columns. Those that they lack are null."""
+        """Give ``rows`` exactly the stored columns."""
         if self.layout.day_of:
             rows = rows.withColumn(self.layout.day, utc_day(self.layout.day_of))
-        given = set(rows.columns)
+        absent = set(self.layout.optional) - set(rows.columns)
+        rows = rows.withColumns({name: F.lit(None) for name in absent})
 
         def stored(field: StructField) -> Column:
-            value = (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType)
+            value = F.col(field.name).cast(field.dataType)
             if not field.nullable:
                 value = F.coalesce(value, F.raise_error(f"{self.name}.{field.name} cannot be null"))
             return value.alias(field.name)

@@ -184,18 +184,26 @@ def test_two_kinds_of_author_make_two_segments(spark):
 
 def test_embeddings_pair_tags_that_never_meet(themed_posts):
     vectors = materialize(embeddings.embed_tags(themed_posts))
-    rows = {row.hashtag: row for row in embeddings.with_synonyms(vectors, themed_posts).collect()}
-    for name in VOCABULARIES:
-        assert (rows[name].synonym, rows[f"{name}_too"].synonym) == (f"{name}_too", name)
-        assert np.linalg.norm(rows[name].vector) == pytest.approx(1)
-    assert rows["lonely"].synonym is None and not any(rows["lonely"].vector)
-    assert embeddings.nearest_tags(vectors, "sea", k=1).first().hashtag == "sea_too"
-
-
-def test_synonyms_never_share_a_post(spark, odd_dir):
-    posts = load_posts(odd_dir)
-    rows = embeddings.tag_embeddings(spark, odd_dir).collect()
-    assert sorted(row.hashtag for row in rows) == sorted(set().union(*(p["tags"] for p in posts)))
+    lengths = {row.hashtag: np.linalg.norm(row.vector) for row in vectors.collect()}
+    assert lengths.pop("lonely") == 0 and list(lengths.values()) == pytest.approx([1] * 6)
+    found = embeddings.find_synonyms(vectors, themed_posts, [*VOCABULARIES, "lonely", "none"], k=1)
+    assert dict(found.select("hashtag", "synonym").collect()) == {
+        name: f"{name}_too" for name in VOCABULARIES
+    }
+
+
+def test_the_nearest_tracked_tag_is_mostly_of_the_same_brand(spark, sample_dir):
+    brand = {fold(tag): topic for tag, topic in read_tracked_tags(spark, sample_dir).collect()}
+    rows = [r for r in embeddings.tag_embeddings(spark, sample_dir).collect() if r.hashtag in brand]
+    vectors, brands = np.array([r.vector for r in rows]), np.array([brand[r.hashtag] for r in rows])
+    nearest = (vectors @ vectors.T - 2 * np.eye(len(rows))).argmax(axis=1)
+    assert (brands[nearest] == brands).mean() > 0.6
+
+
+def test_synonyms_never_share_a_post(spark, sample_dir):
+    posts = load_posts(sample_dir)
+    rows = embeddings.tag_synonyms(spark, sample_dir).collect()
+    assert len(rows) == 250
     assert not any({row.hashtag, row.synonym} <= post["tags"] for row in rows for post in posts)
 
 

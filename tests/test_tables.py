@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tagtide.plans import lookups
+from tagtide.plans.publishing import stamped_counts
 from tagtide.runtime.session import session_settings
 from tagtide.sinks.tables import COUNTS, TWEETS, Database
 from tagtide.sources.datasets import read_tweets
@@ -31,6 +32,14 @@ def test_files_hold_one_day_each_sorted_by_author(spark, odd_dir, tmp_path):
         assert {f"tweet_day={row['date'].date()}" for row in rows} == {path.parent.name}
 
 
+def test_counts_are_sorted_by_tag_under_the_day_of_the_run(spark, odd_dir, tmp_path):
+    counts = Database(spark, "counted", str(tmp_path)).table(COUNTS)
+    counts.replace(stamped_counts(read_tweets(spark, odd_dir), at("04-12")))
+    paths = tmp_path.glob("hashtag_counts/run_day=2021-04-12/*.parquet")
+    per_file = [pq.ParquetFile(path).read()["hashtag"].to_pylist() for path in paths]
+    assert per_file and all(tags == sorted(tags) for tags in per_file)
+
+
 def test_lookups_reach_the_scan(spark, workspace):
     tweets = workspace.stored(TWEETS, dated(spark, "03-01", "03-09"))
     watched = frame(spark, "tracked_tags", [{"tag": "Ab", "topic": "t"}])
