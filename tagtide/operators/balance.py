@@ -2,7 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tagtide.runtime.scratch import materialize
 
 # A key with more rows than this is worth sharing among several tasks.
 HOT_KEY_ROWS = 1_000_000
@@ -29,6 +32,16 @@ def repeated_join(hottest_key_rows: int) -> Callable[[DataFrame, DataFrame, str]
     return lambda rows, facts, on: rows.join(facts.hint("merge"), on)
 
 
+def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``range_no``, which rises with ``order`` and cuts the rows into pieces of even size.
+
+    A window over a key and ``range_no`` sees at most one piece, however hot the key is. The cuts
+    come from a sample, so the result is stored to keep them the same for all who read it.
+    """
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("range_no", F.spark_partition_id()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share rows that are about to be multiplied among all cores.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.runtime.scratch import materialize
+from tagtide.operators.balance import cut_into_ranges
 
 # How many hashtags the dashboard's index holds.
 PUBLISHED_TAGS = 50
@@ -44,11 +44,7 @@ def with_running_totals(
     Rows are cut into ranges that are summed side by side. Only one subtotal per range and group
     is accumulated in sequence, so a group may be as large as the table.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {"range_no": F.spark_partition_id(), **amounts}
-        )
-    )
+    ranged = cut_into_ranges(rows, *group, *order).withColumns(amounts)
     keys = [*group, "range_no"]
     whole_group = Window.partitionBy(*group)
     subtotals = ranged.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))

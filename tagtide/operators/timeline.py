@@ -1,7 +1,7 @@
 """Rows in time order: gaps between them, changes of state, and days without any.
 
 One key may hold a large part of all rows, so no window here spans a key's rows. Each works within
-a key's clock hours, and then across one summary row per hour.
+even ranges of key and time, and then across one summary row per key and range.
 """
 
 from datetime import date
@@ -9,20 +9,24 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.dates import HOUR, micros_between, period_number
+from tagtide.functions.dates import micros_between
+from tagtide.operators.balance import cut_into_ranges
 from tagtide.operators.ranking import top_tags
 from tagtide.runtime.scratch import materialize
 
 
 def gaps(events: DataFrame, key: str, time: str) -> DataFrame:
     """One row of ``key`` and ``gap_micros`` for each two consecutive distinct times of a key."""
-    instants = events.select(key, time).distinct().withColumn("hour", period_number(time, HOUR))
-    in_hour = Window.partitionBy(key, "hour").orderBy(time)
-    inside = instants.select(key, micros_between(F.lag(time).over(in_hour), time))
+    instants = cut_into_ranges(events.select(key, time).distinct(), key, time)
+    in_range = Window.partitionBy(key, "range_no").orderBy(time)
+    inside = instants.select(key, micros_between(F.lag(time).over(in_range), time))
 
-    hours = instants.groupBy(key, "hour").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    by_hour = Window.partitionBy(key).orderBy("hour")
-    between = hours.select(key, micros_between(F.lag("last").over(by_hour), "first"))
+    by_range = Window.partitionBy(key).orderBy("range_no")
+    between = (
+        instants.groupBy(key, "range_no")
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        .select(key, micros_between(F.lag("last").over(by_range), "first"))
+    )
     return inside.union(between).toDF(key, "gap_micros").where(F.isnotnull("gap_micros"))
 
 
@@ -32,52 +36,52 @@ def validity_periods(states: DataFrame, key: str, time: str, state: str) -> Data
     ``states`` has one row per key and time, and ``state`` is never null. The last version of a key
     has no ``valid_to``.
     """
-    in_hour = Window.partitionBy(key, "hour").orderBy(time)
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # All but the first of an hour's candidates are sure to start a version.
+    in_range = Window.partitionBy(key, "range_no").orderBy(time)
+    whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # All but the first of a range's candidates are sure to start a version.
     candidates = materialize(
-        states.withColumn("hour", period_number(time, HOUR))
-        .withColumn("unchanged", F.lag(state).over(in_hour).eqNullSafe(F.col(state)))
+        cut_into_ranges(states, key, time)
+        .withColumn("unchanged", F.lag(state).over(in_range).eqNullSafe(F.col(state)))
         .where(~F.col("unchanged"))
         .select(
             key,
-            "hour",
+            "range_no",
             time,
             state,
-            F.row_number().over(in_hour).alias("place"),
-            F.count("*").over(whole_hour).alias("places"),
-            F.lead(time).over(in_hour).alias("next_in_hour"),
-            F.last(state).over(whole_hour).alias("closing_state"),
+            F.row_number().over(in_range).alias("place"),
+            F.count("*").over(whole_range).alias("places"),
+            F.lead(time).over(in_range).alias("next_in_range"),
+            F.last(state).over(whole_range).alias("closing_state"),
         )
     )
 
-    by_hour = Window.partitionBy(key).orderBy("hour")
-    later_hours = by_hour.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(key).orderBy("range_no")
+    later_ranges = by_range.orderBy(F.desc("range_no")).rowsBetween(Window.unboundedPreceding, -1)
     opens = F.col("opens_version")
-    first_start = F.when(opens, F.col(time)).otherwise(F.col("next_in_hour"))
-    hours = (
+    first_start = F.when(opens, F.col(time)).otherwise(F.col("next_in_range"))
+    ranges = (
         candidates.where("place = 1")
-        .withColumn("opens_version", ~F.lag("closing_state").over(by_hour).eqNullSafe(F.col(state)))
+        .withColumn("opens_version", ~F.lag("closing_state").over(by_range).eqNullSafe(F.col(state)))
         .withColumn("starts", F.col("places") - 1 + opens.cast("int"))
         .where("starts > 0")
         .select(
             key,
-            "hour",
+            "range_no",
             opens,
-            F.sum("starts").over(by_hour).alias("closing_version"),
-            F.min(first_start).over(later_hours).alias("next_after_hour"),
+            F.sum("starts").over(by_range).alias("closing_version"),
+            F.min(first_start).over(later_ranges).alias("next_after_range"),
         )
     )
     version = F.col("closing_version") - F.col("places") + F.col("place")
     return (
-        candidates.join(hours, [key, "hour"])
+        candidates.join(ranges, [key, "range_no"])
         .where(opens | (F.col("place") > 1))
         .select(
             key,
             version.cast("int").alias("version"),
             state,
             F.col(time).alias("valid_from"),
-            F.coalesce("next_in_hour", "next_after_hour").alias("valid_to"),
+            F.coalesce("next_in_range", "next_after_range").alias("valid_to"),
         )
     )
 

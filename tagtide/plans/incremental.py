@@ -86,8 +86,8 @@ def merge_fetched_posts(database: Database, feed: DataFrame) -> None:
     finish_rewrite(tweets)
     quarantine_without_id(database, feed)
     fetched = materialize(latest_fetches(feed))
-    places = tweets.read().select("id", "tweet_day")
-    outdated = materialize(places.join(fetched.select("id"), "id", "left_semi").distinct())
+    places = tweets.read().select("id", "tweet_day").distinct()
+    outdated = materialize(places.join(fetched.select("id"), "id", "left_semi"))
     touched = outdated.select("tweet_day").union(fetched.select(utc_day("date"))).distinct()
     days = [row.tweet_day for row in touched.collect()]
 

@@ -94,15 +94,14 @@ def _cells() -> list[Column]:
 def repeated_ids(posts: DataFrame) -> DataFrame:
     """The ids with several rows: how many, how many differ, and the mentions the repeats add.
 
-    The ids are found from that one column; only their rows are compared and searched for tags.
+    Rows are told apart by a 128-bit fingerprint, so that no text has to be shuffled.
     """
-    per_id = having(posts, "id").groupBy("id").count()
-    repeated = materialize(per_id.where("count > 1").select("id"))
+    cells = [part for name in POST_COLUMNS for part in (F.isnull(name), F.col(name))]
+    fingerprint = [F.xxhash64(F.lit(seed), *cells) for seed in (1, 2)]
     versions = (
-        posts.join(repeated, "id", "left_semi")
-        .groupBy(*POST_COLUMNS)
+        having(posts, "id")
+        .groupBy("id", *fingerprint, F.size(tags.mentions()).alias("per_row"))
         .agg(F.count("*").alias("copies"))
-        .select("id", "copies", F.size(tags.mentions()).alias("per_row"))
     )
     mentions = F.sum(F.col("copies") * F.col("per_row"))
     return versions.groupBy("id").agg(

@@ -70,6 +70,16 @@ def test_running_totals_carry_across_ranges(spark):
         assert_same_rows(found.select(*expected.columns), expected)
 
 
+@pytest.mark.parametrize("job", [authors.author_profile_history, authors.author_tag_profiles])
+def test_a_timeline_carries_across_ranges(spark, odd_dir, job):
+    many_ranges = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "60",
+    }
+    with session_settings(spark, many_ranges):
+        assert_same_rows(job(spark, odd_dir), run_sql(equivalent_sql(job), odd_dir))
+
+
 @pytest.mark.parametrize(("threshold", "crowded"), [(Fraction(7, 10), 4), (Fraction(1, 2), 1000)])
 def test_similar_sets_equal_comparing_all_pairs(spark, threshold, crowded):
     rng = random.Random(5)
