@@ -15,6 +15,9 @@ from tagtide.sources.datasets import read_tweets
 
 FORECAST_WEEK = (date(2021, 3, 22), date(2021, 3, 28))
 
+# Weekday factors come from this much history.
+SEASON = timedelta(weeks=12)
+
 
 def forecast_mentions(
     posts: DataFrame, first: date, last: date, k: int = PUBLISHED_TAGS, recent_days: int = 21
@@ -28,8 +31,9 @@ def forecast_mentions(
     daily, measures = materialize_measured(
         count_daily_mentions(having(posts, "date")), start=F.least(F.min("tweet_day"), F.lit(first))
     )
-    # From here on there are only k rows per calendar day.
-    series = leading_tag_calendar(daily, measures["start"], last, k, before=first)
+    # From here on there are only k rows for each day of one season.
+    start = max(measures["start"], first - SEASON)
+    series = leading_tag_calendar(daily, start, last, k, before=first)
     day, count = F.col("tweet_day"), F.col("count")
     weekday_mean = F.avg(F.when(day < first, count)).over(Window.partitionBy(F.weekday(day)))
     is_recent = day.between(first - timedelta(recent_days), first - timedelta(1))

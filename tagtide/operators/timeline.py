@@ -57,11 +57,12 @@ def validity_periods(states: DataFrame, key: str, time: str, state: str) -> Data
 
     by_range = Window.partitionBy(key).orderBy("range_no")
     later_ranges = by_range.orderBy(F.desc("range_no")).rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = F.lag("closing_state").over(by_range).eqNullSafe(F.col(state))
     opens = F.col("opens_version")
     first_start = F.when(opens, F.col(time)).otherwise(F.col("next_in_range"))
     ranges = (
         candidates.where("place = 1")
-        .withColumn("opens_version", ~F.lag("closing_state").over(by_range).eqNullSafe(F.col(state)))
+        .withColumn("opens_version", ~carried_over)
         .withColumn("starts", F.col("places") - 1 + opens.cast("int"))
         .where("starts > 0")
         .select(

@@ -104,12 +104,13 @@ def repeated_ids(posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     mentions = F.sum(F.col("copies") * F.col("per_row"))
-    return versions.groupBy("id").agg(
+    per_id = versions.groupBy("id").agg(
         F.sum("copies").alias("tweet_rows"),
         F.count("*").alias("versions"),
         mentions.alias("mentions"),
         (mentions - F.max("per_row")).alias("surplus_mentions"),
     )
+    return per_id.where("tweet_rows > 1")
 
 
 def arrival_delays(feed: DataFrame) -> DataFrame:
