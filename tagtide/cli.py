@@ -1,4 +1,4 @@
-"""The command line: refresh the tables, bring in a feed, or run any ready-made job."""
+"""The command line: refresh the tables, bring in a feed, run a stream or any ready-made job."""
 
 import argparse
 import json
@@ -10,7 +10,21 @@ from tagtide.plans.incremental import append_new_posts, merge_fetched_posts
 from tagtide.plans.refresh import Refresh
 from tagtide.runtime.session import build_session
 from tagtide.sinks.tables import Database
-from tagtide.sources.datasets import read_feed
+from tagtide.sources.csv_records import stream_records
+from tagtide.sources.datasets import read_feed, read_tracked_tags, read_tweets, stream_feed
+from tagtide.streaming import counts, ingest, posts, windows
+
+# The streams over the feed, each with the readers of the static tables that it needs.
+FEED_STREAMS = {
+    "counts": (counts.LiveCounts,),
+    "top-index": (counts.LiveIndex,),
+    "new-tags": (counts.NewTagRegister, read_tweets),
+    "sliding-counts": (windows.SlidingCounts,),
+    "spike-alerts": (windows.SpikeAlerts,),
+    "waves": (windows.TagWaves,),
+    "topic-engagement": (posts.TopicEngagement, read_tracked_tags),
+    "retweet-links": (posts.RetweetLinks,),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -28,20 +42,26 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--location", help="its folder, if not in the session's warehouse")
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", required=True, help="folder of the Parquet input tables")
+    exports = argparse.ArgumentParser(add_help=False)
+    exports.add_argument("--input", required=True, help="folder of CSV exports")
+    lasting = argparse.ArgumentParser(add_help=False)
+    lasting.add_argument("--folder", required=True, help="folder for the checkpoint and results")
+    lasting.add_argument("--every", help='keep running, with a batch e.g. every "1 minute"')
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh = add("refresh", _refresh, stored)
-    refresh.add_argument("--input", required=True, help="folder of CSV exports")
+    refresh = add("refresh", _refresh, stored, exports)
     refresh.add_argument("--export", required=True, help="folder for the index and the reports")
     refresh.add_argument("--run-time", type=_moment, help="ISO time, UTC unless it says otherwise")
     refresh.add_argument("--strict", action="store_true", help="fail on any faulty file")
     refresh.add_argument("--resume", action="store_true", help="carry on with a stopped run")
     add("append", _append, stored, inputs)
     add("merge", _merge, stored, inputs)
+    add("ingest", _ingest, stored, exports, lasting)
+    add("stream", _stream, inputs, lasting).add_argument("name", choices=FEED_STREAMS)
     run = add("run", _run, inputs)
     run.add_argument("job", choices=sorted(ready_made_jobs()), metavar="JOB")
     run.add_argument("--output", help="new folder for the result as Parquet; else show some rows")
@@ -81,6 +101,22 @@ def _merge(arguments: argparse.Namespace) -> None:
     merge_fetched_posts(database, read_feed(database.spark, arguments.data))
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Load the CSV exports that no earlier call loaded."""
+    job = ingest.FileIngest(_database(arguments), arguments.folder)
+    job.start(stream_records(job.spark, arguments.input), arguments.every).awaitTermination()
+    job.report(arguments.input, arguments.folder)
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Carry a stream over the feed on from where it last stopped."""
+    spark = build_session()
+    job_class, *readers = FEED_STREAMS[arguments.name]
+    job = job_class(spark, arguments.folder, *(read(spark, arguments.data) for read in readers))
+    job.start(stream_feed(spark, arguments.data), arguments.every).awaitTermination()
+    job.result().show(truncate=60)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job."""
     result = ready_made_jobs()[arguments.job](build_session(), arguments.data)

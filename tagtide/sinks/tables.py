@@ -18,6 +18,9 @@ from tagtide.runtime.session import session_settings
 # Each day costs a file however few rows it has, so even a small write should use all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# Sizes the Bloom filter on the clustering key, which Parquet adds where a dictionary overflows.
+_KEYS_PER_ROW_GROUP = 200_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -113,6 +116,8 @@ class Table:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._fields())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet "
+            f"OPTIONS ('parquet.bloom.filter.enabled#{layout.cluster_by}' = 'true', "
+            f"'parquet.bloom.filter.expected.ndv#{layout.cluster_by}' = '{_KEYS_PER_ROW_GROUP}') "
             f"PARTITIONED BY ({', '.join([layout.day, *layout.subpartitions])}) "
             "LOCATION :location",
             args={"name": self.name, "location": self.location},
@@ -184,8 +189,8 @@ class Table:
         """Bring each day's rows together and sort them by the clustering key.
 
         A rebalance merges small days into one task and splits large ones over many, whichever
-        author or day is hot, and needs no sampling pass. In the sorted files, Parquet's row-group
-        and page statistics let a lookup by the key skip nearly everything.
+        author or day is hot, and needs no sampling pass. A lookup by the key skips the files that
+        lack it by their dictionary or Bloom filter, and in the others all but the key's own pages.
         """
         layout = self.layout
         spread_by = [layout.day, layout.cluster_by] if layout.day_per_write else [layout.day]

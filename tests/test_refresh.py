@@ -96,5 +96,10 @@ def test_the_command_line(spark, inbox, odd_dir, tmp_path, capsys, monkeypatch):
     assert spark.table("from_cli.tweets").count() > 2
     cli.main(["run", "dashboard_bar", "--data", odd_dir, "--output", str(tmp_path / "bars")])
     assert spark.read.parquet(str(tmp_path / "bars")).count() == 20
+    for _ in range(2):
+        cli.main(["ingest", *database, "--input", str(inbox), "--folder", str(tmp_path / "ingest")])
+    assert spark.table("from_cli.streamed_tweets").count() == 2
+    cli.main(["stream", "new-tags", "--data", odd_dir, "--folder", str(tmp_path / "new")])
+    assert "fresh0" in capsys.readouterr().out
     cli.main(["list"])
     assert "full_refresh" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -40,6 +41,14 @@ def test_counts_are_sorted_by_tag_under_the_day_of_the_run(spark, odd_dir, tmp_p
     assert per_file and all(tags == sorted(tags) for tags in per_file)
 
 
+def test_a_file_with_many_authors_can_be_skipped_by_a_bloom_filter(spark, tmp_path):
+    names = spark.range(50_000).selectExpr("sha2(string(id), 256) AS user_name")
+    posts = dated(spark).unionByName(names, allowMissingColumns=True)
+    Database(spark, "filtered", str(tmp_path)).table(TWEETS).replace(posts)
+    probe = f"parquet_bloom_probe('{tmp_path}/tweets/*/*.parquet', 'user_name', 'ann')"
+    assert duckdb.sql(f"SELECT bloom_filter_excludes FROM {probe}").fetchall() == [(True,)]
+
+
 def test_lookups_reach_the_scan(spark, workspace):
     tweets = workspace.stored(TWEETS, dated(spark, "03-01", "03-09"))
     watched = frame(spark, "tracked_tags", [{"tag": "Ab", "topic": "t"}])
