@@ -7,7 +7,7 @@ from tagtide.operators.balance import attach, repeated_join
 from tagtide.operators.graph.build import Graph
 from tagtide.runtime.scratch import materialize_measured
 
-_STEPS_PER_TABLE = 6
+_STEPS_PER_TABLE = 8
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:

@@ -10,9 +10,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.runtime import files
+from tagtide.runtime.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The passes of a loop differ only in their stage numbers. Without those in the class names, Spark
+# compiles a pass once. Hot join keys are split even where that costs another shuffle.
+_COMPUTE_SETTINGS = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _application_folders: dict[str, str] = {}
 
 
@@ -76,5 +84,6 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
 
 
 def _through_table(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    with session_settings(rows.sparkSession, _COMPUTE_SETTINGS):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return reader.read.schema(rows.schema).parquet(path)

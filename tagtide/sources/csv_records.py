@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tagtide.functions.csv_fields import field_count, parse_value, split_fields
 from tagtide.schemas import POST, POST_COLUMNS
-from tagtide.sources.datasets import MAX_BATCH_BYTES
+from tagtide.sources.datasets import FILE_STREAM_OPTIONS
 from tagtide.sources.landing import stored_name
 from tagtide.sources.large_csv import assemble_records
 
@@ -62,8 +62,8 @@ def read_records(
 
 def stream_records(spark: SparkSession, folder: str) -> DataFrame:
     """Watch ``folder``. All records of a file arrive in the same micro-batch."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_DIALECT)
-    return _judge(_scanned_fields(reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).csv(folder)))
+    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_DIALECT, **FILE_STREAM_OPTIONS)
+    return _judge(_scanned_fields(reader.csv(folder)))
 
 
 def faulty_field_values() -> Column:

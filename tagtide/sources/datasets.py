@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import schemas
 
-# Bounds one micro-batch when a stream has a backlog; the rest follows in further batches.
-MAX_BATCH_BYTES = 256 * 1024**3
+# A backlog is worked off in batches of bounded size. Spark would skip a new file whose time stamp
+# is a week older than the newest it has seen, so that limit is lifted.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 1024**3, "maxFileAge": "36500d"}
 
 
 def read_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     # The braces make the path a pattern, which lets the stream accept a single file too.
     return (
         spark.readStream.schema(schemas.DELIVERY)
-        .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        .options(**FILE_STREAM_OPTIONS)
         .parquet(f"{data_dir}/{{tweet_feed.parquet}}")
     )
 

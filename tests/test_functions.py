@@ -1,4 +1,4 @@
-"""The column expressions, on the cases that decide counts."""
+"""The column expressions, on the cases that decide counts. All texts are made up for them."""
 
 from collections import Counter
 from datetime import UTC, date, datetime

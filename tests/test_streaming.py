@@ -1,5 +1,7 @@
 """Streams fed in shuffled pieces, and stopped between writing a batch and recording that."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -43,7 +45,9 @@ class Collector:
         self.sent = 0
 
     def send(self, table):
-        pq.write_table(table, self.folder / f"{self.sent}.parquet")
+        unfinished = self.folder / ".unfinished"
+        pq.write_table(table, unfinished)
+        unfinished.rename(self.folder / f"{self.sent}.parquet")
         self.sent += table.num_rows
         return self.stream
 
@@ -111,6 +115,27 @@ def test_files_load_once_across_a_stop(spark, odd_dir, workspace, tmp_path):
     assert sorted(reasons) == ["bad_records"] * 3 + ["empty"]
 
 
+def test_a_file_with_an_old_time_stamp_is_still_read(spark, workspace, collector):
+    job = counts.LiveCounts(spark, workspace.folder).catch_up(collector.say(("04-01", "#ab")))
+    collector.say(("04-01", "#ab"))
+    os.utime(collector.folder / "1.parquet", (1e9, 1e9))
+    assert job.catch_up(collector.stream).result().first()["count"] == 2
+
+
+def test_a_running_stream_keeps_its_table_current(spark, workspace, collector):
+    job = counts.LiveCounts(spark, workspace.folder)
+    query = job.start(collector.stream, every="100 milliseconds")
+    try:
+        for expected in (1, 2):
+            collector.say(("04-01", "#ab"))
+            # The first call may return on a look at the folder from just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.result().first()["count"] == expected
+    finally:
+        query.stop()
+
+
 def test_an_overtaken_leader_leaves_the_index(spark, workspace, collector):
     job = counts.LiveIndex(spark, workspace.folder, k=1)
     job.catch_up(collector.say(("04-01", "#early #late"), ("04-01", "#early")))
