@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,11 +80,12 @@ class SearchIndex:
 
     def replace(self, counts: DataFrame) -> Receipt:
         """Make ``counts`` the only documents. If they cannot be encoded, the old ones stay."""
+        written = Observation()
         with staged(search_documents(counts, self.schema).select("document")) as documents:
-            attempted = documents.count()
-            documents.write.mode("overwrite").text(f"{self.folder}/documents")
+            counted = documents.observe(written, F.count("*").alias("documents"))
+            counted.write.mode("overwrite").text(f"{self.folder}/documents")
         self._write_json("mapping.json", index_mapping(self.schema))
-        receipt = Receipt(attempted, accepted=self.read().dropna().count())
+        receipt = Receipt(written.get["documents"], accepted=self.read().dropna().count())
         self._write_json("receipt.json", asdict(receipt))
         logger.info("Published to %s: %s", self.folder, receipt)
         return receipt
