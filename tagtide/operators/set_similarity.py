@@ -4,8 +4,8 @@ With the items of every set in order of rarity, two similar sets must have their
 near the front of both (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Sets therefore meet
 only in the bucket of a rare item and a size class. A crowded bucket is split by the next common
 item (Wang, Li and Feng, 2012), and a bitmap bound (Sandes, Teodoro and Melo, 2020) discards most
-of the remaining pairs before their overlap is counted. Sets stay one row per item throughout, so
-none has to fit in a task.
+of the remaining pairs before their overlap is counted. Equal sets take part as one. Sets stay one
+row per item throughout, so none has to fit in a task.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import floor_div
-from tagtide.operators.balance import attach
+from tagtide.operators.balance import attach, spread
 from tagtide.operators.ranking import with_positions
 from tagtide.runtime.scratch import materialize, materialize_counted
 
@@ -36,21 +36,45 @@ def similar_sets(
     split; that changes the cost and never the result.
     """
     members = materialize(members)
-    sets = materialize(
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
+    owners = materialize(
         members.groupBy("owner")
-        .agg(F.count("*").alias("size"), *_bitmap())
+        .agg(fingerprint.alias("fingerprint"), F.count("*").alias("size"), *_bitmap())
         .where(F.col("size") >= min_size)
     )
+    sets = materialize(
+        owners.groupBy("fingerprint", "size", *_BITMAP_WORDS).agg(
+            F.min("owner").alias("owner"), F.count("*").alias("copies")
+        )
+    )
+    equal = sets.where("copies > 1").select("owner", "owner", "size", F.lit(1.0))
+    pairs = _similar_distinct_sets(sets, members, threshold, min_size, crowded).union(equal)
+
+    stand_ins = sets.select("fingerprint", F.col("owner").alias("stand_in"))
+    copies = owners.join(stand_ins, "fingerprint").select("stand_in", "owner")
+    return (
+        spread(pairs.join(copies.toDF("owner_a", "a"), "owner_a"))
+        .join(copies.toDF("owner_b", "b"), "owner_b")
+        .where("owner_a != owner_b OR a < b")
+        .select(F.least("a", "b"), F.greatest("a", "b"), "shared", "similarity")
+        .toDF("owner_a", "owner_b", "shared", "similarity")
+    )
+
+
+def _similar_distinct_sets(
+    sets: DataFrame, members: DataFrame, threshold: Fraction, min_size: int, crowded: int
+) -> DataFrame:
     rarity = members.groupBy("item").agg(F.count("*").alias("owners"))
     sized = attach(members.join(sets.select("owner", "size"), "owner"), rarity, "item")
     ordered = with_positions(sized, ["owners", "item"], ["owner"]).where("owners > 1")
-    entries = _bucket_entries(ordered, threshold, min_size, crowded).join(sets, "owner")
-    candidates = _candidates(materialize(entries), threshold)
+    entries = _bucket_entries(ordered, threshold, min_size, crowded)
+    described = materialize(entries.join(sets.drop("fingerprint", "copies"), "owner"))
 
     shared = F.col("shared")
     either = F.col("sizes") - shared
     return (
-        candidates.join(members.toDF("owner_a", "item"), "owner_a")
+        _candidates(described, threshold)
+        .join(members.toDF("owner_a", "item"), "owner_a")
         .join(members.toDF("owner_b", "item"), ["owner_b", "item"])
         .groupBy("owner_a", "owner_b", "sizes")
         .agg(F.count("*").alias("shared"))
@@ -59,6 +83,12 @@ def similar_sets(
     )
 
 
+def _may_differ(sizes: Column, threshold: Fraction) -> Column:
+    """Of ``sizes`` items in two similar sets together, the most that can be in only one."""
+    share = (1 - threshold) / (1 + threshold)
+    return floor_div(sizes * share.numerator, share.denominator)
+
+
 def _bitmap() -> list[Column]:
     """Aggregates in which each item flips one bit. Sets differ in no fewer items than bits."""
     bit = F.pmod(F.hash("item"), 64 * len(_BITMAP_WORDS))
@@ -72,7 +102,11 @@ def _bitmap() -> list[Column]:
 def _bucket_entries(
     ordered: DataFrame, threshold: Fraction, min_size: int, crowded: int
 ) -> DataFrame:
-    """Rows of ``bucket``, ``owner`` and the number of its items ``skipped`` to get there."""
+    """Rows of ``bucket``, ``owner`` and the number of its items ``skipped`` to get there.
+
+    The smaller set of a pair can skip fewer items than the larger; ``as_smaller`` marks the entries
+    that qualify. A crowd that shares many items, but too few to be similar, has no such entry.
+    """
     size, position = F.col("size"), F.col("position")
     spare = 1 - threshold
     may_skip = floor_div(size * spare.numerator, spare.denominator)
@@ -85,18 +119,25 @@ def _bucket_entries(
     # class of its smaller set if each set also enters the class below its own.
     base = 1.01 / threshold
     own_class = F.floor(F.log(base, size))
-    entries = front.withColumn("size_class", F.explode(F.array(own_class, own_class - 1))).select(
-        F.xxhash64("size_class", "item").alias("bucket"),
-        "owner",
-        "size_class",
-        (position - 1).alias("skipped"),
-    )
+    in_own_class = F.col("size_class") == own_class
+
+    def entered(rows: DataFrame, outer_bucket: str, depth: int) -> DataFrame:
+        return rows.select(
+            F.xxhash64(outer_bucket, "item").alias("bucket"),
+            "owner",
+            "size_class",
+            (position - depth).alias("skipped"),
+            (in_own_class & (position - depth <= _may_differ(size, threshold))).alias("as_smaller"),
+        )
+
+    classed = front.withColumn("size_class", F.explode(F.array(own_class, own_class - 1)))
+    entries = entered(classed.where(position <= may_skip + 1), "size_class", depth=1)
     settled = []
     for depth in range(2, max_depth + 1):
         largest_size = float(_affordable_skips(depth) / spare) if spare else math.inf
         splittable = entries.where(F.pow(F.lit(base), F.col("size_class") + 1) <= largest_size)
-        full = splittable.groupBy("bucket").count().where(F.col("count") > crowded)
-        full, count = materialize_counted(full)
+        loads = splittable.where("as_smaller").groupBy("bucket").count()
+        full, count = materialize_counted(loads.where(F.col("count") > crowded))
         if not count:
             break
         settled.append(entries.join(full, "bucket", "left_anti"))
@@ -104,12 +145,7 @@ def _bucket_entries(
             entries.join(full, "bucket", "left_semi")
             .join(front, "owner")
             .where((position - depth).between(F.col("skipped"), may_skip))
-            .select(
-                F.xxhash64("bucket", "item").alias("bucket"),
-                "owner",
-                "size_class",
-                (position - depth).alias("skipped"),
-            )
+            .transform(entered, "bucket", depth)
         )
     return reduce(DataFrame.unionByName, settled, entries).drop("size_class")
 
@@ -131,12 +167,12 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     skipped_a, skipped_b = F.col("a.skipped"), F.col("b.skipped")
     uneven_rest = F.abs((F.col("a.size") - skipped_a) - (F.col("b.size") - skipped_b))
     differing = F.greatest(differing_bits, skipped_a + skipped_b + uneven_rest)
-    allowed = (1 - threshold) / (1 + threshold)
     return (
-        entries.alias("a")
+        entries.where("as_smaller")
+        .alias("a")
         .join(entries.alias("b"), "bucket")
-        .where(F.col("a.owner") < F.col("b.owner"))
-        .where(differing * allowed.denominator <= sizes * allowed.numerator)
+        .where(F.struct("a.size", "a.owner") < F.struct("b.size", "b.owner"))
+        .where(differing <= _may_differ(sizes, threshold))
         .select("a.owner", "b.owner", sizes)
         .toDF("owner_a", "owner_b", "sizes")
         .distinct()

@@ -80,7 +80,7 @@ def test_a_timeline_carries_across_ranges(spark, odd_dir, job):
         assert_same_rows(job(spark, odd_dir), run_sql(equivalent_sql(job), odd_dir))
 
 
-@pytest.mark.parametrize(("threshold", "crowded"), [(Fraction(7, 10), 4), (Fraction(1, 2), 1000)])
+@pytest.mark.parametrize(("threshold", "crowded"), [(Fraction(7, 10), 2), (Fraction(1, 2), 1000)])
 def test_similar_sets_equal_comparing_all_pairs(spark, threshold, crowded):
     rng = random.Random(5)
     models = [rng.sample(range(size * 2), size) for size in (8, 9, 10, 12, 17, 24, 35, 90)]
@@ -89,6 +89,7 @@ def test_similar_sets_equal_comparing_all_pairs(spark, threshold, crowded):
         for model in models
         for _ in range(12)
     ]
+    sets += rng.choices(sets[:40], k=25)
     expected = {
         (i, j, len(a & b), len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -100,6 +101,13 @@ def test_similar_sets_equal_comparing_all_pairs(spark, threshold, crowded):
     assert sorted(similar_sets(members, threshold, 8, crowded).collect()) == sorted(expected)
 
 
+def test_a_crowd_just_below_the_threshold_is_not_paired_up(spark):
+    """Comparing all of its 800 million pairs would take minutes."""
+    items = "explode(array(-1, -2, -3, -4, -5, -6, 2 * greatest(id, 1), 2 * id + 1)) AS item"
+    members = spark.range(40_000).selectExpr("id AS owner", items)
+    assert similar_sets(members, Fraction(7, 10), 8).collect() == [(0, 1, 7, 7 / 9)]
+
+
 def test_a_ring_is_found_inside_a_crowd(spark, tmp_path):
     rng = random.Random(4)
 
