@@ -15,39 +15,29 @@ def repeatedly_in_step(events: DataFrame, seconds: int) -> DataFrame:
     same action at most ``seconds`` apart. Returns ``actor_a`` < ``actor_b``, their number of
     matched ``actions``, and ``first_at`` and ``last_at`` over their matching events.
 
-    A crowd that does one thing at once is never paired up. A pair needs two actions, and the less
-    crowded of those is the most crowded action of neither actor. So pairs are sought without each
-    actor's most crowded action, which is then checked only for the pairs that were found.
+    A crowd that does one thing at once is never paired up. A pair needs two actions, so each actor
+    finds all their partners without looking at their own most crowded action. That one is then
+    checked only against the partners found.
     """
     events = _in_company(events.distinct().withColumn("slot", period_number("time", seconds)))
-    crowds = events.groupBy("action").agg(F.max("crowd").alias("crowd"))
-    busiest = materialize(
-        attach(events.select("actor", "action").distinct(), crowds, "action")
-        .groupBy("actor")
-        .agg(
-            F.max_by("action", F.struct("crowd", "action")).alias("busiest"),
-            F.count("*").alias("actions"),
-        )
-        .where("actions > 1")
-        .drop("actions")
-    )
-    quiet = events.join(busiest, "actor").where(F.col("action") != F.col("busiest"))
-    found = materialize(_matches(quiet.join(_presence(quiet), ["action", "slot"]), seconds))
+    events = materialize(attach(events, _busiest_actions(events), "actor"))
+    presence = _presence(events)
 
-    both_ways = F.stack(F.lit(2), "actor_a", "actor_b", "actor_b", "actor_a")
-    questions = (
-        found.join(busiest.toDF("actor_a", "busiest_a"), "actor_a")
-        .join(busiest.toDF("actor_b", "busiest_b"), "actor_b")
-        .withColumn("action", F.explode(F.array("busiest_a", "busiest_b")))
-        .select(both_ways.alias("actor", "partner"), "action")
+    quiet = events.where("action != busiest")
+    found = materialize(_matches(quiet.join(presence, ["action", "slot"]), seconds))
+    asked = (
+        found.select("actor", "partner", F.col("busiest").alias("action"))
         .distinct()
+        .join(events.selectExpr("actor AS partner", "action").distinct(), ["partner", "action"])
+        .join(events, ["actor", "action"])
     )
-    doers = events.select(F.col("actor").alias("partner"), "action").distinct()
-    asked = questions.join(doers, ["partner", "action"]).join(events, ["actor", "action"])
-    checked = _matches(asked.join(_presence(events), ["partner", "action", "slot"]), seconds)
+    checked = _matches(asked.join(presence, ["partner", "action", "slot"]), seconds)
     return (
         found.union(checked)
-        .groupBy("actor_a", "actor_b")
+        .groupBy(
+            F.least("actor", "partner").alias("actor_a"),
+            F.greatest("actor", "partner").alias("actor_b"),
+        )
         .agg(
             F.count_distinct("action").alias("actions"),
             F.min("first_at").alias("first_at"),
@@ -57,6 +47,18 @@ def repeatedly_in_step(events: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def _busiest_actions(events: DataFrame) -> DataFrame:
+    """For each actor with several actions, the one in which they meet the most others."""
+    return (
+        events.groupBy("actor", "action")
+        .agg(F.sum("crowd").alias("met"))
+        .groupBy("actor")
+        .agg(F.max(F.struct("met", "action")).alias("most"), F.count("*").alias("actions"))
+        .where("actions > 1")
+        .select("actor", F.col("most.action").alias("busiest"))
+    )
+
+
 def _presence(events: DataFrame) -> DataFrame:
     """The span of each ``partner``'s events in a slot, offered to that slot and the two beside."""
     slot = F.col("slot")
@@ -80,14 +82,10 @@ def _in_company(events: DataFrame) -> DataFrame:
 
 
 def _matches(encounters: DataFrame, seconds: int) -> DataFrame:
-    """Reduce events beside a partner's span to the first and last match per pair and action."""
+    """From events beside a partner's span, an actor's first and last match with that partner."""
     close = within("time", "since", seconds) & within("until", "time", seconds)
     return (
         encounters.where((F.col("actor") != F.col("partner")) & close)
-        .groupBy(
-            F.least("actor", "partner").alias("actor_a"),
-            F.greatest("actor", "partner").alias("actor_b"),
-            "action",
-        )
+        .groupBy("actor", "busiest", "partner", "action")
         .agg(F.min("time").alias("first_at"), F.max("time").alias("last_at"))
     )
