@@ -10,6 +10,14 @@ from tagtide.runtime.scratch import materialize
 # A key with more rows than this is worth sharing among several tasks.
 HOT_KEY_ROWS = 1_000_000
 
+# The most data that is ever sent to every executor on purpose.
+MAX_BROADCAST_BYTES = 32 * 1024**2
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured size allows it; else their join shuffles."""
+    return F.broadcast(rows) if (measured_bytes or 0) <= MAX_BROADCAST_BYTES else rows
+
 
 def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``facts``, an aggregate by the join key, splitting hot keys over tasks.

@@ -5,32 +5,37 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.balance import attach
 from tagtide.operators.graph.build import both_directions
-from tagtide.runtime.scratch import materialize, materialize_counted
+from tagtide.runtime.scratch import materialize, materialize_counted, release
+
+_STEPS = ("old", "near", "far")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``group`` to ``nodes``: the same value for those joined by a chain of ``links``.
 
-    In each pass a node follows its neighbour with the least hash, and that one's choice in turn,
-    and nodes that end up at the same place merge. The graph shrinks by a constant factor, so even
-    a long chain takes a logarithmic number of passes, each cheaper than the last.
+    In each pass a node looks at its neighbour with the least hash, and at that one's choice in
+    turn, and merges into the least of the three. A star of any size collapses in one pass, and any
+    graph shrinks by a constant factor, so even a long chain takes a logarithmic number of passes.
     """
-    merges = []
+    merges, stored = [], []
     links, remaining = materialize_counted(_simplified(links))
     while remaining:
-        closer = F.when(F.xxhash64("dst") < F.xxhash64("src"), F.col("dst")).otherwise(F.col("src"))
-        tied = F.xxhash64("dst") == F.xxhash64("src")
-        choice = F.when(tied, F.least("src", "dst")).otherwise(closer)
+        pass_no = F.lit(len(merges))
         choices = materialize(
-            both_directions(links.withColumn("choice", choice))
+            both_directions(links)
             .groupBy("src")
-            .agg(F.min_by("choice", F.xxhash64("choice")))
-            .toDF("old", "new")
+            .agg(F.min_by("dst", F.xxhash64("dst", pass_no)))
+            .toDF("old", "near")
         )
-        merge = _renamed(choices.toDF("node", "group"), "group", choices).select("node", "group")
-        merges.append(merge.toDF("old", "new"))
+        hashed = [F.struct(F.xxhash64(name, pass_no), F.col(name).alias("node")) for name in _STEPS]
+        followed = choices.join(choices.toDF("near", "far"), "near")
+        merges.append(followed.select("old", F.least(*hashed)["node"].alias("new")))
         moved = _renamed(_renamed(links, "src", merges[-1]), "dst", merges[-1])
+        earlier = links
         links, remaining = materialize_counted(_simplified(moved))
+        release(earlier)
+        stored.append(choices)
+    release(links)
 
     grouped = nodes.withColumn("group", F.col("node"))
     if not merges:
@@ -40,7 +45,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         followed = _renamed(merge.toDF("node", "group"), "group", outcome)
         outcome = followed.select("node", "group").toDF("old", "new")
-    return materialize(_renamed(grouped, "group", outcome))
+    grouped = materialize(_renamed(grouped, "group", outcome))
+    release(*stored)
+    return grouped
 
 
 def name_groups(members: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,16 @@ from tagtide.runtime.session import session_settings
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The passes of a loop differ only in their stage numbers. Without those in the class names, Spark
-# compiles a pass once. Hot join keys are split even where that costs another shuffle.
+# compiles a pass once. Hot join keys are split even where that costs another shuffle. Once a table
+# is written nothing reads the shuffle files behind it again, so they go at once.
 _COMPUTE_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 _application_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +57,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like a checkpoint. A table also lets later readers prune columns, and tells
     Spark its true size, so that it is broadcast in a join only when it really is small.
     """
-    return _through_table(rows, scratch_path(rows.sparkSession), rows.sparkSession)
+    path = scratch_path(rows.sparkSession)
+    table = _through_table(rows, path, rows.sparkSession)
+    _table_paths[table] = path
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -69,6 +76,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows_written"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Give back the space of materialized tables that nothing will read again.
+
+    Only the very DataFrames that this module returned are known to it; any other is left alone.
+    """
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            file_system, location = files.resolve(table.sparkSession, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of the block, then give the space back.
