@@ -4,10 +4,3 @@ All operators follow the same conventions. Any input column may be null, and row
 operator that adds columns to its input keeps every row and every other column, and replaces a
 column that already has the name of one it adds.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
