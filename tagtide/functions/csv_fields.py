@@ -1,4 +1,4 @@
-"""The text of CSV records: how many fields one has, what they are, and whether a value is valid."""
+"""The text of CSV records: where one ends, what its fields are, and whether a value is valid."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,11 @@ TRUE, FALSE = "True", "False"
 # Possessive quantifiers keep these linear, and off the stack, however long a record is.
 _QUOTED_SPAN = r'"[^"]*+"'
 _FIRST_RECORD = rf'\A\uFEFF?((?:{_QUOTED_SPAN}|[^"\r\n]++)*+)'
-_FIELD_AND_COMMA = rf'((?:{_QUOTED_SPAN}|[^",]++)*+),'
+_QUOTED_START = rf"(?:{_QUOTED_SPAN})*+"
+_FIELD_AND_COMMA = rf"({_QUOTED_START}[^,]*+),"
+
+# A line that starts a record and ends inside a quoted field.
+OPEN_LINE = rf'(?:{_QUOTED_START}(?!")[^,]*+,)*+{_QUOTED_START}"[^"]*+'
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:
@@ -31,23 +35,23 @@ def parse_value(text: Column, data_type: DataType) -> Column:
     raise TypeError(f"CSV exports cannot hold {data_type.simpleString()}")
 
 
-def field_count(record: Column) -> Column:
-    """The number of fields in the raw text of a record."""
-    return F.length(F.regexp_replace(record, rf'{_QUOTED_SPAN}|[^",]++|"', "")) + 1
-
-
 def first_record(content: Column | str) -> Column:
     """The raw text of a file's first record, without byte order mark and line ending."""
     return F.regexp_extract(content, _FIRST_RECORD, 1)
 
 
+def raw_fields(record: Column) -> Column:
+    """All fields of a raw record, as they are written."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+
+
 def split_fields(record: Column) -> Column:
     """All fields of a raw record, unquoted. Empty fields are empty texts."""
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(raw_fields, _unquote)
+    return F.transform(raw_fields(record), unquote)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value of a raw field. One that quotes do not enclose is taken as it is written."""
     inside = F.substring(field, 2, F.length(field) - 2)
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    return F.when(field.like('"%"'), unescaped).otherwise(field)

@@ -14,13 +14,14 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.csv_fields import split_fields
 from tagtide.functions.numbers import total
 from tagtide.plans.workspace import RUN_TIME, Workspace
-from tagtide.runtime.scratch import materialize, materialize_measured, staged
+from tagtide.runtime.scratch import materialize_measured, staged
 from tagtide.schemas import POST_COLUMNS
 from tagtide.sinks.status import Run, StatusLog
 from tagtide.sinks.tables import TWEETS, Table
-from tagtide.sources.csv_records import faulty_field_values, read_records
+from tagtide.sources.csv_records import read_records
 from tagtide.sources.datasets import read_feed, read_tweets
 from tagtide.sources.landing import Landing
 
@@ -34,11 +35,11 @@ class RefusedInput(Exception):
 
 
 class MissingFileError(RefusedInput, FileNotFoundError):
-    """An announced file is not in the landing folder."""
+    """An announced file is not in the landing folder, or a named input matches no file."""
 
 
 class EmptyFileError(RefusedInput, ValueError):
-    """An announced file has zero bytes."""
+    """An announced file has zero bytes, or a named input matches only such files."""
 
 
 class BadRecordError(RefusedInput, ValueError):
@@ -71,13 +72,27 @@ def read_refused_files(spark: SparkSession, export_folder: str) -> DataFrame:
 
 
 def require_all_files(landing: Landing) -> None:
-    """Fail unless every announced file is there and holds something; a header is enough."""
+    """Fail unless every file can be read and holds something; a header is enough."""
     unusable = landing.inventory.where(F.col("status") != "ok")
-    first = unusable.orderBy("file_id").first()
-    if first and first.status == "missing":
-        raise MissingFileError(f"{first.file_name} was announced but is not in {landing.folder}")
-    if first:
-        raise EmptyFileError(f"{first.file_name} in {landing.folder} has zero bytes")
+    if first := unusable.orderBy("file_id").first():
+        raise _refusal(first.file_name, first.status)
+
+
+def require_all_inputs(landing: Landing, export_folder: str) -> None:
+    """Fail unless there is a file to load for every named input. All that lack one are reported."""
+    landing.unmet.write.json(f"{export_folder}/unmet_inputs", mode="overwrite")
+    if first := landing.unmet.orderBy(F.desc("status"), "input").first():
+        raise _refusal(first.input, first.status)
+    if landing.readable.isEmpty():
+        raise MissingFileError("No input was named")
+
+
+def _refusal(name: str, status: str) -> RefusedInput:
+    if status == "missing":
+        return MissingFileError(f"{name} is not there")
+    if status == "empty":
+        return EmptyFileError(f"{name} has zero bytes")
+    return RefusedInput(f"{name} has a hidden name, as an unfinished upload does")
 
 
 def load_sound_files(landing: Landing, tweets: Table, export_folder: str) -> int:
@@ -100,27 +115,23 @@ def load_good_records(landing: Landing, tweets: Table, export_folder: str) -> Da
     The load fails if the stored and the quarantined records do not add up to those read.
     """
     spark, path = landing.spark, f"{export_folder}/rejected_records"
-    with staged(read_records(spark, landing.folder)) as records:
-        extents = records.groupBy("file").agg(
-            F.min("sequence").alias("start"), F.count("*").alias("records")
-        )
-        announced = materialize(landing.inventory.join(extents, "file"))
-        placed = records.join(announced, "file")
-        rejects = placed.where(F.isnotnull("fault.reason")).select(
+    with staged(read_records(landing.readable)) as records:
+        faulty = records.where(F.isnotnull("fault.reason"))
+        rejects = faulty.join(landing.inventory, "file").select(
             "file_id",
-            (F.col("sequence") - F.col("start") + 1).alias("record_no"),
+            "record_no",
             "fields",
             "id",
             "fault.reason",
             "fault.column_name",
             "fault.raw_value",
-            faulty_field_values().alias("field_values"),
+            split_fields(F.col("fault.record")).alias("field_values"),
         )
         rejects.write.parquet(path, mode="overwrite")
-        tweets.replace(placed.where(F.isnull("fault.reason")))
+        tweets.replace(records.where(F.isnull("fault.reason")))
+        read = records.count()
 
     quarantine = spark.read.schema(rejects.schema).parquet(path)
-    read = announced.agg(total("records")).first()[0]
     loaded, rejected = tweets.read().count(), quarantine.count()
     if loaded + rejected != read:
         raise RuntimeError(f"Read {read} records, but loaded {loaded} and quarantined {rejected}")
@@ -132,7 +143,7 @@ def _load_files(
     landing: Landing, tweets: Table, export_folder: str, fail_on_bad_record: bool
 ) -> int:
     is_sound = F.col("bad_records") == 0
-    with staged(read_records(landing.spark, landing.folder)) as records:
+    with staged(read_records(landing.readable)) as records:
         audit, measures = materialize_measured(
             audit_files(landing.inventory, records),
             loaded=total(F.when(is_sound, F.col("records"))),
@@ -147,7 +158,7 @@ def _load_files(
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each announced export before a load: is it there, filled, and how sound is it?"""
     landing = Landing.open(spark, Workspace(spark).landing_folder(data_dir))
-    return audit_files(landing.inventory, read_records(spark, landing.folder)).select(
+    return audit_files(landing.inventory, read_records(landing.readable)).select(
         "file_id", "file_name", "status", "size_bytes", "records", "short_records", "bad_records"
     )
 

@@ -1,6 +1,6 @@
 """Small control files and folder listings, on any file system that Spark is set up for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -15,11 +15,6 @@ def absolute(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toString()
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """Spell ``path`` in full as a percent-encoded URI."""
-    return resolve(spark, path)[1].toUri().toASCIIString()
-
-
 def from_uri(spark: SparkSession, uri: str) -> str:
     """Turn a percent-encoded URI into the plain path that Spark's readers and writers take."""
     return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
@@ -45,10 +40,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def scanned_uris(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one call and not in one call per file."""
-    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-    return uris.mkString("\n").splitlines()
+def merge_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move all that is under ``source`` to the same place under ``target``. It can be repeated."""
+    file_system, origin = resolve(spark, source)
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+
+    def merge(folder, destination) -> None:
+        for entry in file_system.listStatus(folder):
+            old = entry.getPath()
+            new = path_class(destination, old.getName())
+            if entry.isDirectory() and file_system.exists(new):
+                merge(old, new)
+            elif not file_system.rename(old, new):
+                raise OSError(f"Could not move {old} to {new}")
+
+    merge(origin, resolve(spark, target)[1])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

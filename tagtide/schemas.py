@@ -69,6 +69,16 @@ SEARCH_DOCUMENT = StructType(
     ]
 )
 
+# One verdict on whether an account is automated; null where that could not be told.
+ACCOUNT_LABEL = StructType(
+    [
+        StructField("label_id", LongType(), nullable=False),
+        StructField("user_name", StringType()),
+        StructField("is_automated", BooleanType()),
+        StructField("labelled_at", TimestampType(), nullable=False),
+    ]
+)
+
 # One line of the watch list: a tag and the brand it stands for.
 TRACKED_TAG = StructType(
     [

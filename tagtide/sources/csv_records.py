@@ -1,103 +1,41 @@
 """CSV exports as typed records, each with a verdict.
 
-An export has one header record and binds its fields to the post columns by position. Quoted
-fields may hold commas, doubled quotes and line feeds. Empty and missing trailing fields are null.
-A record is bad if it has extra fields or an invalid typed value. None of Spark's parse modes
-accepts short records and refuses long ones, so fields are read as text and judged afterwards.
+An export has one header record and binds its fields to the post columns by position. A field that
+starts with a quote may hold commas, doubled quotes and line feeds; anywhere else a quote is an
+ordinary character. Empty and missing trailing fields are null. A record is bad if it has extra
+fields, an invalid typed value, or a quoted field that never ends. None of Spark's parse modes
+accepts short records and refuses long ones, so fields are split as text and judged afterwards.
 
 Records have the post columns and:
 
-- ``file``: the name of their file in the folder;
+- ``file``: the full path of their file, and ``record_no``: their place in it, from 1;
 - ``fields``: their number of fields;
 - ``fault``: null for a good record. Else its ``reason``, the leftmost invalid ``column_name``
-  with its ``raw_value``, and what :func:`faulty_field_values` needs.
+  with its ``raw_value``, and the raw ``record``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
-from tagtide.functions.csv_fields import field_count, parse_value, split_fields
+from tagtide.functions.csv_fields import parse_value, raw_fields, unquote
 from tagtide.schemas import POST, POST_COLUMNS
-from tagtide.sources.datasets import FILE_STREAM_OPTIONS
-from tagtide.sources.landing import stored_name
-from tagtide.sources.large_csv import assemble_records
+from tagtide.sources.csv_blocks import BLOCK_BYTES, raw_records
 
-# A larger file is worth the two shuffles that it takes to read it with more than one task.
-SPLIT_ABOVE_BYTES = 512 * 1024**2
 
-# Spark fills this column with the raw record when it has more or fewer fields than declared.
-_UNEVEN = "uneven_record"
-_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in (*POST_COLUMNS, _UNEVEN)])
+def read_records(listed: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Read the files that ``listed`` gives as ``file`` and ``size_bytes``.
 
-# The line ending is fixed because Spark would take a file's first one for all, and misread a file
-# that mixes them. The price is a harmless warning that a CRLF header differs from the schema.
-_DIALECT = {
-    "header": True,
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "lineSep": "\n",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _UNEVEN,
-    "columnPruning": False,
-    "inputBufferSize": 64 * 1024,
-}
-
-
-def read_records(
-    spark: SparkSession, folder: str, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """Read every file of ``folder``. ``sequence`` rises by one from record to record of a file."""
-    is_large = F.col("_metadata.file_size") > split_above
-    scan = spark.read.schema(_TEXT_SCHEMA).options(**_DIALECT).csv(folder).where(~is_large)
-    texts = _scanned_fields(scan).withColumn("sequence", F.monotonically_increasing_id())
-    large_files = spark.read.text(folder, lineSep="\n").where(is_large)
-    if not large_files.isEmpty():
-        texts = texts.unionByName(_assembled_fields(assemble_records(large_files)))
-    return _judge(texts)
-
-
-def stream_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch ``folder``. All records of a file arrive in the same micro-batch."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_DIALECT, **FILE_STREAM_OPTIONS)
-    return _judge(_scanned_fields(reader.csv(folder)))
-
-
-def faulty_field_values() -> Column:
-    """The text of all fields of a bad record, extra ones included."""
-    return F.coalesce(split_fields(F.col(f"fault.{_UNEVEN}")), "fault.declared_fields")
-
-
-def _without_return(name: str) -> Column:
-    """Drop the carriage return that a CRLF ending leaves on a record's last field."""
-    return F.expr(rf"trim(TRAILING '\r' FROM `{name}`)")
-
-
-def _scanned_fields(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        stored_name("_metadata.file_name").alias("file"),
-        F.coalesce(field_count(F.col(_UNEVEN)), F.lit(len(POST))).alias("fields"),
-        *(F.nullif(_without_return(name), F.lit("")).alias(name) for name in _TEXT_SCHEMA.names),
-    )
-
-
-def _assembled_fields(records: DataFrame) -> DataFrame:
-    record, cells = F.col("record"), F.col("cells")
-    return (
-        records.withColumn("record", _without_return("record"))
-        .where("record_no > 0 AND record != ''")
-        .withColumn("cells", split_fields(record))
-        .select(
-            stored_name("file_name").alias("file"),
-            F.size(cells).alias("fields"),
-            *(F.nullif(F.get(cells, i), F.lit("")).alias(c) for i, c in enumerate(POST_COLUMNS)),
-            F.when(F.size(cells) != len(POST), record).alias(_UNEVEN),
-            F.col("record_no").alias("sequence"),
-        )
+    A file is shared among tasks in blocks of ``block_bytes``, which never changes a record.
+    """
+    values = (F.nullif(unquote(F.get("cells", place)), F.lit("")) for place in range(len(POST)))
+    texts = (
+        raw_records(listed, block_bytes)
+        .where("record_no > 0")
+        .withColumn("cells", raw_fields(F.col("record")))
+        .withColumns({"fields": F.size("cells"), **dict(zip(POST_COLUMNS, values))})
     )
+    return _judge(texts).select("file", "record_no", "fields", *POST_COLUMNS, "fault")
 
 
 def _judge(texts: DataFrame) -> DataFrame:
@@ -109,16 +47,13 @@ def _judge(texts: DataFrame) -> DataFrame:
         return F.when(F.isnotnull(name) & F.isnull(values[name]), found)
 
     too_long = F.col("fields") > len(POST)
+    misshapen = F.when(F.col("unclosed"), "unclosed_quote").when(too_long, "extra_fields")
+    reason = F.coalesce(misshapen, F.when(F.isnotnull("first_invalid"), "bad_value"))
     fault = F.struct(
-        F.when(too_long, "extra_fields").otherwise("bad_value").alias("reason"),
-        "first_invalid.column_name",
-        "first_invalid.raw_value",
-        F.array(*POST_COLUMNS).alias("declared_fields"),
-        _UNEVEN,
+        reason.alias("reason"), "first_invalid.column_name", "first_invalid.raw_value", "record"
     )
     return (
         texts.withColumns({f"parsed_{c}": parse_value(F.col(c), types[c]) for c in types})
-        .withColumn("first_invalid", F.when(~too_long, F.coalesce(*map(invalid, types))))
-        .withColumns({"fault": F.when(too_long | F.isnotnull("first_invalid"), fault), **values})
-        .drop(_UNEVEN, "first_invalid", *values.values())
+        .withColumn("first_invalid", F.when(misshapen.isNull(), F.coalesce(*map(invalid, types))))
+        .withColumns({"fault": F.when(reason.isNotNull(), fault), **values})
     )

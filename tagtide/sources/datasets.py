@@ -39,6 +39,11 @@ def read_earlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TAG_COUNT).parquet(f"{data_dir}/earlier_counts.parquet")
 
 
+def read_account_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on whether accounts are automated. An account may have several that disagree."""
+    return spark.read.schema(schemas.ACCOUNT_LABEL).parquet(f"{data_dir}/account_labels.parquet")
+
+
 def read_tracked_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept watch list, repeats and mixed case included."""
     return spark.read.schema(schemas.TRACKED_TAG).parquet(f"{data_dir}/tracked_tags.parquet")

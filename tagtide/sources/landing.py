@@ -1,100 +1,148 @@
-"""The folder in which CSV exports land, and the list of files announced for it."""
+"""The CSV exports that a load is to take: those announced for a folder, or those a user names."""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.runtime import files
-from tagtide.runtime.scratch import materialize
+from tagtide.runtime.scratch import materialize, release
+from tagtide.runtime.task_files import TaskFiles
+from tagtide.sources.datasets import FILE_STREAM_OPTIONS
+from tagtide.sources.listing import list_files
 
-# Spark's file sources skip names that start with an underscore, so the list is never read as data.
 MANIFEST = "_announced/files"
 MANIFEST_SCHEMA = "file_id bigint, file_name string, file string"
 
+# A path, several paths, or a table of full paths in the column ``input``.
+Inputs = str | Sequence[str] | DataFrame
 
-def stored_name(uri: Column | str) -> Column:
-    """The plain file name at the end of a percent-encoded URI."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+# What Hadoop itself writes beside a sender's files: a success marker and checksums.
+_BOOKKEEPING = r"/(_SUCCESS|\.[^/]+\.crc)\z"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder of exports as it was when opened. Only announced files are audited and loaded.
+    """Exports as they were when looked for. No content has been read.
 
-    ``inventory`` has a row for each announced file: ``file_id``, the sender's ``file_name``, its
-    name in the folder as ``file``, ``size_bytes``, and a ``status`` of ok, empty or missing. The
-    two names may differ, since a file can be sent again under a name that was used before.
+    ``inventory`` has a row for each file: ``file_id``, the sender's ``file_name``, its full path as
+    ``file``, ``size_bytes``, and a ``status`` of ok, empty, missing or hidden. Only files that are
+    ok get loaded. ``unmet`` has each named ``input`` that gave no such file, with its ``status``.
     """
 
     spark: SparkSession
-    folder: str
     inventory: DataFrame
+    unmet: DataFrame
+    has_manifest: bool
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Landing:
-        """Check a folder against its manifest; without one, every file there counts as announced.
+    def open(cls, spark: SparkSession, inputs: Inputs, hiding: str = ".") -> Landing:
+        """Look for files, folders and globs. A file that several of them match is taken once.
 
-        No content is read. A scan gives no row for a file of zero bytes, so the folder's listing
-        is what tells such a file from a missing one.
+        A single folder with a manifest is checked against that, and only its announced files count.
+        Otherwise a file is hidden if it was not named itself, and its name or that of a folder on
+        the way to it starts with one of ``hiding``, as unfinished uploads do.
         """
-        if not files.exists(spark, folder):
-            raise FileNotFoundError(f"No landing folder at {folder}")
-        scan = spark.read.format("binaryFile").load(folder)
-        listing = pa.table({"uri": pa.array(files.scanned_uris(scan), pa.string())})
-        present = (
-            spark.createDataFrame(listing)
-            .withColumn("length", F.lit(0))
-            .union(scan.select("_metadata.file_path", "length"))
-            .groupBy(stored_name("uri").alias("file"))
-            .agg(F.max("length").alias("size_bytes"))
+        if isinstance(inputs, str):
+            if files.exists(spark, f"{inputs}/{MANIFEST}"):
+                return cls._announced(spark, files.absolute(spark, inputs))
+            inputs = [inputs]
+        named = inputs.select("input") if isinstance(inputs, DataFrame) else _table_of(spark, inputs)
+        fixed_part = F.regexp_replace("input", r"(?s)/[^/]*[*?\[].*", "")
+        hidden = F.substr("file", F.length(fixed_part) + 1).rlike(f"/[{hiding}]")
+        matches = materialize(
+            list_files(named)
+            .where(~F.col("file").rlike(_BOOKKEEPING))
+            .withColumn("status", F.when(hidden, "hidden").otherwise(_status()))
         )
-        if files.exists(spark, f"{folder}/{MANIFEST}"):
-            manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}")
-            announced = manifest.join(present, "file", "left")
-        else:
-            name = F.col("file")
-            announced = present.withColumns({"file_id": F.xxhash64(name), "file_name": name})
-        size = F.col("size_bytes")
-        status = F.when(size.isNull(), "missing").when(size == 0, "empty").otherwise("ok")
-        return cls(spark, folder, materialize(announced.withColumn("status", status)))
+        below_input = F.replace("file", F.concat("input", F.lit("/")))
+        inventory = matches.groupBy("file").agg(
+            F.xxhash64("file").alias("file_id"),
+            F.min(below_input).alias("file_name"),
+            F.max("size_bytes").alias("size_bytes"),
+            F.max("status").alias("status"),
+        )
+        unmet = (
+            named.unionByName(matches.select("input", "status"), allowMissingColumns=True)
+            .groupBy("input")
+            .agg(F.coalesce(F.max("status"), F.lit("missing")).alias("status"))
+            .where("status != 'ok'")
+        )
+        landing = cls(spark, materialize(inventory), materialize(unmet), has_manifest=False)
+        release(matches)
+        return landing
+
+    @classmethod
+    def _announced(cls, spark: SparkSession, folder: str) -> Landing:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}")
+        checked = (
+            manifest.withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))
+            .join(list_files(_table_of(spark, [folder])).hint("merge"), "file", "left")
+            .withColumn("status", _status())
+        )
+        unmet = checked.select("input", "status").limit(0)
+        return cls(spark, materialize(checked.drop("input")), unmet, has_manifest=True)
+
+    @property
+    def readable(self) -> DataFrame:
+        """The inventory's rows for the files that can be loaded."""
+        return self.inventory.where("status = 'ok'")
 
     def without(self, withdrawn: DataFrame) -> Landing:
-        """The same folder with the ``file_id`` values of ``withdrawn`` no longer announced."""
+        """The same exports, except for the ``file_id`` values of ``withdrawn``."""
         remaining = self.inventory.join(withdrawn, "file_id", "left_anti")
         return replace(self, inventory=materialize(remaining))
 
 
-def land_exports(export_files: DataFrame, folder: str) -> None:
-    """Write exports that arrived as table rows into a new landing folder, with its manifest.
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file`` and ``size_bytes`` of each file below ``folder``, as it appears. None is opened.
 
-    Executors write the files byte for byte, which Spark's text writer cannot do. Each appears
-    under its final name only when complete, so a lost task can simply be run again.
+    Spark's file streams pass over names that start with a dot or an underscore.
     """
-    spark = export_files.sparkSession
-    uri = re.sub(r"^s3a:", "s3:", files.as_uri(spark, folder))
+    seen = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
+        .load(folder)
+    )
+    file = F.regexp_replace("path", r"^(\w+):///", "$1:/")
+    return seen.select(file.alias("file"), F.col("length").alias("size_bytes"))
 
-    def write_files(batches):
-        import uuid
 
-        from pyarrow.fs import FileSystem
+def land_exports(export_files: DataFrame, folder: str) -> None:
+    """Write exports that arrived as table rows into a new landing folder, with its manifest."""
+    named = export_files.select(
+        "file_id", "file_name", F.format_string("export-%d.csv", "file_id").alias("file"), "content"
+    )
+    write_files(named, folder).write.json(f"{folder}/{MANIFEST}")
 
-        file_system, root = FileSystem.from_uri(uri)
-        file_system.create_dir(root)
+
+def write_files(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` without ``content``. Computing them writes it to their ``file`` below ``folder``.
+
+    Executors write the files byte for byte, which Spark's text writer cannot do.
+    """
+    root = files.absolute(rows.sparkSession, folder)
+
+    def write(batches):
+        store = TaskFiles()
         for batch in batches:
             for name, content in zip(batch["file"].to_pylist(), batch["content"]):
                 if content.is_valid:
-                    unfinished = f"{root}/.{uuid.uuid4().hex}"
-                    with file_system.open_output_stream(unfinished) as stream:
-                        stream.write(content.as_buffer())
-                    file_system.move(unfinished, f"{root}/{name}")
+                    store.write(f"{root}/{name}", content.as_buffer())
             yield batch.drop_columns("content")
 
-    named = export_files.select(
-        "file_id", "file_name", F.format_string("export-%d.csv", "file_id").alias("file"), "content"
-    )
-    named.mapInArrow(write_files, MANIFEST_SCHEMA).write.json(f"{folder}/{MANIFEST}")
+    return rows.mapInArrow(write, rows.drop("content").schema)
+
+
+def _table_of(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
+    paths = F.lit([files.absolute(spark, path) for path in inputs]).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(paths).alias("input"))
+
+
+def _status() -> Column:
+    size = F.col("size_bytes")
+    return F.when(size.isNull(), "missing").when(size == 0, "empty").otherwise("ok")

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tagtide import schemas
+from tagtide.sinks.tables import Table
 
 TABLE_SCHEMAS = {
     "tweets": schemas.POST,
@@ -18,6 +20,7 @@ TABLE_SCHEMAS = {
     "export_files": schemas.EXPORT_FILE,
     "earlier_counts": schemas.TAG_COUNT,
     "tracked_tags": schemas.TRACKED_TAG,
+    "account_labels": schemas.ACCOUNT_LABEL,
 }
 HEADER = ",".join(schemas.POST_COLUMNS) + "\n"
 
@@ -93,3 +96,17 @@ def load_posts(data_dir: str) -> list[dict]:
 def plan_of(rows) -> str:
     """The physical plan; after an action, as adaptive execution finally ran it."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stop_while_rewriting(monkeypatch, name: str, action) -> None:
+    """Run ``action`` until it has emptied the days of table ``name`` but not yet refilled them."""
+    move_in = Table.move_in
+
+    def interrupted(table, folder):
+        if table.layout.name == name:
+            raise InterruptedError
+        move_in(table, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "move_in", interrupted)
+        action()

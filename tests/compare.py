@@ -7,13 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("tweets", "tweet_feed", "export_files", "earlier_counts", "tracked_tags")
+from tests.builders import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in DuckDB over the input tables of ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)

@@ -14,6 +14,7 @@ WORDS = ["clinic", "queue", "dose", "sore,arm", '"today"', "back\\", "&#39;", "a
 LINKS = ["@ann", "@Bob", "me@cy", "http://e.test/p#frag", "\n", "\n\n", "\t"]
 DAYS = ["02-20", "02-28", "03-01", "03-02", "03-07", "03-08", "03-21", "03-22"]
 SECONDS = [0, 0, 0.25, 59.5, 60, 60.25, 120, 1800, 3599, 3600, 3600.5, 5400.5, 86399.999999]
+VERDICTS = [("ann", True), ("ann", False), ("", True), (None, True), ("bob", None), ("CY", True)]
 BAD_VALUES = {
     "user_created": ["2021", "2021-02-30 10:00:00", "2021-01-01 24:00:00", "2021-01-01T10:00:00"],
     "user_followers": ["12k", "+5", " 5", "5\n", "3.5", "9223372036854775808", "-", "٣"],
@@ -47,6 +48,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for run in ("01-01", "01-03 10:00:00", "01-03 11:00:00")
             for tag in rng.choices([*TAGS, *(f"old{i}" for i in range(70))], k=120)
         ],
+        "account_labels": [
+            {"label_id": i, "user_name": name, "is_automated": verdict, "labelled_at": at("04-01")}
+            for i, (name, verdict) in enumerate(VERDICTS)
+        ],
         "tracked_tags": [
             {"tag": tag, "topic": topic}
             for tag, topic in [

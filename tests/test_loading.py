@@ -1,13 +1,13 @@
 """Reading CSV exports and loading them. The faulty records here are made up for the tests."""
 
 import csv
+import gzip
 import random
 from itertools import product
 
 import pytest
 
 from tagtide.plans import loading
-from tagtide.runtime.session import session_settings
 from tagtide.sinks.tables import TWEETS
 from tagtide.sources.csv_records import read_records
 from tagtide.sources.landing import Landing, land_exports
@@ -24,9 +24,13 @@ def land(spark, folder, *contents):
     return Landing.open(spark, str(folder))
 
 
+def read(spark, folder, block_bytes=10**9):
+    return read_records(Landing.open(spark, str(folder)).readable, block_bytes)
+
+
 @pytest.mark.parametrize("header", [HEADER, HEADER.replace("\n", "\r\n")], ids=["lf", "crlf"])
-@pytest.mark.parametrize("split_above", [10**9, 0], ids=["whole", "split"])
-def test_any_text_survives_the_csv_dialect(spark, tmp_path, split_above, header):
+@pytest.mark.parametrize("block_bytes", [10**9, 20_000], ids=["whole", "split"])
+def test_any_text_survives_the_csv_dialect(spark, tmp_path, block_bytes, header):
     rng = random.Random(1)
 
     def field():
@@ -36,31 +40,62 @@ def test_any_text_survives_the_csv_dialect(spark, tmp_path, split_above, header)
     styles = list(product(["\n", "\r\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
     content = header + "".join(csv_record(fields, *rng.choice(styles)) for fields in records)
     (tmp_path / "a.csv").write_bytes(content.encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        read = read_records(spark, str(tmp_path), split_above).orderBy("sequence").collect()
-    texts = [[row.id, row.user_name, row.user_location, row.user_description] for row in read]
-    assert [row.fields for row in read] == [len(fields) for fields in records]
+    rows = read(spark, tmp_path, block_bytes).orderBy("record_no").collect()
+    texts = [[row.id, row.user_name, row.user_location, row.user_description] for row in rows]
+    assert [row.fields for row in rows] == [len(fields) for fields in records]
     assert texts == [[value or None for value in (fields + [""] * 3)[:4]] for fields in records]
 
 
 def test_splitting_files_changes_no_record(spark, workspace, odd_dir):
     folder = workspace.landing_folder(odd_dir)
-
-    def numbered(records):
-        place = "sequence - min(sequence) OVER (PARTITION BY file) AS place"
-        return records.selectExpr("*", "fault.*", place).drop("sequence", "fault", "uneven_record")
-
-    whole = numbered(read_records(spark, folder)).toArrow()
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        assert_same_rows(numbered(read_records(spark, folder, split_above=400)), whole)
+    whole, split = (read(spark, folder, size).select("*", "fault.*") for size in (10**9, 700))
+    assert_same_rows(split.drop("fault"), whole.drop("fault"))
 
 
 def test_a_record_may_span_several_blocks(spark, tmp_path):
     body = "line\n" * 300 + "y" * 900 + "\nend"
     (tmp_path / "a.csv").write_text(export({"id": "1", "text": body}, {"id": "2"}))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        read = read_records(spark, str(tmp_path), split_above=0).select("id", "text")
-        assert dict(read.collect()) == {"1": body, "2": None}
+    assert dict(read(spark, tmp_path, 300).select("id", "text").collect()) == {"1": body, "2": None}
+
+
+@pytest.mark.parametrize("block_bytes", [10**9, 64, 7])
+def test_ill_formed_records_get_one_verdict_at_every_size(spark, tmp_path, block_bytes):
+    records = ['1,5" tall', "", '2,"a"b"\r', "3" + "," * 21_000, '4,"x\n\ny"', '5,"open', "6"]
+    content = f"\n{HEADER}" + "\n".join(records)
+    (tmp_path / "a.csv").write_text(content, newline="")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content.encode()))
+    found = read(spark, tmp_path, block_bytes).orderBy("file", "record_no")
+    assert found.select("record_no", "id", "user_name", "fields", "fault.reason").collect() == [
+        (1, "1", '5" tall', 2, None),
+        (2, "2", 'a"b', 2, None),
+        (3, "3", None, 21_001, "extra_fields"),
+        (4, "4", "x\n\ny", 2, None),
+        (5, "5", '"open\n6', 2, "unclosed_quote"),
+    ] * 2
+
+
+def test_every_file_is_loaded_or_reported_whatever_its_name_or_depth(spark, workspace, tmp_path):
+    contents = {
+        "day=1/posts.csv": export({"id": "1"}),
+        "day=2/posts.csv": export({"id": "2", "retweets": "12k"}),
+        "plain/deep/_posts.csv": export({"id": "3"}),
+        "plain/.uploading": export({"id": "4"}),
+        "_SUCCESS": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    tweets = workspace.database.table(TWEETS)
+    loading.load_sound_files(Landing.open(spark, str(tmp_path)), tweets, workspace.export_folder)
+    assert sorted(row.id for row in tweets.read().collect()) == ["1", "3"]
+    refused = loading.read_refused_files(spark, workspace.export_folder).select("file_name", "reason")
+    assert dict(refused.collect()) == {"day=2/posts.csv": "bad_records", "plain/.uploading": "hidden"}
+
+    named = ["day=[12]/*.csv", "day=1/posts.csv", "pl?in/d*", "*/*.tsv", "plain/.uploading"]
+    landing = Landing.open(spark, [f"{tmp_path}/{name}" for name in named])
+    found = sorted(row.file.removeprefix(f"file:{tmp_path}/") for row in landing.readable.collect())
+    assert found == sorted(contents)[1:]
+    assert landing.unmet.collect() == [(f"file:{tmp_path}/*/*.tsv", "missing")]
 
 
 def test_exports_land_byte_for_byte(spark, tmp_path):
@@ -73,7 +108,7 @@ def test_a_folder_without_a_manifest_announces_its_files(spark, tmp_path):
     (tmp_path / "a+b 100%é.csv").write_text(export({"id": "1"}, {"id": "2"}))
     (tmp_path / "nothing.csv").touch()
     inventory = Landing.open(spark, str(tmp_path)).inventory
-    audit = loading.audit_files(inventory, read_records(spark, str(tmp_path))).collect()
+    audit = loading.audit_files(inventory, read_records(inventory)).collect()
     found = {(row.file_name, row.status, row.records) for row in audit}
     assert found == {("a+b 100%é.csv", "ok", 2), ("nothing.csv", "empty", 0)}
 
@@ -85,7 +120,7 @@ def test_missing_and_empty_files_raise_different_errors(spark, tmp_path):
     with pytest.raises(ValueError, match="zero bytes"):
         loading.require_all_files(land(spark, tmp_path / "empty", ""))
     with pytest.raises(FileNotFoundError):
-        Landing.open(spark, str(tmp_path / "absent"))
+        loading.require_all_inputs(Landing.open(spark, f"{tmp_path}/absent"), f"{tmp_path}/out")
 
 
 def test_each_policy_deals_with_a_bad_record_in_its_own_way(spark, workspace, tmp_path):
