@@ -5,6 +5,8 @@ beyond the first complete run.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,10 @@ from tagtide.functions.numbers import total
 from tagtide.operators.mentions import count_daily_mentions, explode_mentions
 from tagtide.operators.posts import first_fetches, having, latest_fetches
 from tagtide.plans.workspace import RUN_TIME, Workspace
-from tagtide.runtime.scratch import materialize, materialize_measured
+from tagtide.runtime.scratch import materialize, materialize_measured, release, staged
 from tagtide.schemas import DELIVERY, POST, POST_COLUMNS, TAG_COUNT
 from tagtide.sinks.rewrite import Replacement, finish_rewrite, rewrite
-from tagtide.sinks.tables import COUNTS, TWEETS, Database, Layout
+from tagtide.sinks.tables import COUNTS, TWEETS, Database, Layout, stored_file
 from tagtide.sources.datasets import read_feed, read_tweets
 
 UNIDENTIFIED = Layout(
@@ -52,6 +54,8 @@ def _ledger(name: str, *fields: StructField) -> Layout:
     )
 
 
+_MATCHES_LEDGER = "These counts are those of the ledger."
+
 COUNTED_IDS = _ledger("counted_ids")
 COUNTED_MENTIONS = _ledger(
     "counted_mentions",
@@ -80,21 +84,28 @@ def append_new_posts(database: Database, feed: DataFrame) -> None:
 def merge_fetched_posts(database: Database, feed: DataFrame) -> None:
     """Make the latest fetch of each id its only row in the tweets table.
 
-    Only days that lose or gain a row are rewritten.
+    Only days that lose or gain a row are rewritten. Stored rows are matched by id and file, so
+    neither the copies of one id nor the rows without one gather in a task.
     """
     tweets = database.table(TWEETS)
     finish_rewrite(tweets)
     quarantine_without_id(database, feed)
     fetched = materialize(latest_fetches(feed))
-    places = tweets.read().select("id", "tweet_day").distinct()
+    places = having(tweets.read(), "id").select("id", "tweet_day", stored_file()).distinct()
     outdated = materialize(places.join(fetched.select("id"), "id", "left_semi"))
     touched = outdated.select("tweet_day").union(fetched.select(utc_day("date"))).distinct()
     days = [row.tweet_day for row in touched.collect()]
 
     known = outdated.select("id", F.lit("updated").alias("last_change")).distinct()
     incoming = fetched.join(known, "id", "left").fillna({"last_change": "inserted"})
-    kept = tweets.read_days(days).drop("tweet_day").join(outdated, "id", "left_anti")
+    kept = without_outdated(tweets.read_days(days), outdated).select(*incoming.columns)
     rewrite(Replacement(tweets, kept.unionByName(incoming), days))
+    release(fetched, outdated)
+
+
+def without_outdated(stored: DataFrame, outdated: DataFrame) -> DataFrame:
+    """The rows of a table scan whose ``id`` and ``stored_file`` are not in ``outdated``."""
+    return stored.select("*", stored_file()).join(outdated, ["id", "stored_file"], "left_anti")
 
 
 class RunningCounts:
@@ -102,19 +113,19 @@ class RunningCounts:
 
     A ledger holds the mentions that each post id contributes, with a negative ``times`` for those
     taken back. Counts and ledger change together, so a feed that was applied before finds nothing
-    to change. Call :meth:`rebuild` first, and again whenever the posts are reloaded.
+    to change. If another job has replaced the counts since, the ledger is first drawn up afresh
+    from the stored posts.
     """
 
     def __init__(self, database: Database):
+        self.database = database
         self.counts = database.table(COUNTS)
         self.ledger = database.table(COUNTED_MENTIONS)
 
     def rebuild(self, posts: DataFrame, run_time: datetime) -> None:
         """Count ``posts`` from scratch."""
-        entries = posts.select("id", tags.mentions().alias("mentions"), F.lit(1).alias("times"))
-        self.ledger.replace(_of_run(entries, run_time))
-        counts = _ledger_mentions(self.ledger.read()).groupBy("hashtag").count()
-        self.counts.replace(counts.withColumn("timestamp", instant(run_time)))
+        with self._new_ledger(posts, run_time) as counts:
+            self.counts.replace(counts.withColumn("timestamp", instant(run_time)))
 
     def apply(self, feed: DataFrame, run_time: datetime) -> DataFrame:
         """Let the latest fetch of each id stand for it. Tags that fall to 0 leave the table.
@@ -122,6 +133,8 @@ class RunningCounts:
         Returns, for every tag before or after, ``old_count - removed + added = count``.
         """
         finish_rewrite(self.counts, self.ledger)
+        if self.counts.read_note() != _MATCHES_LEDGER:
+            self._adopt_stored_counts(run_time)
         fetched = materialize(latest_fetches(feed, ["text", "hashtags"]))
         counted = self.ledger.read().join(fetched.select("id"), "id", "left_semi")
         removed = _ledger_mentions(counted).withColumnRenamed("times", "removed")
@@ -140,11 +153,30 @@ class RunningCounts:
                 "id", F.array("hashtag").alias("mentions"), change.alias("times")
             )
             rewrite(
-                Replacement(self.counts, counts),
+                Replacement(self.counts, counts, note=_MATCHES_LEDGER),
                 Replacement(self.ledger, _of_run(entries, run_time), days=()),
             )
+        release(fetched, per_post)
         return report
 
+    def _adopt_stored_counts(self, run_time: datetime) -> None:
+        tweets = self.database.table(TWEETS)
+        finish_rewrite(tweets)
+        with self._new_ledger(tweets.read(), run_time) as recounted:
+            stored = self.counts.read().select("hashtag", F.negative("count").alias("count"))
+            if not _sum_by(["hashtag"], recounted, stored).where("count != 0").isEmpty():
+                raise ValueError("The counts are not those of the stored posts; rebuild them first")
+
+    @contextmanager
+    def _new_ledger(self, posts: DataFrame, run_time: datetime) -> Iterator[DataFrame]:
+        """Give the block the counts of ``posts``; if it succeeds, make the ledger theirs."""
+        self.counts.write_note("")
+        entries = posts.groupBy("id", tags.mentions().alias("mentions")).count()
+        with staged(entries.withColumnRenamed("count", "times")) as reduced:
+            yield _ledger_mentions(reduced).groupBy("hashtag").agg(F.sum("times").alias("count"))
+            self.ledger.replace(_of_run(having(reduced, "id").where("size(mentions) > 0"), run_time))
+        self.counts.write_note(_MATCHES_LEDGER)
+
 
 class DailyCounts:
     """Mentions per day and tag, with a ledger of the post ids that they already include."""

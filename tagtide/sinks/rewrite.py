@@ -1,8 +1,9 @@
 """Changing stored tables from their own content, safely even if the job stops halfway.
 
 Overwriting Parquet partitions is not atomic, and a stop could lose rows that exist nowhere else.
-So the new content is first written aside and noted in a journal, and only then copied in. A job
-calls :func:`finish_rewrite` before it reads, which completes whatever its last run had noted.
+So the new files are first written aside, in their final layout, and noted in a journal. Only then
+are the old days emptied and the new files moved in, so every row is written once. A job calls
+:func:`finish_rewrite` before it reads, which completes whatever an earlier run had noted.
 """
 
 import json
@@ -11,20 +12,23 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tagtide.runtime import files
-from tagtide.sinks.tables import Table
+from tagtide.sinks.tables import NOTE, Table
 
 
 @dataclass(frozen=True)
 class Replacement:
-    """New content for the ``days`` of a table, or for all of it if ``days`` is None."""
+    """Rows that take the place of the ``days`` of a table, or of all of it if ``days`` is None.
+
+    ``note`` becomes the table's note together with them.
+    """
 
     table: Table
     rows: DataFrame
     days: Collection[date | None] | None = None
+    note: str | None = None
 
 
 def rewrite(*replacements: Replacement) -> None:
@@ -32,44 +36,35 @@ def rewrite(*replacements: Replacement) -> None:
     tables = [replacement.table for replacement in replacements]
     spark = tables[0].spark
     staging = f"{tables[0].location}.staged-{uuid.uuid4().hex}"
-    journal = {change.table.layout.name: _stage(change, staging) for change in replacements}
-    files.write_text(spark, tables[0].journal_path, json.dumps(journal) + "\n")
+    for change in replacements:
+        folder = f"{staging}/{change.table.layout.name}"
+        change.table.write_aside(change.rows, folder)
+        if change.note is not None:
+            files.write_text(spark, f"{folder}/{NOTE}", change.note)
+        days = None if change.days is None else [day and day.isoformat() for day in change.days]
+        entry = json.dumps({"staging": staging, "days": days})
+        files.write_text(spark, change.table.journal_path, entry + "\n")
+    # This one file decides for all the tables whether the rewrite has happened.
+    files.write_text(spark, f"{staging}/committed", "")
     finish_rewrite(*tables)
     file_system, location = files.resolve(spark, staging)
     file_system.delete(location, True)
 
 
 def finish_rewrite(*tables: Table) -> None:
-    """Complete a rewrite that stopped, given its tables in the same order. Else do nothing."""
-    spark = tables[0].spark
-    journal = files.read_text(spark, tables[0].journal_path)
-    # The closing line feed shows that the journal itself was written to the end.
-    if not journal.endswith("\n"):
-        return
-    entries = json.loads(journal)
+    """Complete each table's part in a rewrite that stopped, whichever job began it."""
     for table in tables:
-        entry = entries[table.layout.name]
-        rows = spark.read.schema(table.read().schema).parquet(entry["rows"])
-        table.overwrite(rows, entry["whole_table"])
-        for day in entry["emptied_days"]:
-            table.clear_day(date.fromisoformat(day) if day else None)
-    files.write_text(spark, tables[0].journal_path, "")
-
-
-def _stage(replacement: Replacement, staging: str) -> dict:
-    layout = replacement.table.layout
-    path = f"{staging}/{layout.name}"
-    seen = Observation()
-    rows = replacement.table.conform(replacement.rows).observe(
-        seen,
-        F.collect_set(layout.day).alias("days"),
-        F.count_if(F.isnull(layout.day)).alias("undated"),
-    )
-    rows.write.parquet(path)
-    filled = {*seen.get["days"], *([None] if seen.get["undated"] else [])}
-    emptied = set(replacement.days or ()) - filled
-    return {
-        "rows": path,
-        "whole_table": replacement.days is None,
-        "emptied_days": [day.isoformat() if day else None for day in emptied],
-    }
+        spark = table.spark
+        journal = files.read_text(spark, table.journal_path)
+        # The closing line feed shows that the journal itself was written to the end.
+        if not journal.endswith("\n"):
+            continue
+        entry = json.loads(journal)
+        folder = f"{entry['staging']}/{table.layout.name}"
+        if files.exists(spark, f"{entry['staging']}/committed"):
+            if not files.exists(spark, f"{folder}.cleared"):
+                days = entry["days"]
+                table.clear(None if days is None else [d and date.fromisoformat(d) for d in days])
+                files.write_text(spark, f"{folder}.cleared", "")
+            table.move_in(folder)
+        files.write_text(spark, table.journal_path, "")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,6 +22,13 @@ _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"
 # Sizes the Bloom filter on the clustering key, which Parquet adds where a dictionary overflows.
 _KEYS_PER_ROW_GROUP = 200_000
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DAYS_AT_ONCE = 8
+
+# A file among a table's own that says something about its rows, and goes when they are replaced.
+NOTE = "_NOTE"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -70,6 +78,14 @@ def on_days(day: Column, days: Iterable[date | None]) -> Column:
     return among_dated | day.isNull() if None in wanted else among_dated
 
 
+def stored_file() -> Column:
+    """``stored_file``, a number for the file that a row is read from.
+
+    As part of a join key it bounds the rows that can meet in a task, however hot a value is.
+    """
+    return F.xxhash64("_metadata.file_path").alias("stored_file")
+
+
 @dataclass(frozen=True)
 class Database:
     """A catalog database. Without a ``location`` it lies in the session's warehouse folder."""
@@ -114,10 +130,10 @@ class Table:
         adopted = files.exists(self.spark, self.location)
         files.make_folder(self.spark, self.location)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._fields())
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in self._options().items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet "
-            f"OPTIONS ('parquet.bloom.filter.enabled#{layout.cluster_by}' = 'true', "
-            f"'parquet.bloom.filter.expected.ndv#{layout.cluster_by}' = '{_KEYS_PER_ROW_GROUP}') "
+            f"OPTIONS ({options}) "
             f"PARTITIONED BY ({', '.join([layout.day, *layout.subpartitions])}) "
             "LOCATION :location",
             args={"name": self.name, "location": self.location},
@@ -156,11 +172,41 @@ class Table:
         """Empty the table."""
         self.replace(self._no_rows())
 
-    def clear_day(self, day: date | None) -> None:
-        """Empty one day."""
-        value = f"DATE '{day.isoformat()}'" if day else "NULL"
-        target = f"{self._overwriting('static')} PARTITION ({self.layout.day} = {value})"
-        self._insert(target, self._no_rows().drop(self.layout.day))
+    def clear(self, days: Iterable[date | None] | None) -> None:
+        """Overwrite ``days``, or all days if that is None, with no rows."""
+        nothing = self._no_rows()
+        if days is None:
+            self._insert(self._overwriting("static"), nothing)
+            return
+
+        def clear_day(day: date | None) -> None:
+            folder = f"{self.location}/{self.layout.day}={day or _NULL_PARTITION}"
+            # Unlike a plain write of no rows, a partitioned one leaves no file behind.
+            writer = nothing.write.partitionBy(self.layout.day).options(**_NO_SUCCESS_MARKER)
+            writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+
+        with ThreadPoolExecutor(_DAYS_AT_ONCE) as pool:
+            list(pool.map(clear_day, days))
+        self.spark.catalog.refreshTable(self.name)
+
+    def write_aside(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows`` to a new ``folder`` exactly as the table would hold them."""
+        writer = self._arranged(rows).write.options(**self._options(), **_NO_SUCCESS_MARKER)
+        with session_settings(self.spark, _WRITE_SETTINGS):
+            writer.partitionBy(self.layout.day, *self.layout.subpartitions).parquet(folder)
+
+    def move_in(self, folder: str) -> None:
+        """Add the files that :meth:`write_aside` left in ``folder``, without reading them."""
+        files.merge_folder(self.spark, folder, self.location)
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def read_note(self) -> str:
+        """What was noted about the stored rows; empty if they have been replaced since."""
+        return files.read_text(self.spark, f"{self.location}/{NOTE}")
+
+    def write_note(self, note: str) -> None:
+        """Note something that holds for as long as the table is not replaced."""
+        files.write_text(self.spark, f"{self.location}/{NOTE}", note)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly the stored columns."""
@@ -177,6 +223,12 @@ class Table:
 
         return rows.select(*map(stored, self._fields()))
 
+    def _options(self) -> dict[str, str]:
+        return {
+            f"parquet.bloom.filter.enabled#{self.layout.cluster_by}": "true",
+            f"parquet.bloom.filter.expected.ndv#{self.layout.cluster_by}": str(_KEYS_PER_ROW_GROUP),
+        }
+
     def _fields(self) -> list[StructField]:
         layout = self.layout
         return [
@@ -186,22 +238,23 @@ class Table:
         ]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together and sort them by the clustering key.
+        """Cut the rows into even ranges of day and clustering key, and sort each.
 
-        A rebalance merges small days into one task and splits large ones over many, whichever
-        author or day is hot, and needs no sampling pass. A lookup by the key skips the files that
-        lack it by their dictionary or Bloom filter, and in the others all but the key's own pages.
+        The files of a day then overlap only at their edges, so a lookup by the key opens few. The
+        last two terms let a hot key, and even the copies of one row, span several ranges.
         """
         layout = self.layout
-        spread_by = [layout.day, layout.cluster_by] if layout.day_per_write else [layout.day]
+        order = [layout.day, *layout.subpartitions, layout.cluster_by]
         return (
             self.conform(rows)
-            .hint("rebalance", *spread_by)
-            .sortWithinPartitions(layout.day, *layout.subpartitions, layout.cluster_by)
+            .withColumn("source_task", F.spark_partition_id())
+            .repartitionByRange(*order, F.xxhash64(layout.schema.names[0]), "source_task")
+            .drop("source_task")
+            .sortWithinPartitions(*order)
         )
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.read().schema).limit(0)
+        return self.spark.createDataFrame([], StructType(self._fields())).limit(0)
 
     def _quoted_name(self) -> str:
         return ".".join(f"`{part}`" for part in self.name.split("."))

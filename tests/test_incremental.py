@@ -1,12 +1,18 @@
 """Incremental loads: what they leave alone, and running them twice or after a stop."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tagtide.operators.mentions import count_mentions
 from tagtide.plans import incremental
-from tagtide.sinks.tables import TWEETS, Table
-from tests.builders import at, frame
+from tagtide.plans.refresh import Refresh
+from tagtide.runtime.session import session_settings
+from tagtide.sinks.tables import COUNTS, TWEETS, stored_file
+from tests.builders import at, frame, stop_while_rewriting
+from tests.compare import assert_same_rows
 
 NOW = at("04-12")
 MERGED = [("1", "#ab #new"), ("2", "#ab"), ("3", "#cd"), ("4", "#cd"), ("5", "#ab"), ("9", "#edit")]
@@ -45,22 +51,6 @@ def files_of(table, day=""):
     return {path for path in table.read().inputFiles() if day in path}
 
 
-def stop_while_writing(monkeypatch, name, action, lost_day=None):
-    """Run ``action`` until it overwrites the table ``name``, which may lose a day on the way."""
-    overwrite = Table.overwrite
-
-    def interrupted(table, rows, whole_table):
-        if table.layout.name != name:
-            return overwrite(table, rows, whole_table)
-        if lost_day:
-            table.clear_day(lost_day)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "overwrite", interrupted)
-        action()
-
-
 def test_append_keeps_stored_files_and_adds_nothing_twice(workspace, posts, feed):
     tweets = workspace.stored(TWEETS, posts)
     rows_before, files_before = texts(tweets), files_of(tweets)
@@ -87,15 +77,42 @@ def test_a_merge_that_stopped_halfway_loses_no_row(workspace, posts, feed, monke
     def merge():
         incremental.merge_fetched_posts(workspace.database, feed)
 
-    stop_while_writing(monkeypatch, TWEETS.name, merge, lost_day=date(2021, 3, 2))
+    stop_while_rewriting(monkeypatch, TWEETS.name, merge)
     assert ("2", "#ab") not in texts(tweets)
     merge()
     assert texts(tweets) == MERGED
 
 
+def test_a_merge_moves_the_files_it_wrote_into_the_table(workspace, posts, feed, monkeypatch):
+    tweets, database = workspace.stored(TWEETS, posts), workspace.database
+    stop_while_rewriting(
+        monkeypatch, TWEETS.name, lambda: incremental.merge_fetched_posts(database, feed)
+    )
+    written = {path.name for path in Path(workspace.folder).glob("tables/*.staged-*/**/*.parquet")}
+    incremental.append_new_posts(database, feed.limit(0))
+    assert written and written <= {path.rpartition("/")[2] for path in files_of(tweets)}
+
+
+def test_a_hot_id_and_null_ids_are_matched_in_even_tasks(spark, workspace, posts):
+    ids = spark.range(30_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS id",
+        "timestamp_seconds(id div 200 * 86400) AS date",
+    )
+    tweets = workspace.stored(TWEETS, posts.unionByName(ids, allowMissingColumns=True))
+    outdated = tweets.read().where("id = '1'").select("id", stored_file())
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, shuffled):
+        kept = incremental.without_outdated(tweets.read(), outdated)
+        loads = [row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 8 and max(loads) < 1.6 * sum(loads) / 8
+
+
 def test_a_reload_supersedes_a_stopped_merge(workspace, posts, feed, monkeypatch):
     tweets, database = workspace.stored(TWEETS, posts), workspace.database
-    stop_while_writing(
+    stop_while_rewriting(
         monkeypatch, TWEETS.name, lambda: incremental.merge_fetched_posts(database, feed)
     )
     tweets.replace(posts.where("id = '4'"))
@@ -110,7 +127,7 @@ def test_running_counts_take_a_feed_once(workspace, posts, feed, monkeypatch):
     def stored():
         return dict(running.counts.read().select("hashtag", "count").collect())
 
-    stop_while_writing(monkeypatch, "counted_mentions", lambda: running.apply(feed, NOW))
+    stop_while_rewriting(monkeypatch, "counted_mentions", lambda: running.apply(feed, NOW))
     for _ in range(2):
         running.apply(feed, NOW)
         assert stored() == {"ab": 3, "cd": 2, "new": 1, "edit": 1}
@@ -118,11 +135,30 @@ def test_running_counts_take_a_feed_once(workspace, posts, feed, monkeypatch):
     assert stored() == {"ab": 2, "cd": 3, "edit": 1}
 
 
+def test_applying_a_feed_after_a_refresh_equals_a_recount(workspace, posts, feed):
+    database = workspace.database
+    running, tweets = incremental.RunningCounts(database), workspace.stored(TWEETS, posts)
+    running.rebuild(posts.where("id = '3'"), NOW)
+    Refresh(database, workspace.export_folder).from_posts(tweets.read(), NOW)
+    running.apply(feed, NOW)
+    incremental.merge_fetched_posts(database, feed)
+    assert_same_rows(running.counts.read().select("hashtag", "count"), count_mentions(tweets.read()))
+
+
+def test_counts_of_unknown_posts_are_refused(spark, workspace, posts, feed):
+    workspace.stored(TWEETS, posts)
+    stale = frame(spark, "earlier_counts", [{"hashtag": "ab", "count": 99, "timestamp": NOW}])
+    counts = workspace.stored(COUNTS, stale)
+    with pytest.raises(ValueError, match="rebuild"):
+        incremental.RunningCounts(workspace.database).apply(feed, NOW)
+    assert counts.read().first()["count"] == 99
+
+
 def test_backfill_adds_each_post_once_and_only_to_its_day(workspace, posts, feed, monkeypatch):
     daily = incremental.DailyCounts(workspace.database)
     daily.rebuild(posts, NOW)
     other_days = files_of(daily.counts) - files_of(daily.counts, "2021-03-03")
-    stop_while_writing(monkeypatch, "counted_ids", lambda: daily.backfill(feed, NOW))
+    stop_while_rewriting(monkeypatch, "counted_ids", lambda: daily.backfill(feed, NOW))
     assert daily.backfill(feed, NOW) == []
     (row,) = daily.counts.read_days([date(2021, 3, 3)]).collect()
     assert (row.hashtag, row["count"]) == ("cd", 2)

@@ -1,6 +1,7 @@
 """Stored tables: their layout on disk, and what replacing and reopening them does."""
 
 from datetime import date
+from itertools import pairwise
 
 import duckdb
 import pyarrow.parquet as pq
@@ -33,6 +34,18 @@ def test_files_hold_one_day_each_sorted_by_author(spark, odd_dir, tmp_path):
         assert {f"tweet_day={row['date'].date()}" for row in rows} == {path.parent.name}
 
 
+def test_the_files_of_a_day_overlap_only_at_their_edges(spark, tmp_path):
+    authors = spark.range(9000, numPartitions=1).selectExpr(
+        "sha2(string(id), 512) AS id", "if(id % 3 = 0, '7 hot', md5(string(id))) AS user_name"
+    )
+    posts = dated(spark).unionByName(authors, allowMissingColumns=True)
+    Database(spark, "ranged", str(tmp_path)).table(TWEETS).replace(posts)
+    files = [pq.ParquetFile(path).read() for path in tmp_path.glob("tweets/*/*.parquet")]
+    spans = sorted((file["user_name"][0].as_py(), file["user_name"][-1].as_py()) for file in files)
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert sum(first <= "7 hot" <= last for first, last in spans) > 1 and len(spans) > 3
+
+
 def test_counts_are_sorted_by_tag_under_the_day_of_the_run(spark, odd_dir, tmp_path):
     counts = Database(spark, "counted", str(tmp_path)).table(COUNTS)
     counts.replace(stamped_counts(read_tweets(spark, odd_dir), at("04-12")))
@@ -44,7 +57,8 @@ def test_counts_are_sorted_by_tag_under_the_day_of_the_run(spark, odd_dir, tmp_p
 def test_a_file_with_many_authors_can_be_skipped_by_a_bloom_filter(spark, tmp_path):
     names = spark.range(50_000).selectExpr("sha2(string(id), 256) AS user_name")
     posts = dated(spark).unionByName(names, allowMissingColumns=True)
-    Database(spark, "filtered", str(tmp_path)).table(TWEETS).replace(posts)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        Database(spark, "filtered", str(tmp_path)).table(TWEETS).replace(posts)
     probe = f"parquet_bloom_probe('{tmp_path}/tweets/*/*.parquet', 'user_name', 'ann')"
     assert duckdb.sql(f"SELECT bloom_filter_excludes FROM {probe}").fetchall() == [(True,)]
 
@@ -66,7 +80,7 @@ def test_overwrites_reach_as_far_as_asked_whatever_the_session_prefers(spark, wo
     with session_settings(spark, {setting: "static"}):
         tweets.overwrite(dated(spark, "03-03"), whole_table=False)
     with session_settings(spark, {setting: "dynamic"}):
-        tweets.clear_day(None)
+        tweets.clear([None])
         assert ids(tweets) == {"03-01", "03-02", "03-03"}
         tweets.replace(dated(spark, "03-02"))
     assert ids(tweets) == {"03-02"}
@@ -78,8 +92,7 @@ def test_a_table_outlives_its_catalog_entry(spark, tmp_path):
     database = Database(spark, "reopened", str(tmp_path / "with space"))
     tweets = database.table(TWEETS)
     tweets.replace(dated(spark, "03-01", "03-02", None))
-    tweets.clear_day(date(2021, 3, 2))
-    tweets.clear_day(None)
+    tweets.clear([date(2021, 3, 2), None])
     assert ids(database.table(TWEETS)) == {"03-01"}
     spark.sql("DROP TABLE reopened.tweets")
     assert ids(database.table(TWEETS)) == {"03-01"}
