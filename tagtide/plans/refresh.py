@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import total
-from tagtide.plans.loading import load_all_or_nothing, load_sound_files, require_all_files
+from tagtide.plans import loading
 from tagtide.plans.publishing import publish, stamped_counts
 from tagtide.plans.workspace import RUN_TIME, Workspace
 from tagtide.runtime import files
+from tagtide.sinks.delivery import STORED, IndexClient, deliver
 from tagtide.sinks.search_index import SearchIndex
 from tagtide.sinks.status import Run, StatusLog
 from tagtide.sinks.tables import COUNTS, TWEETS, Database
 from tagtide.sources.datasets import read_earlier_counts, read_tweets
-from tagtide.sources.landing import Landing
+from tagtide.sources.landing import Inputs, Landing
 
 
 class RunStopped(RuntimeError):
@@ -29,19 +30,22 @@ class Refresh:
     """Rebuilds the tweets table, the counts table and the exported index.
 
     Every step replaces its output, so any step can be repeated without doubling a row. The export
-    folder receives ``index/``, ``refused_files/``, ``status/`` and ``progress.json``.
+    folder receives ``index/``, ``refused_files/``, ``unmet_inputs/``, ``status/`` and
+    ``progress.json``. With a ``client``, a last step delivers the export to a live index. Documents
+    that it refuses show as the run's ``shortfall``; an index that does not answer fails the run.
     """
 
-    def __init__(self, database: Database, export_folder: str):
+    def __init__(self, database: Database, export_folder: str, client: IndexClient | None = None):
         self.spark = database.spark
         self.database = database
         self.export_folder = export_folder
+        self.client = client
         self.index = SearchIndex(self.spark, f"{export_folder}/index")
         self.statuses = StatusLog(self.spark, f"{export_folder}/status")
 
     def from_exports(
         self,
-        input_folder: str,
+        inputs: Inputs,
         run_time: datetime,
         *,
         strict: bool = False,
@@ -50,20 +54,23 @@ class Refresh:
     ) -> Run:
         """Run the steps validate, load, count and publish, and store the outcome.
 
-        By default, files that are missing, empty or hold a bad record are reported and left out;
-        with ``strict`` they fail the run. ``resume`` skips the steps that an unfinished run over
-        the same input completed. ``should_stop`` is asked before each step, given its name, and
-        can end the run there, for instance at a deadline.
+        ``inputs`` are files, folders and globs, or one folder with a manifest. If one of them gives
+        no file to load, the run fails before anything is changed. Single files that are missing,
+        empty, hidden or hold a bad record are reported and left out; with ``strict`` they fail the
+        run. ``resume`` skips the steps that an unfinished run over the same inputs completed.
+        ``should_stop`` is asked before each step, given its name, and can end the run there.
         """
         run = Run(self.database.name, run_time)
-        landing = cache(lambda: Landing.open(self.spark, input_folder))
+        landing = cache(lambda: Landing.open(self.spark, inputs))
         steps = {
-            "validate": lambda: self._validate(landing(), strict),
+            "validate": lambda: self._validate(landing(), strict, run),
             "load": lambda: self._load(landing(), strict),
             "count": lambda: self._count(self.database.table(TWEETS).read(), run_time),
             "publish": self._publish,
         }
-        job = {"input_folder": input_folder, "database": self.database.name, "strict": strict}
+        if self.client:
+            steps["deliver"] = lambda: self._deliver(run)
+        job = {"inputs": _described(inputs), "database": self.database.name, "strict": strict}
         with self.statuses.reporting(run):
             completed = self._read_progress(job) if resume else {}
             for step, perform in steps.items():
@@ -83,15 +90,22 @@ class Refresh:
             run.totals.update(tweet_rows=posts.count(), **self._count(posts, run_time))
             run.step = "publish"
             run.totals.update(self._publish())
+            if self.client:
+                run.step = "deliver"
+                run.totals.update(self._deliver(run))
         return run
 
-    def _validate(self, landing: Landing, strict: bool) -> dict[str, int]:
+    def _validate(self, landing: Landing, strict: bool, run: Run) -> dict[str, int]:
+        run.totals["files"] = landing.readable.count()
+        if not landing.has_manifest:
+            run.totals["unmet"] = landing.unmet.count()
+            loading.require_all_inputs(landing, self.export_folder)
         if strict:
-            require_all_files(landing)
-        return {"files": landing.inventory.count()}
+            loading.require_all_files(landing)
+        return dict(run.totals)
 
     def _load(self, landing: Landing, strict: bool) -> dict[str, int]:
-        load = load_all_or_nothing if strict else load_sound_files
+        load = loading.load_all_or_nothing if strict else loading.load_sound_files
         return {"tweet_rows": load(landing, self.database.table(TWEETS), self.export_folder)}
 
     def _count(self, posts: DataFrame, run_time: datetime) -> dict[str, int]:
@@ -103,6 +117,12 @@ class Refresh:
     def _publish(self) -> dict[str, int]:
         return {"exported": publish(self.database.table(COUNTS), self.index).accepted}
 
+    def _deliver(self, run: Run) -> dict[str, int]:
+        exported = run.totals["exported"]
+        run.totals.update(accepted=0, shortfall=exported)
+        accepted = deliver(self.index, self.client).where(F.col("reply").isin(*STORED)).count()
+        return {"accepted": accepted, "shortfall": exported - accepted}
+
     def _read_progress(self, job: dict) -> dict[str, dict[str, int]]:
         """The totals of each completed step. With no readable note of this job, there are none.
 
@@ -119,18 +139,26 @@ class Refresh:
         files.write_text(self.spark, f"{self.export_folder}/progress.json", note)
 
 
+def _described(inputs: Inputs) -> list:
+    """What tells one run's inputs from another's: their names, or a fingerprint of many."""
+    if isinstance(inputs, DataFrame):
+        return list(inputs.select("input").distinct().agg(F.bit_xor(F.xxhash64("input"))).first())
+    return [inputs] if isinstance(inputs, str) else list(inputs)
+
+
 def refresh(
-    input_folder: str,
+    inputs: Inputs,
     database: Database,
     export_folder: str,
     run_time: datetime | None = None,
     *,
     strict: bool = False,
     resume: bool = False,
+    client: IndexClient | None = None,
 ) -> DataFrame:
     """Run the whole job and return the published documents; see :meth:`Refresh.from_exports`."""
-    job = Refresh(database, export_folder)
-    job.from_exports(input_folder, run_time or datetime.now(UTC), strict=strict, resume=resume)
+    job = Refresh(database, export_folder, client)
+    job.from_exports(inputs, run_time or datetime.now(UTC), strict=strict, resume=resume)
     return job.index.read()
 
 

@@ -2,14 +2,13 @@
 
 import json
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.functions.numbers import checked_int, total
+from tagtide.functions.numbers import checked_int
 from tagtide.runtime import files
 from tagtide.runtime.scratch import staged
 from tagtide.schemas import SEARCH_DOCUMENT
@@ -19,8 +18,6 @@ logger = logging.getLogger(__name__)
 # Index field types by Spark type. Text is a keyword so that charts bucket by the exact tag.
 FIELD_TYPES = {"string": "keyword", "int": "integer", "bigint": "long"}
 
-Sender = Callable[[list[tuple[str, str]]], int]
-
 
 @dataclass(frozen=True)
 class Receipt:
@@ -50,29 +47,21 @@ def search_documents(counts: DataFrame, schema: StructType = SEARCH_DOCUMENT) ->
     )
 
 
-def deliver(documents: DataFrame, send: Sender, batch_size: int = 500) -> Receipt:
-    """Hand documents to a live index from the executors.
-
-    ``send`` takes up to ``batch_size`` pairs of id and JSON and returns how many were accepted.
-    A task that is run again sends its pairs again, so ``send`` should write by id.
-    """
-
-    def send_batches(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            pairs = list(zip(batch["doc_id"].to_pylist(), batch["document"].to_pylist()))
-            starts = range(0, len(pairs), batch_size)
-            accepted = sum(send(pairs[start : start + batch_size]) for start in starts)
-            yield pa.record_batch({"attempted": [len(pairs)], "accepted": [accepted]})
-
-    outcomes = documents.mapInArrow(send_batches, "attempted bigint, accepted bigint")
-    return Receipt(*outcomes.agg(total("attempted"), total("accepted")).first())
+def read_documents(
+    spark: SparkSession, folder: str, schema: StructType = SEARCH_DOCUMENT
+) -> DataFrame:
+    """Exported documents as ``doc_id``, their typed fields and their JSON text."""
+    entries = spark.read.schema("doc_id string, document string").json(folder)
+    parsed = entries.withColumn("fields", F.from_json("document", schema))
+    return parsed.select("doc_id", "fields.*", "document")
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An index exported as ``mapping.json``, ``documents/`` and ``receipt.json`` in a folder."""
+    """An index exported as ``mapping.json``, ``documents/`` and ``receipt.json`` in a folder.
+
+    Each line under ``documents/`` holds a ``doc_id`` and the ``document`` to store under it.
+    """
 
     spark: SparkSession
     folder: str
@@ -81,7 +70,8 @@ class SearchIndex:
     def replace(self, counts: DataFrame) -> Receipt:
         """Make ``counts`` the only documents. If they cannot be encoded, the old ones stay."""
         written = Observation()
-        with staged(search_documents(counts, self.schema).select("document")) as documents:
+        entry = F.format_string('{"doc_id":%s,"document":%s}', _as_json("doc_id"), "document")
+        with staged(search_documents(counts, self.schema).select(entry.alias("line"))) as documents:
             counted = documents.observe(written, F.count("*").alias("documents"))
             counted.write.mode("overwrite").text(f"{self.folder}/documents")
         self._write_json("mapping.json", index_mapping(self.schema))
@@ -92,11 +82,11 @@ class SearchIndex:
 
     def read(self) -> DataFrame:
         """The documents as ``doc_id``, their typed fields and their JSON text."""
-        lines = self.spark.read.text(f"{self.folder}/documents")
-        parsed = lines.select(F.from_json("value", self.schema).alias("fields"), "value")
-        return parsed.select(
-            F.col("fields.hashtag").alias("doc_id"), "fields.*", F.col("value").alias("document")
-        )
+        return read_documents(self.spark, f"{self.folder}/documents", self.schema)
 
     def _write_json(self, name: str, content: dict) -> None:
         files.write_text(self.spark, f"{self.folder}/{name}", json.dumps(content))
+
+
+def _as_json(name: str) -> Column:
+    return F.to_json(F.col(name).cast("variant"))

@@ -16,11 +16,10 @@ from tagtide.sinks.tables import COUNTS, TWEETS
 
 logger = logging.getLogger(__name__)
 
-TOTALS = ("files", "tweet_rows", "tags", "mentions", "exported")
+TOTALS = ("files", "unmet", "tweet_rows", "tags", "mentions", "exported", "accepted", "shortfall")
 STATUS_SCHEMA = (
     "status string, database string, attempt int, failed_step string, error string, "
-    "run_date string, time_utc string, files bigint, tweet_rows bigint, tags bigint, "
-    "mentions bigint, exported bigint, payload string"
+    f"run_date string, time_utc string, {' bigint, '.join(TOTALS)} bigint, payload string"
 )
 
 
@@ -68,6 +67,10 @@ class StatusLog:
         """All stored statuses. A total is null if the run did not get as far as measuring it."""
         return self.spark.read.schema(STATUS_SCHEMA).json(self.folder)
 
+    def latest(self) -> DataFrame:
+        """The status of the run with the latest time."""
+        return self.read().orderBy(F.desc("time_utc"), F.desc("attempt")).limit(1)
+
     def _store(self, run: Run, error: BaseException | None) -> None:
         """A failure to report is logged: it must neither fail a good run nor hide a real error."""
         try:

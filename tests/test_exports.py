@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tagtide.sinks.counts_csv import read_counts_csv, write_counts_csv
-from tagtide.sinks.search_index import Receipt, SearchIndex, deliver, search_documents
+from tagtide.sinks.delivery import deliver
+from tagtide.sinks.search_index import Receipt, SearchIndex
 
 
 def counts(spark, size, each=1):
@@ -18,6 +19,8 @@ def test_the_index_holds_only_its_latest_documents(spark, tmp_path):
     assert index.replace(counts(spark, 50)) == Receipt(50, 50)
     assert index.replace(counts(spark, 1, each=7)) == Receipt(1, 1)
     assert [row.document for row in index.read().collect()] == ['{"hashtag":"t0","count":7}']
+    (line,) = "".join(path.read_text() for path in tmp_path.glob("documents/part*")).splitlines()
+    assert json.loads(line) == {"doc_id": "t0", "document": {"hashtag": "t0", "count": 7}}
     fields = json.loads((tmp_path / "mapping.json").read_text())["mappings"]["properties"]
     assert fields == {"hashtag": {"type": "keyword"}, "count": {"type": "integer"}}
     assert json.loads((tmp_path / "receipt.json").read_text()) == {"attempted": 1, "accepted": 1}
@@ -38,12 +41,25 @@ def test_an_index_can_be_given_a_long_count(spark, tmp_path):
     assert '"long"' in (tmp_path / "mapping.json").read_text()
 
 
-def test_delivery_counts_what_the_sender_accepts(spark):
-    def refuse_one(pairs):
-        assert len(pairs) <= 4
-        return sum(doc_id != "t3" for doc_id, _ in pairs)
+def test_delivery_drops_and_creates_the_index_before_it_sends_by_id(spark, tmp_path):
+    log = tmp_path / "calls"
 
-    assert deliver(search_documents(counts(spark, 50)), refuse_one, batch_size=4) == Receipt(50, 49)
+    class Client:
+        def drop(self):
+            log.write_text("drop")
+
+        def create(self, mapping):
+            log.write_text(f"{log.read_text()} {mapping['mappings']['properties']['hashtag']['type']}")
+
+        def send(self, pairs):
+            assert log.read_text() == "drop keyword" and len(pairs) <= 4
+            assert all(json.loads(document)["hashtag"] == doc_id for doc_id, document in pairs)
+            return [400 if doc_id == "t3" else 201 for doc_id, _ in pairs]
+
+    index = SearchIndex(spark, str(tmp_path / "index"))
+    index.replace(counts(spark, 50))
+    replies = dict(deliver(index, Client(), batch_size=4).collect())
+    assert replies == {f"t{number}": 201 for number in range(50)} | {"t3": 400}
 
 
 def test_every_csv_file_has_the_header_and_no_earlier_row(spark, tmp_path):

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from tagtide import cli
-from tagtide.plans.loading import EmptyFileError
+from tagtide.plans.loading import EmptyFileError, MissingFileError
 from tagtide.plans.refresh import Refresh, RunStopped, run_status_report
+from tagtide.sinks.delivery import FolderIndex
 from tagtide.sinks.status import Run, StatusLog
 from tagtide.sinks.tables import COUNTS, TWEETS
 from tests.builders import at, export, load_posts
@@ -34,7 +35,8 @@ def test_a_second_run_changes_only_the_stamp(job, inbox):
     first = job.from_exports(str(inbox), at("04-01"))
     second = job.from_exports(str(inbox), at("04-02"), resume=True)
     assert first.totals == second.totals
-    assert second.totals == {"files": 1, "tweet_rows": 2, "tags": 2, "mentions": 6, "exported": 2}
+    counted = {"tweet_rows": 2, "tags": 2, "mentions": 6, "exported": 2}
+    assert second.totals == {"files": 1, "unmet": 0, **counted}
     assert published(job) == {"ab": 4, "cd": 2}
     assert [str(row.run_day) for row in job.database.table(COUNTS).read().collect()] == [
         "2021-04-02"
@@ -62,6 +64,48 @@ def test_a_strict_run_fails_at_validation(job, inbox):
     assert job.statuses.read().first().failed_step == "validate"
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_run_without_its_input_fails_and_changes_nothing(spark, job, inbox, tmp_path, strict):
+    def stored_files():
+        tables = (job.database.table(layout) for layout in (TWEETS, COUNTS))
+        return [sorted(stored.read().inputFiles()) for stored in (*tables, job.index)]
+
+    job.from_exports([f"{inbox}/*.csv"], at("04-01"))
+    before = stored_files()
+    (tmp_path / "bare").mkdir()
+    (tmp_path / "zero.csv").touch()
+    attempts = [
+        (f"{tmp_path}/bare", MissingFileError),
+        ([], MissingFileError),
+        ([str(inbox), f"{tmp_path}/zero.csv"], EmptyFileError),
+        ([str(inbox), f"{tmp_path}/zero.csv", f"{tmp_path}/expected.csv"], MissingFileError),
+    ]
+    for inputs, error in attempts:
+        with pytest.raises(error):
+            job.from_exports(inputs, at("04-02"), strict=strict)
+    assert stored_files() == before and published(job) == {"ab": 4, "cd": 2}
+    assert job.statuses.read().where("failed_step = 'validate'").count() == len(attempts)
+    assert dict(spark.read.json(f"{job.export_folder}/unmet_inputs").collect()) == {
+        f"file:{tmp_path}/zero.csv": "empty",
+        f"file:{tmp_path}/expected.csv": "missing",
+    }
+
+
+def test_a_shortfall_shows_in_the_status_and_a_failed_delivery_resumes(workspace, inbox, tmp_path):
+    def job(reply):
+        live = FolderIndex(f"file:{tmp_path}/live", reply)
+        return Refresh(workspace.database, workspace.export_folder, live)
+
+    with pytest.raises(ConnectionError):
+        job(None).from_exports(str(inbox), at("04-01"))
+    (inbox / "posts.csv").write_text("")
+    choosy = job(lambda tag: 201 if tag == "ab" else 400)
+    choosy.from_exports(str(inbox), at("04-02"), resume=True)
+    statuses = choosy.statuses.read().select("status", "failed_step", "accepted", "shortfall")
+    assert sorted(statuses.collect()) == [("FAILED", "deliver", 0, 2), ("SUCCESS", None, 1, 1)]
+    assert choosy.client.read(workspace.spark).select("doc_id", "count").collect() == [("ab", 4)]
+
+
 def test_the_status_has_the_totals_and_a_chat_message(spark, odd_dir):
     posts = load_posts(odd_dir)
     mentions = [tag for post in posts for tag in post["mentions"]]
@@ -99,6 +143,12 @@ def test_the_command_line(spark, inbox, odd_dir, tmp_path, capsys, monkeypatch):
     for _ in range(2):
         cli.main(["ingest", *database, "--input", str(inbox), "--folder", str(tmp_path / "ingest")])
     assert spark.table("from_cli.streamed_tweets").count() == 2
+    cli.main(["count", *database, "--export", str(tmp_path / "out")])
+    counted = json.loads(capsys.readouterr().out)["tweet_rows"]
+    assert counted == spark.table("from_cli.tweets").count() + 2
+    (tmp_path / "accounts").write_text("ann\n")
+    cli.main(["erase", *database, "--export", f"{tmp_path}/out", "--accounts", f"{tmp_path}/accounts"])
+    assert spark.table("from_cli.tweets").where("user_name = 'ann'").isEmpty()
     cli.main(["stream", "new-tags", "--data", odd_dir, "--folder", str(tmp_path / "new")])
     assert "fresh0" in capsys.readouterr().out
     cli.main(["list"])
