@@ -1,8 +1,9 @@
 """A keyed Parquet table that a stream updates by writing only what each batch brings."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -11,16 +12,30 @@ from tagtide.runtime import files
 Merge = Callable[[str], Column]
 
 
+class _Piece(NamedTuple):
+    """What the batches ``first`` to ``last`` brought to one part, merged ``level`` times."""
+
+    part: int
+    first: int
+    last: int
+    level: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.first}_{self.last}_{self.level}"
+
+
 class BatchTable:
-    """One folder of rows per batch, merged by key when read.
+    """One folder for each part and batch, merged by key when read.
 
     ``key`` and ``values`` declare the columns, as in ``"hashtag string"``. ``merge`` names the
-    aggregate for a value column, such as ``F.sum``; in any other the latest batch wins. Writing a
-    batch again replaces it, which makes a repeated batch harmless.
+    aggregate for a value column, such as ``F.sum``; in any other the latest batch wins. ``part`` is
+    an integer that the key determines, such as a day. Writing a batch again replaces it, which
+    makes a repeated batch harmless.
 
-    After every ``compact_every`` batches the merged table is written as a snapshot, so a read never
-    opens more than that many folders. Folders before the last but one snapshot are no longer read,
-    and can be left to the storage's own expiry rule.
+    Whenever a part that a batch touches has ``fan_in`` folders of one level, they are merged into
+    one of the next. So a row is rewritten, and a read opens folders, only logarithmically often.
+    Merged folders are removed if this object wrote them; those of an earlier run are just ignored.
     """
 
     def __init__(
@@ -30,63 +45,114 @@ class BatchTable:
         key: str,
         values: str = "",
         merge: Mapping[str, Merge] | None = None,
-        compact_every: int = 32,
+        part: Column | None = None,
+        fan_in: int = 8,
     ):
         self.spark = spark
         self.folder = folder
         self.key = StructType.fromDDL(key).names
         self.schema = StructType.fromDDL(f"{key}, {values}" if values else key)
         self.merge = merge or {}
-        self.compact_every = compact_every
+        self.is_parted = part is not None
+        self.part = (part if self.is_parted else F.lit(0)).cast("long")
+        self.fan_in = fan_in
+        self._written: set[_Piece] = set()
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, at most one per key, and return them as stored."""
-        stored = self._save(rows, batch_id, "rows")
-        if (batch_id + 1) % self.compact_every == 0:
-            self._save(self._merged([*self._parts(before=batch_id), stored]), batch_id, "snapshot")
-        return self._merged([stored])
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` a batch.
+        parts = self._save(rows, F.lit(_Piece(0, batch_id, batch_id, 0).name), batch_id)
+        pieces = [_Piece(part, batch_id, batch_id, 0) for part in parts]
+        self._written.update(pieces)
+        self._compact(parts, before=batch_id)
+        return self._merged(pieces)
 
-        ``matching`` holds values of key columns; only rows with those are merged and returned.
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        parts: Iterable[int] | None = None,
+    ) -> DataFrame:
+        """The table now, or as it was ``before`` the latest batch.
+
+        ``matching`` holds values of key columns; only rows with those are merged and returned. With
+        ``parts``, no other part is listed or opened.
         """
-        return self._merged(self._parts(before), matching)
+        if parts is None:
+            parts = map(int, self._values("part", self.folder))
+        return self._merged([p for part in set(parts) for p in self._live(part, before)], matching)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that ``rows`` belong to."""
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
 
-    def _save(self, rows: DataFrame, batch_id: int, kind: str) -> str:
+    def _save(self, rows: DataFrame, piece: Column, batch_id: int) -> list[int]:
         """Files are sorted by the first key column, so that a filter on it skips most pages."""
-        path = f"{self.folder}/{batch_id:012d}-{kind}"
-        numbered = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
-        numbered.sortWithinPartitions(self.key[0]).write.parquet(path, mode="overwrite")
-        files.write_text(self.spark, f"{path}/_COMPLETE", "")
-        return path
-
-    def _parts(self, before: int | None) -> list[str]:
-        """The complete folders from the newest back to the first snapshot."""
-        parts = []
-        for name in reversed(files.list_names(self.spark, self.folder)):
-            batch_id, kind = name.split("-")
-            path = f"{self.folder}/{name}"
-            wanted = before is None or int(batch_id) < before
-            if wanted and files.exists(self.spark, f"{path}/_COMPLETE"):
-                parts.append(path)
-                if kind == "snapshot":
-                    break
-        return parts
-
-    def _merged(self, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
-        if not parts:
+        placed = rows.select(*self.schema.names, self.part.alias("part"))
+        if self.is_parted:
+            placed = placed.hint("rebalance", "part")
+        seen = Observation()
+        writer = (
+            placed.withColumns({"piece": piece, "batch_id": F.lit(batch_id).cast("long")})
+            .observe(seen, F.collect_set("part").alias("parts"))
+            .sortWithinPartitions("part", "piece", self.key[0])
+            .write.partitionBy("part", "piece")
+        )
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+        return seen.get["parts"]
+
+    def _compact(self, parts: list[int], before: int) -> None:
+        """Merge only batches ``before`` the current one, which may yet have to be repeated."""
+        sources: dict[_Piece, list[_Piece]] = {}
+        for part in parts:
+            live, due, level = self._live(part, before), [], 0
+            while sum(piece.level == level for piece in live) + bool(due) >= self.fan_in:
+                due, level = [piece for piece in live if piece.level <= level], level + 1
+            if due:
+                sources[_Piece(part, due[0].first, due[-1].last, level)] = due
+        if not sources:
+            return
+        superseded = [piece for due in sources.values() for piece in due]
+        names = F.create_map(*(F.lit(item) for new in sources for item in (new.part, new.name)))
+        self._save(self._merged(superseded), names[F.col("part")], before - 1)
+        for new in sources:
+            files.write_text(self.spark, f"{self._path(new)}/_COMPLETE", "")
+        for piece in self._written.intersection(superseded):
+            file_system, location = files.resolve(self.spark, self._path(piece))
+            file_system.delete(location, True)
+        self._written = self._written.difference(superseded).union(sources)
+
+    def _live(self, part: int, before: int | None) -> list[_Piece]:
+        """The pieces of ``part`` that no complete merge covers, oldest first."""
+        names = self._values("piece", f"{self.folder}/part={part}")
+        pieces = (_Piece(part, *map(int, name.split("_"))) for name in names)
+        live: list[_Piece] = []
+        for piece in sorted(pieces, key=lambda piece: (piece.first, -piece.last)):
+            if live and piece.last <= live[-1].last or before is not None and piece.last >= before:
+                continue
+            if not piece.level or files.exists(self.spark, f"{self._path(piece)}/_COMPLETE"):
+                live.append(piece)
+        return live
+
+    def _merged(self, pieces: list[_Piece], matching: DataFrame | None = None) -> DataFrame:
+        if not pieces:
             return self.spark.createDataFrame([], self.schema).limit(0)
         stored = StructType([*self.schema, StructField("batch_id", LongType())])
-        rows = self.spark.read.schema(stored).parquet(*parts)
+        rows = self.spark.read.schema(stored).parquet(*map(self._path, pieces))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(parts) > 1:
+        if len(pieces) > len({piece.part for piece in pieces}):
             values = [name for name in stored.names if name not in self.key]
             merges = (self.merge.get(name, _latest)(name).alias(name) for name in values)
             rows = rows.groupBy(*self.key).agg(*merges)
         return rows.select(*self.schema.names)
 
+    def _path(self, piece: _Piece) -> str:
+        return f"{self.folder}/part={piece.part}/piece={piece.name}"
+
+    def _values(self, column: str, folder: str) -> list[str]:
+        names = (name.partition("=") for name in files.list_names(self.spark, folder))
+        return [value for name, _, value in names if name == column]
+
 
 def _latest(column: str) -> Column:
     return F.max_by(column, "batch_id")

@@ -9,46 +9,66 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tagtide.functions.numbers import total
 from tagtide.plans.loading import report_refused_files
 from tagtide.plans.workspace import Workspace
-from tagtide.runtime.scratch import staged
+from tagtide.runtime.scratch import release, staged
 from tagtide.schemas import POST
 from tagtide.sinks.tables import TWEETS, Database
-from tagtide.sources.csv_records import stream_records
-from tagtide.sources.landing import Landing
+from tagtide.sources.csv_records import read_records
+from tagtide.sources.landing import Landing, stream_files
 from tagtide.streaming.job import StreamJob
 
-# Within a day each batch has a partition of its own, which a repeated batch simply overwrites.
+# Within a day each batch of each stream has a partition of its own, which only a repetition of that
+# very batch overwrites.
 STREAMED_TWEETS = replace(
     TWEETS,
     name="streamed_tweets",
     schema=StructType(
-        [*POST.fields, StructField("file", StringType()), StructField("batch_id", LongType())]
+        [
+            *POST.fields,
+            StructField("file", StringType()),
+            StructField("stream_id", StringType()),
+            StructField("batch_id", LongType()),
+        ]
     ),
-    subpartitions=("batch_id",),
+    subpartitions=("stream_id", "batch_id"),
 )
 
 
 class FileIngest(StreamJob):
-    """Appends the records of :func:`stream_records`, except from files with a bad record."""
+    """Appends the exports that appear below ``landing_folder``, except those with a bad record.
 
-    def __init__(self, database: Database, folder: str):
+    Give it :meth:`watch` as its stream. After every batch, ``refused_files`` in the job's folder
+    lists all files so far that were not loaded. Several such jobs may fill one table.
+    """
+
+    def __init__(self, database: Database, folder: str, landing_folder: str):
         super().__init__(database.spark, folder)
+        self.landing_folder = landing_folder
         self.tweets = database.table(STREAMED_TWEETS)
         self.faulty_files = self.table("faulty", key="file string", values="bad_records bigint")
 
+    def watch(self) -> DataFrame:
+        """The files of the landing folder, as a stream."""
+        return stream_files(self.spark, self.landing_folder)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("is_bad", F.isnotnull("fault")).drop("fault")
+        return stream
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, self.spark) as records:
-            faults = records.where("is_bad").groupBy("file").agg(F.count("*").alias("bad_records"))
-            sound = records.join(self.faulty_files.write(faults, batch_id), "file", "left_anti")
-            self.tweets.overwrite(sound.withColumn("batch_id", F.lit(batch_id)), whole_table=False)
+        place = {"stream_id": F.lit(self.stream_id()), "batch_id": F.lit(batch_id)}
+        with staged(batch, self.spark) as listed, staged(read_records(listed)) as records:
+            faults = records.groupBy("file").agg(F.count("fault.reason").alias("bad_records"))
+            faulty = self.faulty_files.write(faults.where("bad_records > 0"), batch_id)
+            sound = records.join(faulty, "file", "left_anti")
+            self.tweets.overwrite(sound.withColumns(place), whole_table=False)
+        self.report()
 
-    def report(self, landing_folder: str, export_folder: str) -> None:
-        """Report the files refused so far, with the missing and empty ones that no batch sees."""
-        inventory = Landing.open(self.spark, landing_folder).inventory
-        audit = inventory.join(self.faulty_files.read(), "file", "left")
-        report_refused_files(audit.fillna(0, ["bad_records"]), export_folder)
+    def report(self) -> None:
+        """Report the files refused so far, with the missing and hidden ones that no batch sees."""
+        landing = Landing.open(self.spark, self.landing_folder, hiding="._")
+        audit = landing.inventory.join(self.faulty_files.read(), "file", "full")
+        named = audit.withColumn("file_name", F.coalesce("file_name", "file"))
+        report_refused_files(named.fillna({"bad_records": 0, "status": "ok"}), self.folder)
+        release(landing.inventory, landing.unmet)
 
     def result(self) -> DataFrame:
         return (
@@ -66,7 +86,5 @@ class FileIngest(StreamJob):
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing folder into the day-partitioned table, and summarise it by day."""
     workspace = Workspace(spark)
-    folder = workspace.landing_folder(data_dir)
-    job = FileIngest(workspace.database, workspace.folder)
-    job.catch_up(stream_records(spark, folder)).report(folder, workspace.export_folder)
-    return job.result()
+    job = FileIngest(workspace.database, workspace.folder, workspace.landing_folder(data_dir))
+    return job.catch_up(job.watch()).result()

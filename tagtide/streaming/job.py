@@ -1,11 +1,13 @@
 """What all streaming jobs share: starting, catching up, and resuming from a checkpoint."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtide.runtime import files
 from tagtide.runtime.session import session_settings
 from tagtide.streaming.batch_table import BatchTable, Merge
 
@@ -46,9 +48,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of the last stored batch."""
 
-    def table(self, name: str, key: str, values: str = "", **merge: Merge) -> BatchTable:
+    def stream_id(self) -> str:
+        """The id that Spark gave the stream when it first started, and keeps across restarts."""
+        return json.loads(files.read_text(self.spark, f"{self.folder}/checkpoint/metadata"))["id"]
+
+    def table(
+        self, name: str, key: str, values: str = "", part: Column | None = None, **merge: Merge
+    ) -> BatchTable:
         """A table in the job's folder; see :class:`BatchTable` for the arguments."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", key, values, merge)
+        return BatchTable(self.spark, f"{self.folder}/{name}", key, values, merge, part)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, e.g. "1 minute", or else until the input runs out."""

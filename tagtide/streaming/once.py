@@ -32,7 +32,7 @@ class OncePerDeliveryJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = self.table("seen", key="fetch_day bigint, delivery_id bigint")
+        self.seen = self.table("seen", "delivery_id bigint, fetch_day bigint", part=F.col("fetch_day"))
 
     @abstractmethod
     def store_new(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -41,8 +41,7 @@ class OncePerDeliveryJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         distinct = batch.distinct().withColumn("fetch_day", period_number("fetched_at", DAY))
         with staged(distinct, self.spark) as arrived:
-            days = [row.fetch_day for row in arrived.select("fetch_day").distinct().collect()]
-            earlier = self.seen.read(before=batch_id).where(F.col("fetch_day").isin(days))
+            earlier = self.seen.read(before=batch_id, parts=self.seen.parts_of(arrived))
             new = arrived.join(earlier, "delivery_id", "left_anti")
             self.seen.write(new, batch_id)
             self.store_new(new, batch_id)

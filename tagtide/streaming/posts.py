@@ -18,16 +18,18 @@ class TopicEngagement(StreamJob):
     """Original posts, shares and likes per tracked topic, by each post's latest fetch.
 
     The stream's state decides which fetch is the latest. A batch then adds the new versions of its
-    posts to the totals and takes back the versions they replace.
+    posts to the totals and takes back the versions they replace, which it looks up in only those of
+    the ``buckets`` that its own ids fall into. Their number must stay the same across restarts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tracked_tags: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, tracked_tags: DataFrame, buckets: int = 32):
         super().__init__(spark, folder)
         self.tracked_tags = tracked_tags
         self.posts = self.table(
             "posts",
             key="id string",
             values="tags array<string>, is_retweet boolean, retweets bigint, favorites bigint",
+            part=F.pmod(F.xxhash64("id"), F.lit(buckets)),
         )
         self.totals = self.table(
             "totals",
@@ -44,7 +46,7 @@ class TopicEngagement(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         current = self.posts.write(batch, batch_id)
-        replaced = self.posts.read(before=batch_id, matching=current.select("id"))
+        replaced = self.posts.read(batch_id, current.select("id"), self.posts.parts_of(current))
         signed = current.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
         changes = (
             with_topics(originals(signed), self.tracked_tags)
@@ -74,7 +76,9 @@ class RetweetLinks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.sides = self.table(
-            "sides", key="day bigint, digest binary, is_retweet boolean, id string, date timestamp"
+            "sides",
+            key="digest binary, day bigint, is_retweet boolean, id string, date timestamp",
+            part=F.col("day"),
         )
         self.links = self.table(
             "links",
@@ -96,8 +100,8 @@ class RetweetLinks(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self.sides.write(batch.distinct(), batch_id)
-        first, last = new.agg(F.min("day") - 1, F.max("day") + 1).first()
-        earlier = self.sides.read(before=batch_id).where(F.col("day").between(first, last))
+        days = {day + step for day in self.sides.parts_of(new) for step in (-1, 0, 1)}
+        earlier = self.sides.read(before=batch_id, parts=days)
         found = _links(new, new.unionByName(earlier)).union(_links(earlier, new))
         shortest = F.min("delay_seconds").alias("delay_seconds")
         self.links.write(found.groupBy("retweet_id", "original_id").agg(shortest), batch_id)

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import DAY, HOUR, MINUTE, period_number, within
+from tagtide.functions.numbers import floor_div
 from tagtide.operators.mentions import explode_mentions, explode_tags
 from tagtide.plans.workspace import Workspace
+from tagtide.runtime.scratch import staged
 from tagtide.schemas import DELIVERY
 from tagtide.sources.datasets import stream_feed
 from tagtide.streaming.once import OncePerDeliveryJob
 
+_WAVE = ("first", "last", "deliveries")
+
 
 class SlidingCounts(OncePerDeliveryJob):
     """Mentions per tag in one-hour windows of posting time that start every quarter of an hour.
@@ -31,9 +35,11 @@ class SlidingCounts(OncePerDeliveryJob):
             "counts",
             key="window_start timestamp, window_end timestamp, hashtag string",
             values="count bigint",
+            part=period_number("window_start", DAY),
             count=F.sum,
         )
-        self.set_aside = self.table("set_aside", key=DELIVERY.toDDL())
+        fetch_day = period_number("fetched_at", DAY)
+        self.set_aside = self.table("set_aside", key=DELIVERY.toDDL(), part=fetch_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("timely", within("date", "fetched_at", self.max_age))
@@ -65,10 +71,10 @@ class SpikeAlerts(OncePerDeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        key = "hour bigint, hashtag string"
-        self.hourly = self.table("hourly", key, values="count bigint", count=F.sum)
+        key, day = "hour bigint, hashtag string", floor_div(F.col("hour"), 24)
+        self.hourly = self.table("hourly", key, values="count bigint", part=day, count=F.sum)
         self.alerts = self.table(
-            "alerts", key, values="count bigint, previous_count bigint, stands boolean"
+            "alerts", key, values="count bigint, previous_count bigint, stands boolean", part=day
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -77,23 +83,21 @@ class SpikeAlerts(OncePerDeliveryJob):
     def store_new(self, deliveries: DataFrame, batch_id: int) -> None:
         mentions = explode_mentions(deliveries, period_number("fetched_at", HOUR).alias("hour"))
         gains = self.hourly.write(mentions.groupBy("hour", "hashtag").count(), batch_id)
-        first, last = gains.agg(F.min("hour"), F.max("hour") + 1).first()
+        changed = [hour for (hour,) in gains.select("hour").distinct().collect()]
+        hours = sorted({hour + step for hour in changed for step in (0, 1)})
+        days = {(hour - step) // 24 for hour in hours for step in (0, 1)}
         touched = gains.select("hashtag").distinct()
 
         hour, count, previous = F.col("hour"), F.col("count"), F.col("previous_count")
         hour_before = Window.partitionBy("hashtag").orderBy(hour).rangeBetween(-1, -1)
         judged = (
-            self.hourly.read(matching=touched)
-            .where(hour.between(F.lit(first).cast("long") - 1, last))
+            self.hourly.read(matching=touched, parts=days)
             .withColumn("previous_count", F.coalesce(F.sum(count).over(hour_before), F.lit(0)))
-            .where(hour >= first)
+            .where(hour.isin(hours))
             .withColumn("stands", (count >= self.min_count) & (count >= previous * self.factor))
         )
-        raised = (
-            self.alerts.read(before=batch_id, matching=touched)
-            .where(hour.between(first, last))
-            .select("hour", "hashtag", F.col("stands").alias("stood"))
-        )
+        earlier = self.alerts.read(before=batch_id, matching=touched, parts=days)
+        raised = earlier.select("hour", "hashtag", F.col("stands").alias("stood"))
         changes = judged.join(raised, ["hour", "hashtag"], "left").where("stands OR stood")
         self.alerts.write(changes, batch_id)
 
@@ -106,9 +110,10 @@ class SpikeAlerts(OncePerDeliveryJob):
 class TagWaves(OncePerDeliveryJob):
     """Each tag's bursts of use, separated by more than half an hour without a post.
 
-    Rows are reduced to one per tag and half-hour slot, inside which no gap can end a wave. Waves
-    are joined up from the slots, so the hottest tag costs 48 rows a day, and a late row that
-    bridges two waves needs no repair. Rows fetched over a day after their date are ignored.
+    Rows are reduced to one per tag and half-hour slot, inside which no gap can end a wave. A batch
+    joins its slots to the stored waves of the same tags and days, so a late row can bridge two
+    waves, and the hottest tag costs 48 entries a day. Reading only has to join up the waves near
+    midnight. Rows fetched over a day after their date are ignored.
     """
 
     silence = 30 * MINUTE
@@ -116,13 +121,11 @@ class TagWaves(OncePerDeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.slots = self.table(
-            "slots",
-            key="hashtag string, slot bigint",
-            values="first timestamp, last timestamp, deliveries bigint",
-            first=F.min,
-            last=F.max,
-            deliveries=F.sum,
+        self.daily_waves = self.table(
+            "daily_waves",
+            key="hashtag string, day bigint",
+            values="waves array<struct<first: timestamp, last: timestamp, deliveries: bigint>>",
+            part=F.col("day"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -131,25 +134,38 @@ class TagWaves(OncePerDeliveryJob):
 
     def store_new(self, deliveries: DataFrame, batch_id: int) -> None:
         slots = (
-            explode_tags(deliveries, "date")
-            .groupBy("hashtag", period_number("date", self.silence).alias("slot"))
-            .agg(
-                F.min("date").alias("first"),
-                F.max("date").alias("last"),
-                F.count("*").alias("deliveries"),
-            )
+            explode_tags(deliveries, "date", period_number("date", DAY).alias("day"))
+            .groupBy("hashtag", "day", period_number("date", self.silence).alias("slot"))
+            .agg(F.min("date"), F.max("date"), F.count("*"))
+            .drop("slot")
+            .toDF("hashtag", "day", *_WAVE)
         )
-        self.slots.write(slots, batch_id)
+        with staged(slots) as new:
+            touched, days = new.select("hashtag", "day"), self.daily_waves.parts_of(new)
+            stored = self.daily_waves.read(before=batch_id, matching=touched, parts=days)
+            spans = new.union(stored.select("hashtag", "day", F.inline("waves")))
+            by_day = self._joined(spans, "hashtag", "day").groupBy("hashtag", "day")
+            waves = F.collect_list(F.struct(*_WAVE)).alias("waves")
+            self.daily_waves.write(by_day.agg(waves), batch_id)
 
     def result(self) -> DataFrame:
-        by_slot = Window.partitionBy("hashtag").orderBy("slot")
-        continues = within(F.lag("last").over(by_slot), "first", self.silence).eqNullSafe(True)
+        waves = self.daily_waves.read().select("hashtag", F.inline("waves"))
+        starts, ends = (F.pmod(F.unix_seconds(name), DAY) for name in ("first", "last"))
+        near_midnight = (starts <= self.silence) | (ends >= DAY - self.silence)
+        whole = waves.where(~near_midnight).union(self._joined(waves.where(near_midnight), "hashtag"))
+        return whole.toDF("hashtag", "wave_start", "wave_end", "deliveries")
+
+    def _joined(self, spans: DataFrame, *key: str) -> DataFrame:
+        """Make one wave of the spans of a ``key`` that overlap or have no silence between them."""
+        in_order = Window.partitionBy(*key).orderBy("first")
+        reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        continues = within(reached, "first", self.silence).eqNullSafe(True)
         return (
-            self.slots.read()
-            .withColumn("opening", F.when(~continues, F.col("first")))
-            .withColumn("wave_start", F.max("opening").over(by_slot))
-            .groupBy("hashtag", "wave_start")
-            .agg(F.max("last").alias("wave_end"), F.sum("deliveries").alias("deliveries"))
+            spans.withColumn("opening", F.when(~continues, F.col("first")))
+            .withColumn("wave_start", F.max("opening").over(in_order))
+            .groupBy(*key, "wave_start")
+            .agg(F.max("last"), F.sum("deliveries"))
+            .toDF(*key, *_WAVE)
         )
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tagtide.jobs import equivalent_sql
 from tagtide.plans.loading import read_refused_files
 from tagtide.runtime.session import session_settings
-from tagtide.sources.csv_records import stream_records
 from tagtide.sources.datasets import read_tracked_tags, read_tweets, stream_feed
 from tagtide.streaming import counts, ingest, posts, windows
 from tagtide.streaming.batch_table import BatchTable
-from tests.builders import arrow_table, at
+from tests.builders import arrow_table, at, export
 from tests.compare import assert_same_rows, run_sql
 
 FEED_JOBS = [
@@ -99,10 +98,10 @@ def test_files_load_once_across_a_stop(spark, odd_dir, workspace, tmp_path):
         for export in exports:
             if export["content"] is not None:
                 (tmp_path / f"n{export['file_id']}.csv").write_bytes(export["content"].encode())
-        return stream_records(spark, str(tmp_path))
+        return restarted().watch()
 
     def restarted():
-        return ingest.FileIngest(workspace.database, workspace.folder)
+        return ingest.FileIngest(workspace.database, workspace.folder, str(tmp_path))
 
     exports = pq.read_table(f"{odd_dir}/export_files.parquet").to_pylist()
     restarted().catch_up(landed(exports[0::3]))
@@ -110,11 +109,32 @@ def test_files_load_once_across_a_stop(spark, odd_dir, workspace, tmp_path):
     job = restarted().catch_up(landed(exports[2::3]))
     assert_same_rows(job.result(), run_sql(equivalent_sql(ingest.stream_file_ingest), odd_dir))
 
-    job.report(str(tmp_path), workspace.export_folder)
-    reasons = [row.reason for row in read_refused_files(spark, workspace.export_folder).collect()]
+    reasons = [row.reason for row in read_refused_files(spark, workspace.folder).collect()]
     assert sorted(reasons) == ["bad_records"] * 3 + ["empty"]
 
 
+def test_two_streams_into_one_table_keep_the_rows_of_both(workspace, tmp_path):
+    for name in ("one", "two"):
+        (tmp_path / name / "sub folder").mkdir(parents=True)
+        (tmp_path / name / "sub folder" / "100%+é.csv").write_text(export({"id": name}))
+        job = ingest.FileIngest(workspace.database, f"{tmp_path}/{name}_job", f"{tmp_path}/{name}")
+        job.catch_up(job.watch())
+    assert sorted(row.id for row in job.tweets.read().collect()) == ["one", "two"]
+
+
+def test_a_running_ingest_reports_its_refused_files(spark, workspace, tmp_path):
+    (tmp_path / "_unseen.csv").write_text(export({"id": "1"}))
+    (tmp_path / "a bad one.csv").write_text(export({"retweets": "12k"}))
+    job = ingest.FileIngest(workspace.database, workspace.folder, str(tmp_path))
+    query = job.start(job.watch(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        refused = read_refused_files(spark, workspace.folder).select("file_name", "reason")
+        assert dict(refused.collect()) == {"_unseen.csv": "hidden", "a bad one.csv": "bad_records"}
+    finally:
+        query.stop()
+
+
 def test_a_file_with_an_old_time_stamp_is_still_read(spark, workspace, collector):
     job = counts.LiveCounts(spark, workspace.folder).catch_up(collector.say(("04-01", "#ab")))
     collector.say(("04-01", "#ab"))
@@ -158,12 +178,36 @@ def test_a_late_row_joins_two_waves(spark, workspace, collector):
     assert [row.deliveries for row in job.result().collect()] == [3]
 
 
-def test_snapshots_and_repeated_batches_change_nothing(spark, workspace):
-    columns = {"key": "key int", "values": "added bigint, newest bigint"}
-    table = BatchTable(spark, workspace.folder, **columns, merge={"added": F.sum}, compact_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        rows = spark.sql(f"SELECT 1 AS key, 10L AS added, {batch_id}L AS newest")
-        table.write(rows, batch_id)
-        assert table.read().collect() == [(1, 10 * (batch_id + 1), batch_id)]
-    assert table.read(before=3).collect() == [(1, 30, 2)]
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+def test_a_wave_runs_on_across_midnight(spark, workspace, collector):
+    job = windows.TagWaves(spark, workspace.folder)
+    times = ["04-01 23:00:00", "04-01 23:30:00", "04-02", "04-02 00:30:00.1"]
+    job.catch_up(collector.say(*((time, "#ab") for time in times)))
+    assert sorted(row.deliveries for row in job.result().collect()) == [1, 3]
+
+
+def test_merging_folders_and_repeating_batches_change_nothing(spark, tmp_path):
+    def opened():
+        columns = {"key": "key int", "values": "added bigint, newest bigint"}
+        return BatchTable(
+            spark, str(tmp_path), **columns, merge={"added": F.sum}, part=F.col("key"), fan_in=2
+        )
+
+    def write(table, key, batch_id):
+        table.write(spark.sql(f"SELECT {key} AS key, 10L AS added, {batch_id}L AS newest"), batch_id)
+
+    def folders(part):
+        return sorted(path.name for path in tmp_path.glob(f"part={part}/piece=*"))
+
+    table = opened()
+    write(table, 2, 0)
+    for batch_id in (1, 2, 3, 3, 4, 5, 5):
+        write(table, 1, batch_id)
+        assert table.read(parts=[1]).collect() == [(1, 10 * batch_id, batch_id)]
+    assert sorted(table.read(before=5).collect()) == [(1, 40, 4), (2, 10, 0)]
+    assert (folders(1), folders(2)) == (["piece=1_4_2", "piece=5_5_0"], ["piece=0_0_0"])
+    assert all("part=2" in path for path in table.read(parts=[2]).inputFiles())
+
+    restarted = opened()
+    for batch_id in (5, 6, 7):
+        write(restarted, 1, batch_id)
+    assert restarted.read(parts=[1]).collect() == [(1, 70, 7)]
