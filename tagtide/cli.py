@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from tagtide.jobs import ready_made_jobs
+from tagtide.plans.erasure import erase_accounts
 from tagtide.plans.incremental import append_new_posts, merge_fetched_posts
 from tagtide.plans.refresh import Refresh
 from tagtide.runtime.session import build_session
-from tagtide.sinks.tables import Database
-from tagtide.sources.csv_records import stream_records
+from tagtide.schemas import POST_COLUMNS
+from tagtide.sinks.tables import TWEETS, Database
 from tagtide.sources.datasets import read_feed, read_tracked_tags, read_tweets, stream_feed
 from tagtide.streaming import counts, ingest, posts, windows
 
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", required=True, help="folder of the Parquet input tables")
     exports = argparse.ArgumentParser(add_help=False)
-    exports.add_argument("--input", required=True, help="folder of CSV exports")
+    exports.add_argument("--export", required=True, help="folder for the index and the reports")
     lasting = argparse.ArgumentParser(add_help=False)
     lasting.add_argument("--folder", required=True, help="folder for the checkpoint and results")
     lasting.add_argument("--every", help='keep running, with a batch e.g. every "1 minute"')
@@ -54,13 +55,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     refresh = add("refresh", _refresh, stored, exports)
-    refresh.add_argument("--export", required=True, help="folder for the index and the reports")
+    refresh.add_argument("--input", required=True, nargs="+", help="CSV files, folders and globs")
     refresh.add_argument("--run-time", type=_moment, help="ISO time, UTC unless it says otherwise")
     refresh.add_argument("--strict", action="store_true", help="fail on any faulty file")
     refresh.add_argument("--resume", action="store_true", help="carry on with a stopped run")
     add("append", _append, stored, inputs)
     add("merge", _merge, stored, inputs)
-    add("ingest", _ingest, stored, exports, lasting)
+    add("count", _count, stored, exports)
+    erase = add("erase", _erase, stored, exports)
+    erase.add_argument("--accounts", required=True, help="text file with one account on each line")
+    watch = add("ingest", _ingest, stored, lasting)
+    watch.add_argument("--input", required=True, help="folder in which CSV exports land")
     add("stream", _stream, inputs, lasting).add_argument("name", choices=FEED_STREAMS)
     run = add("run", _run, inputs)
     run.add_argument("job", choices=sorted(ready_made_jobs()), metavar="JOB")
@@ -81,7 +86,7 @@ def _database(arguments: argparse.Namespace) -> Database:
 def _refresh(arguments: argparse.Namespace) -> None:
     """Load CSV exports, count hashtags and publish the top 50."""
     run = Refresh(_database(arguments), arguments.export).from_exports(
-        arguments.input,
+        arguments.input if len(arguments.input) > 1 else arguments.input[0],
         arguments.run_time or datetime.now(UTC),
         strict=arguments.strict,
         resume=arguments.resume,
@@ -101,11 +106,29 @@ def _merge(arguments: argparse.Namespace) -> None:
     merge_fetched_posts(database, read_feed(database.spark, arguments.data))
 
 
+def _count(arguments: argparse.Namespace) -> None:
+    """Count and publish all stored posts, both loaded and streamed."""
+    database = _database(arguments)
+    loaded, streamed = (
+        database.table(layout).read().select(*POST_COLUMNS)
+        for layout in (TWEETS, ingest.STREAMED_TWEETS)
+    )
+    run = Refresh(database, arguments.export).from_posts(loaded.union(streamed), datetime.now(UTC))
+    print(json.dumps(run.totals))
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    """Erase accounts and the retweets of their posts from the tweets table, counts and index."""
+    job = Refresh(_database(arguments), arguments.export)
+    accounts = job.spark.read.text(arguments.accounts).toDF("user_name")
+    erase_accounts(job.database, accounts, job.index, datetime.now(UTC))
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     """Load the CSV exports that no earlier call loaded."""
-    job = ingest.FileIngest(_database(arguments), arguments.folder)
-    job.start(stream_records(job.spark, arguments.input), arguments.every).awaitTermination()
-    job.report(arguments.input, arguments.folder)
+    job = ingest.FileIngest(_database(arguments), arguments.folder, arguments.input)
+    job.report()
+    job.start(job.watch(), arguments.every).awaitTermination()
 
 
 def _stream(arguments: argparse.Namespace) -> None:
