@@ -7,24 +7,31 @@ The groups are those that verifying every pair in every bucket would give, but f
   joins up a crowd of near copies in as many comparisons as it has members.
 - Nodes that are already connected are never compared. Nor is a node that shares too few shingles
   with all other groups together, which clears the buckets that boilerplate fills.
-- In what remains, a growing number of pivots is compared with their bucket and then leaves it,
-  until no bucket holds two groups.
+- The *strays* that remain outside a bucket's largest group are verified against the bucket in
+  tiles of bounded size. A tile returns a spanning forest, never the pairs themselves.
 """
 
 from fractions import Fraction
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tagtide.llm.columns import document_key, keep_rows, per_row, with_facts, with_fields
 from tagtide.llm.minhash import CirculantMinHash, shingle_set
+from tagtide.llm.overlaps import spanning_links
 from tagtide.operators.balance import attach, broadcast_if_small
 from tagtide.operators.graph.components import connected_components
-from tagtide.operators.ranking import top_per_group
-from tagtide.runtime.scratch import materialize, materialize_counted, release
+from tagtide.runtime.scratch import materialize, materialize_counted, materialize_measured, release
 
-_PIVOT_GROWTH = 16
+# One side of a tile holds about this many shingles. Each set counts for some more, to bound rows.
+BLOCK_SHINGLES = 2**19
+_SHINGLES_PER_ROW = 512
+
+# With more strays than this in a bucket, it pays to look among them for another crowd.
+MANY_STRAYS = 8192
 
 # What a document's key and node take in a broadcast table.
 _KEY_BYTES = 96
@@ -113,106 +120,123 @@ def _linked_groups(
         .dropDuplicates(["node"])
         .select("node", "size", "centrality", shingled("text").alias("shingles"))
     )
-    release(involved)
+    links = _spanning_links(members.join(sets.drop("shingles"), "node"), sets, threshold)
+    connected = connected_components(involved.select("node"), reduce(DataFrame.union, links))
+    groups = materialize(connected)
+    release(members, involved, sets, connected, *links)
+    return groups
+
+
+def _spanning_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> list[DataFrame]:
+    """Tables of verified links that connect all similar nodes of each ``bucket``.
 
-    groups = sets.select("node", F.col("node").alias("group"))
-    groups = _joined(groups, _verified(_likeliest_pairs(members, sets), sets, threshold))
-    pivots_per_bucket = _PIVOT_GROWTH
-    unsettled, spent = members, [members]
+    On the way, a node's ``group`` is some node that it is already known to be connected to.
+    """
+    members = members.withColumns({"group": F.col("node"), "stray": F.lit(True)})
+    links, most_strays = [], float("inf")
     while True:
-        members, count = _still_open(unsettled, groups, sets, threshold)
-        release(*spent)
-        if not count:
-            release(members, sets)
-            return groups
-        # Strays are the better pivots: once they have left, a bucket's large group is alone.
-        order = ["group_size", F.desc("centrality"), "node"]
-        pivots = materialize(top_per_group(members, ["bucket"], order, pivots_per_bucket))
-        pairs = _pivot_pairs(members, pivots, threshold)
-        groups = _joined(groups, _verified(pairs, sets, threshold))
-        unsettled, spent = members.join(pivots, ["node", "bucket"], "anti"), [members, pivots]
-        pivots_per_bucket *= _PIVOT_GROWTH
-
-
-def _likeliest_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each ``node`` with the most central ``pivot`` in its buckets, while each is its own group."""
-    ranked = members.join(sets.select("node", "centrality"), "node")
-    best = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
+        pairs = _likeliest_pairs(members.where("stray"))
+        links.append(materialize(_verified(pairs, sets, threshold)))
+        linked = members.join(links[-1].toDF("node", "pivot"), "node", "left")
+        mixed = materialize(_mixed_buckets(linked.withColumn("group", F.coalesce("pivot", "group"))))
+        release(members)
+        members, measured = materialize_measured(
+            _mixed_buckets(_within_reach(mixed, sets, threshold)), strays=F.max("strays")
+        )
+        release(mixed)
+        most_strays, earlier = measured["strays"] or 0, most_strays
+        if most_strays <= MANY_STRAYS or most_strays > earlier * 0.9:
+            break
+    if most_strays:
+        links.append(materialize(_links_in_tiles(members, sets, threshold)))
+    release(members)
+    return links
+
+
+def _likeliest_pairs(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the most central ``pivot`` in any of its buckets."""
+    best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
     return (
         attach(members, best, "bucket")
         .groupBy("node")
         .agg(F.max("best")["node"].alias("pivot"))
         .where(F.col("node") != F.col("pivot"))
-        .withColumns({"src": F.col("node"), "dst": F.col("pivot")})
-    )
-
-
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pivot with those of its bucket that are in another group and might be similar to it."""
-    others = pivots.select("bucket", F.struct("node", "group", "size", "reach").alias("other"))
-    possible = _similar(F.least("reach", "other.reach"), "size", "other.size", threshold)
-    return (
-        members.join(others, "bucket")
-        .where((F.col("group") != F.col("other.group")) & possible)
-        .select("node", "other.node", "group", "other.group")
-        .toDF("node", "pivot", "src", "dst")
-        .distinct()
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The groups ``src`` and ``dst`` of those pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough, as ``src`` and ``dst``."""
     whole = sets.select("node", "size", "shingles")
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     return (
         pairs.join(whole, "node")
         .join(whole.toDF("pivot", "pivot_size", "pivot_shingles"), "pivot")
         .where(_similar(common, "size", "pivot_size", threshold))
-        .select("src", "dst")
+        .select(F.col("node").alias("src"), F.col("pivot").alias("dst"))
     )
 
 
-def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` after those that ``links`` connect have become one."""
-    connected = connected_components(groups.toDF("member", "node"), links)
-    joined = materialize(connected.select(F.col("member").alias("node"), "group"))
-    release(groups, connected)
-    return joined
-
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, with each bucket's ``strays`` and blocks."""
+    load = F.sum(F.col("size") + _SHINGLES_PER_ROW).alias("load")
+    largest = F.max(F.struct("rows", "group", "load"))
+    buckets = (
+        members.groupBy("bucket", "group")
+        .agg(F.count("*").alias("rows"), load)
+        .groupBy("bucket")
+        .agg(
+            largest["group"].alias("largest"),
+            (F.sum("rows") - largest["rows"]).alias("strays"),
+            F.ceil((F.sum("load") - largest["load"]) / BLOCK_SHINGLES).alias("stray_blocks"),
+            F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"),
+        )
+        .where("strays > 0")
+    )
+    plain = members.select("bucket", "node", "group", "size", "centrality")
+    return attach(plain, buckets, "bucket").withColumn("stray", F.col("group") != F.col("largest"))
 
-def _still_open(
-    members: DataFrame, groups: DataFrame, sets: DataFrame, threshold: Fraction
-) -> tuple[DataFrame, int]:
-    """The members that might yet be linked to another group in their bucket, and their number.
 
-    ``reach`` counts the shingles of a node that any other group has, which bounds every overlap.
-    """
-    grouped = members.select("node", "bucket").join(groups, "node")
-    mixed, count = materialize_counted(_in_two_groups(grouped, "bucket"))
-    if not count:
-        return mixed, 0
-    nodes = mixed.select("node", "group").distinct()
+def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that share enough shingles with other groups to be similar to any in the bucket."""
+    nodes = members.select("node", "group").distinct()
     shingles = sets.join(nodes, "node").select("node", "group", F.explode("shingles").alias("item"))
-    reaches = _in_two_groups(shingles, "item").groupBy("node").agg(F.count("*").alias("reach"))
-    hopeful = materialize(
-        reaches.join(sets.drop("shingles"), "node")
-        .where(_similar(F.col("reach"), "size", "reach", threshold))
-        .join(mixed, "node")
-    )
-    smallest = hopeful.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    fitting = attach(hopeful, smallest, "bucket").where(
-        _similar(F.col("reach"), "size", "smallest", threshold)
+    spans = shingles.groupBy("item").agg((F.min("group") != F.max("group")).alias("in_several"))
+    foreign = attach(shingles, spans.where("in_several"), "item", "semi")
+    reaches = foreign.groupBy("node").agg(F.count("*").alias("reach"))
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    return (
+        attach(members.join(reaches, "node"), smallest, "bucket")
+        .withColumn("partner_size", F.greatest("smallest", "reach"))
+        .where(_similar(F.col("reach"), "size", "partner_size", threshold))
     )
-    group_sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
-    remaining = materialize_counted(attach(_in_two_groups(fitting, "bucket"), group_sizes, "group"))
-    release(mixed, hopeful)
-    return remaining
 
 
-def _in_two_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one ``group``."""
-    spans = rows.groupBy(key).agg((F.min("group") != F.max("group")).alias("mixed"))
-    return attach(rows, spans.where("mixed").select(key), key, "semi")
+def _links_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Verify each block of a bucket's strays against each block of all its members."""
+    blocks, tile = F.col("blocks"), F.col("tile")
+    row_start = F.pmod(F.xxhash64("node"), "stray_blocks") * blocks
+    column = F.pmod(F.xxhash64("node"), blocks)
+    own_row = F.when(F.col("stray"), F.sequence(row_start, row_start + blocks - 1))
+    own_column = F.sequence(column, F.col("stray_blocks") * blocks - 1, blocks)
+    tiles = F.array_union(own_column, F.coalesce(own_row, F.array()))
+
+    def verify(rows: pa.Table) -> pa.Table:
+        return spanning_links(rows.filter(rows["left"]), rows.filter(rows["right"]), threshold)
+
+    return (
+        members.join(sets.select("node", "shingles"), "node")
+        .withColumn("tile", F.explode(tiles))
+        .select(
+            "bucket",
+            "tile",
+            "group",
+            "shingles",
+            (F.col("stray") & (tile - tile % blocks == row_start)).alias("left"),
+            (tile % blocks == column).alias("right"),
+        )
+        .groupBy("bucket", "tile")
+        .applyInArrow(verify, "src long, dst long")
+    )
 
 
 def _similar(common: Column, size: str, other_size: str, threshold: Fraction) -> Column:

@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from tagtide.llm import near_duplicates
 from tagtide.llm.jobs import near_duplicate_groups
 from tagtide.llm.minhash import CirculantMinHash, shingle_set
 from tagtide.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -85,7 +87,10 @@ def test_odd_documents_and_the_exact_threshold(spark):
     assert_clashing_columns_kept(rows)
 
 
-def test_chains_crowds_and_boilerplate_lose_no_link(spark):
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_SHINGLES": 10_000, "MANY_STRAYS": 0}])
+def test_chains_crowds_and_boilerplate_lose_no_link(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(near_duplicates, name, limit)
     generator, stream, base = random.Random(0), made_up_words(1, 500), made_up_words(2, 100)
     texts = [stream[at : at + 100] for at in range(0, 400, 7)]
     for number in range(150):
