@@ -33,7 +33,7 @@ _SHARE_ROWS = 4096
 
 @dataclass(frozen=True)
 class VectorFile:
-    """``exact`` has ``vec_id``, ``embedding``, ``entry`` and ``block``; ``cells`` a row per block."""
+    """The ``exact`` vectors, each an ``entry`` of a ``block``, and the ``cells`` of each block."""
 
     exact: DataFrame
     cells: DataFrame
@@ -76,35 +76,34 @@ class VectorFile:
         """
         if not 1 <= k <= self.max_k:
             raise ValueError(f"This file answers for k from 1 to {self.max_k}")
+        # Equal queries are searched once, for one result more than a query's own id could take.
+        rivals = k + 1
+        named = _usable(queries).toDF("query_id", "query")
         asked, count = materialize_counted(
-            _usable(queries)
-            .toDF("query_id", "query")
-            .withColumn("query_no", F.monotonically_increasing_id())
+            named.select("query").distinct().withColumn("query_no", F.monotonically_increasing_id())
         )
-        candidates = self._candidates(asked, max(math.ceil(count / block_rows), 1), k)
+        candidates = self._candidates(asked, max(math.ceil(count / block_rows), 1), rivals)
         id_type = self.exact.schema["vec_id"].dataType.simpleString()
         scored = (
             candidates.join(self.exact, "entry")
             .join(asked, "query_no")
-            .where(F.col("vec_id") != F.col("query_id"))
             .groupBy("query_no", "share")
             .applyInArrow(
-                lambda rows: _refine(rows, k), f"query_no long, vec_id {id_type}, score double"
+                lambda rows: _refine(rows, rivals), f"query_no long, vec_id {id_type}, score double"
             )
-            .join(asked.drop("query"), "query_no")
+            .join(named.join(asked, "query"), "query_no")
+            .where(F.col("vec_id") != F.col("query_id"))
             .groupBy("query_id", "vec_id")
             .agg(F.max("score").alias("score"))
         )
         best = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
-    def _candidates(self, asked: DataFrame, batches: int, k: int) -> DataFrame:
+    def _candidates(self, asked: DataFrame, batches: int, rivals: int) -> DataFrame:
         """``query_no``, ``entry`` and ``ceiling`` of what the cells alone cannot rule out.
 
         A query with very many candidates has them dealt into several ``share``s.
         """
-        # One more than ``k`` must be sure to do better, since one of them may be the query itself.
-        rivals = k + 1
         packed = asked.groupBy(_dealt("query_no", batches).alias("batch")).agg(
             F.collect_list(F.struct("query_no", "query")).alias("queries")
         )
@@ -117,7 +116,7 @@ class VectorFile:
             )
         )
         sure = top_per_group(bounded, ["query_no"], [F.desc("floor")], rivals)
-        bars = sure.where(F.col("position") == rivals).select("query_no", F.col("floor").alias("bar"))
+        bars = sure.where(F.col("position") == rivals).selectExpr("query_no", "floor AS bar")
         hopeful = materialize(
             attach(bounded, bars, "query_no", "left")
             .where(F.col("bar").isNull() | (F.col("ceiling") >= F.col("bar")))
