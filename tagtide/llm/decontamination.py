@@ -57,7 +57,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     swapped. ``exact`` tells the two kinds apart.
     """
     terms = _RankedTerms.of(index, phrases)
-    rarest = index.join(terms.ranked(F.col("rank") == 1), "term")
+    is_rarest = F.col("rank") == 1
+    rarest = terms.lists(index, is_rarest).join(terms.ranked(is_rarest), "term")
     matches = rarest.select(
         "phrase",
         "length",
@@ -153,13 +154,16 @@ class _RankedTerms:
         rows = self.table.where(condition)
         return broadcast_if_small(rows.select(*columns).distinct() if columns else rows, self.bytes)
 
+    def lists(self, index: DataFrame, condition: Column) -> DataFrame:
+        """The postings of the terms that meet ``condition``, once even for a repeated document."""
+        return index.join(self.ranked(condition, "term"), "term", "semi").distinct()
+
 
 def _intersect(
     matches: DataFrame, index: DataFrame, terms: _RankedTerms, first: int, last: int, slop: int
 ) -> DataFrame:
     """Keep the matches whose terms of rank ``first`` to ``last`` have a posting in their place."""
     due = F.col("rank").between(first, last)
-    lists = index.join(terms.ranked(due, "term"), "term", "semi")
     probes = (
         matches.join(terms.ranked(due, "phrase", "offset", "term"), "phrase")
         .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
@@ -168,7 +172,7 @@ def _intersect(
     needed = F.least("length", F.lit(last)) - first + 1
     in_place = F.size(F.collect_set(F.when(F.col("shift") == 0, F.col("offset"))))
     confirmed = (
-        probes.join(lists, ["position", "doc", "term"])
+        probes.join(terms.lists(index, due), ["term", "doc", "position"])
         .groupBy("phrase", "length", "doc", "start")
         .agg(
             F.array_union(F.first("positions"), F.collect_set("position")).alias("positions"),
@@ -177,7 +181,7 @@ def _intersect(
         )
         .where(F.col("present") == needed)
     )
-    return confirmed.drop("present").unionByName(matches.where(F.col("length") < first).distinct())
+    return confirmed.drop("present").unionByName(matches.where(F.col("length") < first))
 
 
 def _words(name: str) -> Column:
