@@ -1,11 +1,11 @@
 """Pairs of actors who do the same thing at nearly the same time, for two or more things."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import period_number, within
 from tagtide.operators.balance import attach
-from tagtide.runtime.scratch import materialize
+from tagtide.runtime.scratch import materialize, release
 
 
 def repeatedly_in_step(events: DataFrame, seconds: int) -> DataFrame:
@@ -15,47 +15,82 @@ def repeatedly_in_step(events: DataFrame, seconds: int) -> DataFrame:
     same action at most ``seconds`` apart. Returns ``actor_a`` < ``actor_b``, their number of
     matched ``actions``, and ``first_at`` and ``last_at`` over their matching events.
 
-    A crowd that does one thing at once is never paired up. A pair needs two actions, so each actor
-    finds all their partners without looking at their own most crowded action. That one is then
-    checked only against the partners found.
+    A pair needs two actions, so each actor looks for partners in whichever of two ways costs less.
+    One with few events meets only those who were in the same two crowds. One with many meets
+    everyone in each of their crowds but for their most crowded action. The candidates of both
+    kinds are then checked against the exact times.
     """
     events = _in_company(events.distinct().withColumn("slot", period_number("time", seconds)))
-    events = materialize(attach(events, _busiest_actions(events), "actor"))
-    presence = _presence(events)
+    planned = materialize(attach(events, _search_plans(events), "actor"))
+    release(events)
+    presence = _presence(planned)
 
-    quiet = events.where("action != busiest")
-    found = materialize(_matches(quiet.join(presence, ["action", "slot"]), seconds))
-    asked = (
-        found.select("actor", "partner", F.col("busiest").alias("action"))
-        .distinct()
-        .join(events.selectExpr("actor AS partner", "action").distinct(), ["partner", "action"])
-        .join(events, ["actor", "action"])
+    in_single_crowds = (
+        planned.where("NOT by_twos AND action != busiest")
+        .join(presence, ["action", "slot"])
+        .where(_is_match(seconds))
+        .select("actor", "partner", F.explode(F.array("action", "busiest")).alias("action"))
     )
-    checked = _matches(asked.join(presence, ["partner", "action", "slot"]), seconds)
+    both_ways = F.stack(F.lit(2), "actor", "partner", "partner", "actor").alias("actor", "partner")
+    candidates = in_single_crowds.union(_in_two_crowds(planned.where("by_twos")))
     return (
-        found.union(checked)
+        candidates.select(both_ways, "action")
+        .distinct()
+        .join(planned.selectExpr("actor AS partner", "action").distinct(), ["partner", "action"])
+        .join(planned, ["actor", "action"])
+        .join(presence, ["partner", "action", "slot"])
+        .where(_is_match(seconds))
         .groupBy(
             F.least("actor", "partner").alias("actor_a"),
             F.greatest("actor", "partner").alias("actor_b"),
         )
         .agg(
             F.count_distinct("action").alias("actions"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
+            F.min("time").alias("first_at"),
+            F.max("time").alias("last_at"),
         )
         .where("actions > 1")
     )
 
 
-def _busiest_actions(events: DataFrame) -> DataFrame:
-    """For each actor with several actions, the one in which they meet the most others."""
+def _search_plans(events: DataFrame) -> DataFrame:
+    """For each actor with several actions: the ``busiest``, and whether to search ``by_twos``."""
+    met, times = F.col("met"), F.col("times")
+    twos_cost = 2 * (F.sum(times) ** 2 - F.sum(times**2))
     return (
         events.groupBy("actor", "action")
-        .agg(F.sum("crowd").alias("met"))
+        .agg(F.sum("crowd").alias("met"), F.count("*").alias("times"))
         .groupBy("actor")
-        .agg(F.max(F.struct("met", "action")).alias("most"), F.count("*").alias("actions"))
+        .agg(
+            F.max(F.struct(met, "action"))["action"].alias("busiest"),
+            (twos_cost < F.sum(met) - F.max(met)).alias("by_twos"),
+            F.count("*").alias("actions"),
+        )
         .where("actions > 1")
-        .select("actor", F.col("most.action").alias("busiest"))
+        .drop("actions")
+    )
+
+
+def _in_two_crowds(events: DataFrame) -> DataFrame:
+    """``actor``, ``partner`` and both values of ``action``, for those who share two crowds.
+
+    A crowd spans two slots, and an event is in two crowds, so events that match have one in common.
+    """
+    slot = F.col("slot")
+    visits = (
+        events.select("actor", "action", F.explode(F.array(slot, slot + 1)).alias("slot"))
+        .distinct()
+        .select("actor", F.struct("action", "slot"))
+    )
+    twos = (
+        visits.toDF("actor", "one")
+        .join(visits.toDF("actor", "other"), "actor")
+        .where("one.action < other.action")
+    )
+    return (
+        twos.join(twos.withColumnRenamed("actor", "partner"), ["one", "other"])
+        .where("actor < partner")
+        .select("actor", "partner", F.explode(F.array("one.action", "other.action")))
     )
 
 
@@ -78,14 +113,12 @@ def _in_company(events: DataFrame) -> DataFrame:
         .agg(F.count_distinct("partner").alias("crowd"))
         .where("crowd > 1")
     )
-    return materialize(attach(events, crowds, ["action", "slot"]))
+    accompanied = materialize(attach(events, crowds, ["action", "slot"]))
+    release(events)
+    return accompanied
 
 
-def _matches(encounters: DataFrame, seconds: int) -> DataFrame:
-    """From events beside a partner's span, an actor's first and last match with that partner."""
+def _is_match(seconds: int) -> Column:
+    """Whether an actor's event is close enough to the span of another's events beside it."""
     close = within("time", "since", seconds) & within("until", "time", seconds)
-    return (
-        encounters.where((F.col("actor") != F.col("partner")) & close)
-        .groupBy("actor", "busiest", "partner", "action")
-        .agg(F.min("time").alias("first_at"), F.max("time").alias("last_at"))
-    )
+    return (F.col("actor") != F.col("partner")) & close

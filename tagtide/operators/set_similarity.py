@@ -73,7 +73,7 @@ def _similar_distinct_sets(
     shared = F.col("shared")
     either = F.col("sizes") - shared
     return (
-        _candidates(described, threshold)
+        _candidates(described, threshold, crowded)
         .join(members.toDF("owner_a", "item"), "owner_a")
         .join(members.toDF("owner_b", "item"), ["owner_b", "item"])
         .groupBy("owner_a", "owner_b", "sizes")
@@ -158,8 +158,20 @@ def _affordable_skips(depth: int) -> int:
     return skips
 
 
-def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a bucket and are not already known to differ in too many items."""
+def _candidates(entries: DataFrame, threshold: Fraction, crowded: int) -> DataFrame:
+    """The pairs that share a bucket and are not already known to differ in too many items.
+
+    A bucket that is still ``crowded`` is cut into blocks, and each two blocks meet by themselves.
+    """
+    loads = entries.groupBy("bucket").agg(
+        F.count("*").alias("load"), F.max("as_smaller").alias("viable")
+    )
+    blocks = F.ceil(F.col("load") / crowded)
+    tiled = attach(entries, loads.where("viable AND load > 1"), "bucket").select(
+        *entries.columns,
+        F.pmod(F.xxhash64("owner"), blocks).alias("own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    )
     sizes = F.col("a.size") + F.col("b.size")
     differing_bits = sum(
         F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _BITMAP_WORDS
@@ -168,9 +180,9 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     uneven_rest = F.abs((F.col("a.size") - skipped_a) - (F.col("b.size") - skipped_b))
     differing = F.greatest(differing_bits, skipped_a + skipped_b + uneven_rest)
     return (
-        entries.where("as_smaller")
+        tiled.where("as_smaller")
         .alias("a")
-        .join(entries.alias("b"), "bucket")
+        .join(tiled.toDF(*entries.columns, "other", "own").alias("b"), ["bucket", "own", "other"])
         .where(F.struct("a.size", "a.owner") < F.struct("b.size", "b.owner"))
         .where(differing <= _may_differ(sizes, threshold))
         .select("a.owner", "b.owner", sizes)

@@ -1,6 +1,7 @@
 """The paths and plans that only large or skewed data takes, forced on small data."""
 
 import random
+from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tagtide.jobs import equivalent_sql
 from tagtide.operators import watchlist
 from tagtide.operators.balance import attach
+from tagtide.operators.coordination import repeatedly_in_step
 from tagtide.operators.ranking import with_running_totals
 from tagtide.operators.set_similarity import similar_sets
 from tagtide.plans import authors, lookups, publishing, trends
@@ -125,6 +127,34 @@ def test_a_ring_is_found_inside_a_crowd(spark, tmp_path):
     assert_same_rows(authors.coordinated_authors(spark, data_dir), expected)
 
 
+def test_accounts_in_two_crowds_each_are_not_paired_up(spark):
+    """Each is in a row and a column of a grid. Pairing either up would give 64 million rows."""
+    events = spark.range(400 * 400 + 1).selectExpr(
+        "id AS actor",
+        "explode(array(id % 400, 400 + id div 400 % 400)) AS action",
+        "timestamp_seconds(id % 50) AS time",
+    )
+    found = repeatedly_in_step(events, 60).select("actor_a", "actor_b", "actions")
+    assert found.collect() == [(0, 160_000, 2)]
+
+
+def test_both_ways_of_seeking_partners_equal_comparing_all_events(spark):
+    rng = random.Random(6)
+    events = [
+        (actor, rng.randrange(6), rng.randrange(0, 400, 10))
+        for actor in range(150)
+        for _ in range(rng.choice([2, 2, 3, 60]))
+    ]
+    matched = defaultdict(set)
+    for (a, action, time), (b, other_action, other_time) in combinations(events, 2):
+        if a != b and action == other_action and abs(time - other_time) <= 60:
+            matched[a, b].add(action)
+    rows = spark.createDataFrame(events, "actor int, action int, time int")
+    found = repeatedly_in_step(rows.withColumn("time", F.timestamp_seconds("time")), 60).collect()
+    expected = [(*pair, len(actions)) for pair, actions in matched.items() if len(actions) > 1]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go(spark):
     with scratch.staged(spark.range(1)) as rows:
         path = rows.inputFiles()[0]
