@@ -6,6 +6,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,16 @@ def ready_made_jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming, models):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if _is_job(member) and member.__module__ == entry.name:
-                    found[name] = member
+            found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The ready-made jobs that ``module`` itself defines, by name."""
+    members = vars(module).items()
+    return {n: job for n, job in members if _is_job(job) and job.__module__ == module.__name__}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables that gives the job's rows; None if SQL cannot state them.
 
