@@ -95,7 +95,7 @@ def merge(transforms: Sequence[bytes], depth: int) -> Merged:
 
 
 def _last_to_first(shards: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For the rows of all shards in turn: the row of the suffix one longer, and the first symbol."""
+    """For each row of each shard: the row of the suffix one longer, and the first symbol."""
     longer, first_symbols, base = [], [], 0
     for shard in shards:
         by_symbol = np.argsort(shard, kind="stable")

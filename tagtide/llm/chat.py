@@ -123,9 +123,9 @@ def _merged(turns: Column) -> Column:
 
         last, text = F.try_element_at(messages, F.lit(-1)), F.array(turn["text"])
         before_last = F.slice(messages, 1, F.size(messages) - 1)
-        return F.when(
-            last["role"] == turn["role"], F.concat(before_last, message(F.concat(last["texts"], text)))
-        ).otherwise(F.concat(messages, message(text)))
+        continued = F.concat(before_last, message(F.concat(last["texts"], text)))
+        begun = F.concat(messages, message(text))
+        return F.when(last["role"] == turn["role"], continued).otherwise(begun)
 
     none = F.array().cast("array<struct<role: string, texts: array<string>>>")
     return F.aggregate(turns, none, add)

@@ -10,8 +10,8 @@ from collections.abc import Iterable
 from tagtide.llm.html_tree import BLOCKS, Element
 
 # Elements that browsers do not show, or whose content is only a fallback.
-_NEVER_SHOWN = """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script
-    style template title video""".split()
+_NEVER_SHOWN = """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp
+    script style template title video""".split()
 
 _DEFAULTS = {
     **{tag: {"display": "block"} for tag in (*BLOCKS, "body", "caption", "legend", "option")},

@@ -66,7 +66,7 @@ class Element:
 
 def parse(html: str) -> tuple[Element, list[str]]:
     """The root of the page's tree, and the text of its style sheets for the screen."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, sheets, done = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(html, done):
         builder.text(unescape(html[done : markup.start()]))

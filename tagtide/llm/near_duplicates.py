@@ -48,7 +48,7 @@ def group_near_duplicates(
 
     Two documents are linked if the Jaccard similarity of their whole shingle sets is at least
     ``threshold``. Banding overlooks a link with at most ``miss_chance`` and never invents one.
-    ``component_id`` is the least id that links lead to, and ``kept`` marks the document that has it.
+    ``component_id`` is the least id that links lead to, and ``kept`` marks its document.
 
     A null or blank text has no shingles and is linked with nothing. A null id is the least only
     where a group has no other. Rows equal in id and text are one document and get the same result;
@@ -93,8 +93,10 @@ def group_near_duplicates(
     return with_facts(docs, document_key(), verdicts)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each group, with the columns of ``docs``, even where the row to keep is repeated."""
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """One row of each group, with the columns of ``docs``, even where that row is repeated."""
 
     def one_of_each(rows: DataFrame) -> DataFrame:
         kept = group_near_duplicates(rows, shingle_words, threshold).where("kept")
@@ -138,7 +140,8 @@ def _spanning_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
         pairs = _likeliest_pairs(members.where("stray"))
         links.append(materialize(_verified(pairs, sets, threshold)))
         linked = members.join(links[-1].toDF("node", "pivot"), "node", "left")
-        mixed = materialize(_mixed_buckets(linked.withColumn("group", F.coalesce("pivot", "group"))))
+        regrouped = linked.withColumn("group", F.coalesce("pivot", "group"))
+        mixed = materialize(_mixed_buckets(regrouped))
         release(members)
         members, measured = materialize_measured(
             _mixed_buckets(_within_reach(mixed, sets, threshold)), strays=F.max("strays")
@@ -197,7 +200,10 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that share enough shingles with other groups to be similar to any in the bucket."""
+    """The members that could be similar to one of another group in their bucket.
+
+    ``reach`` counts the shingles of a node that any other group has, which bounds every overlap.
+    """
     nodes = members.select("node", "group").distinct()
     shingles = sets.join(nodes, "node").select("node", "group", F.explode("shingles").alias("item"))
     spans = shingles.groupBy("item").agg((F.min("group") != F.max("group")).alias("in_several"))

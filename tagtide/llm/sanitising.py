@@ -112,7 +112,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         lambda text, terms: _rewrite(text, set(terms or ()), policy),
         "pii_spans array<struct<kind: string, start: int, end: int>>, sanitised_text string",
     )
-    flagged = with_facts(docs, F.xxhash64("text"), broadcast_if_small(to_replace, measured["bytes"]))
+    by_text = broadcast_if_small(to_replace, measured["bytes"])
+    flagged = with_facts(docs, F.xxhash64("text"), by_text)
     return with_fields(flagged, rewrite("text", "pii_spans"))
 
 

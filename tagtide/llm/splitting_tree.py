@@ -15,7 +15,7 @@ _SWAP_ROUNDS = 48
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Split rows of ``source_no`` and ``quota`` into ``shard``, ``source_no``, ``first``, ``quota``.
+    """Split the ``quota`` of each ``source_no`` into one for each ``shard``.
 
     The quotas of a source add up to its own exactly, and the totals of the shards differ by one at
     most. ``first`` is the sum of the source's quotas in earlier shards, so the ranges are disjoint.
@@ -31,7 +31,8 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     )
     middle = F.shiftright(F.col("low") + F.col("high"), 1)
     room = _blocks_before(middle, shards) - _blocks_before(F.col("low"), shards)
-    drawn = multivariate_hypergeometric(F.col("quota"), room, F.xxhash64("low", "high", F.lit(seed)))
+    node_key = F.xxhash64("low", "high", F.lit(seed))
+    drawn = multivariate_hypergeometric(F.col("quota"), room, node_key)
     lower = F.struct("low", middle.alias("high"), "first", F.col("drawn").alias("quota"))
     upper = F.struct(
         middle.alias("low"),
@@ -99,7 +100,7 @@ def hypergeometric(good: Column, pool: Column, draws: Column, key: Column) -> Co
 
 
 def permuted(number: Column, size: Column, key: Column) -> Column:
-    """A pseudo-random permutation of ``range(size)``: swap-or-not (Hoang, Morris, Rogaway, 2012)."""
+    """A pseudo-random permutation of ``range(size)``: swap-or-not (Hoang et al., 2012)."""
 
     def one_round(value: Column, round_no: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, round_no), size) - value, size)

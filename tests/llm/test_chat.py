@@ -53,7 +53,8 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, max_turns):
         for _ in range(300)
     ]
     turns += [(0, 0, "assistant", "again")] * 100 + [(40, 0, "assistant", "long " * 100_000)]
-    report = audit_chat_format(with_clashing_columns(table(spark, turns, TURN)), max_turns).collect()
+    given = with_clashing_columns(table(spark, turns, TURN))
+    report = audit_chat_format(given, max_turns).collect()
     assert sorted((row[:5] for row in report), key=str) == sorted(digests(turns), key=str)
 
 

@@ -16,7 +16,7 @@ VISIBLE_TAGS = "a b blockquote br caption dd div h1 li ol p pre table tbody td t
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<h1>Title</h1><p>one\n  two<p>three<div>four</div>five", "Title\n\none two\n\nthree\n\nfour\nfive"),
+        ("<h1>Title</h1><p>a\n  b<p>c<div>d</div>e", "Title\n\na b\n\nc\n\nd\ne"),
         ("un<b>bro</b>ken <i> and </i> spaced", "unbroken and spaced"),
         ("<p><b>bold<br><p>next", "bold\n\nnext"),
         ("a<br><br>b</br>c</p>d", "a\n\nb\nc\n\nd"),

@@ -50,7 +50,8 @@ def assert_near_targets(report, weights, scale, epochs):
 
 def test_draws_follow_the_multivariate_hypergeometric_distribution(spark):
     counts, draws, trials = [5, 0, 3, 2], 4, 20_000
-    drawn = multivariate_hypergeometric(F.lit(counts).cast("array<long>"), F.lit(draws), F.col("id"))
+    urn = F.lit(counts).cast("array<long>")
+    drawn = multivariate_hypergeometric(urn, F.lit(draws), F.col("id"))
     outcomes = spark.range(trials).groupBy(drawn).count().collect()
     assert len(outcomes) == 11
     for outcome, seen in outcomes:
@@ -108,7 +109,8 @@ def test_odd_documents_and_weights(spark):
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     docs = table(spark, [(name,) for name in ("b", None, "B", "é", "b", "a")], "source string")
-    assert dict(cycled_weights(docs, (3, 1, 2)).collect()) == {"B": 3, "a": 1, "b": 2, "é": 3, None: 1}
+    weights = dict(cycled_weights(docs, (3, 1, 2)).collect())
+    assert weights == {"B": 3, "a": 1, "b": 2, "é": 3, None: 1}
 
 
 def test_report_on_the_sample(spark, sample_dir):

@@ -100,7 +100,8 @@ def test_chains_crowds_and_boilerplate_lose_no_link(spark, monkeypatch, limits):
         texts += [edited, made_up_words(3, 85) + made_up_words(1000 + number, 15)]
     generator.shuffle(texts)
     docs = list(enumerate(map(" ".join, texts)))
-    assert verdicts(group_near_duplicates(table(spark, docs)).collect()) == by_all_pairs(docs, 5, 80)
+    rows = group_near_duplicates(table(spark, docs)).collect()
+    assert verdicts(rows) == by_all_pairs(docs, 5, 80)
 
 
 def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark):

@@ -51,7 +51,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, sample_dir):
 
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     for name in ("documents", "pages", "embeddings", "benchmark", "conversations"):
-        jobs.read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        no_rows = jobs.read_table(spark, sample_dir, name).limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
     everything = [
         corpus_pipeline.run,
         jobs.personal_data,

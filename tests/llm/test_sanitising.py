@@ -71,7 +71,8 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert result[about[0]].pii_spans == [("term", 3, 11), ("term", 15, 22), ("email", 35, 48)]
     assert result[copies[0]].sanitised_text == "Zephrine at [IP]"
     assert result["😀 +1 (555) 010-0199"].pii_spans == [("phone", 2, 19)]
-    assert all(result[t].sanitised_text == t and not result[t].pii_spans for t in [*others, None, ""])
+    for clean in (*others, None, ""):
+        assert (result[clean].sanitised_text, result[clean].pii_spans) == (clean, [])
     assert_clashing_columns_kept(rows)
 
 

@@ -37,7 +37,8 @@ def test_places_look_random_and_follow_the_seed():
 
 
 def test_odd_rows_each_get_a_computable_slot_however_they_are_partitioned(spark):
-    docs = [(n, "x" * n) for n in range(60)] + [(7, "same")] * 40 + [(None, None), (99, "y" * 10**6)]
+    docs = [(n, "x" * n) for n in range(60)] + [(7, "same")] * 40
+    docs += [(None, None), (99, "y" * 10**6)]
     given = with_clashing_columns(table(spark, docs), "shard")
     rows = assign_shards(given, ["doc_id", "text"], 7).collect()
     assert len(rows) == len(docs)
