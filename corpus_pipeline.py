@@ -18,8 +18,8 @@ from tagtide.runtime.scratch import materialize, release
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that no language of the corpus explains clearly better than another."""
-    dictionaries = fit_dictionaries(docs)
-    return keep_rows(docs, lambda rows: identify_languages(rows, dictionaries).where("not rejected"))
+    models = fit_dictionaries(docs)
+    return keep_rows(docs, lambda rows: identify_languages(rows, models).where("not rejected"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row of a benchmark item."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
-    return keep_rows(docs, lambda rows: mark_contamination(rows, benchmark).where("not contaminated"))
+    items = read_table(spark, sf_dir, "benchmark")
+    return keep_rows(docs, lambda rows: mark_contamination(rows, items).where("not contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
