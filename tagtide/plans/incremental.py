@@ -174,7 +174,8 @@ class RunningCounts:
         entries = posts.groupBy("id", tags.mentions().alias("mentions")).count()
         with staged(entries.withColumnRenamed("count", "times")) as reduced:
             yield _ledger_mentions(reduced).groupBy("hashtag").agg(F.sum("times").alias("count"))
-            self.ledger.replace(_of_run(having(reduced, "id").where("size(mentions) > 0"), run_time))
+            replaceable = having(reduced, "id").where("size(mentions) > 0")
+            self.ledger.replace(_of_run(replaceable, run_time))
         self.counts.write_note(_MATCHES_LEDGER)
 
 

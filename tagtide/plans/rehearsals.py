@@ -76,7 +76,8 @@ def index_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
                 "count",
                 "reply",
                 "stored_count",
-                *(F.lit(status[name]).cast("long").alias(name) for name in ("accepted", "shortfall")),
+                F.lit(status.accepted).cast("long").alias("accepted"),
+                F.lit(status.shortfall).cast("long").alias("shortfall"),
                 F.lit(status.status).alias("status"),
             )
         )

@@ -25,7 +25,7 @@ _TASK_BYTES = 128 * 1024**2
 _BATCH_BYTES = 4 * 1024**2
 _COMPRESSED = r"\.(gz|bz2|zst)\z"
 _BLANK_LINES = (b"\n", b"\r\n", b"\r", b"")
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _OPEN_LINE = re.compile(OPEN_LINE.encode())
 
 
@@ -104,7 +104,8 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held_bytes = [], 0
     for block in (block for batch in batches for block in batch.to_pylist()):
         with _opened(store, block) as stream:
-            for number, (record, unclosed) in enumerate(_records(stream, block), block["record_no"]):
+            records = _records(stream, block)
+            for number, (record, unclosed) in enumerate(records, block["record_no"]):
                 rows.append((block["file"], number, record.rstrip(b"\r\n"), unclosed))
                 held_bytes += len(record) + len(block["file"])
                 if held_bytes > _BATCH_BYTES:
@@ -115,7 +116,7 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _records(stream: BinaryIO, block: dict) -> Iterator[tuple[bytes, bool]]:
-    """The records that start in ``block``, each with whether its quotes are still open at its end."""
+    """The records that start in ``block``, each with whether it ends inside quotes."""
     quoted, lines = block["quoted"], []
     for line in _own_lines(stream, block):
         if lines or not quoted and line not in _BLANK_LINES:

@@ -50,7 +50,7 @@ class Landing:
             if files.exists(spark, f"{inputs}/{MANIFEST}"):
                 return cls._announced(spark, files.absolute(spark, inputs))
             inputs = [inputs]
-        named = inputs.select("input") if isinstance(inputs, DataFrame) else _table_of(spark, inputs)
+        named = inputs if isinstance(inputs, DataFrame) else _table_of(spark, inputs)
         fixed_part = F.regexp_replace("input", r"(?s)/[^/]*[*?\[].*", "")
         hidden = F.substr("file", F.length(fixed_part) + 1).rlike(f"/[{hiding}]")
         matches = materialize(
@@ -66,7 +66,8 @@ class Landing:
             F.max("status").alias("status"),
         )
         unmet = (
-            named.unionByName(matches.select("input", "status"), allowMissingColumns=True)
+            named.select("input")
+            .unionByName(matches.select("input", "status"), allowMissingColumns=True)
             .groupBy("input")
             .agg(F.coalesce(F.max("status"), F.lit("missing")).alias("status"))
             .where("status != 'ok'")

@@ -58,7 +58,9 @@ def _first_level(store: TaskFiles, path: str, *_: None) -> Iterator[_Place]:
         yield from _matching_children(store, *glob.groups())
 
 
-def _all_levels(store: TaskFiles, path: str, size: int | None, glob: str | None) -> Iterator[_Place]:
+def _all_levels(
+    store: TaskFiles, path: str, size: int | None, glob: str | None
+) -> Iterator[_Place]:
     if size is not None:
         yield path, size, None
     else:

@@ -32,7 +32,9 @@ class OncePerDeliveryJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = self.table("seen", "delivery_id bigint, fetch_day bigint", part=F.col("fetch_day"))
+        self.seen = self.table(
+            "seen", key="delivery_id bigint, fetch_day bigint", part=F.col("fetch_day")
+        )
 
     @abstractmethod
     def store_new(self, deliveries: DataFrame, batch_id: int) -> None:

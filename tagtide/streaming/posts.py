@@ -22,7 +22,9 @@ class TopicEngagement(StreamJob):
     the ``buckets`` that its own ids fall into. Their number must stay the same across restarts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tracked_tags: DataFrame, buckets: int = 32):
+    def __init__(
+        self, spark: SparkSession, folder: str, tracked_tags: DataFrame, buckets: int = 32
+    ):
         super().__init__(spark, folder)
         self.tracked_tags = tracked_tags
         self.posts = self.table(

@@ -152,7 +152,8 @@ class TagWaves(OncePerDeliveryJob):
         waves = self.daily_waves.read().select("hashtag", F.inline("waves"))
         starts, ends = (F.pmod(F.unix_seconds(name), DAY) for name in ("first", "last"))
         near_midnight = (starts <= self.silence) | (ends >= DAY - self.silence)
-        whole = waves.where(~near_midnight).union(self._joined(waves.where(near_midnight), "hashtag"))
+        overnight = self._joined(waves.where(near_midnight), "hashtag")
+        whole = waves.where(~near_midnight).union(overnight)
         return whole.toDF("hashtag", "wave_start", "wave_end", "deliveries")
 
     def _joined(self, spans: DataFrame, *key: str) -> DataFrame:

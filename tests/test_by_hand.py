@@ -69,7 +69,9 @@ CASES = {
     "dashboard_bar": case([("t50", 2, 1), *((NAMES[n], 1, n + 2) for n in range(19))], MANY),
     "dashboard_pie": case([("t50", 2, 2 / 51), *((name, 1, 1 / 51) for name in NAMES[:49])], MANY),
     "dashboard_table": case([("bb", 1, 15, 93.8), ("aa", 2, 1, 6.3)], [post("#aa" + "#bb" * 15)]),
-    "dashboard_cloud": case([("bb", 3, 1), ("aa", 2, 2 / 3), ("cc", 2, 2 / 3), ("dd", 1, 1 / 3)], FEW),
+    "dashboard_cloud": case(
+        [("bb", 3, 1), ("aa", 2, 2 / 3), ("cc", 2, 2 / 3), ("dd", 1, 1 / 3)], FEW
+    ),
     "total_mentions": case([(4, 4, 8, 4)], FEW),
     "tag_shares": case(
         [
@@ -107,7 +109,7 @@ CASES = {
         [("P", "aa", 2), ("P", "bb", 3), ("Q", "bb", 3), ("R", "zz", 0)], FEW, tracked_tags=WATCHED
     ),
     "tag_mentions_table": case(
-        [("1", None, None, *row) for row in [("list", 1, "bb"), ("text", 1, "aa"), ("text", 2, "aa")]],
+        [("1", None, None, "list", 1, "bb")] + [("1", None, None, "text", n, "aa") for n in (1, 2)],
         [post("#x #Aa #aa", id="1", hashtags="['y', 'Bb']"), post("untagged")],
     ),
     "header_mismatches": case(
@@ -118,7 +120,7 @@ CASES = {
             (3, 17, None, "", "extra"),
         ],
         export_files=[
-            sent(0, "03-01", '﻿"id"' + HEADER[2:].replace("\n", "\r\n")),
+            sent(0, "03-01", '\ufeff"id"' + HEADER[2:].replace("\n", "\r\n")),
             sent(1, "03-01", HEADER.replace("id,user_name", "user_name,Id")),
             sent(2, "03-01", HEADER.replace(",is_retweet", "")),
             sent(3, "03-01", HEADER.replace("\n", ",")),
@@ -182,7 +184,7 @@ CASES = {
     ),
     "tag_lifecycle": case(
         [("aa", at("02-26"), at("03-02"), 4, day("02-28"), 2, 3)],
-        [post("#aa", when) for when in ("02-26", "02-28", "02-28", "03-01", "03-02", "03-02", None)],
+        [post("#aa", d) for d in ("02-26", "02-28", "02-28", "03-01", "03-02", "03-02", None)],
     ),
     "run_rank_changes": case(
         [
@@ -263,7 +265,11 @@ CASES = {
         + [post("#cc", by="Ann"), post("#aa #cc #dd")],
     ),
     "tag_author_retention": case(
-        [("aa", day("03-01"), 0, 2, 1), ("aa", day("03-01"), 2, 1, 0.5), ("aa", day("03-08"), 0, 1, 1)],
+        [
+            ("aa", day("03-01"), 0, 2, 1),
+            ("aa", day("03-01"), 2, 1, 0.5),
+            ("aa", day("03-08"), 0, 1, 1),
+        ],
         [
             post("#aa", "03-01", "ann"),
             post("#aa", "03-07 23:59:59", "bob"),
@@ -277,7 +283,12 @@ CASES = {
         [("aa", 3, 6, 2)], [post("#aa", id="1", hashtags="['aa']"), post("#aa")] * 2
     ),
     "tag_source_agreement": case(
-        [("aa", 1, 1, 0, 1, 1), ("bb", 1, 2, 1, 0, 0), ("cc", 1, 1, 0, 1, 1), ("dd", 1, 0, 0, 1, 0)],
+        [
+            ("aa", 1, 1, 0, 1, 1),
+            ("bb", 1, 2, 1, 0, 0),
+            ("cc", 1, 1, 0, 1, 1),
+            ("dd", 1, 0, 0, 1, 0),
+        ],
         FEW,
     ),
     "tag_spelling_variants": case(

@@ -37,6 +37,7 @@ def test_no_erased_row_is_left_in_any_file(spark, tmp_path, monkeypatch, stop_at
     files = erase()
     rows = [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
     assert sorted(row["text"] for row in rows if "text" in row) == [p["text"] for p in POSTS[3:]]
-    assert {row["hashtag"]: row["count"] for row in rows if "count" in row} == {"both": 1, "other": 1}
-    assert dict(job.index.read().select("doc_id", "count").collect()) == {"both": 1, "other": 1}
+    counted = {row["hashtag"]: row["count"] for row in rows if "count" in row}
+    published = dict(job.index.read().select("doc_id", "count").collect())
+    assert counted == published == {"both": 1, "other": 1}
     assert tweets.read().count() == 2 and erase() == files

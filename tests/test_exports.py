@@ -49,7 +49,8 @@ def test_delivery_drops_and_creates_the_index_before_it_sends_by_id(spark, tmp_p
             log.write_text("drop")
 
         def create(self, mapping):
-            log.write_text(f"{log.read_text()} {mapping['mappings']['properties']['hashtag']['type']}")
+            fields = mapping["mappings"]["properties"]
+            log.write_text(f"{log.read_text()} {fields['hashtag']['type']}")
 
         def send(self, pairs):
             assert log.read_text() == "drop keyword" and len(pairs) <= 4

@@ -142,7 +142,8 @@ def test_applying_a_feed_after_a_refresh_equals_a_recount(workspace, posts, feed
     Refresh(database, workspace.export_folder).from_posts(tweets.read(), NOW)
     running.apply(feed, NOW)
     incremental.merge_fetched_posts(database, feed)
-    assert_same_rows(running.counts.read().select("hashtag", "count"), count_mentions(tweets.read()))
+    recounted = count_mentions(tweets.read())
+    assert_same_rows(running.counts.read().select("hashtag", "count"), recounted)
 
 
 def test_counts_of_unknown_posts_are_refused(spark, workspace, posts, feed):

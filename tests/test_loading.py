@@ -88,8 +88,9 @@ def test_every_file_is_loaded_or_reported_whatever_its_name_or_depth(spark, work
     tweets = workspace.database.table(TWEETS)
     loading.load_sound_files(Landing.open(spark, str(tmp_path)), tweets, workspace.export_folder)
     assert sorted(row.id for row in tweets.read().collect()) == ["1", "3"]
-    refused = loading.read_refused_files(spark, workspace.export_folder).select("file_name", "reason")
-    assert dict(refused.collect()) == {"day=2/posts.csv": "bad_records", "plain/.uploading": "hidden"}
+    refused = loading.read_refused_files(spark, workspace.export_folder)
+    reasons = dict(refused.select("file_name", "reason").collect())
+    assert reasons == {"day=2/posts.csv": "bad_records", "plain/.uploading": "hidden"}
 
     named = ["day=[12]/*.csv", "day=1/posts.csv", "pl?in/d*", "*/*.tsv", "plain/.uploading"]
     landing = Landing.open(spark, [f"{tmp_path}/{name}" for name in named])

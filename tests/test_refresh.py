@@ -147,7 +147,7 @@ def test_the_command_line(spark, inbox, odd_dir, tmp_path, capsys, monkeypatch):
     counted = json.loads(capsys.readouterr().out)["tweet_rows"]
     assert counted == spark.table("from_cli.tweets").count() + 2
     (tmp_path / "accounts").write_text("ann\n")
-    cli.main(["erase", *database, "--export", f"{tmp_path}/out", "--accounts", f"{tmp_path}/accounts"])
+    cli.main(["erase", *database, f"--export={tmp_path}/out", f"--accounts={tmp_path}/accounts"])
     assert spark.table("from_cli.tweets").where("user_name = 'ann'").isEmpty()
     cli.main(["stream", "new-tags", "--data", odd_dir, "--folder", str(tmp_path / "new")])
     assert "fresh0" in capsys.readouterr().out

@@ -193,7 +193,8 @@ def test_merging_folders_and_repeating_batches_change_nothing(spark, tmp_path):
         )
 
     def write(table, key, batch_id):
-        table.write(spark.sql(f"SELECT {key} AS key, 10L AS added, {batch_id}L AS newest"), batch_id)
+        row = spark.sql(f"SELECT {key} AS key, 10L AS added, {batch_id}L AS newest")
+        table.write(row, batch_id)
 
     def folders(part):
         return sorted(path.name for path in tmp_path.glob(f"part={part}/piece=*"))
