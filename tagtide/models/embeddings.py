@@ -1,140 +1,186 @@
-"""Hashtag vectors by random indexing (Sahlgren, 2005), and the synonyms that they reveal.
+"""Hashtags described by their surroundings, and the synonyms that this reveals.
 
-Every word and tag stands for a fixed direction, read off the bits of its hash. A post is the sum
-of its directions, rare ones weighing more, and a tag is the mean of its posts without itself. Tags
-used in the same surroundings thus end up close even if they never meet. It is all sums by key:
-unlike Word2Vec, no machine ever holds the vocabulary.
+A tag's *profile* holds, for each word or tag that it occurs with, how much more often it does so
+than chance would have it: their positive pointwise mutual information. Tags used in the same
+surroundings have similar profiles even if they never meet. Synonyms are ranked by the exact cosine
+of these sparse profiles. Dense vectors are their truncated singular value decomposition, which is
+what Word2Vec approximates (Levy and Goldberg, 2014), but no machine ever holds the vocabulary.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.numbers import or_zero, total
 from tagtide.functions.tags import tag_set
 from tagtide.functions.text import plain_words
-from tagtide.operators.cooccurrence import tag_bundles
+from tagtide.operators.balance import attach, spread
 from tagtide.operators.mentions import computed_once, count_mentions
 from tagtide.operators.ranking import top_per_group, top_tags
-from tagtide.runtime.scratch import materialize, materialize_counted, materialize_measured
+from tagtide.runtime.scratch import materialize, materialize_measured, release
 from tagtide.sources.datasets import read_tweets
 
-# One dimension for each bit of the hash.
-DIMENSIONS = 32
-_AXES = [f"axis_{axis}" for axis in range(DIMENSIONS)]
+# A profile that rests on this many posts is trusted by half.
+THIN_EVIDENCE = 5
 
-# A word or tag in far fewer posts than this is mostly noise, and is weighed down.
-_RARE_TOKEN_POSTS = 20
+# Axes carried along beyond those that are kept, which makes those settle sooner.
+_SPARE_AXES = 16
 
 
-def embed_tags(posts: DataFrame) -> DataFrame:
-    """Each ``hashtag`` with its distinct ``contexts`` and a unit ``vector``.
+def tag_profiles(posts: DataFrame) -> DataFrame:
+    """``hashtag``, the distinct ``contexts`` it is used in, and a ``weight`` for each ``token``.
 
-    The vector is all zeros for a tag that shares no word or tag with any other post.
+    A token is a word, or a tag with its ``#``. Every token that a tag has met has a row, its own
+    among them. The weights of a tag have unit length, or are all 0 if none tells anything.
     """
-    contexts, context_count = materialize_counted(
+    contexts = (
         posts.select(computed_once(tag_set()).alias("tags"), "text")
         .where(F.size("tags") > 0)
         .select("tags", F.sort_array(plain_words()).alias("words"))
         .distinct()
-        .withColumn("context", F.monotonically_increasing_id())
     )
-    tokens = contexts.select(
-        "context",
-        F.stack(F.lit(2), F.lit(True), "tags", F.lit(False), "words").alias("is_tag", "tokens"),
-    ).select("context", "is_tag", F.explode("tokens").alias("token"))
-    seen, weight = F.col("count"), F.col("weight")
-    informative = F.log1p(context_count / seen) * (seen - 1) / (seen + _RARE_TOKEN_POSTS)
-    # Whole-number weights make every sum exact, in whatever order it is added up.
-    weights, overall = materialize_measured(
-        tokens.groupBy("is_tag", "token")
-        .count()
-        .withColumns({"weight": F.ceil(informative * 100), "bits": F.hash("is_tag", "token")}),
-        mass=F.sum(seen * weight),
-        **{axis: F.expr(f"sum(count * {_component(i)})") for i, axis in enumerate(_AXES)},
+    tokens = F.concat("words", F.transform("tags", _token_of))
+    pairs, overall = materialize_measured(
+        spread(contexts.withColumn("tokens", tokens).drop("words"))
+        .select(F.explode("tags").alias("hashtag"), "tokens")
+        .select("hashtag", F.explode("tokens").alias("token"))
+        .groupBy("hashtag", "token")
+        .count(),
+        meetings=total("count"),
     )
-    per_tag = (
-        tokens.join(weights, ["is_tag", "token"])
-        .groupBy("context")
-        .agg(
-            F.sum(weight).alias("mass"),
-            *(F.expr(f"sum({_component(i)}) AS {axis}") for i, axis in enumerate(_AXES)),
+    count, is_own = F.col("count"), F.col("token") == _token_of(F.col("hashtag"))
+    per_token = pairs.groupBy("token").agg(F.sum(count).alias("of_token"))
+    per_tag = pairs.groupBy("hashtag").agg(
+        F.sum(count).alias("of_tag"), F.max(F.when(is_own, count)).alias("contexts")
+    )
+    by_chance = F.col("of_tag") / overall["meetings"] * F.col("of_token")
+    # With one meeting added on both sides, a single one with a rare word proves little.
+    surprise = F.greatest(F.when(~is_own, F.log((count + 1) / (by_chance + 1))), F.lit(0.0))
+    weighted = materialize(
+        attach(attach(pairs, per_token, "token"), per_tag, "hashtag").select(
+            "hashtag", "contexts", "token", surprise.alias("weight")
         )
-        .join(contexts.select("context", "tags").hint("merge"), "context")
-        .withColumn("token", F.explode("tags"))
-        .groupBy("token")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("mass", *_AXES)))
-        .join(weights.where("is_tag"), "token")
     )
+    lengths = weighted.groupBy("hashtag").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    unit = F.coalesce(F.try_divide("weight", "length"), F.lit(0.0))
+    profiles = materialize(attach(weighted, lengths, "hashtag").withColumn("weight", unit))
+    release(pairs, weighted)
+    return profiles.drop("length")
 
-    # Take out the tag itself, and the direction that any text of the same mass would have.
-    usual = [overall[axis] / overall["mass"] if overall["mass"] else 0.0 for axis in _AXES]
-    components = ", ".join(
-        f"{axis} - count * {_component(i)} - (mass - count * weight) * {usual[i]}D"
-        for i, axis in enumerate(_AXES)
-    )
-    length = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda squares, x: squares + x * x))
-    scale = F.when(F.col("length") > 0, 1 / F.col("length")).otherwise(0)
+
+def embed_tags(
+    profiles: DataFrame, dimensions: int = 32, tolerance: float = 0.002, seed: int = 0
+) -> DataFrame:
+    """Each ``hashtag`` with its ``contexts`` and a unit ``vector``, or zeros for an empty profile.
+
+    Tokens start with random vectors. Tags and tokens then take turns in becoming the weighted sums
+    of each other's (subspace iteration; Halko, Martinsson and Tropp, 2011), until what the leading
+    axes explain grows by less than ``tolerance``. Only a small Gram matrix is collected.
+    """
+    axes = [f"axis_{number}" for number in range(dimensions + _SPARE_AXES)]
+    sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
+    cells = profiles.where("weight > 0").withColumn("weight", F.col("weight") * _trust())
+    at_random = {axis: F.expr(f"hash(token, '{axis}', {seed:d}) / 1e9") for axis in axes}
+    tags = materialize(cells.withColumns(at_random).groupBy("hashtag").agg(*sums))
+    rotation, _ = _principal_axes(tags)
+    explained = 0.0
+    while True:
+        tokens = cells.join(_rotated(tags, rotation), "hashtag").groupBy("token").agg(*sums)
+        earlier = tags
+        tags = materialize(attach(cells, tokens, "token").groupBy("hashtag").agg(*sums))
+        release(earlier)
+        rotation, strengths = _principal_axes(tags)
+        explained, before = strengths[:dimensions].sum(), explained
+        if explained - before <= tolerance * explained:
+            break
+
+    kept = axes[:dimensions]
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in kept)))
+    unit = F.array(*(or_zero(F.try_divide(axis, "length")).cast("float") for axis in kept))
     return (
-        per_tag.selectExpr("token AS hashtag", "count AS contexts", f"array({components}) AS raw")
+        profiles.where(F.col("token") == _token_of(F.col("hashtag")))
+        .join(_rotated(tags, rotation * np.sqrt(strengths)), "hashtag", "left")
         .withColumn("length", length)
-        .select("hashtag", "contexts", F.transform("raw", lambda x: (x * scale).cast("float")))
-        .toDF("hashtag", "contexts", "vector")
+        .select("hashtag", "contexts", unit.alias("vector"))
     )
 
 
-def find_synonyms(
-    embeddings: DataFrame,
-    posts: DataFrame,
-    hashtags: Sequence[str],
-    k: int = 5,
-    min_contexts: int = 5,
-) -> DataFrame:
-    """For each of ``hashtags``, the ``k`` closest tags by cosine that never share a post with it.
+def find_synonyms(profiles: DataFrame, hashtags: Sequence[str], k: int = 5) -> DataFrame:
+    """For each of ``hashtags``, the ``k`` most similar of all tags that never share a post with it.
 
-    The search is exact, over every tag whose vector rests on at least ``min_contexts`` posts.
+    ``similarity`` is the exact cosine of two profiles, shrunk for a synonym that few posts use.
+    A tag whose own profile is empty gets no list.
     """
-    sought = embeddings.where(F.col("hashtag").isin(list(hashtags))).collect()
-    names = F.lit([row.hashtag for row in sought]).cast("array<string>")
-    matrix = np.array([row.vector for row in sought]).reshape(-1, DIMENSIONS).T
-
-    @F.arrow_udf("array<double>")
-    def cosines(vectors: pa.Array) -> pa.Array:
-        scores = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS) @ matrix
-        return pa.ListArray.from_arrays(np.arange(len(scores) + 1) * len(matrix.T), scores.ravel())
-
-    met = (
-        tag_bundles(posts)
-        .select("tags", F.explode(F.array_intersect("tags", names)).alias("hashtag"))
-        .select("hashtag", F.explode("tags").alias("synonym"))
-        .distinct()
+    sought = profiles.where(F.col("hashtag").isin(list(hashtags))).drop("contexts")
+    telling = sought.where("weight > 0")
+    described = [name for (name,) in telling.select("hashtag").distinct().collect()]
+    trusted = (F.col("weight") * _trust()).alias("trusted")
+    others = profiles.select(F.col("hashtag").alias("synonym"), "token", trusted)
+    shared = spread(others.where("trusted > 0")).join(telling, "token")
+    # Every tag is a candidate, even one that has no token in common.
+    everyone = others.where(F.col("token") == _token_of(F.col("synonym"))).select(
+        F.explode(F.lit(described).cast("array<string>")), "synonym", F.lit(0.0)
     )
     scored = (
-        embeddings.where(F.col("contexts") >= min_contexts)
-        .select("hashtag", F.posexplode(cosines("vector")))
-        .toDF("synonym", "place", "similarity")
-        .where("similarity > 0")
-        .withColumn("hashtag", F.get(names, "place"))
-        .join(met, ["hashtag", "synonym"], "left_anti")
+        shared.select("hashtag", "synonym", (F.col("trusted") * F.col("weight")).alias("product"))
+        .union(everyone)
+        .groupBy("hashtag", "synonym")
+        .agg(F.round(F.sum("product"), 9).alias("similarity"))
+        .withColumn("token", _token_of(F.col("synonym")))
+        .join(sought, ["hashtag", "token"], "left_anti")
     )
     best = top_per_group(scored, ["hashtag"], [F.desc("similarity"), "synonym"], k)
     return best.select("hashtag", "position", "synonym", "similarity")
 
 
-def _component(axis: int) -> str:
-    """SQL for a token's weight along ``axis``, with the sign that its hash has there."""
-    return f"weight * (getbit(bits, {axis}) * 2 - 1)"
+def _token_of(hashtag: Column) -> Column:
+    return F.concat(F.lit("#"), hashtag)
+
+
+def _trust() -> Column:
+    return F.col("contexts") / (F.col("contexts") + THIN_EVIDENCE)
+
+
+def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in batch.columns[1:]])
+
+
+def _principal_axes(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix that makes the axes orthonormal, strongest first, and the strength of each."""
+
+    def multiply(batches):
+        for batch in batches:
+            gram = _coordinates(batch).T @ _coordinates(batch)
+            yield pa.record_batch({"cell": np.arange(gram.size), "product": gram.ravel()})
+
+    shares = vectors.mapInArrow(multiply, "cell bigint, product double")
+    cells, products = shares.groupBy("cell").sum("product").toArrow().columns
+    gram = np.zeros((len(vectors.columns) - 1,) * 2)
+    gram.flat[cells.to_numpy()] = products.to_numpy()
+    directions, squares, _ = np.linalg.svd(gram, hermitian=True)
+    strengths = np.sqrt(np.where(squares > 1e-12 * squares[0], squares, 0))
+    return directions / np.where(strengths > 0, strengths, np.inf), strengths
+
+
+def _rotated(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
+    def rotate(batches):
+        for batch in batches:
+            turned = (_coordinates(batch) @ rotation).T
+            yield pa.record_batch([batch.column(0), *turned], schema=batch.schema)
+
+    return vectors.mapInArrow(rotate, vectors.schema)
 
 
 def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every hashtag a vector that lies close to those of tags used in the same way."""
-    return embed_tags(read_tweets(spark, data_dir))
+    return embed_tags(tag_profiles(read_tweets(spark, data_dir)))
 
 
 def tag_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tags that people use in place of each published hashtag."""
     posts = read_tweets(spark, data_dir)
     published = [row.hashtag for row in top_tags(count_mentions(posts)).collect()]
-    return find_synonyms(materialize(embed_tags(posts)), posts, published)
+    return find_synonyms(tag_profiles(posts), published)
