@@ -1,6 +1,6 @@
 """Scoring how much an account behaves like a program, and discounting its hashtags for it.
 
-No post is labelled as automated, so the score is a weighted mean of five signals between 0 and 1,
+The score needs no labelled accounts. It is a weighted mean of five signals between 0 and 1,
 all of which are returned so that a score can be explained.
 """
 
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.dates import HOUR, period_number, utc_day
 from tagtide.functions.numbers import or_zero
+from tagtide.functions.tags import mentions
 from tagtide.operators.balance import attach
-from tagtide.operators.mentions import explode_mentions, explode_tags
 from tagtide.operators.posts import having
 from tagtide.operators.timeline import gaps
+from tagtide.runtime.scratch import materialize
 from tagtide.sources.datasets import read_tweets
 
 SIGNAL_WEIGHTS = {
@@ -32,8 +33,13 @@ BRISK_PACE = 5
 THIN_EVIDENCE = 10
 
 
-def score_authors(posts: DataFrame) -> DataFrame:
-    """Each author's rows, signals and ``score``.
+def posting_habits(posts: DataFrame) -> DataFrame:
+    """The little that scores and discounts need of each post, stored in a single scan."""
+    return materialize(posts.select("user_name", "date", "source", mentions().alias("mentions")))
+
+
+def score_authors(habits: DataFrame) -> DataFrame:
+    """Each author's rows, signals and ``score``, from :func:`posting_habits`.
 
     - ``pace``: many posts per active day.
     - ``all_hours``: posts spread evenly over the clock, with no night.
@@ -41,7 +47,7 @@ def score_authors(posts: DataFrame) -> DataFrame:
     - ``private_client``: a client application that hardly anyone else uses.
     - ``tag_repetition``: one tag on most posts.
     """
-    named = having(posts, "user_name")
+    named = having(habits, "user_name")
     signals = _client_use(named)
     for more in (_clock_use(named), _regularity(named), _favourite_tag_rows(named)):
         signals = signals.join(more, "user_name", "left")
@@ -52,9 +58,10 @@ def score_authors(posts: DataFrame) -> DataFrame:
     return signals.select("user_name", rows, *SIGNAL_WEIGHTS, score.alias("score"))
 
 
-def discount_counts(posts: DataFrame, scores: DataFrame) -> DataFrame:
+def discount_counts(habits: DataFrame, scores: DataFrame) -> DataFrame:
     """Each tag's mentions, plain and with each mention weighing 1 minus its author's score."""
-    per_author = explode_mentions(posts, "user_name").groupBy("hashtag", "user_name").count()
+    mentioned = habits.select("user_name", F.explode("mentions").alias("hashtag"))
+    per_author = mentioned.groupBy("hashtag", "user_name").count()
     return (
         attach(per_author, scores.select("user_name", "score"), "user_name", "left")
         .groupBy("hashtag")
@@ -104,16 +111,17 @@ def _regularity(named: DataFrame) -> DataFrame:
 
 
 def _favourite_tag_rows(named: DataFrame) -> DataFrame:
-    per_tag = explode_tags(named, "user_name").groupBy("user_name", "hashtag").count()
+    tagged = named.select("user_name", F.explode(F.array_distinct("mentions")).alias("hashtag"))
+    per_tag = tagged.groupBy("user_name", "hashtag").count()
     return per_tag.groupBy("user_name").agg(F.max("count").alias("favourite_tag_rows"))
 
 
 def automated_author_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every account from 0 to 1 by how automated its posting looks."""
-    return score_authors(read_tweets(spark, data_dir))
+    return score_authors(posting_habits(read_tweets(spark, data_dir)))
 
 
 def discounted_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hashtags again with the mentions of automated accounts weighed down."""
-    posts = read_tweets(spark, data_dir)
-    return discount_counts(posts, score_authors(posts))
+    habits = posting_habits(read_tweets(spark, data_dir))
+    return discount_counts(habits, score_authors(habits))

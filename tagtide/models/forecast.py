@@ -10,38 +10,36 @@ from tagtide.operators.mentions import count_daily_mentions
 from tagtide.operators.posts import having
 from tagtide.operators.ranking import PUBLISHED_TAGS
 from tagtide.operators.timeline import leading_tag_calendar
-from tagtide.runtime.scratch import materialize_measured
+from tagtide.runtime.scratch import materialize, materialize_measured
 from tagtide.sources.datasets import read_tweets
 
 FORECAST_WEEK = (date(2021, 3, 22), date(2021, 3, 28))
 
-# Weekday factors come from this much history.
-SEASON = timedelta(weeks=12)
-
 
 def forecast_mentions(
     posts: DataFrame, first: date, last: date, k: int = PUBLISHED_TAGS, recent_days: int = 21
 ) -> DataFrame:
     """Forecast the days ``first`` to ``last`` from earlier days only, beside the ``actual`` counts.
 
-    A forecast is the tag's level times a weekday factor. The factors are pooled over all ``k``
-    tags, since one tag has too few mentions to show them. The level is a median over the
-    ``recent_days``, so a flare of news does not carry into the forecast.
+    A forecast is the tag's level times a weekday factor. The factors are pooled over all of
+    history and all ``k`` tags, since one tag has too few mentions to show them. The level is a
+    median over the ``recent_days``, so a flare of news does not carry into the forecast.
     """
     daily, measures = materialize_measured(
         count_daily_mentions(having(posts, "date")), start=F.least(F.min("tweet_day"), F.lit(first))
     )
-    # From here on there are only k rows for each day of one season.
-    start = max(measures["start"], first - SEASON)
-    series = leading_tag_calendar(daily, start, last, k, before=first)
+    series = materialize(leading_tag_calendar(daily, measures["start"], last, k, before=first))
     day, count = F.col("tweet_day"), F.col("count")
-    weekday_mean = F.avg(F.when(day < first, count)).over(Window.partitionBy(F.weekday(day)))
+    weekday = F.weekday(day).alias("weekday")
+    factors = series.where(day < first).groupBy(weekday).agg(F.avg(count).alias("weekday_factor"))
     is_recent = day.between(first - timedelta(recent_days), first - timedelta(1))
     adjusted = F.when(is_recent, F.try_divide(count, "weekday_factor"))
     level = F.median(adjusted).over(Window.partitionBy("hashtag"))
     flat_level = F.median(F.when(is_recent, count)).over(Window.partitionBy("hashtag"))
     return (
-        series.withColumn("weekday_factor", weekday_mean)
+        series.where(is_recent | (day >= first))
+        .select("*", weekday)
+        .join(factors, "weekday", "left")
         .withColumn("forecast", or_zero(F.coalesce(level * F.col("weekday_factor"), flat_level)))
         .where(day >= first)
         .select("hashtag", "tweet_day", count.alias("actual"), "forecast")

@@ -1,8 +1,8 @@
 """Predicting the likes of a post from what is known when it is published.
 
 A ridge regression on the author's audience, the time and the text gives a first estimate. What it
-leaves unexplained is then averaged by author, and what remains of that by the post's first tag.
-Those averages are tables that are joined in, so there is no limit on authors or tags.
+leaves unexplained is then averaged by author, and what remains of that by tag; a post gets the mean
+effect of all its tags. The averages are tables that are joined in, so they may be of any size.
 """
 
 import math
@@ -17,28 +17,32 @@ from tagtide.functions import tags
 from tagtide.functions.dates import DAY, utc_day
 from tagtide.functions.numbers import or_zero
 from tagtide.models.holdout import CUTOFF, split_at
+from tagtide.operators.balance import attach
 from tagtide.operators.posts import originals
-from tagtide.runtime.scratch import materialize, materialize_counted
+from tagtide.runtime.scratch import materialize
 from tagtide.sources.datasets import read_tweets
 
 # An average counts as if this many posts with nothing unexplained were in it as well, which keeps
 # authors and tags with few posts from swinging the prediction.
-SHRINKAGE = {"user_name": 5, "first_tag": 20}
+AUTHOR_SHRINKAGE = 5
+TAG_SHRINKAGE = 20
 
 
 def predict_likes(posts: DataFrame, cutoff: datetime) -> DataFrame:
     """For each original post from ``cutoff`` on, ``actual`` and ``predicted`` ln(1 + likes)."""
-    earlier, later = split_at(_examples(posts), cutoff)
-    earlier, count = materialize_counted(earlier.drop("id", "date"))
-    if not count:
+    earlier, later = split_at(materialize(_examples(posts)), cutoff)
+    if earlier.isEmpty():
         return later.select("id", "date", "actual", F.lit(0.0).alias("predicted"))
 
     regression = LinearRegression(labelCol="actual", regParam=1e-3, solver="normal").fit(earlier)
     earlier, later = regression.transform(earlier), regression.transform(later)
-    for key, shrinkage in SHRINKAGE.items():
-        unexplained = F.sum(F.col("actual") - F.col("prediction")) / (F.count("*") + shrinkage)
-        effects = materialize(earlier.groupBy(key).agg(unexplained.alias("effect")))
-        earlier, later = _adjusted(earlier, effects, key), _adjusted(later, effects, key)
+    by_author = materialize(_effects(earlier, "user_name", AUTHOR_SHRINKAGE))
+    earlier, later = (_adjusted(rows, by_author, "user_name") for rows in (earlier, later))
+    each_tag = F.explode("tags").alias("hashtag")
+    by_tag = _effects(earlier.select("actual", "prediction", each_tag), "hashtag", TAG_SHRINKAGE)
+    members = later.select("tags").distinct().select("tags", each_tag)
+    by_tag_set = attach(members, by_tag, "hashtag", "left").groupBy("tags")
+    later = _adjusted(later, by_tag_set.agg(F.avg(or_zero("effect")).alias("effect")), "tags")
     predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted")
     return later.select("id", "date", "actual", predicted)
 
@@ -49,7 +53,7 @@ def _examples(posts: DataFrame) -> DataFrame:
         "id",
         "date",
         "user_name",
-        F.get("mentions", 0).alias("first_tag"),
+        F.sort_array(F.array_distinct("mentions")).alias("tags"),
         F.log1p("favorites").alias("actual"),
         _features().alias("features"),
     )
@@ -74,8 +78,13 @@ def _features() -> Column:
     return array_to_vector(F.array(*(or_zero(feature.cast("double")) for feature in features)))
 
 
+def _effects(scored: DataFrame, key: str, shrinkage: int) -> DataFrame:
+    unexplained = F.sum(F.col("actual") - F.col("prediction")) / (F.count("*") + shrinkage)
+    return scored.groupBy(key).agg(unexplained.alias("effect"))
+
+
 def _adjusted(scored: DataFrame, effects: DataFrame, key: str) -> DataFrame:
-    joined = scored.join(effects, key, "left")
+    joined = attach(scored, effects, key, "left")
     return joined.withColumn("prediction", F.col("prediction") + or_zero("effect")).drop("effect")
 
 

@@ -49,7 +49,8 @@ def segment_authors(posts: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     # The seeding draws by partition and row order. Fixing both makes it depend on the data alone.
     tasks = statistics["authors"] // _AUTHORS_PER_TASK + 2
     in_fixed_order = points.repartition(tasks, "user_name").sortWithinPartitions("user_name")
-    k_means = KMeans(k=k, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+    # Only the tolerance ends the fit: MLlib wants a limit on passes, and gets one out of all reach.
+    k_means = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=0.02, predictionCol="segment")
     return k_means.fit(in_fixed_order).transform(points).drop("features")
 
 

@@ -7,8 +7,6 @@ hashed, which fixes the size of those totals. Hashtags play no part in forming t
 only counted under them afterwards.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.functions.text import plain_words
-from tagtide.operators.mentions import computed_once
 from tagtide.operators.ranking import top_per_group
-from tagtide.runtime.scratch import materialize
+from tagtide.runtime.scratch import materialize, staged
 from tagtide.sources.datasets import read_tweets
 
 FEATURES = 2**15
@@ -26,65 +23,100 @@ FEATURES = 2**15
 # Each theme starts with this many words' worth of ordinary language, so none rules a word out.
 PRIOR_WORDS = 1000
 
-# Takes the hashed words of some posts, and gives the probability of each theme for each post.
-Memberships = Callable[[pa.Array], np.ndarray]
+# While passes keep gaining, each takes a step this much longer than the one before.
+_STRIDE_GROWTH = 1.3
 
+# The cell in which a task reports its log-likelihood, beside those of its counts.
+_FIT_CELL = -1
+_NO_THEME = -1
 
-def assign_themes(posts: DataFrame, k: int = 12, passes: int = 16) -> DataFrame:
-    """``id``, ``tags``, ``words`` and the likeliest ``theme`` of every row that has a word."""
-    words = computed_once(plain_words()).alias("words")
-    described = posts.select("id", tag_set().alias("tags"), words)
-    worded = materialize(described.where(F.size("words") > 0))
-    hashed = F.sort_array(F.transform("words", lambda word: F.pmod(F.hash(word), FEATURES)))
-    # Each wording is learned from once, so that an account repeating itself cannot claim a theme.
-    wordings = materialize(worded.select(hashed.alias("features")).distinct())
 
-    at_random = wordings.select(
-        F.pmod(F.xxhash64("features"), k).alias("theme"), F.explode("features").alias("feature")
+def assign_themes(posts: DataFrame, k: int = 12, tolerance: float = 1e-5) -> DataFrame:
+    """``id``, ``tags``, ``words`` and the likeliest ``theme`` of every row; null without a word.
+
+    The fit goes on until a plain pass gains less log-likelihood per word than ``tolerance``.
+    """
+    described = materialize(
+        posts.select("id", tag_set().alias("tags"), plain_words().alias("words"))
     )
-    cell = (F.col("feature") * k + F.col("theme")).alias("cell")
-    memberships = _fit(at_random.select(cell, F.lit(1.0).alias("expected")), k)
-    for _ in range(passes):
-        memberships = _fit(_expected_counts(wordings, memberships), k)
+    has_words = F.size("words") > 0
+    hashed = F.sort_array(F.transform("words", lambda word: F.pmod(F.hash(word), FEATURES)))
+    # Each wording is learned from once, so that an account repeating itself cannot claim a theme.
+    with staged(described.where(has_words).select(hashed.alias("features")).distinct()) as wordings:
+        model = _fit(wordings, k, tolerance)
 
     @F.arrow_udf("int")
     def likeliest(features: pa.Array) -> pa.Array:
-        return pa.array(memberships(features).argmax(axis=1), pa.int32())
+        return pa.array(_scores(model, features).argmax(axis=1), pa.int32())
+
+    themed = described.where(has_words).withColumn("theme", likeliest(hashed))
+    return themed.unionByName(described.where(~has_words), allowMissingColumns=True)
 
-    return worded.withColumn("theme", likeliest(hashed))
 
+def _fit(wordings: DataFrame, k: int, tolerance: float) -> np.ndarray:
+    """The log-probability of each feature in each theme.
 
-def _fit(counts: DataFrame, k: int) -> Memberships:
-    """Estimate the model from ``expected`` counts per ``cell`` of feature and theme."""
+    Steps are lengthened for as long as that pays (Salakhutdinov and Roweis, 2003).
+    """
+    theme = F.pmod(F.xxhash64("features"), k).alias("theme")
+    at_random = wordings.select(theme, F.explode("features").alias("feature")).select(
+        (F.col("feature") * k + F.col("theme")).alias("cell"), F.lit(1.0).alias("expected")
+    )
+    counts, _ = _totals(at_random, k)
+    ordinary = counts.sum(axis=1, keepdims=True) + 1 / FEATURES
+    prior = PRIOR_WORDS * ordinary / ordinary.sum()
+
+    model = plain_step = _normalised(np.log(counts + prior))
+    best, stride = -np.inf, 1.0
+    while True:
+        counts, log_likelihood = _totals(_expected_counts(wordings, model), k)
+        fit = (log_likelihood + (prior * model).sum()) / ordinary.sum()
+        gain = fit - best
+        if gain > 0:
+            best, plain_step = fit, _normalised(np.log(counts + prior))
+        if gain < tolerance and stride == 1:
+            return plain_step
+        stride = stride * _STRIDE_GROWTH if gain >= tolerance else 1.0
+        model = _normalised(model + stride * (plain_step - model))
+
+
+def _normalised(log_weights: np.ndarray) -> np.ndarray:
+    shifted = log_weights - log_weights.max(axis=0)
+    return shifted - np.log(np.exp(shifted).sum(axis=0))
+
+
+def _totals(counts: DataFrame, k: int) -> tuple[np.ndarray, float]:
+    """The ``expected`` counts by feature and theme, and the log-likelihood, summed over tasks."""
     totals = counts.groupBy("cell").agg(F.sum("expected").alias("expected")).toArrow()
-    matrix = np.zeros((FEATURES, k))
-    matrix.flat[totals["cell"].to_numpy()] = totals["expected"].to_numpy()
-    ordinary = matrix.sum(axis=1, keepdims=True) + 1 / FEATURES
-    smoothed = matrix + PRIOR_WORDS * ordinary / ordinary.sum()
-    log_likelihood = np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32)
+    cells = np.zeros(FEATURES * k + 1)
+    cells[totals["cell"].to_numpy()] = totals["expected"].to_numpy()
+    return cells[:_FIT_CELL].reshape(FEATURES, k), cells[_FIT_CELL]
 
-    def memberships(features: pa.Array) -> np.ndarray:
-        lengths = features.value_lengths().to_numpy()
-        per_word = log_likelihood[features.flatten().to_numpy()]
-        scores = np.add.reduceat(per_word, lengths.cumsum() - lengths)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
 
-    return memberships
+def _scores(model: np.ndarray, features: pa.Array) -> np.ndarray:
+    """The log-probability of each post's words under each theme."""
+    lengths = features.value_lengths().to_numpy()
+    per_word = model[features.flatten().to_numpy()]
+    return np.add.reduceat(per_word, lengths.cumsum() - lengths, dtype=np.float64)
 
 
-def _expected_counts(wordings: DataFrame, memberships: Memberships) -> DataFrame:
+def _expected_counts(wordings: DataFrame, model: np.ndarray) -> DataFrame:
     """Each task's word counts per theme, with every post divided among its likely themes."""
+    compact = model.astype(np.float32)
 
     def add_up(batches):
-        totals = np.zeros(())
+        totals, log_likelihood = np.zeros(compact.shape), 0.0
         for batch in batches:
             features = batch["features"]
+            scores = _scores(compact, features)
+            evidence = np.logaddexp.reduce(scores, axis=1, keepdims=True)
+            shares = np.exp(scores - evidence).repeat(features.value_lengths().to_numpy(), axis=0)
             words = features.flatten().to_numpy()
-            shares = memberships(features).repeat(features.value_lengths().to_numpy(), axis=0)
-            totals = totals + np.stack([np.bincount(words, s, FEATURES) for s in shares.T], axis=1)
+            totals += np.stack([np.bincount(words, share, FEATURES) for share in shares.T], axis=1)
+            log_likelihood += evidence.sum()
         cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "expected": totals.ravel()[cells]})
+        expected = np.append(totals.ravel()[cells], log_likelihood)
+        yield pa.record_batch({"cell": np.append(cells, _FIT_CELL), "expected": expected})
 
     return wordings.mapInArrow(add_up, "cell bigint, expected double")
 
@@ -93,9 +125,9 @@ def describe_themes(themed: DataFrame, terms: int = 10) -> DataFrame:
     """Each theme's rows, those without a tag, and its most telling words and hashtags.
 
     A term is telling by how many more of the theme's rows have it than chance would give, in
-    standard deviations.
+    standard deviations. The rows without a word are described together, under a null theme.
     """
-    themed = materialize(themed.drop("id"))
+    themed = materialize(themed.drop("id").fillna(_NO_THEME, ["theme"]))
     sizes = themed.groupBy("theme").agg(
         F.count("*").alias("tweet_rows"), F.count_if(F.size("tags") == 0).alias("untagged_rows")
     )
@@ -116,7 +148,9 @@ def describe_themes(themed: DataFrame, terms: int = 10) -> DataFrame:
         entries = F.collect_list(F.when(F.col("kind") == kind, F.struct("position", "term")))
         return F.array_join(F.sort_array(entries)["term"], ",").alias(f"top_{kind}s")
 
-    return sizes.join(telling.groupBy("theme").agg(listed("word"), listed("tag")), "theme")
+    lists = telling.groupBy("theme").agg(listed("word"), listed("tag"))
+    described = sizes.join(lists, "theme", "left").fillna("")
+    return described.withColumn("theme", F.nullif("theme", F.lit(_NO_THEME)))
 
 
 def text_themes(spark: SparkSession, data_dir: str) -> DataFrame:

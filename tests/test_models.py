@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -21,7 +22,7 @@ from tagtide.models import (
 )
 from tagtide.models.holdout import CUTOFF
 from tagtide.runtime.scratch import materialize
-from tagtide.sources.datasets import read_tracked_tags, read_tweets
+from tagtide.sources.datasets import read_account_labels, read_tracked_tags, read_tweets
 from tests.builders import at, fold, frame, load_posts, posts_saying
 
 VOCABULARIES = {
@@ -36,6 +37,14 @@ def split(data_dir):
     return [p for p in dated if p["date"] < CUTOFF], [p for p in dated if p["date"] >= CUTOFF]
 
 
+def nearest_tags(embedded, hashtags, k):
+    """Each of ``hashtags`` paired with the ``k`` others whose vectors are closest."""
+    names, vectors = zip(*embedded.select("hashtag", "vector").collect())
+    closeness = np.array([vectors[names.index(tag)] for tag in hashtags]) @ np.array(vectors).T
+    ranked = ([names[at] for at in np.argsort(-row)[: k + 1]] for row in closeness)
+    return {(tag, near) for tag, row in zip(hashtags, ranked) for near in row if near != tag}
+
+
 @pytest.fixture(scope="module")
 def themed_posts(spark):
     """Three subjects, each with its own words and two tags that never share a post."""
@@ -99,6 +108,15 @@ def test_likes_with_next_to_nothing_to_learn_from(spark, days, expected):
     assert likes.predict_likes(posts, CUTOFF).first().predicted == pytest.approx(expected)
 
 
+def test_a_second_tag_moves_the_predicted_likes(spark):
+    likes_of = {"#aa #up": 99, "#aa #dn": 0}
+    rows = [{"date": at("03-01"), "text": t, "favorites": n} for t, n in likes_of.items()] * 40
+    rows += [{"id": text, "date": at("03-22"), "text": text, "favorites": 0} for text in likes_of]
+    predicted = likes.predict_likes(frame(spark, "tweets", rows), CUTOFF).select("id", "predicted")
+    by_text = dict(predicted.collect())
+    assert by_text["#aa #up"] > by_text["#aa #dn"] + 1
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_recommendations_equal_scoring_every_tag(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -146,6 +164,14 @@ def test_the_forecast_does_not_look_ahead(spark):
     assert found.select("hashtag", "forecast").collect() == [("ab", 2.0)] * 7
 
 
+def test_the_oldest_history_still_shapes_the_weekdays(spark):
+    # One mention a day for 30 weeks, and 30 more on the very first day, a Monday.
+    rows = [{"date": at("03-22") - timedelta(ago), "text": "#ab"} for ago in range(1, 211)]
+    posts = frame(spark, "tweets", rows + rows[-1:] * 30)
+    found = forecast.forecast_mentions(posts, *forecast.FORECAST_WEEK).orderBy("tweet_day")
+    assert [row.forecast for row in found.collect()] == [2, 1, 1, 1, 1, 1, 1]
+
+
 def test_segments_are_tight_settled_and_repeatable(spark, sample_dir):
     posts_of = defaultdict(list)
     for post in load_posts(sample_dir):
@@ -183,10 +209,11 @@ def test_two_kinds_of_author_make_two_segments(spark):
 
 
 def test_embeddings_pair_tags_that_never_meet(themed_posts):
-    vectors = materialize(embeddings.embed_tags(themed_posts))
+    profiles = embeddings.tag_profiles(themed_posts)
+    vectors = embeddings.embed_tags(profiles)
     lengths = {row.hashtag: np.linalg.norm(row.vector) for row in vectors.collect()}
     assert lengths.pop("lonely") == 0 and list(lengths.values()) == pytest.approx([1] * 6)
-    found = embeddings.find_synonyms(vectors, themed_posts, [*VOCABULARIES, "lonely", "none"], k=1)
+    found = embeddings.find_synonyms(profiles, [*VOCABULARIES, "lonely", "none"], k=1)
     assert dict(found.select("hashtag", "synonym").collect()) == {
         name: f"{name}_too" for name in VOCABULARIES
     }
@@ -207,8 +234,80 @@ def test_synonyms_never_share_a_post(spark, sample_dir):
     assert not any({row.hashtag, row.synonym} <= post["tags"] for row in rows for post in posts)
 
 
+def test_planted_synonyms_rank_first_among_thousands_even_when_rare(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(2000)]
+
+    def posts(tag, words, count):
+        return [" ".join([f"#{tag}", *rng.sample(words, 6)]) for _ in range(count)]
+
+    texts = [t for n in range(3000) for t in posts(f"other{n}", vocabulary, rng.randint(1, 8))]
+    planted = {"rare": 1, "small": 3, "large": 40}
+    for name, count in planted.items():
+        words = rng.sample(vocabulary, 12)
+        texts += posts(name, words, 40) + posts(f"{name}_too", words, count)
+    profiles = embeddings.tag_profiles(posts_saying(spark, texts))
+    expected = {name: f"{name}_too" for name in planted}
+    found = embeddings.find_synonyms(profiles, planted, k=1).select("hashtag", "synonym")
+    assert dict(found.collect()) == expected
+    assert nearest_tags(embeddings.embed_tags(profiles), planted, 1) == set(expected.items())
+
+
+def test_two_seeds_agree_on_the_neighbours_of_the_leading_tags(spark, sample_dir):
+    profiles = embeddings.tag_profiles(read_tweets(spark, sample_dir))
+    counts = Counter(tag for post in load_posts(sample_dir) for tag in post["mentions"])
+    leaders = [tag for tag, _ in counts.most_common(50)]
+    one, other = (nearest_tags(embeddings.embed_tags(profiles, seed=s), leaders, 5) for s in (1, 2))
+    assert len(one & other) >= 0.8 * len(one)
+
+
+def test_themes_account_for_every_row_of_the_sample(spark, sample_dir):
+    rows = themes.text_themes(spark, sample_dir).collect()
+    posts = load_posts(sample_dir)
+    assert {row.theme for row in rows} == {None, *range(12)}
+    assert sum(row.tweet_rows for row in rows) == len(posts)
+    assert sum(row.untagged_rows for row in rows) == sum(not post["tags"] for post in posts)
+    assert max(row.share for row in rows) < 0.5
+
+
+def test_the_theme_fit_stops_when_the_likelihood_does(themed_posts, monkeypatch):
+    totals, likelihoods = themes._totals, []
+
+    def watched(counts, k):
+        found = totals(counts, k)
+        likelihoods.append(found[1] / found[0].sum())
+        return found
+
+    monkeypatch.setattr(themes, "_totals", watched)
+    themes.assign_themes(themed_posts, k=3, tolerance=1e-3)
+    hasty = len(likelihoods)
+    themes.assign_themes(themed_posts, k=3, tolerance=1e-7)
+    assert len(likelihoods) - hasty > hasty
+    assert likelihoods[-1] == pytest.approx(likelihoods[-2], abs=1e-3)
+
+
+def test_scores_rank_the_accounts_judged_automated_above_the_others(spark, sample_dir):
+    scores = automation.automated_author_scores(spark, sample_dir)
+    judged = scores.join(read_account_labels(spark, sample_dir), "user_name").collect()
+    yes, no = ([row.score for row in judged if row.is_automated is v] for v in (True, False))
+    assert all(0 <= score <= 1 for score in yes + no)
+    assert np.mean(np.sign(np.subtract.outer(yes, no)) / 2 + 0.5) > 0.6
+
+
+def test_discounts_lower_every_count_but_drop_no_tag(spark, sample_dir):
+    counts = Counter(tag for post in load_posts(sample_dir) for tag in post["mentions"])
+    discounted = automation.discounted_tag_counts(spark, sample_dir)
+    rows = discounted.collect()
+    assert {row.hashtag: row["count"] for row in rows} == counts
+    assert all(0 < row.discounted_count <= row["count"] for row in rows)
+    assert not any("tweets.parquet" in path for path in discounted.inputFiles())
+
+
 def test_themes_recover_the_subjects_with_their_untagged_posts(themed_posts):
     rows = themes.describe_themes(themes.assign_themes(themed_posts, k=3), terms=8).collect()
+    (wordless,) = (row for row in rows if row.theme is None)
+    assert (wordless.tweet_rows, wordless.top_words, wordless.top_tags) == (3, "", "lonely")
+    rows.remove(wordless)
     found = {frozenset(row.top_tags.split(",")): set(row.top_words.split(",")) for row in rows}
     assert found == {frozenset([n, f"{n}_too"]): set(words) for n, words in VOCABULARIES.items()}
     assert all(row.tweet_rows == 150 and row.untagged_rows > 30 for row in rows)
@@ -229,8 +328,9 @@ def test_a_clockwork_account_scores_high_and_is_discounted(spark):
         for i in range(200)
     ]
     posts = frame(spark, "tweets", [*rows, {"user_name": "quiet"}, {"text": "#nobody"}])
-    scores = materialize(automation.score_authors(posts))
+    habits = automation.posting_habits(posts)
+    scores = materialize(automation.score_authors(habits))
     score = dict(scores.select("user_name", "score").collect())
     assert score.pop("bot") > 0.85 and score["quiet"] == 0 and max(score.values()) < 0.3
-    counts = {row[0]: row[1:] for row in automation.discount_counts(posts, scores).collect()}
+    counts = {row[0]: row[1:] for row in automation.discount_counts(habits, scores).collect()}
     assert counts["ad"][0] == 200 and counts["ad"][1] < 30 and counts["nobody"] == (1, 1)
