@@ -1,5 +1,7 @@
 """Communities of high modularity, from parallel local moves (after Blondel et al., 2008)."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +9,19 @@ from tagtide.functions.numbers import total
 from tagtide.operators.balance import attach
 from tagtide.operators.graph.build import Graph
 from tagtide.operators.graph.components import connected_components
-from tagtide.runtime.scratch import materialize, materialize_measured
+from tagtide.runtime.scratch import materialize, materialize_measured, release
 
-# If all nodes moved at once, neighbours would swap places for ever; so only some may, in tenths.
-_MOVING_TENTHS = 6
+# If all nodes moved at once, neighbours would swap places for ever; so at most this share may.
+_MOVING_SHARE = 0.7
+_ROUNDING = 1e-9
 
 
-def find_communities(graph: Graph, sweeps: int = 6) -> DataFrame:
+def find_communities(graph: Graph, tolerance: float = 0.005) -> DataFrame:
     """Give each ``name`` of an undirected graph with link ``weight`` a ``group``.
 
+    Nodes move between groups until all their best moves together would add no more modularity than
+    ``tolerance``. The groups then become the nodes of a smaller graph, and so on until none moves.
+
     Every group is connected by its own links, and the modularity is never below that of the
     connected components. The same graph gives the same groups, however it is partitioned.
     """
@@ -29,8 +35,17 @@ def find_communities(graph: Graph, sweeps: int = 6) -> DataFrame:
     all_strength = measures["strength"]
     if not all_strength:
         return members.select("name", "group")
-    for sweep in range(sweeps):
-        members = materialize(_move(members, graph.links, all_strength, sweep))
+
+    nodes, links, spent = members, graph.links, []
+    while settled := _settle(nodes, links, all_strength, tolerance):
+        new_groups = settled.select("node", "group").toDF("group", "new_group")
+        moved = members.join(new_groups, "group").withColumn("group", F.col("new_group"))
+        spent += [members, settled]
+        members = materialize(moved.select(*members.columns))
+        nodes, links = _contract(settled, links)
+        release(*spent)
+        spent = [nodes, links]
+    release(*spent)
 
     # Taking apart the pieces of a group that its own links do not hold together only ever gains.
     inner_links = _with_groups(graph.links, members).where("src_group = dst_group AND src < dst")
@@ -38,30 +53,85 @@ def find_communities(graph: Graph, sweeps: int = 6) -> DataFrame:
     return _rejoin_poor_divisions(members, graph.links, all_strength)
 
 
-def _move(members: DataFrame, links: DataFrame, all_strength: int, sweep: int) -> DataFrame:
-    """Let a repeatable choice of nodes each join the nearby group that raises modularity most."""
-    may_move = F.pmod(F.xxhash64("name", F.lit(sweep)), 10) < _MOVING_TENTHS
-    movers = members.where(may_move).select("node", "strength", F.col("group").alias("home"))
+class _Survey(NamedTuple):
+    """``nodes`` with their best ``choice`` of group, and what all those choices promise to gain.
+
+    ``modularity`` leaves out what lies inside single nodes, which no move changes.
+    """
+
+    nodes: DataFrame
+    modularity: float
+    to_gain: float
+
+
+def _settle(
+    nodes: DataFrame, links: DataFrame, all_strength: int, tolerance: float
+) -> DataFrame | None:
+    """Sweep until little is left to gain. None if that is so from the start."""
+    accepted = _survey(nodes, links, all_strength)
+    sweep, share = 0, _MOVING_SHARE
+    while accepted.to_gain > tolerance:
+        sweep += 1
+        may_move = F.pmod(F.xxhash64("name", F.lit(sweep)), 2**20) < share * 2**20
+        chosen = F.when(may_move, F.col("choice")).otherwise(F.col("group"))
+        tried = _survey(accepted.nodes.withColumn("group", chosen), links, all_strength)
+        gain = tried.modularity - accepted.modularity
+        # Moves that each gain can lose together. Then they are taken back, and fewer are tried.
+        share = share / 2 if gain < -_ROUNDING else min(share * 1.5, _MOVING_SHARE)
+        accepted, dropped = (tried, accepted) if gain > _ROUNDING else (accepted, tried)
+        release(dropped.nodes)
+    if not sweep:
+        release(accepted.nodes)
+        return None
+    return accepted.nodes
+
+
+def _survey(nodes: DataFrame, links: DataFrame, all_strength: int) -> _Survey:
+    own = nodes.select("node", "name", "strength", F.col("group").alias("home"))
     ties = (
-        links.withColumnRenamed("src", "node")
-        .join(movers, "node")
-        .join(members.select(F.col("node").alias("dst"), "group"), "dst")
-        .select("node", "strength", "home", "group", "weight")
-        .union(movers.select("*", "home", F.lit(0)))
-        .groupBy("node", "strength", "home", "group")
+        links.join(nodes.select(F.col("node").alias("dst"), "group"), "dst")
+        .select(F.col("src").alias("node"), "group", "weight")
+        .union(nodes.select("node", "group", F.lit(0)))
+        .groupBy("node", "group")
         .agg(F.sum("weight").alias("weight"))
     )
-    sizes = members.groupBy("group").agg(F.sum("strength").alias("group_strength"))
+    sizes = nodes.groupBy("group").agg(F.sum("strength").alias("group_strength"))
     strength, at_home = F.col("strength"), F.col("group") == F.col("home")
     others = F.col("group_strength") - F.when(at_home, strength).otherwise(0)
-    gain = F.col("weight") - strength * (others / all_strength)
-    choices = (
+    worth = (F.col("weight") - strength * (others / all_strength)) / all_strength
+    surveyed, measures = materialize_measured(
         attach(ties, sizes, "group")
-        .groupBy("node")
-        .agg(F.max_by("group", F.struct(gain, at_home, "group")).alias("choice"))
+        .join(own, "node")
+        .groupBy(*own.columns)
+        .agg(
+            F.max_by("group", F.struct(worth, at_home, "group")).alias("choice"),
+            F.max(worth).alias("best"),
+            F.max(F.when(at_home, worth)).alias("now"),
+        )
+        .withColumnRenamed("home", "group"),
+        modularity=F.sum("now"),
+        to_gain=2 * F.sum(F.col("best") - F.col("now")),
+    )
+    return _Survey(surveyed, measures["modularity"], measures["to_gain"])
+
+
+def _contract(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph whose nodes are the groups of ``members``, each in a group of its own."""
+    nodes = members.groupBy("group").agg(
+        F.col("group").alias("node"),
+        F.min("name").alias("name"),
+        F.sum("strength").alias("strength"),
+    )
+    return materialize(nodes), materialize(_between_groups(links, members))
+
+
+def _between_groups(links: DataFrame, members: DataFrame) -> DataFrame:
+    return (
+        _with_groups(links, members)
+        .where("src_group != dst_group")
+        .groupBy(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    moved = members.join(choices, "node", "left")
-    return moved.withColumn("group", F.coalesce("choice", "group")).drop("choice")
 
 
 def _with_groups(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -72,12 +142,7 @@ def _with_groups(links: DataFrame, members: DataFrame) -> DataFrame:
 
 def _rejoin_poor_divisions(members: DataFrame, links: DataFrame, all_strength: int) -> DataFrame:
     """Make one group of each component whose division cuts more weight than chance would."""
-    between = materialize(
-        _with_groups(links, members)
-        .where("src_group != dst_group")
-        .groupBy(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
-        .agg(F.sum("weight").alias("cut"))
-    )
+    between = materialize(_between_groups(links, members).withColumnRenamed("weight", "cut"))
     groups = (
         members.select(F.col("group").alias("node"), "strength", F.lit(0).alias("cut"))
         .union(between.select("src", F.lit(0), "cut"))

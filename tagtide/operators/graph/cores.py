@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.balance import repeated_join
 from tagtide.operators.graph.build import Graph
-from tagtide.runtime.scratch import materialize, materialize_measured
+from tagtide.runtime.scratch import materialize, materialize_measured, release
 
 _PASSES_PER_TABLE = 4
 
@@ -29,6 +29,7 @@ def core_numbers(graph: Graph) -> DataFrame:
     # A link from each node to itself carries its own estimate through a pass without another join.
     links = graph.links.select("src", "dst").union(nodes.select("node", "node"))
     core, floor, fell = F.col("core"), F.col("floor"), F.col("core") < F.col("before")
+    spent = []
     while True:
         settled, moving = estimates.where(core == floor), estimates.where(core > floor)
         links = materialize(_links_that_matter(links, moving, estimates))
@@ -40,7 +41,10 @@ def core_numbers(graph: Graph) -> DataFrame:
             lowest=F.min(F.when(fell, core)),
             highest=F.max(F.when(fell, F.col("before"))),
         )
+        release(*spent)
+        spent = [links, estimates]
         if moves["lowest"] is None:
+            release(links)
             found = nodes.join(estimates.withColumnRenamed("dst", "node"), "node")
             return found.select("name", "degree", "core")
         may_fall = (core > moves["lowest"]) & (core <= moves["highest"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.balance import attach, repeated_join
 from tagtide.operators.graph.build import Graph
-from tagtide.runtime.scratch import materialize_measured
+from tagtide.runtime.scratch import materialize_measured, release
 
 _STEPS_PER_TABLE = 8
 
@@ -37,11 +37,14 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.008) -> D
     ranks = graph.nodes.select("node", F.lit(1.0), F.lit(1.0)).toDF("src", "rank", "received")
     steps = 0
     while True:
+        earlier = ranks
         for _ in range(_STEPS_PER_TABLE):
             ranks = join(links, ranks, "src").groupBy(receiver).agg(*step)
         steps += _STEPS_PER_TABLE
         error = F.least(F.max(received), F.max(received / (rank - received)) * steps)
         ranks, measures = materialize_measured(ranks, error=error, mean=F.avg(rank))
+        release(earlier)
         if measures["error"] is None or measures["error"] <= tolerance:
+            release(links)
             scaled = ranks.select("src", rank / measures["mean"]).toDF("node", "rank")
             return graph.nodes.join(scaled, "node")

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.runtime.scratch import materialize_counted, materialize_measured
+from tagtide.runtime.scratch import materialize, materialize_counted, materialize_measured, release
 
 
 def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
@@ -14,28 +14,30 @@ def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``cliques`` has a ``clique`` number and an array of ``nodes`` that are all linked to each other.
     ``sources`` has ``node`` and ``label``. The search goes from nodes to cliques and back, so the
-    links inside a clique are never spelled out.
+    links inside a clique are never spelled out. A clique that has been reached leaves the search.
     """
-    memberships = cliques.select("clique", F.explode("nodes").alias("node"))
     least_label = F.min("label").alias("label")
     frontier = sources.groupBy("node").agg(least_label)
-    layers = []
+    layers, stored = [], []
     for hops in count():
         frontier, size = materialize_counted(frontier.withColumn("hops", F.lit(hops)))
         layers.append(frontier)
         if not size:
             break
+        memberships = cliques.select("clique", F.explode("nodes").alias("node"))
+        entered = memberships.join(frontier, "node").groupBy("clique").agg(least_label)
+        labelled = materialize(cliques.join(entered, "clique", "left"))
+        release(*stored)
+        stored, cliques = [labelled], labelled.where("label IS NULL").drop("label")
         reached = (
-            memberships.join(frontier, "node")
-            .groupBy("clique")
-            .agg(least_label)
-            .join(cliques, "clique")
+            labelled.where("label IS NOT NULL")
             .select(F.explode("nodes").alias("node"), "label")
             .groupBy("node")
             .agg(least_label)
         )
         # Links go both ways, so a known neighbour can only lie in the last two layers.
         frontier = reached.join(reduce(DataFrame.union, layers[-2:]), "node", "left_anti")
+    release(*stored)
     return reduce(DataFrame.union, layers)
 
 
@@ -49,8 +51,11 @@ def tree_roots(parents: DataFrame, forest: str) -> DataFrame:
     pointers = parents.select(
         forest, "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True)
     ).toDF(forest, "node", "root", "depth", "climbing")
+    stored = []
     while True:
         pointers, measures = materialize_measured(pointers, climbing=F.count_if(climbing))
+        release(*stored)
+        stored = [pointers]
         if not measures["climbing"]:
             return pointers.drop("climbing")
         above = pointers.toDF(forest, "root", "higher_root", "higher_depth", "higher_climbing")

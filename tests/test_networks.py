@@ -12,6 +12,8 @@ from tagtide.operators import balance
 from tagtide.operators.graph.communities import find_communities
 from tagtide.operators.graph.components import name_groups
 from tagtide.plans import networks
+from tagtide.runtime import files
+from tagtide.runtime.scratch import scratch_path
 from tagtide.runtime.session import session_settings
 from tagtide.sources.datasets import read_tweets
 from tests.builders import fold, frame, load_posts, posts_saying, write_dataset
@@ -79,7 +81,7 @@ def test_communities_are_connected_and_well_separated(spark, sample_dir):
 
 def test_communities_do_not_depend_on_partitioning(spark, odd_dir):
     def communities(posts):
-        named = name_groups(find_communities(networks.tag_graph(posts), sweeps=2))
+        named = name_groups(find_communities(networks.tag_graph(posts), tolerance=0.05))
         return sorted(named.toDF("hashtag", "community", "community_size").collect())
 
     first = communities(read_tweets(spark, odd_dir))
@@ -88,9 +90,20 @@ def test_communities_do_not_depend_on_partitioning(spark, odd_dir):
         assert communities(read_tweets(spark, odd_dir).repartition(3)) == first
 
 
+def test_communities_stop_only_when_no_merge_of_two_gains_much(spark):
+    texts = [f"#t{i:03} #t{(i + 1) % 120:03}" for i in range(120)]
+    named = name_groups(find_communities(networks.tag_graph(posts_saying(spark, texts))))
+    links = weighted_links([{"tags": set(re.findall(r"t\d+", text))} for text in texts])
+    rows = named.toDF("hashtag", "community", "community_size").collect()
+    groups = checked_communities(rows, links)
+    for a, b in permutations(groups, 2):
+        assert modularity([a | b], links) - modularity([a, b], links) <= 0.005
+    assert modularity(groups, links) > 0.79
+
+
 def test_a_division_worse_than_none_is_undone(spark):
     graph = networks.tag_graph(posts_saying(spark, ["#aa #bb #cc", "#dd #ee", "#ff"]))
-    sizes = name_groups(find_communities(graph, sweeps=0)).select("least_name", "size")
+    sizes = name_groups(find_communities(graph, tolerance=10)).select("least_name", "size")
     assert dict(sizes.collect()) == {"aa": 3, "dd": 2, "ff": 1}
 
 
@@ -101,6 +114,15 @@ def test_a_long_chain_is_one_component(spark):
     assert found == {("t000", 300): 300, ("alone", 1): 1}
 
 
+@pytest.mark.parametrize("job", [networks.tag_core_numbers, networks.tag_components])
+def test_finished_passes_leave_no_table(spark, tmp_path, job):
+    folder = scratch_path(spark).rpartition("/")[0]
+    before = len(files.list_names(spark, folder))
+    chain = [{"text": f"#t{i} #t{i + 1}"} for i in range(30)]
+    assert job(spark, write_dataset(tmp_path, tweets=chain)).count() == 31
+    assert len(files.list_names(spark, folder)) - before <= 5
+
+
 def test_hops_follow_a_chain_and_ties_take_the_least_topic(spark):
     posts = posts_saying(spark, [f"#t{i} #t{i + 1}" for i in range(8)] + ["#apart"])
     tracked = [{"tag": "T0", "topic": "z"}, {"tag": "t8", "topic": "a"}]
