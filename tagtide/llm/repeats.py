@@ -15,11 +15,12 @@ Hashes only decide what meets; whether two strings are equal is always decided o
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import bwt
@@ -34,6 +35,7 @@ SHARDS = 4
 _MAX_ANCHOR_BYTES = 32
 _NARROWING = 8
 _WINDOWS_AT_ONCE = 2**17
+_PIECES_AT_ONCE = 2**14
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 4096) -> DataFrame:
@@ -111,20 +113,33 @@ def _shared_pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     by_doc = every.join(shared, "anchors", "semi").groupBy("doc")
     wanted = materialize(by_doc.agg(F.collect_set("places").alias("at")))
     release(outlines, shared)
+    schema = f"{texts.select('doc').schema.toDDL()}, start int, lead int, body binary"
     pieces = materialize(
         texts.join(wanted, "doc")
-        .select("doc", F.inline(F.transform("at", lambda place: _piece(place, length))))
+        .mapInArrow(lambda batches: _cut_out(batches, length), schema)
         .withColumn("anchor", F.xxhash64(F.substring("body", F.col("lead") + 1, anchor)))
     )
     release(wanted)
     return pieces
 
 
-def _piece(place: Column, length: int) -> Column:
-    start = F.shiftright(place, 32).cast("int")
-    lead, windows = ((F.shiftright(place, bits) % 2**16).cast("int") for bits in (16, 0))
-    body = F.substring("data", start + 1, windows + (length - 1))
-    return F.struct(start.alias("start"), lead.alias("lead"), body.alias("body"))
+def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The pieces ``at`` the given places. SQL's substring would copy a whole text for each."""
+    for batch in batches:
+        texts, owners = batch["data"].to_pylist(), batch["at"].value_parent_indices().to_numpy()
+        all_places = batch["at"].flatten().to_numpy()
+        for first in range(0, len(owners), _PIECES_AT_ONCE):
+            rows, places = (part[first : first + _PIECES_AT_ONCE] for part in (owners, all_places))
+            starts, leads, windows = places >> 32, places >> 16 & 0xFFFF, places & 0xFFFF
+            bounds = zip(rows.tolist(), starts.tolist(), (starts + windows + length - 1).tolist())
+            yield pa.record_batch(
+                {
+                    "doc": batch["doc"].take(rows),
+                    "start": starts.astype(np.int32),
+                    "lead": leads.astype(np.int32),
+                    "body": [texts[row][start:end] for row, start, end in bounds],
+                }
+            )
 
 
 def _pieces(data: bytes, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:

@@ -98,6 +98,12 @@ def test_splitting_crowded_anchors_changes_nothing(spark, length, crowd):
     assert_as_scanned(remove_repeats(table(spark, docs), length, crowd).collect(), docs, length)
 
 
+def test_a_very_long_copy_goes_whole(spark):
+    text = prose(1, 500_000)
+    rows = remove_repeats(table(spark, [(1, text), (2, text)])).select("doc_id", "removed_spans")
+    assert dict(rows.collect()) == {1: [], 2: [(0, len(text))]}
+
+
 def test_of_two_texts_with_one_id_only_one_keeps_their_passage(spark):
     passage = prose(1, 40)
     rows = remove_repeats(table(spark, [(1, f"x{passage}"), (1, f"y{passage}")])).collect()
