@@ -43,8 +43,12 @@ def benchmark_phrases(benchmark: DataFrame, window: int = 10) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
     items = benchmark.select("item_id", F.transform(_words("text"), _lower).alias("all"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("all", start, window))
+    length = F.least(F.size("all"), F.lit(window))
+
+    def words_from(start: Column) -> Column:
+        return F.transform(F.sequence(start, start + length - 1), lambda at: F.get("all", at))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("all") - length), words_from)
     phrases = items.where(F.size("all") > 0).select("item_id", F.explode(windows).alias("words"))
     return phrases.distinct().withColumn("phrase", F.xxhash64("words"))
 
