@@ -48,6 +48,7 @@ _MARKUP = re.compile(
            | [!?/][^>]*+>? )""",
     re.DOTALL | re.VERBOSE,
 )
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 
 
@@ -69,7 +70,7 @@ def parse(html: str) -> tuple[Element, list[str]]:
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, sheets, done = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(html, done):
-        builder.text(unescape(html[done : markup.start()]))
+        builder.text(_unescape(html[done : markup.start()]))
         done = markup.end()
         tag = (markup["tag"] or "").lower()
         if markup["closing"]:
@@ -82,16 +83,21 @@ def parse(html: str) -> tuple[Element, list[str]]:
             if is_open and tag in _RAW_TEXT:
                 end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, done).start()
                 raw, done = html[done:end], end
-                builder.text(unescape(raw) if tag == "textarea" else raw)
+                builder.text(_unescape(raw) if tag == "textarea" else raw)
                 if tag == "style" and attributes.get("media", "all") in ("all", "screen"):
                     sheets.append(raw)
-    builder.text(unescape(html[done:]))
+    builder.text(_unescape(html[done:]))
     return builder.open[0], sheets
 
 
+def _unescape(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, which is no character anyway.
+    return unescape(_OVERLONG_REFERENCE.sub("&#0;", text)) if "&" in text else text
+
+
 def _attributes(source: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): unescape("".join(value)) for name, *value in found}
+    return {name.lower(): _unescape("".join(value)) for name, *value in found}
 
 
 class _TreeBuilder:

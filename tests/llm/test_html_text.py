@@ -53,6 +53,10 @@ def test_only_what_is_visible_is_kept(html):
     assert render(html) == "yes"
 
 
+def test_an_absurd_character_reference_becomes_the_replacement_character():
+    assert render(f"a&#{'9' * 5000};b") == f"a{chr(0xFFFD)}b"
+
+
 def test_table_cells_are_aligned():
     html = """<table>stray<caption>Stock</caption><tfoot><td colspan=2>in all<td align=right>1012
         <thead><th>kind<th>name<th>number<tbody><td rowspan=2>fruit<td>梨子<td align=right>12
