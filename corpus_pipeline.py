@@ -1,7 +1,9 @@
 """From raw documents to shuffled training shards, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-returns the documents for the next. All but the last return the columns that they were given.
+returns the documents for the next. All but the last return exactly the columns that they were
+given, whatever their names. Texts are processed whole, a null id is an id like any other, and an
+empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +19,48 @@ from tagtide.runtime.scratch import materialize, release
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language of the corpus explains clearly better than another."""
+    """Drop the documents that no language of the corpus explains clearly better than another.
+
+    The languages are learned from the rows that have a ``lang``; the others are judged all the
+    same. Ties go, and so do texts that are null or have no letter. Repeated rows stay or go
+    together. If no row has a ``lang``, nothing can be identified and all rows go.
+    """
     models = fit_dictionaries(docs)
     return keep_rows(docs, lambda rows: identify_languages(rows, models).where("not rejected"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    That is the one with the least id, and only once if its row is repeated. A null or blank text
+    is a group by itself.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item."""
+    """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     items = read_table(spark, sf_dir, "benchmark")
     return keep_rows(docs, lambda rows: mark_contamination(rows, items).where("not contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document is left out, or comes once or twice."""
+    """Bring the sources to their weights. A document is left out, or comes once or twice.
+
+    Null is a source of its own. Texts without a word go, and repeated rows are drawn one by one.
+    """
     return training_mixture(docs).documents().select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the rows into equal shards, adding ``row_number``, ``shard`` and ``slot``."""
+    """Shuffle the rows into equal shards, adding ``row_number``, ``shard`` and ``slot``.
+
+    Every row gets a slot of its own, also if it is repeated or its text is null. Columns that
+    already have those three names are replaced.
+    """
     return assign_shards(docs, ["doc_id", F.xxhash64("text")], SHARDS)
 
 
