@@ -11,6 +11,7 @@ from tagtide.plans.incremental import append_new_posts, merge_fetched_posts
 from tagtide.plans.refresh import Refresh
 from tagtide.runtime.session import build_session
 from tagtide.schemas import POST_COLUMNS
+from tagtide.sinks.rewrite import finish_rewrite
 from tagtide.sinks.tables import TWEETS, Database
 from tagtide.sources.datasets import read_feed, read_tracked_tags, read_tweets, stream_feed
 from tagtide.streaming import counts, ingest, posts, windows
@@ -109,6 +110,7 @@ def _merge(arguments: argparse.Namespace) -> None:
 def _count(arguments: argparse.Namespace) -> None:
     """Count and publish all stored posts, both loaded and streamed."""
     database = _database(arguments)
+    finish_rewrite(database.table(TWEETS))
     loaded, streamed = (
         database.table(layout).read().select(*POST_COLUMNS)
         for layout in (TWEETS, ingest.STREAMED_TWEETS)

@@ -53,7 +53,7 @@ def find_communities(graph: Graph, tolerance: float = 0.005) -> DataFrame:
     return _rejoin_poor_divisions(members, graph.links, all_strength)
 
 
-class _Survey(NamedTuple):
+class _Outlook(NamedTuple):
     """``nodes`` with their best ``choice`` of group, and what all those choices promise to gain.
 
     ``modularity`` leaves out what lies inside single nodes, which no move changes.
@@ -68,13 +68,13 @@ def _settle(
     nodes: DataFrame, links: DataFrame, all_strength: int, tolerance: float
 ) -> DataFrame | None:
     """Sweep until little is left to gain. None if that is so from the start."""
-    accepted = _survey(nodes, links, all_strength)
+    accepted = _assess(nodes, links, all_strength)
     sweep, share = 0, _MOVING_SHARE
     while accepted.to_gain > tolerance:
         sweep += 1
         may_move = F.pmod(F.xxhash64("name", F.lit(sweep)), 2**20) < share * 2**20
         chosen = F.when(may_move, F.col("choice")).otherwise(F.col("group"))
-        tried = _survey(accepted.nodes.withColumn("group", chosen), links, all_strength)
+        tried = _assess(accepted.nodes.withColumn("group", chosen), links, all_strength)
         gain = tried.modularity - accepted.modularity
         # Moves that each gain can lose together. Then they are taken back, and fewer are tried.
         share = share / 2 if gain < -_ROUNDING else min(share * 1.5, _MOVING_SHARE)
@@ -86,7 +86,7 @@ def _settle(
     return accepted.nodes
 
 
-def _survey(nodes: DataFrame, links: DataFrame, all_strength: int) -> _Survey:
+def _assess(nodes: DataFrame, links: DataFrame, all_strength: int) -> _Outlook:
     own = nodes.select("node", "name", "strength", F.col("group").alias("home"))
     ties = (
         links.join(nodes.select(F.col("node").alias("dst"), "group"), "dst")
@@ -99,7 +99,7 @@ def _survey(nodes: DataFrame, links: DataFrame, all_strength: int) -> _Survey:
     strength, at_home = F.col("strength"), F.col("group") == F.col("home")
     others = F.col("group_strength") - F.when(at_home, strength).otherwise(0)
     worth = (F.col("weight") - strength * (others / all_strength)) / all_strength
-    surveyed, measures = materialize_measured(
+    assessed, measures = materialize_measured(
         attach(ties, sizes, "group")
         .join(own, "node")
         .groupBy(*own.columns)
@@ -112,7 +112,7 @@ def _survey(nodes: DataFrame, links: DataFrame, all_strength: int) -> _Survey:
         modularity=F.sum("now"),
         to_gain=2 * F.sum(F.col("best") - F.col("now")),
     )
-    return _Survey(surveyed, measures["modularity"], measures["to_gain"])
+    return _Outlook(assessed, measures["modularity"], measures["to_gain"])
 
 
 def _contract(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
