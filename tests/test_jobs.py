@@ -1,10 +1,14 @@
 """Every ready-made job, against the plain SQL that states its result."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tagtide.jobs import equivalent_sql, ready_made_jobs
+from tagtide.runtime import scratch
+from tagtide.sinks.tables import Table
+from tagtide.streaming.batch_table import BatchTable
 from tests.builders import plan_of
 from tests.compare import assert_same_rows, run_sql
 
@@ -14,17 +18,36 @@ STATED_IN_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The selected tests' jobs, run side by side: on so few rows each keeps only one core busy."""
+    """The selected tests' jobs, run side by side: on so few rows each keeps only one core busy.
+
+    Each gives its rows, and the plans of its result and of all that it stored on the way.
+    """
+    stored_plans = defaultdict(str)
+
+    def recording(store, rows_at):
+        def record_and_store(*arguments):
+            rows = arguments[rows_at]
+            stored_plans[rows.sparkSession] += plan_of(rows.select("*"))
+            return store(*arguments)
+
+        return record_and_store
 
     def run(name, data_dir):
-        result = JOBS[name](spark.newSession(), data_dir)
-        return result.toArrow(), plan_of(result)
+        session = spark.newSession()
+        result = JOBS[name](session, data_dir)
+        return result.toArrow(), plan_of(result) + stored_plans.pop(session, "")
+
+    patch = pytest.MonkeyPatch()
+    patch.setattr(scratch, "_through_table", recording(scratch._through_table, 0))
+    patch.setattr(Table, "_arranged", recording(Table._arranged, 1))
+    patch.setattr(BatchTable, "_save", recording(BatchTable._save, 1))
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
