@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import per_row, with_fields
-from tagtide.operators.ranking import top_per_group
+from tagtide.operators.mentions import computed_once
 from tagtide.runtime.scratch import materialize_measured, release
 
 UNDETERMINED = "und"
@@ -28,27 +28,24 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from a bounded sample of ``text``.
 
-    The sample holds up to ``excerpts`` texts of a language, chosen by their hash, and of each the
-    ``excerpt_chars`` characters at a place chosen likewise. Copies count once. Rows without a
-    language or without a letter teach nothing, so an empty table gives no dictionary.
+    A language has ``excerpts`` slots. Each goes to the text with the least hash among those that
+    hash to it, and holds its ``excerpt_chars`` characters at a place chosen likewise, so copies
+    count once. Rows without a language or a letter teach nothing; an empty table gives none.
     """
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), excerpt_chars)
-    candidates = (
-        labelled.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .where(F.col("lang").isNotNull())
-        .distinct()
-        .where(_has_letter("excerpt"))
-    )
     sample, measured = materialize_measured(
-        top_per_group(candidates, ["lang"], ["draw", "excerpt"], excerpts),
+        labelled.select("lang", draw.alias("draw"), computed_once(excerpt).alias("excerpt"))
+        .where(F.col("lang").isNotNull() & _has_letter("excerpt"))
+        .groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(excerpts)).alias("slot"))
+        .agg(F.min_by("excerpt", "draw").alias("excerpt")),
         bytes=F.sum(F.octet_length("excerpt") + F.octet_length("lang")),
     )
     if (measured["bytes"] or 0) > MAX_MODEL_BYTES:
         raise ValueError("Too many languages for dictionaries of this size; lower `excerpts`")
     texts: dict[str, list[str]] = {}
-    for lang, _, text in sorted(sample.select("lang", "position", "excerpt").collect()):
+    for lang, _, text in sorted(sample.collect()):
         texts.setdefault(lang, []).append(text)
     release(sample)
     return {lang: _normalised(" ".join(parts)) for lang, parts in texts.items()}
