@@ -10,8 +10,6 @@ are first dealt into buckets such that all which share a whole *window* of ``len
    pieces of a crowded anchor are cut shorter, around longer anchors. That bounds every bucket.
 3. Each bucket is transformed in shards, and its shards are merged. An interval of suffixes with a
    common prefix of ``length`` is one repeated string, and all but its earliest start are removed.
-
-Hashes only decide what meets; whether two strings are equal is always decided on their bytes.
 """
 
 import math
@@ -187,14 +185,13 @@ def _shorter_pieces(pieces: DataFrame, length: int, reach: int) -> DataFrame:
 
 
 def _later_copies(pieces: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The spans of the pieces that an earlier, equal one stands for in the index."""
-    firsts = distinct.where(F.col("copies") > 1).select(
-        "anchor", "lead", "body", F.struct("doc", "start").alias("first")
-    )
-    later = pieces.join(firsts, ["anchor", "lead", "body"]).where(
-        F.struct("doc", "start") > F.col("first")
-    )
-    return later.select("doc", "start", (F.col("start") + F.length("body")).alias("end"))
+    """The spans of the pieces that an earlier, equal one stands for, known by 128 bits of hash."""
+    origin = F.struct("doc", "start")
+    key = ["anchor", F.xxhash64("lead", "body").alias("digest")]
+    firsts = distinct.where(F.col("copies") > 1).select(*key, origin.alias("first"))
+    spans = pieces.select(*key, "doc", "start", (F.col("start") + F.length("body")).alias("end"))
+    later = spans.join(firsts, ["anchor", "digest"]).where(origin > F.col("first"))
+    return later.select("doc", "start", "end")
 
 
 def _merged_repeats(pieces: DataFrame, symbols: int, length: int) -> DataFrame:
@@ -246,7 +243,8 @@ def _repeated_windows(merged: bwt.Merged, origins: pa.StructArray, length: int)
 
 
 def _dense_ranks(values: pa.Array) -> np.ndarray:
-    return pc.rank(values, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+    ranks = pc.rank(values, null_placement="at_start", tiebreaker="dense")
+    return ranks.to_numpy().astype(np.int64)
 
 
 def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
