@@ -1,9 +1,11 @@
-"""How an element is displayed: browser defaults, then simple style rules, then its own style.
+"""How an element is displayed: browser defaults, then the cascade of style rules and its own style.
 
-Of a page's style sheets, the rules count that select by one tag, class or id and stand outside any
-at-rule. Sheets that a page only links to are not fetched.
+Of a page's style sheets, the rules count that stand outside any at-rule and select by tags,
+classes, ids and attributes, also those of parents and ancestors. Rules with pseudo-classes or
+siblings are passed over, and sheets that a page only links to are not fetched.
 """
 
+import math
 import re
 from collections.abc import Iterable
 
@@ -22,40 +24,98 @@ _DEFAULTS = {
     },
 }
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|text-align|visibility|white-space)\s*+:\s*+([a-z-]++)[^;!]*+(!?)"
+)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
+_MARK = re.compile(r"\*|[.#]?[\w-]++|\[[\w-]++(?:=[^\]]*+)?\]")
+_STEP = re.compile(rf"\s*+(>?)\s*+((?:{_MARK.pattern})++)")
+_SELECTOR = re.compile(rf"(?:{_STEP.pattern})+\s*")
+_QUOTE = re.compile("[\"']")
+
+# An element's *marks* are the simple selectors that fit it, such as ``p``, ``.ad`` and ``[open]``.
+# A path holds the marks of each element from the root down.
+Path = tuple[frozenset[str], ...]
+
+# Each step of a selector: whether it must be a child of the one before, and the marks it needs.
+_Selector = tuple[tuple[bool, frozenset[str]], ...]
 
 
 class Styles:
-    """The properties ``display``, ``visibility`` and ``white-space`` of a page's elements."""
+    """``display``, ``text-align``, ``visibility`` and ``white-space`` of a page's elements."""
 
     def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules: dict[str, dict[str, tuple[int, str]]] = {}
+        # Rules are filed under one mark of their last step, so an element tries only a few.
+        self._rules: dict[str, dict[_Selector, dict[str, tuple]]] = {}
         selectors, depth = "", 0
         pieces = _UP_TO_BRACE.findall("".join(_COMMENT.sub("", sheet) for sheet in sheets))
         for order, (text, brace) in enumerate(pieces):
             if brace == "{":
                 selectors, depth = "" if depth else text.rpartition(";")[2], depth + 1
                 continue
-            for name, value in dict(_DECLARATION.findall(text.lower())).items():
-                for selector in selectors.split(","):
-                    self._rules.setdefault(selector.strip(), {})[name] = order, value
+            if declared := _declarations(text):
+                for selector in filter(None, map(_selector, selectors.split(","))):
+                    self._add(selector, order, declared)
             selectors, depth = "", max(depth - 1, 0)
 
-    def of(self, element: Element) -> dict[str, str]:
+    def path_to(self, element: Element, parent: Path = ()) -> Path:
+        """The path of a child of ``parent``. A page without rules needs none."""
+        if not self._rules:
+            return ()
+        attributes = element.attributes
+        marks = {"*", element.tag, f"#{attributes.get('id', '')}"}
+        marks.update(f".{name}" for name in attributes.get("class", "").split())
+        marks.update(*((f"[{name}]", f"[{name}={value}]") for name, value in attributes.items()))
+        return *parent, frozenset(marks)
+
+    def of(self, element: Element, path: Path) -> dict[str, str]:
         """The properties that are set on ``element`` itself; the others are inherited."""
         tag, attributes = element.tag, element.attributes
         style = _DEFAULTS.get(tag, {})
         if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             style = style | {"display": "none"}
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            by_id = f"#{attributes.get('id', '')}"
-            for selectors in [tag], classes, [tag + c for c in classes], [by_id], [tag + by_id]:
-                found = (self._rules.get(selector, {}).items() for selector in selectors)
-                ordered = sorted((rule, name) for rules in found for name, rule in rules)
-                style = style | {name: value for (_, value), name in ordered}
-        if "style" in attributes:
-            style = style | dict(_DECLARATION.findall(attributes["style"].lower()))
-        return style
+        if not path and "style" not in attributes:
+            return style
+        own = _declarations(attributes.get("style", "")).items()
+        claims = [((important, (math.inf,), 0, value), name) for (name, important), value in own]
+        for mark in path[-1] if path else ():
+            for selector, rule in self._rules.get(mark, {}).items():
+                if _selects(selector, path):
+                    claims += zip(rule.values(), rule)
+        return style | {name: claim[-1] for claim, name in sorted(claims)}
+
+    def _add(self, selector: _Selector, order: int, declared: dict[tuple[str, bool], str]) -> None:
+        """File a rule. An important claim wins, then the more specific, then the later."""
+        kinds = [mark[0] for _, marks in selector for mark in marks - {"*"}]
+        specificity = kinds.count("#"), kinds.count(".") + kinds.count("["), len(kinds)
+        rule = self._rules.setdefault(min(selector[-1][1]), {}).setdefault(selector, {})
+        for (name, important), value in declared.items():
+            rule[name] = max(rule.get(name, ()), (important, specificity, order, value))
+
+
+def _declarations(text: str) -> dict[tuple[str, bool], str]:
+    """The last value given for each property, by its name and whether it is ``!important``."""
+    return {(name, bool(bang)): value for name, value, bang in _DECLARATION.findall(text.lower())}
+
+
+def _selector(text: str) -> _Selector:
+    """The steps of a selector; none if it uses anything that is not understood."""
+
+    def marks(compound: str) -> frozenset[str]:
+        written = _MARK.findall(_QUOTE.sub("", compound))
+        return frozenset(mark.lower() if mark[0].isalpha() else mark for mark in written)
+
+    steps = _STEP.findall(text.strip()) if _SELECTOR.fullmatch(text) else ()
+    return tuple((bool(child), marks(compound)) for child, compound in steps)
+
+
+def _selects(selector: _Selector, path: Path) -> bool:
+    # All depths at which a step may lie are followed at once, so nothing is tried twice.
+    depths: Iterable[int] = [len(path) - 1]
+    for is_child, marks in reversed(selector):
+        fitting = [depth for depth in depths if depth >= 0 and marks <= path[depth]]
+        if not fitting:
+            return False
+        depths = [depth - 1 for depth in fitting] if is_child else range(max(fitting))
+    return True

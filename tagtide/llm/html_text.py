@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tagtide.llm.columns import per_row
-from tagtide.llm.html_style import Styles
+from tagtide.llm.html_style import Path, Styles
 from tagtide.llm.html_tree import CELLS, HEADINGS, ROW_GROUPS, Element, parse
 
 # A longer cell is kept whole but does not widen its column, or one essay would pad every row.
@@ -24,6 +24,14 @@ _MAX_COLUMN_SPAN = 64
 _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# Roman numerals by their value.
+_ROMAN = dict(
+    zip(
+        (1, 4, 5, 9, 10, 40, 50, 90, 100, 400, 500, 900, 1000),
+        "I IV V IX X XL L XC C CD D CM M".split(),
+    )
+)
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, all that a reader sees of ``html``. Nothing is shuffled.
@@ -43,20 +51,23 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> str:
     """The visible text of one page."""
     root, sheets = parse(html)
-    return "\n".join(_lines_of(root, _Context(Styles(sheets))))
+    styles = Styles(sheets)
+    return "\n".join(_lines_of(root, _Context(styles, styles.path_to(root))))
 
 
 class _Context(NamedTuple):
     """What an element inherits."""
 
     styles: Styles
+    path: Path
     visible: bool = True
     white_space: str = "normal"
     in_list: bool = False
 
     def entering(self, element: Element) -> tuple[str, "_Context"]:
         """How ``element`` is displayed, and the context of its children."""
-        style, context = self.styles.of(element), self
+        path = self.styles.path_to(element, self.path)
+        style, context = self.styles.of(element, path), self._replace(path=path) if path else self
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             context = context._replace(visible=style["visibility"] == "visible")
         if "white-space" in style:
@@ -170,6 +181,10 @@ def _numbering(ordered_list: Element, context: _Context) -> tuple[int, int]:
 
 
 def _ordinal(number: int, kind: str | None) -> str:
+    if kind in ("i", "I") and 0 < number < 4000:
+        value, numeral = next(pair for pair in reversed(_ROMAN.items()) if pair[0] <= number)
+        rest = _ordinal(number - value, kind) if number > value else ""
+        return (numeral if kind == "I" else numeral.lower()) + rest
     if kind not in ("a", "A") or number < 1:
         return str(number)
     rest, letter = divmod(number - 1, 26)
@@ -207,12 +222,17 @@ def _grid(group: Element, context: _Context) -> list[list[_Cell]]:
             span = min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
             height = _number(cell, "rowspan", 1) or len(group.children)
             free_from.update(dict.fromkeys(range(column, column + span), row_no + height))
-            align = cell.attributes.get("align", row.attributes.get("align", "")).lower()
+            align = _alignment(cell, in_cell) or _alignment(row, in_row)
             rows[-1].append(_Cell(column, span, align, _lines_of(cell, in_cell)))
             column += span
     return rows
 
 
+def _alignment(element: Element, inside: _Context) -> str:
+    style = inside.styles.of(element, inside.path)
+    return style.get("text-align", element.attributes.get("align", "").lower())
+
+
 def _row_lines(row: list[_Cell], edges: list[int]) -> list[str]:
     height = max((len(cell.lines) for cell in row), default=0)
     parts, ends = [[] for _ in range(height)], [0] * height

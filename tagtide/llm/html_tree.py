@@ -110,6 +110,8 @@ class _TreeBuilder:
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
         """Add an element, and tell whether it is left open for content."""
+        if tag == "html":
+            self.open[0].attributes.update(attributes)
         if tag in ("html", "head", "colgroup"):
             return False
         if tag in _TABLE_PARTS and not self._prepare_table(tag):

@@ -27,6 +27,7 @@ VISIBLE_TAGS = "a b blockquote br caption dd div h1 li ol p pre table tbody td t
         ("<ul><li>a<ul><li>b<li>c</ul><li>d<br>e</ul>", "* a\n  * b\n  * c\n* d\n  e"),
         ("<ol start=9><li>a<li hidden>x<li>b<li value=2>c</ol>", "9. a\n10. b\n2. c"),
         ("<ol reversed type=A><li>a<li>b</ol>", "B. a\nA. b"),
+        ("<ol type=i start=3><li>a<li>b<li value=1994>c</ol>", "iii. a\niv. b\nmcmxciv. c"),
         ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n    meaning\nnext"),
     ],
 )
@@ -53,6 +54,35 @@ def test_only_what_is_visible_is_kept(html):
     assert render(html) == "yes"
 
 
+@pytest.mark.parametrize(
+    ("sheet", "body"),
+    [
+        ("NAV b {display: none}", "<nav><i><b>no</b></i></nav><b>yes</b>"),
+        ("nav>b {display: none}", "<nav><b>no</b><i><b>yes</b></i></nav>"),
+        ("nav > div b {display: none}", "<nav><div><div><b>no</b></div></div><b>yes</b></nav>"),
+        (".a.b {display: none}", "<p class='b a'>no<p class=a>yes"),
+        ("[data-shut='1'], p[lang] {display: none}", "<p data-shut=1>no<p lang=x>no<p id=x>yes"),
+        (".plain * {display: none}", "<html class=plain><p>no</p>yes"),
+        (".a {display: none !important}", "<p class=a style='display: block'>no</p>yes"),
+        (".a {display: none!important} .a, #b {display: block}", "<p class=a id=b>no</p>yes"),
+        ("div .a {display: block} .a {display: none}", "<div><p class=a>yes</div><p class=a>no"),
+        ("p:hover, i + p, p::after, p[id^=x], , > {display: none}", "<p>yes"),
+    ],
+)
+def test_style_rules_cascade(sheet, body):
+    assert render(f"<style>{sheet}</style>{body}") == "yes"
+
+
+def test_a_long_selector_over_a_deep_tree_is_not_tried_in_every_way():
+    assert render(f"<style>nav {'div ' * 40}{{display: none}}</style>{'<div>' * 120}yes") == "yes"
+
+
+def test_styles_align_cells():
+    rows = "<tr><td>four<td>four<tr style=text-align:right><td>1<td class=mid align=right>22"
+    html = f"<style>.mid {{text-align: center}}</style><table>{rows}"
+    assert render(html).split("\n") == ["four  four", "   1   22"]
+
+
 def test_an_absurd_character_reference_becomes_the_replacement_character():
     assert render(f"a&#{'9' * 5000};b") == f"a{chr(0xFFFD)}b"
 
