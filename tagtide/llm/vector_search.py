@@ -4,8 +4,10 @@ The file holds, for every vector, only the cell of a grid that it lies in: one b
 most. A cell bounds the distance to a query from both sides. The distance here is the negated inner
 product, so a lower bound on the distance is a *ceiling* on the score.
 
-1. Blocks of the file are scanned against blocks of queries. A vector is ruled out once ``k`` others
-   are sure to score more than its ceiling.
+1. Slabs of the file are scanned against batches of queries. A vector is ruled out once ``k`` others
+   are sure to score more than its ceiling: the ``k``-th best floor is the query's *bar*. The scan
+   goes in growing sweeps, each of which starts from the bars of those before. So, ties apart, the
+   bounds stored for a query grow with the logarithm of the file's size.
 2. Only the others are fetched. They are scored in the order of their ceilings, until the ``k``-th
    best score is above the next ceiling.
 """
@@ -30,6 +32,10 @@ _ROUNDING = 1e-12
 # The most candidates of one query that are refined together.
 _SHARE_ROWS = 4096
 
+# The blocks that one task scans, and how many times more of the file is known after each sweep.
+_SLAB_BLOCKS = 16
+_SWEEP_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class VectorFile:
@@ -64,7 +70,7 @@ class VectorFile:
         )
         return cls(exact, materialize(cells), blocks, max_k)
 
-    def search(self, queries: DataFrame, k: int, block_rows: int = 512) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best.
 
         ``queries`` has ``vec_id`` and ``embedding``, and a query never finds its own id. There are
@@ -104,30 +110,58 @@ class VectorFile:
 
         A query with very many candidates has them dealt into several ``share``s.
         """
-        packed = asked.groupBy(_dealt("query_no", batches).alias("batch")).agg(
-            F.collect_list(F.struct("query_no", "query")).alias("queries")
-        )
-        file_tiles = self.cells.withColumn("batch", _each_below(batches)).groupBy("block", "batch")
-        query_tiles = packed.withColumn("block", _each_below(self.blocks)).groupBy("block", "batch")
-        bounded = materialize(
-            file_tiles.cogroup(query_tiles).applyInArrow(
-                lambda cells, batch: _scan(cells, batch, rivals),
-                "query_no long, entry long, floor double, ceiling double",
-            )
-        )
-        sure = top_per_group(bounded, ["query_no"], [F.desc("floor")], rivals)
-        bars = sure.where(F.col("position") == rivals).selectExpr("query_no", "floor AS bar")
-        hopeful = materialize(
-            attach(bounded, bars, "query_no", "left")
-            .where(F.col("bar").isNull() | (F.col("ceiling") >= F.col("bar")))
-            .select("query_no", "entry", "ceiling")
-        )
-        release(bounded)
+        slabs = math.ceil(self.blocks / _SLAB_BLOCKS)
+        unbarred = asked.withColumn("bar", F.lit(None).cast("double"))
+        hopeful, done = _above_bars(self._bounds(unbarred, batches, range(1), rivals), rivals), 1
+        while done < slabs:
+            sweep = range(done, min(done * _SWEEP_GROWTH, slabs))
+            barred = asked.join(_bars(hopeful, rivals), "query_no", "left")
+            bounded = hopeful.unionByName(self._bounds(barred, batches, sweep, rivals))
+            earlier, hopeful, done = hopeful, _above_bars(bounded, rivals), sweep.stop
+            release(earlier)
         shares = hopeful.groupBy("query_no").agg(F.ceil(F.count("*") / _SHARE_ROWS).alias("shares"))
         return attach(hopeful, shares, "query_no").select(
             "query_no", "entry", "ceiling", _dealt("entry", F.col("shares")).alias("share")
         )
 
+    def _bounds(self, barred: DataFrame, batches: int, slabs: range, rivals: int) -> DataFrame:
+        """``floor`` and ``ceiling`` of each ``entry`` of ``slabs`` that may reach a query's bar."""
+        bar = F.coalesce("bar", F.lit(-math.inf)).alias("bar")
+        query_tiles = (
+            barred.groupBy(_dealt("query_no", batches).alias("batch"))
+            .agg(F.collect_list(F.struct("query_no", "query", bar)).alias("queries"))
+            .withColumn("slab", _each_of(slabs))
+            .groupBy("slab", "batch")
+        )
+        file_tiles = (
+            self.cells.withColumn("slab", F.floor(F.col("block") / _SLAB_BLOCKS))
+            .where(F.col("slab").between(slabs[0], slabs[-1]))
+            .withColumn("batch", _each_of(range(batches)))
+            .groupBy("slab", "batch")
+        )
+        return file_tiles.cogroup(query_tiles).applyInArrow(
+            lambda slab, batch: _scan(slab, batch, rivals),
+            "query_no long, entry long, floor double, ceiling double",
+        )
+
+
+def _bars(bounded: DataFrame, rivals: int) -> DataFrame:
+    """The ``bar`` of each ``query_no`` that has met enough rivals to have one."""
+    sure = top_per_group(bounded, ["query_no"], [F.desc("floor")], rivals)
+    return sure.where(F.col("position") == rivals).selectExpr("query_no", "floor AS bar")
+
+
+def _above_bars(bounded: DataFrame, rivals: int) -> DataFrame:
+    """A stored table of the rows that the others of their query do not rule out."""
+    bounded = materialize(bounded)
+    hopeful = materialize(
+        attach(bounded, _bars(bounded, rivals), "query_no", "left")
+        .where(F.col("bar").isNull() | (F.col("ceiling") >= F.col("bar")))
+        .drop("bar")
+    )
+    release(bounded)
+    return hopeful
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
@@ -139,8 +173,8 @@ def _dealt(name: str, parts: Column | int) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(parts))
 
 
-def _each_below(limit: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(limit - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
@@ -169,33 +203,35 @@ def _approximate(block: pa.Table, bits: int) -> pa.Table:
     )
 
 
-def _scan(cells: pa.Table, batch: pa.Table, rivals: int) -> pa.Table:
-    """Bounds on the scores of one block, for the vectors that it cannot rule out by itself."""
-    if not len(cells) or not len(batch):
+def _scan(slab: pa.Table, batch: pa.Table, rivals: int) -> pa.Table:
+    """Bounds on the scores of a slab, block by block, for vectors that reach the rising bars."""
+    if not len(slab) or not len(batch):
         return pa.table({})
-    entries, id_starts, origin, step = (
-        cells[name][0].values.to_numpy() for name in ("entries", "id_starts", "origin", "step")
-    )
-    codes = np.frombuffer(cells["codes"][0].as_py(), np.uint8).reshape(len(entries), len(step))
-    numbers, vectors = batch["queries"][0].values.flatten()
-    queries = _matrix(vectors, len(step))[:, : len(step)]
-
-    at_centre = queries @ (origin + (codes + 0.5) * step).T
-    slack = np.abs(queries) @ (step / 2 + _ROUNDING * (np.abs(origin) + 256 * step))
-    # An id counts as one rival however many vectors it has, so only its first gets a floor.
-    floors = np.full_like(at_centre, -np.inf)
-    floors[:, id_starts] = at_centre[:, id_starts] - slack[:, None]
-    place = max(len(entries) - rivals, 0)
-    bars = np.partition(floors, place, axis=1)[:, place]
-    query, row = np.nonzero(at_centre >= (bars - slack)[:, None])
-    return pa.table(
-        {
-            "query_no": numbers.take(query),
-            "entry": entries[row],
-            "floor": floors[query, row],
-            "ceiling": at_centre[query, row] + slack[query],
-        }
-    )
+    numbers, vectors, bars = batch["queries"][0].values.flatten()
+    queries = _matrix(vectors, pc.max(pc.list_value_length(slab["step"])).as_py())
+    sure = np.repeat(bars.to_numpy()[:, None], rivals, axis=1)
+    found = []
+    for block in range(len(slab)):
+        entries, id_starts, origin, step = (
+            slab[name][block].values.to_numpy()
+            for name in ("entries", "id_starts", "origin", "step")
+        )
+        codes = np.frombuffer(slab["codes"][block].as_py(), np.uint8)
+        centres = origin + (codes.reshape(len(entries), len(step)) + 0.5) * step
+        fitted = queries[:, : len(step)]
+        at_centre = fitted @ centres.T
+        slack = np.abs(fitted) @ (step / 2 + _ROUNDING * (np.abs(origin) + 256 * step))
+
+        # An id counts as one rival however many vectors it has, so only its first gets a floor.
+        floors = at_centre - slack[:, None]
+        floors[:, np.setdiff1d(np.arange(len(entries)), id_starts)] = -np.inf
+        sure = np.partition(np.hstack([sure, floors]), -rivals, axis=1)[:, -rivals:]
+        ceilings = at_centre + slack[:, None]
+        query, row = np.nonzero(ceilings >= sure[:, :1])
+        found.append((query, entries[row], floors[query, row], ceilings[query, row]))
+    query, entry, floor, ceiling = map(np.concatenate, zip(*found))
+    bounds = {"query_no": numbers.take(query), "entry": entry, "floor": floor, "ceiling": ceiling}
+    return pa.table(bounds).filter(ceiling >= sure[query, 0])
 
 
 def _refine(candidates: pa.Table, k: int) -> pa.Table:

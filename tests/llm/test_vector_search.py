@@ -9,6 +9,7 @@ import pytest
 from tagtide.llm import vector_search
 from tagtide.llm.jobs import nearest_vectors
 from tagtide.llm.vector_search import VectorFile
+from tagtide.runtime.scratch import materialize_counted
 from tests.llm.corpus import sample_rows, table, with_clashing_columns
 
 VECTOR = "vec_id long, embedding array<double>"
@@ -35,7 +36,8 @@ def by_all_pairs(vectors, every, k):
 
 @pytest.mark.parametrize("bits", [1, 8])
 def test_ties_copies_and_odd_vectors_over_several_blocks(spark, monkeypatch, bits):
-    monkeypatch.setattr(vector_search, "_SHARE_ROWS", 50)
+    for name, limit in {"_SHARE_ROWS": 50, "_SLAB_BLOCKS": 2, "_SWEEP_GROWTH": 2}.items():
+        monkeypatch.setattr(vector_search, name, limit)
     vectors = list(enumerate(np.random.default_rng(0).integers(-4, 5, (200, 5)).tolist()))
     vectors += [(n, [4, 4, 4, 4, 4]) for n in range(200, 300)]
     vectors += [(300, [0] * 5), (310, []), (320, [9]), (321, [1] * 7), (321, [1] * 7)]
@@ -47,6 +49,24 @@ def test_ties_copies_and_odd_vectors_over_several_blocks(spark, monkeypatch, bit
     assert sorted(map(tuple, found)) == by_all_pairs(vectors, 10, 3)
 
 
+def test_earlier_sweeps_spare_most_blocks_from_storing_any_bounds(spark, monkeypatch):
+    stored, bounds = [], VectorFile._bounds
+
+    def counted(*arguments):
+        rows, count = materialize_counted(bounds(*arguments))
+        stored.append(count)
+        return rows
+
+    monkeypatch.setattr(vector_search, "_SLAB_BLOCKS", 2)
+    monkeypatch.setattr(VectorFile, "_bounds", counted)
+    vectors = list(enumerate(np.random.default_rng(1).integers(-99, 100, (4096, 8)).tolist()))
+    given = table(spark, vectors, VECTOR)
+    file = VectorFile.build(given, max_k=3, block_rows=32)
+    found = file.search(given.where("vec_id % 128 = 0"), k=3).collect()
+    assert sorted(map(tuple, found)) == by_all_pairs(vectors, 128, 3)
+    assert len(stored) == 3 and sum(stored) < len(found) * file.blocks / 4
+
+
 def test_fewer_vectors_than_asked_for(spark):
     given = table(spark, [(0, [1.0]), (1, [-2.0])], VECTOR)
     found = VectorFile.build(given, max_k=5).search(given, k=5).collect()
