@@ -1,4 +1,4 @@
-"""Adding results to a caller's rows, whatever other columns, nulls and repeats those have."""
+"""Adding to and choosing from a caller's rows, whatever columns, nulls and repeats those have."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tagtide.operators.balance import broadcast_if_small
+from tagtide.runtime.scratch import materialize_measured, release
+
 # Results are turned into Arrow this many at a time, since Python objects take far more room.
 _ROWS_AT_ONCE = 256
 
+# What a key takes in a broadcast table besides its value.
+_KEY_BYTES = 64
+
 
 def document_key() -> Column:
     """What tells documents apart, in the order of ``doc_id`` (null first).
@@ -56,6 +62,32 @@ def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Data
     return choose(packed).select(restored.alias("row")).select("row.*")
 
 
+def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the one column of ``unwanted``.
+
+    Where that list measures small enough to broadcast, ``rows`` are not shuffled.
+    """
+    name = temporary_name()
+    listed = _key_list(unwanted, name)
+    if listed is None:
+        return rows
+    return rows.withColumn(name, key).join(listed, name, "anti").drop(name)
+
+
+def once_per_key(rows: DataFrame, key: Column, repeated: DataFrame) -> DataFrame:
+    """Any one row for each ``key``, given the keys that several rows have in ``repeated``.
+
+    Only those rows are grouped, and each task sends on one of them per key.
+    """
+    name = temporary_name()
+    listed = _key_list(repeated, name)
+    if listed is None:
+        return rows
+    keyed = rows.withColumn(name, key)
+    chosen = keyed.join(listed, name, "semi").dropDuplicates([name])
+    return keyed.join(listed, name, "anti").union(chosen).drop(name)
+
+
 def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """Turn a function of one row's values into a column function that runs on Arrow batches."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
@@ -75,6 +107,16 @@ def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]
     return lambda *columns: once(F.struct(*columns))
 
 
+def _key_list(keys: DataFrame, name: str) -> DataFrame | None:
+    """``keys`` stored as the column ``name`` and ready to be joined; None if there are none."""
+    size = F.sum(F.octet_length(F.col(name).cast("string")) + _KEY_BYTES)
+    stored, measured = materialize_measured(keys.toDF(name), bytes=size)
+    if not measured["bytes"]:
+        release(stored)
+        return None
+    return broadcast_if_small(stored, measured["bytes"])
+
+
 def _unpacked(rows: DataFrame, name: str) -> DataFrame:
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
