@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tagtide.llm.columns import document_key, keep_rows, per_row, with_facts, with_fields
+from tagtide.llm.columns import (
+    document_key,
+    once_per_key,
+    per_row,
+    with_facts,
+    with_fields,
+    without_keys,
+)
 from tagtide.llm.minhash import CirculantMinHash, shingle_set
 from tagtide.llm.overlaps import spanning_links
 from tagtide.operators.balance import attach, broadcast_if_small
@@ -54,6 +61,32 @@ def group_near_duplicates(
     where a group has no other. Rows equal in id and text are one document and get the same result;
     of other rows with the same id in one group, one is kept.
     """
+    verdicts = _verdicts(docs, shingle_words, threshold, miss_chance, seed)
+    return with_facts(docs, document_key(), verdicts.drop("rows"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    miss_chance: float = 1e-6,
+    seed: int = 0,
+) -> DataFrame:
+    """One row of each group of :func:`group_near_duplicates`, even where that row is repeated.
+
+    The columns are those of ``docs``. Texts meet only the keys of the rows that go or repeat.
+    """
+    verdicts = _verdicts(docs, shingle_words, threshold, miss_chance, seed)
+    leaders = without_keys(docs, document_key(), verdicts.where("not kept").select("doc"))
+    kept = once_per_key(leaders, document_key(), verdicts.where("kept and rows > 1").select("doc"))
+    release(verdicts)
+    return kept
+
+
+def _verdicts(
+    docs: DataFrame, shingle_words: int, threshold: float, miss_chance: float, seed: int
+) -> DataFrame:
+    """A stored table of each ``doc`` with its group, and the number of ``rows`` that hold it."""
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_chance < 1:
         raise ValueError("shingle_words must be positive, threshold and miss_chance from 0 to 1")
     minhash = CirculantMinHash.for_threshold(threshold, miss_chance, seed=seed)
@@ -81,28 +114,16 @@ def group_near_duplicates(
     leader = F.coalesce("leader", "doc")
     verdicts = materialize(
         sketches.join(led, "digest", "left")
-        .select(
+        .groupBy(
             "doc",
             F.col("size").alias("n_shingles"),
             leader["doc_id"].alias("component_id"),
             (leader == F.col("doc")).alias("kept"),
         )
-        .distinct()
+        .agg(F.count("*").alias("rows"))
     )
     release(sketches, nodes, groups)
-    return with_facts(docs, document_key(), verdicts)
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """One row of each group, with the columns of ``docs``, even where that row is repeated."""
-
-    def one_of_each(rows: DataFrame) -> DataFrame:
-        kept = group_near_duplicates(rows, shingle_words, threshold).where("kept")
-        return kept.withColumn("doc", document_key()).dropDuplicates(["doc"])
-
-    return keep_rows(docs, one_of_each)
+    return verdicts
 
 
 def _linked_groups(
