@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.columns import document_key, with_facts
+from tagtide.llm.columns import document_key, with_facts, without_keys
 from tagtide.operators.balance import attach, broadcast_if_small
 from tagtide.runtime.scratch import materialize, materialize_measured, release
 
@@ -119,6 +119,21 @@ def mark_contamination(
     return marked.withColumn("contaminated", F.size("hit_positions") > 0)
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
+) -> DataFrame:
+    """The rows that :func:`mark_contamination` finds clean, with just the columns of ``docs``.
+
+    Null and empty texts stay, and repeated rows stay or go together. Texts meet only the keys of
+    the contaminated documents, not a finding for every document.
+    """
+    index, phrases = materialize(postings(docs)), materialize(benchmark_phrases(benchmark, window))
+    matches = find_phrases(index, phrases, slop)
+    clean = without_keys(docs, document_key(), matches.select("doc").distinct())
+    release(index, phrases, matches)
+    return clean
+
+
 @dataclass(frozen=True)
 class _RankedTerms:
     """The ``term`` at each ``offset`` of each ``phrase``, with ``rank`` 1 for the rarest."""

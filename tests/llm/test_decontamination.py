@@ -8,6 +8,7 @@ import pytest
 
 from tagtide.llm.decontamination import (
     benchmark_phrases,
+    drop_contaminated,
     find_phrases,
     mark_contamination,
     postings,
@@ -84,6 +85,10 @@ def test_odd_documents_and_items(spark, monkeypatch, broadcast_bytes):
         assert row.contaminated == (row.doc_id not in (2, 6, 7))
     assert_clashing_columns_kept(rows)
 
+    clean = drop_contaminated(given.union(given), benchmark)
+    assert clean.dtypes == given.dtypes
+    assert sorted(clean.collect()) == sorted(given.where("doc_id in (2, 6, 7)").collect() * 2)
+
 
 def test_slop_finds_inserted_and_swapped_words(spark):
     texts = ["a b c d", "a b x c d", "a c b d", "a b x x c d", "b c d b c d"]
@@ -101,6 +106,7 @@ def test_an_empty_benchmark_leaves_documents_clean(spark):
     nothing = table(spark, [], "item_id long, text string")
     (row,) = mark_contamination(table(spark, [(1, "two words")]), nothing).collect()
     assert (row.n_words, row.item_ids, row.contaminated) == (2, [], False)
+    assert drop_contaminated(table(spark, [(1, "two words")]), nothing).count() == 1
 
 
 def test_report_on_the_sample(spark, sample_dir):
