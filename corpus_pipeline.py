@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import keep_rows
-from tagtide.llm.decontamination import mark_contamination
+from tagtide.llm.decontamination import drop_contaminated
 from tagtide.llm.jobs import SHARDS, read_table, training_mixture
 from tagtide.llm.language import fit_dictionaries, identify_languages
 from tagtide.llm.near_duplicates import drop_near_duplicates
@@ -43,8 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    items = read_table(spark, sf_dir, "benchmark")
-    return keep_rows(docs, lambda rows: mark_contamination(rows, items).where("not contaminated"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
