@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.llm.columns import once_per_key
 from tagtide.llm.splitting_tree import permuted, split_quotas
 from tagtide.operators.balance import broadcast_if_small
 from tagtide.operators.ranking import with_positions, with_running_totals
@@ -49,7 +50,9 @@ class Mixture:
     def documents(self) -> DataFrame:
         """``shard``, ``epoch`` and the whole ``document`` of each draw, shuffled in its shard."""
         whole = self.docs.select(_content().alias("content"), F.struct("*").alias("document"))
-        distinct = whole.groupBy("content").agg(F.first("document").alias("document"))
+        # Grouping all rows would sort every text, and keep the join from splitting a hot row.
+        repeated = self.rows.groupBy("content").count().where("count > 1").select("content")
+        distinct = once_per_key(whole, F.col("content"), repeated)
         return (
             self.draws.join(distinct, "content")
             .repartition("shard")
