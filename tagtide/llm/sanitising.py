@@ -5,6 +5,10 @@ that a document is about entity ``c`` is worth ``IC(c) = -log P(c)``, and a term
 ``PMI(c, t) = log(P(c, t) / (P(c) P(t)))`` of that. The probabilities are counted over the whole
 corpus. A term that discloses too great a share is replaced by its nearest generalisation that does
 not, or removed if it has none.
+
+By its counts alone, any word that occurs once discloses all of an entity in its text. So the PMI
+is damped by the doubt that the two only met by chance. That doubt fades as they meet again in other
+texts, and is the smaller the closer the term stands to the entity.
 """
 
 import re
@@ -15,7 +19,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,6 +29,7 @@ from tagtide.operators.balance import attach, broadcast_if_small
 from tagtide.runtime.scratch import materialize, materialize_counted, materialize_measured, release
 
 _WORD = re.compile(r"\w+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _STEM_CHARS = 3
 _TERMS_IN_MEMORY = 500_000
 
@@ -37,17 +42,21 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     Identifiers are always protected, and so are the ``names`` given, in any case. A term co-occurs
-    with an entity where it stands within ``context_words`` of it. It is *revealing* if it does so
-    in ``min_texts`` different texts, and discloses at least ``max_disclosure`` of the entity's
-    information. ``taxonomy`` maps a lower-case term to a broader one; a term that it lacks is
-    generalised to its first letters.
+    with an entity where it stands within ``context_words`` of it. It is *revealing* if, after
+    damping, it discloses at least ``max_disclosure`` of the entity's information. ``taxonomy`` maps
+    a lower-case term to a broader one; a term that it lacks is generalised to its first letters.
+
+    ``name_odds`` are the assumed odds that a capitalised word right beside an entity belongs to it,
+    and ``word_odds`` those of any other word. They are divided by the distance in words. A word
+    that the entity spells out, as an address may a surname, has ``name_odds`` wherever it stands.
     """
 
     max_disclosure: float = 0.9
     context_words: int = 20
-    min_texts: int = 3
     names: Sequence[str] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
+    name_odds: float = 100.0
+    word_odds: float = 10.0
 
     def protected(self, text: str) -> list[Span]:
         """The spans of all protected entities in ``text``, by their start."""
@@ -83,12 +92,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``[EMAIL]`` and the like, and revealing terms are generalised or become ``[REMOVED]``.
 
     A null text has no spans and stays null. Every row counts in the probabilities, but copies are
-    one text for ``min_texts``, so repetition alone makes no term revealing.
+    one text as evidence against chance, so repetition alone removes no doubt.
     """
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
     describe = per_row(
         lambda text: _describe(text or "", policy),
-        "mentions array<struct<entity: binary, context: array<string>>>, terms array<string>",
+        "mentions array<struct<entity: binary, gaps: array<int>, spelled: array<string>>>, "
+        "terms array<struct<term: string, places: array<int>, capitalised: boolean>>",
     )
     described, total = materialize_counted(with_fields(texts, describe("text")).drop("text"))
     holders = materialize(
@@ -99,7 +109,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     release(described)
     revealing = materialize(_revealing_terms(holders, _term_counts(texts, policy), total, policy))
     to_replace, measured = materialize_measured(
-        holders.select("text_hash", F.explode("terms").alias("term"))
+        holders.select("text_hash", F.explode("terms.term").alias("term"))
         .join(revealing, "term")
         .join(holders.select("text_hash", F.inline("mentions")), ["text_hash", "entity"], "semi")
         .groupBy("text_hash")
@@ -121,27 +131,63 @@ def _revealing_terms(
     holders: DataFrame, term_counts: DataFrame, total: int, policy: Policy
 ) -> DataFrame:
     """Each ``entity`` with every ``term`` that discloses too much of it."""
-    mentions = holders.select("copies", F.inline("mentions"))
-    supported = F.col("texts") >= policy.min_texts
+    mentions = holders.select("text_hash", "copies", F.inline("mentions"))
     entities = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.count("*").alias("texts")
-    )
-    pairs = (
-        attach(mentions, entities.where(supported).drop("texts"), "entity")
-        .select("entity", "with_entity", "copies", F.explode("context").alias("term"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(supported)
+        F.sum("copies").alias("with_entity"), F.count("*").alias("entity_texts")
     )
-    information = F.log(total / F.col("with_entity"))
-    disclosed = information + F.log(F.col("with_both") / F.col("with_term"))
+    mentions = attach(mentions, entities, "entity")
+    terms = attach(holders.select("text_hash", F.inline("terms")), term_counts, "term")
     return (
-        attach(pairs, term_counts, "term")
-        .where((disclosed > 0) & (disclosed >= policy.max_disclosure * information))
+        terms.join(mentions, "text_hash")
+        .where(_distance() <= policy.context_words)
+        .withColumn("odds", _odds(policy))
+        .groupBy("entity", "with_entity", "entity_texts", "term", "with_term")
+        .agg(F.count("*").alias("texts"), *(F.sum(c).alias(c) for c in ("copies", "odds")))
+        .where(_reveals(F.col("copies"), F.col("texts"), total, policy))
         .select("entity", "term")
     )
 
 
+def _reveals(with_both: Column, texts: Column, total: int, policy: Policy) -> Column:
+    """Whether a term gives away an entity by sharing ``with_both`` rows, ``texts`` distinct."""
+    information = F.log(total / F.col("with_entity"))
+    doubt = _chance(with_both, texts, total) / (1 + F.col("odds") / F.col("entity_texts"))
+    disclosed = (1 - doubt) * (information + F.log(with_both / F.col("with_term")))
+    return (disclosed > 0) & (disclosed >= policy.max_disclosure * information)
+
+
+def _chance(with_both: Column, texts: Column, total: int) -> Column:
+    """Chernoff's bound on the chance that an unrelated term meets the entity in so many ``texts``.
+
+    The first is no evidence, as every word has to stand somewhere. Nor are the entity's copies.
+    """
+    hits, misses = texts - 1, F.col("with_term") - with_both
+    own, others = F.col("entity_texts") - 1, total - F.col("with_entity")
+
+    def surprise(seen: Column, among: Column) -> Column:
+        expected = (hits + misses) * F.try_divide(among, own + others)
+        return F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
+
+    excess = surprise(hits, own)
+    return F.when(excess > 0, F.exp(-excess - surprise(misses, others))).otherwise(1.0)
+
+
+def _odds(policy: Policy) -> Column:
+    """The odds that a term belongs to an entity, going by how and where one text writes it."""
+    beside = F.when(F.col("capitalised"), policy.name_odds).otherwise(policy.word_odds)
+    spelled = F.array_contains("spelled", F.col("term"))
+    return F.when(spelled, policy.name_odds).otherwise(beside / _distance())
+
+
+def _distance() -> Column:
+    """How near a term comes to an entity, 1 being beside it. Gap ``n`` lies before word ``n``."""
+
+    def to_entity(at: Column) -> Column:
+        return F.array_min(F.transform("gaps", lambda gap: F.greatest(gap - at, at - gap + 1)))
+
+    return F.array_min(F.transform("places", to_entity))
+
+
 def _term_counts(texts: DataFrame, policy: Policy) -> DataFrame:
     """``with_term``: the number of documents that hold each ``term`` outside their entities."""
 
@@ -163,20 +209,27 @@ def _term_counts(texts: DataFrame, policy: Policy) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("count").alias("with_term"))
 
 
-def _describe(text: str, policy: Policy) -> tuple[list[tuple[bytes, list[str]]], list[str]]:
-    """For a text with entities: a digest of each with the terms around it, and all its terms."""
+def _describe(text: str, policy: Policy) -> tuple[list[tuple], list[tuple]]:
+    """For a text with entities: their digests and all its terms, with where and how they stand."""
     spans = policy.protected(text)
     if not spans:
         return [], []
-    blanked = _blanked(text, spans)
-    words, starts = _WORD.findall(blanked), [word.start() for word in _WORD.finditer(blanked)]
-    contexts = defaultdict(set)
+    starts, word_places = [], defaultdict(list)
+    for place, word in enumerate(_WORD.finditer(_blanked(text, spans))):
+        starts.append(word.start())
+        word_places[word[0]].append(place)
+    gaps, places = defaultdict(set), defaultdict(list)
     for span in spans:
-        at = bisect_left(starts, span.start)
-        nearby = words[max(at - policy.context_words, 0) : at + policy.context_words]
-        contexts[xxh3_128_digest(canonical(text, span).encode())].update(nearby)
-    mentions = [(entity, list(policy.terms(nearby))) for entity, nearby in contexts.items()]
-    return mentions, list(policy.terms(words))
+        gaps[canonical(text, span)].add(bisect_left(starts, span.start))
+    for word, at in word_places.items():
+        for term in policy.terms([word]):
+            places[term] += at
+    capitalised = policy.terms(word for word in word_places if word[0].isupper())
+    mentions = [
+        (xxh3_128_digest(entity.encode()), list(at), _LETTERS.findall(entity.partition(":")[2]))
+        for entity, at in gaps.items()
+    ]
+    return mentions, [(term, at, term in capitalised) for term, at in places.items()]
 
 
 def _rewrite(text: str | None, revealing: set[str], policy: Policy) -> tuple[list, str | None]:

@@ -17,6 +17,7 @@ from tests.llm.corpus import assert_clashing_columns_kept, sample_rows, table, w
 
 FRAGMENTS = ["a", "_", "@", "b.c", ".", " ", "-", "+", "(", "1", "25", "256", "1.2.", "4111 1111 "]
 FRAGMENTS += ["4111111111111111", "+1 (555) 010", "é", "\n"]
+FILLER = "write to us at home about the news "
 
 
 def by_plain_patterns(text):
@@ -69,13 +70,34 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert len(rows) == len(texts)
     assert result[about[0]].sanitised_text == "Dr [REMOVED] of lin* writes from [EMAIL]"
     assert result[about[0]].pii_spans == [("term", 3, 11), ("term", 15, 22), ("email", 35, 48)]
-    assert result[copies[0]].sanitised_text == "Zephrine at [IP]"
+    # In this corpus "at" also stands nowhere but beside that address.
+    assert result[copies[0]].sanitised_text == "[REMOVED] [REMOVED] [IP]"
     assert result["😀 +1 (555) 010-0199"].pii_spans == [("phone", 2, 19)]
     for clean in (*others, None, ""):
         assert (result[clean].sanitised_text, result[clean].pii_spans) == (clean, [])
     assert_clashing_columns_kept(rows)
 
 
+def sanitised(spark, texts):
+    """Each of ``texts`` after sanitising, in a corpus where the words of ``FILLER`` are common."""
+    rows = sanitise(table(spark, list(enumerate([*texts, *[FILLER] * 500])))).collect()
+    return {row.text: row.sanitised_text for row in rows if row.text != FILLER}
+
+
+@pytest.mark.parametrize("copies", [1, 2, 40])
+def test_a_name_beside_a_rare_address_goes_and_chance_words_stay(spark, copies):
+    expected = {
+        "write to Quorvath at q@example.org about the blorpish news": (
+            "write to [REMOVED] at [EMAIL] about the blorpish news"
+        ),
+        "write to Zephrine at z@example.org": "write to [REMOVED] at [EMAIL]",
+        "news about Zephrine at z@example.org": "news about [REMOVED] at [EMAIL]",
+        "write to Ulmbrecht at u@example.org": "write to [REMOVED] at [EMAIL]",
+        "write to u@example.org": "write to [EMAIL]",
+    }
+    assert sanitised(spark, list(expected) * copies) == expected
+
+
 @pytest.mark.parametrize(
     ("max_disclosure", "expected"), [(0.76, "insulin"), (0.74, "hormone"), (0.49, "medicine")]
 )
