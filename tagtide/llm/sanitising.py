@@ -42,7 +42,7 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     Identifiers are always protected, and so are the ``names`` given, in any case. A term co-occurs
-    with an entity where it stands within ``context_words`` of it. It is *revealing* if, after
+    with an entity in every document that holds both, however far apart. It is *revealing* if, after
     damping, it discloses at least ``max_disclosure`` of the entity's information. ``taxonomy`` maps
     a lower-case term to a broader one; a term that it lacks is generalised to its first letters.
 
@@ -52,7 +52,6 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    context_words: int = 20
     names: Sequence[str] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     name_odds: float = 100.0
@@ -135,12 +134,19 @@ def _revealing_terms(
     entities = mentions.groupBy("entity").agg(
         F.sum("copies").alias("with_entity"), F.count("*").alias("entity_texts")
     )
-    mentions = attach(mentions, entities, "entity")
-    terms = attach(holders.select("text_hash", F.inline("terms")), term_counts, "term")
+    # A term in more documents than this discloses too little even if it is in all of the entity's.
+    ceiling = F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - policy.max_disclosure)
+    mentions = attach(mentions, entities.withColumn("ceiling", F.ceil(ceiling)), "entity")
+    ceilings = mentions.groupBy("text_hash").agg(F.max("ceiling").alias("text_ceiling"))
+    terms = holders.join(ceilings, "text_hash").select(*ceilings.columns, F.inline("terms"))
+    rare = attach(terms, term_counts, "term").where(F.col("with_term") <= F.col("text_ceiling"))
+    # A pair that no other text can add to is judged at once, and shuffled only if it reveals.
+    may_recur = (F.col("entity_texts") > 1) & (F.col("with_term") > F.col("copies"))
     return (
-        terms.join(mentions, "text_hash")
-        .where(_distance() <= policy.context_words)
+        rare.join(mentions, "text_hash")
+        .where(F.col("with_term") <= F.col("ceiling"))
         .withColumn("odds", _odds(policy))
+        .where(may_recur | _reveals(F.col("copies"), F.lit(1), total, policy))
         .groupBy("entity", "with_entity", "entity_texts", "term", "with_term")
         .agg(F.count("*").alias("texts"), *(F.sum(c).alias(c) for c in ("copies", "odds")))
         .where(_reveals(F.col("copies"), F.col("texts"), total, policy))
@@ -225,10 +231,10 @@ def _describe(text: str, policy: Policy) -> tuple[list[tuple], list[tuple]]:
         for term in policy.terms([word]):
             places[term] += at
     capitalised = policy.terms(word for word in word_places if word[0].isupper())
-    mentions = [
-        (xxh3_128_digest(entity.encode()), list(at), _LETTERS.findall(entity.partition(":")[2]))
-        for entity, at in gaps.items()
-    ]
+    mentions = []
+    for entity, at in gaps.items():
+        spelled = policy.terms(_LETTERS.findall(entity.partition(":")[2]))
+        mentions.append((xxh3_128_digest(entity.encode()), list(at), list(spelled)))
     return mentions, [(term, at, term in capitalised) for term, at in places.items()]
 
 

@@ -98,6 +98,24 @@ def test_a_name_beside_a_rare_address_goes_and_chance_words_stay(spark, copies):
     assert sanitised(spark, list(expected) * copies) == expected
 
 
+def test_a_name_counts_however_far_it_stands_from_the_address(spark):
+    def letter(heading, lines, signature):
+        return f"{heading} {FILLER * lines}{signature}"
+
+    expected = {
+        letter("Yarrowick Snerdly", 9, "j.yarrowick@example.org"): (
+            letter("[REMOVED] Snerdly", 9, "[EMAIL]")
+        )
+    }
+    for name, address, lengths in [
+        ("Quorvath", "q@example.org", range(5, 105)),
+        ("Zephrine", "z@example.org", range(100)),
+        ("ulmbrecht", "u@example.org", (8, 9)),
+    ]:
+        expected |= {letter(name, n, address): letter("[REMOVED]", n, "[EMAIL]") for n in lengths}
+    assert sanitised(spark, expected) == expected
+
+
 @pytest.mark.parametrize(
     ("max_disclosure", "expected"), [(0.76, "insulin"), (0.74, "hormone"), (0.49, "medicine")]
 )
