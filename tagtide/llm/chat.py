@@ -20,6 +20,8 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # What a row takes in a broadcast table besides its id.
 _ROW_BYTES = 64
 
+_NEIGHBOURS = ("role_before", "role_after")
+
 
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", max_turns: int = 1024
@@ -31,6 +33,10 @@ def format_conversations(
     ``trained_role``. A conversation of more than ``max_turns`` turns comes in several parts,
     numbered from 0, so that no row grows without bound. No turn is left out.
 
+    Joined in order, the parts are exactly the uncut sequence. A part that goes on with a message of
+    the one before begins with the separator, and has that message's role in ``continued_role``,
+    which is otherwise null. ``n_messages`` counts the messages that begin in the part.
+
     Turns are ordered by ``turn`` (null last), then role, then text, and repeated rows are all kept.
     A null text or role is empty. Rows without a ``conv_id`` form one conversation, and an empty
     table gives none. Other columns are ignored.
@@ -49,6 +55,7 @@ def format_conversations(
         bytes=F.sum(F.octet_length(F.col("conversation").cast("string")) + _ROW_BYTES),
     )
     whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    whole |= dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string"))
     if not measured["bytes"]:
         return _formatted(rows.withColumns(whole), trained_role)
 
@@ -63,11 +70,15 @@ def format_conversations(
             "n_parts": F.ceil(F.col("place_total") / max_turns),
         }
     )
+    parted = _with_neighbours(parted, max_turns)
     return _formatted(short, trained_role).unionByName(_formatted(parted, trained_role))
 
 
-def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of every turn in a formatted sequence, as they were given."""
+def read_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of every turn in a formatted sequence, as they were given.
+
+    A part that begins inside a message needs its ``continued_role``, and fails to read without.
+    """
 
     def turns_of(message: Column) -> Column:
         role = F.url_decode(F.substring_index(message, "\n", 1))
@@ -75,7 +86,11 @@ def read_turns(formatted: Column) -> Column:
         texts = F.split(F.substring_index(body, END, 1), re.escape(SEPARATOR))
         return F.transform(texts, lambda t: F.struct(role.alias("role"), unescape(t).alias("text")))
 
-    messages = F.filter(F.split(formatted, re.escape(START)), lambda _, place: place > 0)
+    unknown = F.raise_error("A part that continues a message needs its continued_role")
+    header = F.coalesce(_header(F.lit(continued_role).cast("string")), unknown)
+    reopened = F.concat(header, F.substr(formatted, F.lit(len(SEPARATOR) + 1)))
+    headed = F.when(formatted.startswith(SEPARATOR), reopened).otherwise(formatted)
+    messages = F.filter(F.split(headed, re.escape(START)), lambda _, place: place > 0)
     return F.flatten(F.transform(messages, turns_of))
 
 
@@ -98,19 +113,44 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
+def _with_neighbours(parted: DataFrame, max_turns: int) -> DataFrame:
+    """Add rows without an ``entry`` that tell each part the ``role_before`` and ``role_after``."""
+
+    def row(step: int, **given: Column) -> Column:
+        fields = (given.get(name, F.lit(None)).alias(name) for name in ("entry", *_NEIGHBOURS))
+        return F.struct((F.col("part") + step).alias("part"), *fields)
+
+    role, slot = F.col("entry.role"), (F.col("place") - 1) % max_turns
+    sent = F.array(
+        row(0, entry=F.col("entry")),
+        F.when(slot == max_turns - 1, row(1, role_before=role)),
+        F.when(slot == 0, row(-1, role_after=role)),
+    )
+    rows = parted.select("conversation", "n_parts", F.inline(sent))
+    return rows.where(F.col("part").between(0, F.col("n_parts") - 1))
+
+
 def _formatted(rows: DataFrame, trained_role: str) -> DataFrame:
     collected = rows.groupBy("conversation", "part", "n_parts").agg(
-        F.sort_array(F.collect_list("entry")).alias("turns")
+        F.sort_array(F.collect_list("entry")).alias("turns"),
+        *(F.max(name).alias(name) for name in _NEIGHBOURS),
     )
     merged = collected.withColumn("messages", _merged(F.col("turns")))
-    pieces = F.flatten(F.transform("messages", lambda message: _pieces(message, trained_role)))
-    return merged.withColumn("pieces", pieces).select(
+    continues = F.col("turns")[0]["role"].eqNullSafe(F.col("role_before"))
+
+    def pieces_of(message: Column, place: Column) -> Column:
+        is_last = place == F.size("messages") - 1
+        goes_on = is_last & message["role"].eqNullSafe(F.col("role_after"))
+        return _pieces(message, trained_role, opens=(place > 0) | ~continues, closes=~goes_on)
+
+    return merged.withColumn("pieces", F.flatten(F.transform("messages", pieces_of))).select(
         "conversation.conv_id",
         "part",
         "n_parts",
-        F.size("messages").alias("n_messages"),
+        (F.size("messages") - continues.cast("int")).alias("n_messages"),
         F.array_join(F.transform("pieces", _written), "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        F.when(continues, F.col("role_before")).alias("continued_role"),
     )
 
 
@@ -131,15 +171,19 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, none, add)
 
 
-def _pieces(message: Column, trained_role: str) -> Column:
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
+
+
+def _pieces(message: Column, trained_role: str, opens: Column, closes: Column) -> Column:
     """Each escaped ``text`` of a message, with the markers ``before`` and ``after`` it."""
-    header = F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n"))
+    header, last = _header(message["role"]), F.size(message["texts"]) - 1
 
     def piece(text: Column, place: Column) -> Column:
         return F.struct(
-            F.when(place == 0, header).otherwise(SEPARATOR).alias("before"),
+            F.when(opens & (place == 0), header).otherwise(SEPARATOR).alias("before"),
             escape(text).alias("text"),
-            F.when(place == F.size(message["texts"]) - 1, f"{END}\n").otherwise("").alias("after"),
+            F.when(closes & (place == last), f"{END}\n").otherwise("").alias("after"),
             (message["role"] == trained_role).alias("trained"),
         )
 

@@ -119,7 +119,7 @@ def audit_chat_format(turns: DataFrame, max_turns: int = 1024) -> DataFrame:
     lines = F.transform(read, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     parts = (
         chat.format_conversations(turns, max_turns=max_turns)
-        .withColumn("read", chat.read_turns(formatted))
+        .withColumn("read", chat.read_turns(formatted, F.col("continued_role")))
         .select(
             "conv_id",
             "part",

@@ -70,6 +70,17 @@ def test_a_long_conversation_comes_in_bounded_parts(spark):
     assert "".join(row.formatted for row in parts) == whole.formatted
 
 
+@pytest.mark.parametrize("max_turns", [1, 3])
+def test_a_run_of_one_role_goes_on_across_cuts(spark, max_turns):
+    roles = ["user", *["assistant"] * 7, None, None, "user", "user", "assistant"]
+    turns = table(spark, [(1, n, role, f"{n}<|") for n, role in enumerate(roles)], TURN)
+    parts = sorted(format_conversations(turns, max_turns=max_turns).collect())
+    (whole,) = format_conversations(turns).collect()
+    assert "".join(row.formatted for row in parts) == whole.formatted
+    assert sum(row.n_messages for row in parts) == whole.n_messages == 5
+    assert audit_chat_format(turns, max_turns).collect() == audit_chat_format(turns).collect()
+
+
 def test_report_on_the_sample(spark, sample_dir):
     turns = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     assert {row[:5] for row in chat_sequences(spark, sample_dir).collect()} == digests(turns)
