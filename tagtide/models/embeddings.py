@@ -10,16 +10,16 @@ what Word2Vec approximates (Levy and Goldberg, 2014), but no machine ever holds
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import or_zero, total
 from tagtide.functions.tags import tag_set
 from tagtide.functions.text import plain_words
-from tagtide.operators.balance import attach, spread
+from tagtide.operators.balance import attach, attach_long_tail, spread
 from tagtide.operators.mentions import computed_once, count_mentions
 from tagtide.operators.ranking import top_per_group, top_tags
+from tagtide.operators.sparse import Lines, Vectors, store_lines
 from tagtide.runtime.scratch import materialize, materialize_measured, release
 from tagtide.sources.datasets import read_tweets
 
@@ -36,39 +36,43 @@ def tag_profiles(posts: DataFrame) -> DataFrame:
     A token is a word, or a tag with its ``#``. Every token that a tag has met has a row, its own
     among them. The weights of a tag have unit length, or are all 0 if none tells anything.
     """
+    # No token holds a space, and one string is much smaller in a shuffle than an array of them.
+    tokens = F.concat(F.sort_array(plain_words()), F.transform("tags", _token_of))
     contexts = (
         posts.select(computed_once(tag_set()).alias("tags"), "text")
         .where(F.size("tags") > 0)
-        .select("tags", F.sort_array(plain_words()).alias("words"))
+        .select(F.array_join("tags", " ").alias("tags"), F.array_join(tokens, " ").alias("tokens"))
         .distinct()
     )
-    tokens = F.concat("words", F.transform("tags", _token_of))
     pairs, overall = materialize_measured(
-        spread(contexts.withColumn("tokens", tokens).drop("words"))
-        .select(F.explode("tags").alias("hashtag"), "tokens")
+        contexts.withColumn("tokens", F.split("tokens", " "))
+        .select(F.explode(F.split("tags", " ")).alias("hashtag"), "tokens")
         .select("hashtag", F.explode("tokens").alias("token"))
         .groupBy("hashtag", "token")
         .count(),
         meetings=total("count"),
     )
     count, is_own = F.col("count"), F.col("token") == _token_of(F.col("hashtag"))
-    per_token = pairs.groupBy("token").agg(F.sum(count).alias("of_token"))
+    per_token = materialize(pairs.groupBy("token").agg(F.sum(count).alias("of_token")))
     per_tag = pairs.groupBy("hashtag").agg(
         F.sum(count).alias("of_tag"), F.max(F.when(is_own, count)).alias("contexts")
     )
     by_chance = F.col("of_tag") / overall["meetings"] * F.col("of_token")
     # With one meeting added on both sides, a single one with a rare word proves little.
     surprise = F.greatest(F.when(~is_own, F.log((count + 1) / (by_chance + 1))), F.lit(0.0))
-    weighted = materialize(
-        attach(attach(pairs, per_token, "token"), per_tag, "hashtag").select(
-            "hashtag", "contexts", "token", surprise.alias("weight")
-        )
+    # Both joins by hashtag read the same columns of these rows, and so share one shuffle of them.
+    counted = attach_long_tail(pairs, per_token, "token", frequency="of_token")
+    lengths = (
+        attach(counted, per_tag, "hashtag")
+        .groupBy(*per_tag.columns)
+        .agg(F.sqrt(F.sum(surprise**2)).alias("length"))
     )
-    lengths = weighted.groupBy("hashtag").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    unit = F.coalesce(F.try_divide("weight", "length"), F.lit(0.0))
-    profiles = materialize(attach(weighted, lengths, "hashtag").withColumn("weight", unit))
-    release(pairs, weighted)
-    return profiles.drop("length")
+    unit = F.coalesce(F.try_divide(surprise, "length"), F.lit(0.0)).alias("weight")
+    profiles = materialize(
+        attach(counted, lengths, "hashtag").select("hashtag", "contexts", "token", unit)
+    )
+    release(pairs, per_token)
+    return profiles
 
 
 def embed_tags(
@@ -78,33 +82,41 @@ def embed_tags(
 
     Tokens start with random vectors. Tags and tokens then take turns in becoming the weighted sums
     of each other's (subspace iteration; Halko, Martinsson and Tropp, 2011), until what the leading
-    axes explain grows by less than ``tolerance``. Only a small Gram matrix is collected.
+    axes explain grows by less than ``tolerance``. Only a small Gram matrix and the vectors of a
+    bounded number of hubs are collected.
     """
     axes = [f"axis_{number}" for number in range(dimensions + _SPARE_AXES)]
-    sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-    cells = profiles.where("weight > 0").withColumn("weight", F.col("weight") * _trust())
-    at_random = {axis: F.expr(f"hash(token, '{axis}', {seed:d}) / 1e9") for axis in axes}
-    tags = materialize(cells.withColumns(at_random).groupBy("hashtag").agg(*sums))
-    rotation, _ = _principal_axes(tags)
+    by_tag, by_token = _trusted_lines(profiles)
+    at_random = {axis: F.expr(f"hash(key, '{axis}', {seed:d}) / 1e9") for axis in axes}
+    tags, _ = Vectors.of(by_token, by_tag, axes, by_token.table.withColumns(at_random)).multiplied()
+    tokens, gram = tags.multiplied()
+    rotation, _ = _principal_axes(gram)
     explained = 0.0
     while True:
-        tokens = cells.join(_rotated(tags, rotation), "hashtag").groupBy("token").agg(*sums)
-        earlier = tags
-        tags = materialize(attach(cells, tokens, "token").groupBy("hashtag").agg(*sums))
-        release(earlier)
-        rotation, strengths = _principal_axes(tags)
+        release(*tags.stored)
+        tags, _ = tokens.rotated(rotation).multiplied()
+        release(*tokens.stored)
+        tokens, gram = tags.multiplied()
+        rotation, strengths = _principal_axes(gram)
         explained, before = strengths[:dimensions].sum(), explained
         if explained - before <= tolerance * explained:
             break
+    release(by_token.table, *tokens.stored)
 
     kept = axes[:dimensions]
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in kept)))
     unit = F.array(*(or_zero(F.try_divide(axis, "length")).cast("float") for axis in kept))
+    vectors = (
+        tags.rotated(rotation * np.sqrt(strengths))
+        .to_frame("hashtag")
+        .withColumn("length", length)
+        .select("hashtag", unit.alias("vector"))
+    )
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
     return (
         profiles.where(F.col("token") == _token_of(F.col("hashtag")))
-        .join(_rotated(tags, rotation * np.sqrt(strengths)), "hashtag", "left")
-        .withColumn("length", length)
-        .select("hashtag", "contexts", unit.alias("vector"))
+        .join(vectors, "hashtag", "left")
+        .select("hashtag", "contexts", F.coalesce("vector", zeros).alias("vector"))
     )
 
 
@@ -144,36 +156,19 @@ def _trust() -> Column:
     return F.col("contexts") / (F.col("contexts") + THIN_EVIDENCE)
 
 
-def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in batch.columns[1:]])
+def _trusted_lines(profiles: DataFrame) -> tuple[Lines, Lines]:
+    """The weights, shrunk for tags that few posts use, as a matrix by tag and by token."""
+    cells = profiles.where("weight > 0").withColumn("weight", F.col("weight") * _trust())
+    return store_lines(cells, "hashtag", "token")
 
 
-def _principal_axes(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The matrix that makes the axes orthonormal, strongest first, and the strength of each."""
-
-    def multiply(batches):
-        for batch in batches:
-            gram = _coordinates(batch).T @ _coordinates(batch)
-            yield pa.record_batch({"cell": np.arange(gram.size), "product": gram.ravel()})
-
-    shares = vectors.mapInArrow(multiply, "cell bigint, product double")
-    cells, products = shares.groupBy("cell").sum("product").toArrow().columns
-    gram = np.zeros((len(vectors.columns) - 1,) * 2)
-    gram.flat[cells.to_numpy()] = products.to_numpy()
     directions, squares, _ = np.linalg.svd(gram, hermitian=True)
     strengths = np.sqrt(np.where(squares > 1e-12 * squares[0], squares, 0))
     return directions / np.where(strengths > 0, strengths, np.inf), strengths
 
 
-def _rotated(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
-    def rotate(batches):
-        for batch in batches:
-            turned = (_coordinates(batch) @ rotation).T
-            yield pa.record_batch([batch.column(0), *turned], schema=batch.schema)
-
-    return vectors.mapInArrow(rotate, vectors.schema)
-
-
 def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every hashtag a vector that lies close to those of tags used in the same way."""
     return embed_tags(tag_profiles(read_tweets(spark, data_dir)))

@@ -13,6 +13,9 @@ HOT_KEY_ROWS = 1_000_000
 # The most data that is ever sent to every executor on purpose.
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
+# How many of the most frequent keys of a long-tailed join are looked up without a shuffle.
+FREQUENT_KEYS = 32_768
+
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows it; else their join shuffles."""
@@ -29,6 +32,18 @@ def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "i
     return rows.join(facts.hint("rebalance"), on, how)
 
 
+def attach_long_tail(rows: DataFrame, facts: DataFrame, on: str, frequency: str) -> DataFrame:
+    """Like :func:`attach`, for a text key of which a few values hold most rows, as words do.
+
+    The facts with the greatest ``frequency`` are broadcast, and only the rows of the other keys are
+    shuffled. Both inputs are read more than once, so they should be stored.
+    """
+    short = facts.where(F.octet_length(on) <= MAX_BROADCAST_BYTES // FREQUENT_KEYS)
+    frequent = F.broadcast(short.orderBy(F.desc(frequency), on).limit(FREQUENT_KEYS))
+    tail = attach(rows.join(frequent, on, "left_anti"), facts, on)
+    return rows.join(frequent, on).unionByName(tail)
+
+
 def repeated_join(hottest_key_rows: int) -> Callable[[DataFrame, DataFrame, str], DataFrame]:
     """Choose how a loop joins the same rows to each pass's fresh aggregate by the key.
 

@@ -24,6 +24,9 @@ _COMPUTE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# A task writes a file for each bucket it has rows of. With more buckets, rows are gathered first.
+_MAX_FILES_PER_TASK = 64
+
 _application_folders: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -76,6 +79,25 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows_written"]
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Materialize ``rows`` so that grouping by ``key``, or joining two such, needs no shuffle."""
+    spark = rows.sparkSession
+    file_system, location = files.resolve(spark, scratch_path(spark))
+    path = file_system.makeQualified(location).toString()
+    if buckets > _MAX_FILES_PER_TASK:
+        rows = rows.repartition(buckets, key)
+    # Only a catalog table can have buckets. It is external, so its files and reader outlive it.
+    name = f"tagtide_scratch_{uuid.uuid4().hex}"
+    try:
+        with session_settings(spark, _COMPUTE_SETTINGS):
+            rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+        table = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _table_paths[table] = path
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Give back the space of materialized tables that nothing will read again.
 
