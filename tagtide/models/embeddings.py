@@ -10,16 +10,18 @@ what Word2Vec approximates (Levy and Goldberg, 2014), but no machine ever holds
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import or_zero, total
 from tagtide.functions.tags import tag_set
 from tagtide.functions.text import plain_words
-from tagtide.operators.balance import attach, attach_long_tail, spread
+from tagtide.operators.balance import attach, attach_long_tail
 from tagtide.operators.mentions import computed_once, count_mentions
 from tagtide.operators.ranking import top_per_group, top_tags
-from tagtide.operators.sparse import Lines, Vectors, store_lines
+from tagtide.operators.sparse import Lines, Vectors, coordinates, store_lines
 from tagtide.runtime.scratch import materialize, materialize_measured, release
 from tagtide.sources.datasets import read_tweets
 
@@ -29,6 +31,14 @@ THIN_EVIDENCE = 5
 # Axes carried along beyond those that are kept, which makes those settle sooner.
 _SPARE_AXES = 16
 
+# How many tags one product finds synonyms for, which bounds the length of its vectors.
+_SOUGHT_AT_ONCE = 64
+
+# Similarities are rounded, so that the order in which their terms are added decides no tie.
+_DECIMALS = 9
+
+_SCORES = "hashtag string, synonym string, similarity double"
+
 
 def tag_profiles(posts: DataFrame) -> DataFrame:
     """``hashtag``, the distinct ``contexts`` it is used in, and a ``weight`` for each ``token``.
@@ -128,26 +138,57 @@ def find_synonyms(profiles: DataFrame, hashtags: Sequence[str], k: int = 5) -> D
     """
     sought = profiles.where(F.col("hashtag").isin(list(hashtags))).drop("contexts")
     telling = sought.where("weight > 0")
-    described = [name for (name,) in telling.select("hashtag").distinct().collect()]
-    trusted = (F.col("weight") * _trust()).alias("trusted")
-    others = profiles.select(F.col("hashtag").alias("synonym"), "token", trusted)
-    shared = spread(others.where("trusted > 0")).join(telling, "token")
+    described = sorted(name for (name,) in telling.select("hashtag").distinct().collect())
+    by_tag, by_token = _trusted_lines(profiles)
     # Every tag is a candidate, even one that has no token in common.
-    everyone = others.where(F.col("token") == _token_of(F.col("synonym"))).select(
-        F.explode(F.lit(described).cast("array<string>")), "synonym", F.lit(0.0)
-    )
-    scored = (
-        shared.select("hashtag", "synonym", (F.col("trusted") * F.col("weight")).alias("product"))
-        .union(everyone)
-        .groupBy("hashtag", "synonym")
-        .agg(F.round(F.sum("product"), 9).alias("similarity"))
-        .withColumn("token", _token_of(F.col("synonym")))
-        .join(sought, ["hashtag", "token"], "left_anti")
-    )
+    everyone = profiles.where(F.col("token") == _token_of(F.col("hashtag")))
+    per_token = telling.repartition(by_token.buckets, "token").groupBy(F.col("token").alias("key"))
+    scored = profiles.sparkSession.createDataFrame([], _SCORES).limit(0)
+    for start in range(0, len(described), _SOUGHT_AT_ONCE):
+        # With an axis for each sought tag, one product gives a candidate all of its cosines.
+        names = described[start : start + _SOUGHT_AT_ONCE]
+        axes = [f"axis_{number}" for number in range(len(names))]
+        weights = per_token.agg(
+            *(
+                F.sum(F.when(F.col("hashtag") == name, F.col("weight"))).alias(axis)
+                for name, axis in zip(names, axes)
+            )
+        )
+        tokens = Vectors.of(by_token, by_tag, axes, by_token.table.join(weights, "key"))
+        cosines, _ = tokens.multiplied()
+        candidates = (
+            sought.where(F.col("hashtag").isin(names))
+            .groupBy("token")
+            .agg(F.collect_list("hashtag").alias("met"))
+            .join(everyone, "token", "right")
+            .select("hashtag", "met")
+            .join(cosines.to_frame("hashtag").hint("merge"), "hashtag", "left")
+        )
+        scored = scored.union(_contenders(candidates, names, axes, k))
+    release(by_token.table)
+    scored = scored.withColumn("similarity", F.round("similarity", _DECIMALS))
     best = top_per_group(scored, ["hashtag"], [F.desc("similarity"), "synonym"], k)
     return best.select("hashtag", "position", "synonym", "similarity")
 
 
+def _contenders(candidates: DataFrame, names: list[str], axes: list[str], k: int) -> DataFrame:
+    """The pairs that never met, except those that ``k`` others beat even after rounding."""
+
+    def sift(batches):
+        for batch in batches:
+            cosines, met = coordinates(batch, axes), batch["met"]
+            place = pc.index_in(met.flatten(), pa.array(names)).to_numpy()
+            cosines[met.value_parent_indices().to_numpy(), place] = -np.inf
+            bar = np.sort(cosines, axis=0)[::-1][:k].min(axis=0, initial=np.inf)
+            close = cosines >= bar - 2 * 10.0**-_DECIMALS
+            row, axis = np.nonzero(close & np.isfinite(cosines))
+            tags = batch["hashtag"]
+            pairs = [pa.array(names, tags.type).take(axis), tags.take(row), cosines[row, axis]]
+            yield pa.record_batch(pairs, ["hashtag", "synonym", "similarity"])
+
+    return candidates.mapInArrow(sift, _SCORES)
+
+
 def _token_of(hashtag: Column) -> Column:
     return F.concat(F.lit("#"), hashtag)
 

@@ -98,3 +98,29 @@ def test_bucketed_tables_join_without_a_shuffle_and_leave_no_catalog_entry(spark
     joined = one.join(other.groupBy("id").count().hint("merge"), "id")
     assert sorted(joined.collect()) == [(n, 1) for n in range(5)]
     assert "Exchange" not in plan_of(joined) and spark.catalog.listTables() == known
+
+
+def test_synonyms_are_found_without_shuffling_every_pair_of_tags(spark, profiles):
+    sought = [f"tag{n}" for n in range(50)]
+    moved = shuffled_bytes(spark, lambda: embeddings.find_synonyms(profiles, sought).collect())
+    assert 0 < moved < 4 * one_shuffle_of(profiles)
+
+
+@pytest.mark.parametrize("k", [5, 1000])
+def test_synonyms_equal_a_comparison_with_every_tag(profiles, monkeypatch, k):
+    monkeypatch.setattr(embeddings, "_SOUGHT_AT_ONCE", 8)
+    weights, trust = {}, {}
+    for tag, contexts, token, weight in profiles.collect():
+        weights.setdefault(tag, {})[token] = weight
+        trust[tag] = contexts / (contexts + embeddings.THIN_EVIDENCE)
+
+    def similarity(tag, other):
+        cosine = sum(w * weights[tag].get(token, 0) for token, w in weights[other].items())
+        return round(cosine * trust[other], 9)
+
+    sought, expected = sorted(weights.keys() & {f"tag{n}" for n in range(5, 20)}), []
+    for tag in sought:
+        strangers = [other for other in weights if f"#{other}" not in weights[tag]]
+        ranked = sorted((-similarity(tag, other), other) for other in strangers)[:k]
+        expected += [(tag, n, other, -score) for n, (score, other) in enumerate(ranked, 1)]
+    assert sorted(embeddings.find_synonyms(profiles, [*sought, "alone"], k).collect()) == expected
